@@ -8,7 +8,7 @@ from martforge.operators import rows as row_operators
 from martforge.operators.rows import latest_per_key, union_all, union_labelled
 from martforge.quality import checks, suggest
 from martforge.quality.declarations import warehouse_checks
-from martforge.quality.profile import profile_columns
+from martforge.quality.profile import dominant_values, profile_columns
 from martforge.quality.quarantine import quarantine_orders
 from martforge.quality.suite import run_suite
 from martforge.sources.readers import read_source, read_sources
@@ -134,6 +134,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_source_tables(spark, data_dir))
 
 
+def approx_key_skew(spark: SparkSession, data_dir: str, least_share: float = 0.005) -> DataFrame:
+    """Find the values that dominate the columns by which orders might be partitioned."""
+    orders = read_source(spark, data_dir, "src_orders")
+    return dominant_values(orders.select("customer_id", "order_date", "order_status"), least_share)
+
+
 def suggest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose checks for every unloaded legacy table, with the evidence for each."""
     fields = unloaded_fields(*read_sources(spark, data_dir, "unload_lines", "dict_columns"))

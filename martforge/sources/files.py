@@ -34,7 +34,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. False if the name is already taken."""
     file_system, target = resolve(spark, path)
-    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    # Spark's file sources do not see names that start with an underscore.
+    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
