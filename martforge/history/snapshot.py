@@ -24,18 +24,14 @@ from martforge.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_VERSION_COLUMNS = ("version_no", "valid_from", "valid_to", "is_latest")
+
 
 def first_versions(extract: DataFrame, key: str) -> DataFrame:
     """The history that a first extract creates."""
     rows = latest_per_key(extract.where(F.isnotnull("updated_at")), [key], "updated_at")
-    return rows.withColumns(
-        {
-            "version_no": F.lit(1),
-            "valid_from": F.col("updated_at"),
-            "valid_to": wall_clock(None),
-            "is_latest": F.lit(True),
-        }
-    )
+    validity = (F.lit(1), F.col("updated_at"), wall_clock(None), F.lit(True))
+    return rows.withColumns(dict(zip(_VERSION_COLUMNS, validity, strict=True)))
 
 
 def next_versions(
@@ -45,28 +41,26 @@ def next_versions(
 
     Absent keys are closed at ``deleted_at``; ``None`` leaves them open.
     """
-    old, new = F.col("old"), F.col("new")
-    paired = latest.select(key, F.struct("*").alias("old")).join(
-        latest_per_key(extract, [key], "updated_at").select(key, F.struct("*").alias("new")),
-        key,
-        "full",
-    )
-    is_open = old.isNotNull() & old.valid_to.isNull()
+    old, new = latest.alias("old"), latest_per_key(extract, [key], "updated_at").alias("new")
+    is_open = old[key].isNotNull() & old.valid_to.isNull()
     opens = new.updated_at.isNotNull() & (~is_open | (new.updated_at > old.updated_at))
     start = F.greatest(new.updated_at, old.valid_from, old.valid_to)
     end = F.when(~is_open, old.valid_to).when(opens, start)
     if deleted_at:
-        end = end.when(new.isNull(), F.greatest(wall_clock(deleted_at), old.valid_from))
-
-    carried = old.withField("valid_to", end).withField("is_latest", ~opens)
-    opened = (
-        new.withField("version_no", F.zeroifnull(old.version_no) + 1)
-        .withField("valid_from", start)
-        .withField("valid_to", wall_clock(None))
-        .withField("is_latest", F.lit(True))
+        end = end.when(new[key].isNull(), F.greatest(wall_clock(deleted_at), old.valid_from))
+
+    def version(side: DataFrame, *validity: Column) -> Column:
+        values = [*(side[column] for column in extract.columns), *validity]
+        names = [*extract.columns, *_VERSION_COLUMNS]
+        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+
+    carried = version(old, old.version_no, old.valid_from, end, ~opens)
+    opened = version(new, F.zeroifnull(old.version_no) + 1, start, wall_clock(None), F.lit(True))
+    return (
+        old.join(new, old[key] == new[key], "full")
+        .select(F.inline(F.array(carried, F.when(opens, opened))))
+        .where(F.isnotnull("version_no"))
     )
-    versions = paired.select(F.inline(F.array(carried, F.when(opens, opened))))
-    return versions.where(F.isnotnull("version_no"))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,8 @@ from martforge.sources.scratch import materialize
 def cluster(rows: DataFrame, key: str, location: str, k: int = 5, starts: int = 3) -> DataFrame:
     """Add a ``cluster_id`` by k-means over the standardised logarithms of all other columns.
 
-    k-means can settle in a poor optimum, so the best of several ``starts`` is kept.
+    k-means can settle in a poor optimum, so the best of several ``starts`` is kept. Without two
+    distinct points there is nothing to learn, and everything is in cluster 0.
     """
     rows = materialize(rows)
     if rows.isEmpty():
@@ -24,12 +25,12 @@ def cluster(rows: DataFrame, key: str, location: str, k: int = 5, starts: int =
     logarithms = [F.log1p(F.greatest(column, F.lit(0))) for column in rows.drop(key).columns]
     points = rows.select("*", feature_vector(logarithms))
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(points)
-    searches = (
-        KMeans(featuresCol="point", predictionCol="cluster_id", k=k, seed=seed, maxIter=100, tol=5e-3)
-        for seed in range(starts)
-    )
+    if not scaler.std.numNonzeros():
+        return rows.withColumn("cluster_id", F.lit(0))
+
+    kmeans = KMeans(featuresCol="point", predictionCol="cluster_id", k=k, maxIter=100, tol=5e-3)
     scaled = scaler.transform(points)
-    models = run_together(rows.sparkSession, (partial(search.fit, scaled) for search in searches))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    searches = (partial(kmeans.fit, scaled, {kmeans.seed: seed}) for seed in range(starts))
+    best = min(run_together(rows.sparkSession, searches), key=lambda m: m.summary.trainingCost)
     pipeline = saved(PipelineModel([scaler, best]), f"{location}/clusters")
     return pipeline.transform(points).select(*rows.columns, "cluster_id")
