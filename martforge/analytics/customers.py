@@ -6,12 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.business import (
-    NO_ORDERS,
-    customer_segment,
-    is_cancelled,
-    valid_order_total,
-)
+from martforge.functions.business import customer_segment, is_cancelled, valid_order_total
 from martforge.functions.dates import calendar_days, month_number, month_start
 from martforge.functions.numbers import MONEY_TOTAL, distinct_sketch, money_total, ratio
 from martforge.operators.ranking import values_at_positions

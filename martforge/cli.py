@@ -10,10 +10,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.errors import MartforgeError, ValidationFailed
-from martforge.functions.dates import MONTH
 from martforge.history.snapshot import Snapshot
 from martforge.jobs import folder_jobs
-from martforge.maintenance.fact import compact_fact
+from martforge.maintenance import compaction
 from martforge.outcome import Outcome
 from martforge.plans.migration import STAGES
 from martforge.plans.project import load_project
@@ -44,6 +43,14 @@ STREAMS = {
     "customer_snapshot": (CustomerHistory, ()),
 }
 
+# How a job's setting is read from the command line, by its annotation. Any other is text.
+_PARSING = {
+    bool: {"action": BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+}
+
 
 def run(spark: SparkSession, args: Namespace) -> Outcome:
     """Seed, build and test both environments, then compare them."""
@@ -92,8 +99,9 @@ def compare(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite an order fact into fewer files, clustered by customer."""
-    return compact_fact(Table(spark, args.location, MONTH), args.file_mb * 1024 * 1024)
+    """Rewrite a partitioned table into fewer, sorted files."""
+    table = Table.existing(spark, args.location)
+    return compaction.file_counts(compaction.compact(table, args.cluster_by, args.file_mb * 2**20))
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -155,8 +163,11 @@ def _parser() -> ArgumentParser:
     of[build].add_argument("--select", nargs="+", default=["all"], help="models or their groups")
     of[test].add_argument("--select", nargs="+", help="the relations to check")
     now = datetime.now(UTC).replace(tzinfo=None)
-    of[snapshot].add_argument("--extracted-at", type=datetime.fromisoformat, default=now, help="UTC")
-    of[compact].add_argument("location", help="the fact table")
+    of[snapshot].add_argument(
+        "--extracted-at", type=datetime.fromisoformat, default=now, help="in UTC; default: now"
+    )
+    of[compact].add_argument("location", help="the table")
+    of[compact].add_argument("--cluster-by", default="customer_id", help="the column to sort by")
     of[compact].add_argument("--file-mb", type=int, default=256, help="the file size to aim for")
     _add_streams(of[stream])
     _add_jobs(of[job])
@@ -176,16 +187,18 @@ def _add_streams(parser: ArgumentParser) -> None:
 
 def _add_jobs(parser: ArgumentParser) -> None:
     names = parser.add_subparsers(dest="name", required=True, metavar="name")
-    converters = {int: int, float: float, date: date.fromisoformat}
     for name, function in folder_jobs().items():
         command = _add_command(names, name, function)
         command.add_argument("data_dir", help="the folder with the tables, as <name>.parquet")
         command.add_argument("--output", help="publish the result as a table at this location")
         command.add_argument("--csv", action="store_true", help="publish it as CSV")
         for setting in _settings(function):
-            flag, kind = f"--{setting.name.replace('_', '-')}", setting.annotation
-            parsing = {"action": BooleanOptionalAction} if kind is bool else {"type": converters.get(kind)}
-            command.add_argument(flag, default=setting.default, help="default: %(default)s", **parsing)
+            command.add_argument(
+                f"--{setting.name.replace('_', '-')}",
+                default=setting.default,
+                help="default: %(default)s",
+                **_PARSING.get(setting.annotation, {}),
+            )
 
 
 def _add_command(commands, name: str, documented: Callable) -> ArgumentParser:

@@ -10,6 +10,8 @@ MONTH = ("order_year", "order_month")
 # The legacy system's text form of a timestamp, with up to six fraction digits.
 LEGACY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def order_month_parts() -> dict[str, Column]:
     """The year and month of ``order_date``, by which order tables are stored."""
@@ -35,6 +37,16 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows, in any session."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
+
+
+def utc_instant(shown: Column) -> Column:
+    """The reverse of ``utc_wall_clock``."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), shown))
+
+
 def loaded_at(now: datetime | None = None) -> Column:
     """The audit column of a mart: one instant, the same however often a task is retried."""
     return F.lit(now or datetime.now(UTC)).alias("loaded_at")

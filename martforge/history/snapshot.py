@@ -85,6 +85,11 @@ class Snapshot:
         """The rows without a key or an ``updated_at``, by the ``run_no`` that met them."""
         return Table(self.spark, f"{self.location}/set_aside", ["run_no"], rebalance=False)
 
+    @property
+    def merged_extracts(self) -> list[datetime]:
+        """The times of the extracts that the history holds, oldest first."""
+        return [datetime.fromisoformat(text) for text in self.table.notes.get("extracts", [])]
+
     def read(self) -> DataFrame:
         """All versions, each with an ``scd_id`` that never changes."""
         scd_id = F.md5(F.concat_ws("|", self.key, "version_no"))
@@ -95,14 +100,14 @@ class Snapshot:
         if not self.table.exists():
             self.table.replace(first_versions(like.limit(0), self.key))
 
-    def apply(self, extract: DataFrame, extracted_at: datetime) -> None:
+    def apply(self, extract: DataFrame, extracted_at: datetime, notes: dict | None = None) -> None:
         """Merge one full extract. One that was already merged is skipped; an older one fails."""
-        applied = self.table.notes.get("extracts", [])
-        if extracted_at.isoformat() in applied:
+        applied = self.merged_extracts
+        if extracted_at in applied:
             log.info("the extract of %s is already in the history", extracted_at)
             return
-        if applied and extracted_at < datetime.fromisoformat(applied[-1]):
-            raise ValidationFailed(f"the extract of {extracted_at} came after that of {applied[-1]}")
+        if applied and extracted_at < applied[-1]:
+            raise ValidationFailed(f"the extract of {extracted_at} is older than the history")
 
         run_no = len(applied) + 1
         unusable = extract.where(F.isnull("updated_at") | F.isnull(self.key))
@@ -116,5 +121,5 @@ class Snapshot:
             versions = next_versions(latest, extract, self.key, deleted_at)
         else:
             versions = first_versions(extract, self.key)
-        notes = {"extracts": [*applied, extracted_at.isoformat()]}
-        self.table.replace_partitions(versions, [(True,)], notes)
+        extracts = [moment.isoformat() for moment in (*applied, extracted_at)]
+        self.table.replace_partitions(versions, [(True,)], {**(notes or {}), "extracts": extracts})

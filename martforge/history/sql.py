@@ -3,15 +3,18 @@
 from martforge.quality.sql import LATEST_FIRST
 from martforge.sources.schemas import CUSTOMER_ATTRIBUTES
 
-CHOSEN_ROWS = f"""(FROM customer_extracts
-    QUALIFY row_number() OVER (PARTITION BY customer_id, extracted_at ORDER BY {LATEST_FIRST}) = 1)"""
+CHOSEN_ROWS = f"""(
+    FROM customer_extracts
+    QUALIFY row_number() OVER (PARTITION BY customer_id, extracted_at ORDER BY {LATEST_FIRST}) = 1
+)"""
 
 # Each customer's state after each extract, carried forward one extract at a time.
 _STEPS = f"""WITH RECURSIVE chosen AS {CHOSEN_ROWS},
 runs AS (SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS run_no
     FROM customer_extracts GROUP BY extracted_at),
 steps(customer_id, run_no, extracted_at, event, open_time, boundary) AS (
-    SELECT DISTINCT customer_id, 0::BIGINT, NULL::TIMESTAMP, 'none', NULL::TIMESTAMP, NULL::TIMESTAMP
+    SELECT DISTINCT customer_id, 0::BIGINT, NULL::TIMESTAMP, 'none',
+        NULL::TIMESTAMP, NULL::TIMESTAMP
     FROM chosen
     UNION ALL
     SELECT s.customer_id, r.run_no, r.extracted_at,
@@ -72,7 +75,8 @@ WITH marked AS (
     SELECT *, lead(change_type) OVER w AS next_type, lead(updated_at) OVER w AS next_time,
         lag(change_type, 1, 'D') OVER w = 'D'
             OR lag(order_status) OVER w IS DISTINCT FROM order_status AS starts
-    FROM (SELECT DISTINCT * FROM order_changes) WINDOW w AS (PARTITION BY order_id ORDER BY change_id)
+    FROM (SELECT DISTINCT * FROM order_changes)
+    WINDOW w AS (PARTITION BY order_id ORDER BY change_id)
 ), numbered AS (
     SELECT *, (sum(starts::INT) OVER (PARTITION BY order_id ORDER BY change_id))::INT AS spell_no
     FROM marked WHERE change_type <> 'D'

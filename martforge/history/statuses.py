@@ -16,11 +16,11 @@ def status_spells(changes: DataFrame, ids_per_piece: int = 100_000) -> DataFrame
     is_hot = key_hash(["order_id"]).isin(list(hot_keys(changes, ["order_id"])))
     piece = F.when(is_hot, F.floor(F.col("change_id") / ids_per_piece))
     state = F.struct((F.col("change_type") == "D").alias("deleted"), "order_status")
-    distinct = changes.select("order_id", "change_id", "updated_at", state.alias("state")).distinct()
+    log = changes.select("order_id", "change_id", "updated_at", state.alias("state")).distinct()
 
-    numbered = with_neighbours(distinct, "order_id", "change_id", piece, F.col("state"), F.lit(1))
+    numbered = with_neighbours(log, "order_id", "change_id", piece, F.col("state"), F.lit(1))
     turns = numbered.where(~F.col("state").eqNullSafe(F.col("previous"))).select(
-        *distinct.columns, F.col("running").alias("place"), F.col("total").alias("changes")
+        *log.columns, F.col("running").alias("place"), F.col("total").alias("changes")
     )
 
     turn, opens_spell = F.struct("place", "updated_at", "state.deleted"), ~F.col("state.deleted")

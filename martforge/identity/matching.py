@@ -16,6 +16,7 @@ from martforge.sources.tables import Table
 
 FIELDS = ("name", "email", "phone", "address")
 _POSTAL_COLUMNS = ("address", "city", "state", "zip_code", "country", "region_code")
+_LOCAL_DIGITS = 7
 
 
 def match_records(customers: DataFrame) -> DataFrame:
@@ -103,7 +104,9 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
 def _random_pairs(records: DataFrame, count: int) -> DataFrame:
     """Unrelated pairs: two records from each of the lots into which their ids happen to hash."""
     lot = F.pmod(F.xxhash64("customer_id"), F.lit(count // 2 + 1))
-    ends = records.groupBy(lot).agg(F.min("customer_id").alias("src"), F.max("customer_id").alias("dst"))
+    ends = records.groupBy(lot).agg(
+        F.min("customer_id").alias("src"), F.max("customer_id").alias("dst")
+    )
     return ends.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
@@ -114,12 +117,13 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     pairs = join_skewed(materialize(pairs), described.toDF("src", "one"), ["src"])
     pairs = pairs.join(described.toDF("dst", "other"), "dst")
     one, other = F.col("one"), F.col("other")
-    same_zip = one.zip_code.eqNullSafe(other.zip_code)
+    mailboxes = [F.substring_index(side.email_key, "@", 1) for side in (one, other)]
+    local_numbers = [F.right(side.phone_key, F.lit(_LOCAL_DIGITS)) for side in (one, other)]
     is_close = {
         "name": F.levenshtein(one.name_key, other.name_key, names.MAX_EDITS) >= 0,
-        "email": F.substring_index(one.email_key, "@", 1) == F.substring_index(other.email_key, "@", 1),
-        "phone": F.substring(one.phone_key, -7, 7) == F.substring(other.phone_key, -7, 7),
-        "address": same_zip,
+        "email": mailboxes[0] == mailboxes[1],
+        "phone": local_numbers[0] == local_numbers[1],
+        "address": one.zip_code.eqNullSafe(other.zip_code),
     }
 
     def level(field: str) -> Column:

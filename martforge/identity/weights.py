@@ -33,7 +33,8 @@ class MatchWeights:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.prior))))
 
     def save(self, table: Table) -> None:
-        rows = literal_rows(table.spark, self.evidence.items(), "field string, weights array<double>")
+        schema = "field string, weights array<double>"
+        rows = literal_rows(table.spark, self.evidence.items(), schema)
         table.replace(rows, {"prior": self.prior, "levels": LEVELS})
 
     @classmethod
@@ -56,7 +57,8 @@ def learn_weights(
     for _ in range(_MOST_STEPS):
         matches = pairs * is_match
         evidence = np.log(_level_shares(agrees, matches) / among_strangers)
-        prior = np.log((matches.sum() + _PSEUDO_COUNT) / (all_pairs - matches.sum() + _PSEUDO_COUNT))
+        matching = matches.sum()
+        prior = np.log((matching + _PSEUDO_COUNT) / (all_pairs - matching + _PSEUDO_COUNT))
         previous, is_match = is_match, 1 / (1 + np.exp(-prior - np.tensordot(agrees, evidence)))
         if np.allclose(previous, is_match):
             break

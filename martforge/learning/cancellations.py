@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.business import is_cancelled
-from martforge.learning.training import classifier, fit, saved, with_probability
+from martforge.learning.training import classifier, credible_total, fit, saved, with_probability
 from martforge.operators.joins import join_skewed
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import Table
 
 # A customer's own record counts as much as the shop's average after this many orders.
 _ORDERS_TO_TRUST = 10
-_LARGEST_CREDIBLE_TOTAL = 5000
 _HOURS_PER_SHIFT = 3
 _TRAITS = ("log_total", "shift", "customer_risk")
 
@@ -33,7 +32,8 @@ def predict_cancellations(orders: DataFrame, cutoff: date, location: str) -> Dat
         "order_total",
         "created_at",
     )
-    past, later = (settled.where(c) for c in (F.col("order_date") < cutoff, F.col("order_date") >= cutoff))
+    is_past = F.col("order_date") < cutoff
+    past, later = settled.where(is_past), settled.where(~is_past)
     by_customer = past.groupBy("customer_id").agg(
         F.count("*").alias("settled"), F.count_if("was_cancelled").alias("cancelled")
     )
@@ -45,11 +45,11 @@ def predict_cancellations(orders: DataFrame, cutoff: date, location: str) -> Dat
         joined = join_skewed(rows, records, ["customer_id"], "left")
         return joined.withColumns(_traits(usual_rate, in_own_record))
 
-    examples = with_traits(past, in_own_record=True).groupBy(*_TRAITS, "was_cancelled").count()
-    model = fit(classifier(), materialize(examples), _features(), F.col("was_cancelled"), F.col("count"))
-    scored = with_probability(
-        saved(model, f"{location}/cancellation"), with_traits(later, in_own_record=False), _features()
-    )
+    label = F.col("was_cancelled")
+    examples = materialize(with_traits(past, in_own_record=True).groupBy(*_TRAITS, label).count())
+    model = fit(classifier(), examples, _features(), label, weight=F.col("count"))
+    model = saved(model, f"{location}/cancellation")
+    scored = with_probability(model, with_traits(later, in_own_record=False), _features())
     return scored.select("order_id", "customer_id", "was_cancelled", "probability")
 
 
@@ -59,10 +59,8 @@ def _traits(usual_rate: float, in_own_record: bool) -> dict[str, Column]:
     if in_own_record:
         settled, cancelled = settled - 1, cancelled - F.col("was_cancelled").cast("int")
     rate = (cancelled + usual_rate * _ORDERS_TO_TRUST) / (settled + _ORDERS_TO_TRUST)
-    total = F.col("order_total")
-    credible = F.when(total > 0, F.least(total, F.lit(_LARGEST_CREDIBLE_TOTAL)))
     return {
-        "log_total": F.round(F.log1p(credible), 1),
+        "log_total": F.round(F.log1p(credible_total()), 1),
         "shift": F.floor(F.hour("created_at") / _HOURS_PER_SHIFT),
         "customer_risk": F.round(F.log(rate / (1 - rate)), 1),
     }

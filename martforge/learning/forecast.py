@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import calendar_days
-from martforge.learning.training import feature_vector, fit
+from martforge.learning.training import fit, scored
 from martforge.sources.scratch import materialize
 
 _DAYS_PER_YEAR = 365.25
@@ -32,7 +32,7 @@ def forecast_orders(
     model = fit(regression, examples, _calendar_features(last), F.zeroifnull("orders"))
 
     is_recent = day > last - timedelta(days=recent_days)
-    fitted = model.transform(days.where(is_recent).select(day, feature_vector(_calendar_features(last))))
+    fitted = scored(model, days.where(is_recent), _calendar_features(last))
     shape = dict(fitted.select(day, "prediction").collect())
     recently_expected = sum(orders for when, orders in shape.items() if when <= last)
     ahead = [shape[last + timedelta(days=n + 1)] / recently_expected for n in range(horizon)]

@@ -12,13 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.numbers import money_total
-from martforge.learning.training import classifier, feature_vector, fit, saved, with_probability
+from martforge.learning.training import (
+    classifier,
+    credible_total,
+    fit,
+    saved,
+    scored,
+    with_probability,
+)
 from martforge.sources.scratch import materialize
 
 _RECENT_DAYS = (90, 180, 365)
-# Filler dates and mistyped totals are cut back to these limits before they become features.
+# Ages are cut back to this limit before they become features, which tames filler dates.
 _LONGEST_MEMORY_DAYS = 730
-_LARGEST_CREDIBLE_TOTAL = 5000
 # The logistic distribution with this scale is close to the standard normal one.
 _LOGIT_PER_DEVIATION = 1.702
 
@@ -26,8 +32,8 @@ _LOGIT_PER_DEVIATION = 1.702
 def predict_repurchase(orders: DataFrame, cutoff: date, months: int, location: str) -> DataFrame:
     """Each past customer's ``probability`` of ordering in the ``months`` from the cut-off."""
     examples, current = _histories(orders, cutoff, months)
-    scored = with_probability(_repurchase_model(examples, location), current, _features())
-    return scored.select("customer_id", "probability")
+    rated = with_probability(_repurchase_model(examples, location), current, _features())
+    return rated.select("customer_id", "probability")
 
 
 def predict_spend(orders: DataFrame, cutoff: date, months: int, location: str) -> DataFrame:
@@ -42,12 +48,12 @@ def predict_spend(orders: DataFrame, cutoff: date, months: int, location: str) -
     amounts = fit(LinearRegression(regParam=1e-3), buyers, _features(), F.log1p("next_spend"))
     deviation = amounts.summary.rootMeanSquaredError
 
-    scored = with_probability(_repurchase_model(examples, location), current, _features())
-    scored = saved(amounts, f"{location}/spend").transform(scored.select("*", feature_vector(_features())))
+    rated = with_probability(_repurchase_model(examples, location), current, _features())
+    rated = scored(saved(amounts, f"{location}/spend"), rated, _features())
     chance = F.col("probability")
     log_median = F.col("prediction") + deviation * F.log(2 * chance - 1) / _LOGIT_PER_DEVIATION
     median = F.greatest(F.when(chance > 0.5, F.expm1(log_median)), F.lit(0.0))
-    return scored.select("customer_id", F.round(median, 2).alias("predicted_value"))
+    return rated.select("customer_id", F.round(median, 2).alias("predicted_value"))
 
 
 def outcomes(orders: DataFrame, cutoff: date, months: int) -> DataFrame:
@@ -73,9 +79,7 @@ def _histories(orders: DataFrame, cutoff: date, months: int) -> tuple[DataFrame,
     months_back = [0, *range(months, max(months, 12) + 1, 3)]
     as_of = F.add_months(F.lit(cutoff), -F.col("months_back"))
     age = F.datediff(as_of, "order_date")
-    is_past = age > 0
-    total = F.col("order_total").cast("double")
-    spend = F.when(total > 0, F.least(total, F.lit(_LARGEST_CREDIBLE_TOTAL)))
+    is_past, spend = age > 0, credible_total()
     histories = materialize(
         orders.where(F.col("order_date") < cutoff)
         .withColumn("months_back", F.explode(F.lit(months_back)))

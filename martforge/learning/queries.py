@@ -36,7 +36,8 @@ def repurchase_model(
 ) -> DataFrame:
     """Predict which customers order again in the quarter from the cut-off."""
     orders, months = read_source(spark, data_dir, "src_orders"), 3
-    predicted = outlook.predict_repurchase(orders, cutoff, months, location or scratch_folder(spark))
+    location = location or scratch_folder(spark)
+    predicted = outlook.predict_repurchase(orders, cutoff, months, location)
     tested = outlook.outcomes(orders, cutoff, months).join(predicted, "customer_id")
     return tested.select("customer_id", "past_orders", "ordered_again", "probability")
 
@@ -75,8 +76,9 @@ def daily_orders_forecast(
     """Forecast each region's daily orders for the days after ``last``."""
     sources = read_sources(spark, data_dir, "src_customers", "src_orders")
     daily = materialize(daily_orders_by_region(*sources))
-    is_same = F.col("region_code").eqNullSafe(F.col("region")) & (F.col("forecast_date") == F.col("day"))
     forecast = forecast_orders(daily, first, last, horizon)
+    region, day = F.col("region_code"), F.col("forecast_date")
+    is_same = region.eqNullSafe(F.col("region")) & (day == F.col("day"))
     return forecast.join(daily.toDF("region", "day", "orders"), is_same, "left").select(
-        "region_code", "forecast_date", F.zeroifnull("orders").alias("actual_orders"), "predicted_orders"
+        region, day, F.zeroifnull("orders").alias("actual_orders"), "predicted_orders"
     )

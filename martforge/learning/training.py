@@ -15,6 +15,7 @@ from martforge.session import literal_rows
 Fitted = TypeVar("Fitted", bound=Model)
 
 _PRIOR_WEIGHT = 0.01
+_LARGEST_CREDIBLE_TOTAL = 5000
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -42,17 +43,27 @@ def fit(
     return estimator.fit(prior.union(data), {estimator.weightCol: "weight"})
 
 
+def credible_total() -> Column:
+    """The order's total as a feature: null unless positive, and cut back if absurdly large."""
+    total = F.col("order_total").cast("double")
+    return F.when(total > 0, F.least(total, F.lit(_LARGEST_CREDIBLE_TOTAL)))
+
+
 def classifier() -> LogisticRegression:
     return LogisticRegression(family="binomial", regParam=1e-3)
 
 
+def scored(model: Model, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """The rows with the model's output columns, such as ``prediction``."""
+    return model.transform(rows.select("*", feature_vector(features)))
+
+
 def with_probability(
     model: LogisticRegressionModel, rows: DataFrame, features: Sequence[Column]
 ) -> DataFrame:
     """Add the ``probability`` of the label 1, to four places: further digits are only noise."""
-    scored = model.transform(rows.select("*", feature_vector(features)))
     probability = F.round(vector_to_array(F.col("probability"))[1], 4)
-    return scored.select(*rows.columns, probability.alias("probability"))
+    return scored(model, rows, features).select(*rows.columns, probability.alias("probability"))
 
 
 def saved(model: Fitted, folder: str) -> Fitted:

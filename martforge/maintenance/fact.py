@@ -57,8 +57,8 @@ class MergedFact:
         if batches < 1:
             raise ConfigurationError("changes need at least one batch")
         arrived_at = F.col("arrived_at")
-        if merged_through := self.journal.table.notes.get("arrived_through"):
-            changes = changes.where(arrived_at >= wall_clock(datetime.fromisoformat(merged_through)))
+        if merged := self.journal.table.notes.get("arrived_through"):
+            changes = changes.where(arrived_at >= wall_clock(datetime.fromisoformat(merged)))
         first, last = changes.agg(F.min(arrived_at), F.max(arrived_at)).first()
         limits = [first + (last - first) * n / batches for n in range(batches + 1)] if first else []
         self.catch_up()
@@ -82,18 +82,18 @@ class MergedFact:
             rows = surviving(entry.changes).select(*fact_columns(), change_id)
             self._refresh_rollups(entry, orders, rows)
             replace_keys(self.table, orders, rows, entry.notes)
+        self.journal.fold_if_long()
 
     def _refresh_rollups(self, entry: Entry, orders: KeySet, rows: DataFrame) -> None:
         behind = [rollup for rollup in self.rollups if last_entry(rollup.table) < entry.number]
         if not behind:
             return
-        before = self.table.read()
-        after = orders.outside(before).unionByName(rows)
-        periods = orders.within(before).unionByName(rows).select("customer_id", *MONTH).distinct()
-        with staged(periods) as periods:
-            affected = Affected(KeySet(periods, "customer_id"), partitions_of(MONTH, periods))
+        before, placement = self.table.read(), ["order_id", "customer_id", *MONTH]
+        old_and_new = orders.within(before.select(*placement)).union(rows.select(*placement))
+        with staged(old_and_new.drop("order_id").distinct()) as periods:
+            customers, months = KeySet(periods, "customer_id"), partitions_of(MONTH, periods)
             for rollup in behind:
-                rollup.refresh(after, affected, entry.number)
+                rollup.refresh(before, Affected(orders, rows, customers, months), entry.number)
 
 
 def months_between(first: date, last: date) -> list[tuple[int, int]]:

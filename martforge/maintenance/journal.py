@@ -46,8 +46,11 @@ def surviving(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChangeJournal:
+    """The journal at ``location``. It can be folded once it has over ``most_entries`` entries."""
+
     spark: SparkSession
     location: str
+    most_entries: int = 64
 
     @property
     def table(self) -> Table:
@@ -58,7 +61,8 @@ class ChangeJournal:
         number = max(last_entry(self.table), 0) + 1
         with staged(latest_per_key(changes, ["order_id"], "change_id")) as newest:
             if number > 1:
-                journalled = KeySet(newest, "order_id").within(self.table.read())
+                ids = self.table.read().select("order_id", "change_id")
+                journalled = KeySet(newest, "order_id").within(ids)
                 applied = journalled.groupBy("order_id").agg(F.max("change_id").alias("applied"))
                 is_new = F.isnull("applied") | (F.col("change_id") > F.col("applied"))
                 newest = newest.join(applied, "order_id", "left").where(is_new)
@@ -74,3 +78,10 @@ class ChangeJournal:
         earlier = self.table.read().where(F.col("entry") < entry.number).drop("entry")
         same_orders = KeySet(entry.changes, "order_id").within(earlier)
         return latest_per_key(same_orders, ["order_id"], "change_id")
+
+    def fold_if_long(self) -> None:
+        """Keep only each order's deciding change. Every table must hold the last entry first."""
+        if self.table.exists() and len(self.table.folders()) > self.most_entries:
+            deciding = latest_per_key(self.table.read().drop("entry"), ["order_id"], "change_id")
+            notes = self.table.notes
+            self.table.replace(deciding.withColumn("entry", F.lit(notes["entry"])), notes)

@@ -17,13 +17,22 @@ from martforge.operators.rows import latest_per_key
 from martforge.sources.tables import Partition, Table
 from martforge.warehouse.models import customer_metrics, period_metrics
 
+_MEASURED = ("order_id", "customer_id", "order_date", "order_total", *MONTH)
+
 
 class Affected(NamedTuple):
-    """The customers and months that changed orders now have, or had before."""
+    """Changed orders, their new rows, and the customers and months that they have or had."""
 
+    orders: KeySet
+    new_rows: DataFrame
     customers: KeySet
     months: list[Partition]
 
+    def rows_after(self, fact: DataFrame) -> DataFrame:
+        """The affected customers' rows as they will be, given the ``fact`` as it still is."""
+        theirs = self.customers.within(fact.select(*_MEASURED))
+        return self.orders.outside(theirs).unionByName(self.new_rows.select(*_MEASURED))
+
 
 class Rollup(Protocol):
     @property
@@ -34,7 +43,7 @@ class Rollup(Protocol):
         """Store the aggregate of the whole fact."""
 
     def refresh(self, fact: DataFrame, affected: Affected, entry: int) -> None:
-        """Bring the affected part in line with the fact as it is after the entry."""
+        """Take in an entry that ``fact`` does not hold yet."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class PeriodSales:
     def refresh(self, fact: DataFrame, affected: Affected, entry: int) -> None:
         in_months = in_partitions(MONTH, affected.months)
         kept = affected.customers.outside(self.read().where(in_months))
-        renewed = period_metrics(affected.customers.within(fact.where(in_months)))
+        renewed = period_metrics(affected.rows_after(fact.where(in_months)))
         self.table.replace_partitions(kept.unionByName(renewed), affected.months, {"entry": entry})
 
 
@@ -86,7 +95,8 @@ class CustomerMetrics:
         self.table.replace(rows.withColumn("entry", F.lit(entry)), {"entry": entry})
 
     def refresh(self, fact: DataFrame, affected: Affected, entry: int) -> None:
-        rows = customer_metrics(*map(affected.customers.within, (self.customers, fact)))
+        known = affected.customers.within(self.customers.select("customer_id"))
+        rows = customer_metrics(known, affected.rows_after(fact))
         self.table.append(rows.withColumn("entry", F.lit(entry)), {"entry": entry})
         if len(self.table.folders()) > self.most_loads:
             self.table.replace(self._current(), {"entry": entry})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martforge.migration.dictionary import base_tables, key_columns
 from martforge.operators.graphs import longest_chains, shortest_distances
-from martforge.operators.joins import join_skewed
+from martforge.operators.joins import join_lookup, join_skewed
+from martforge.outcome import pass_if
 from martforge.sources.schemas import TABLE_KEY
 from martforge.sources.scratch import materialize
 
@@ -40,6 +41,29 @@ def infer_relationships(tables: DataFrame, columns: DataFrame, indices: DataFram
     )
 
 
+def check_relationships(relationships: DataFrame, fields: DataFrame) -> DataFrame:
+    """Test relationships against ``unloaded_fields``: the child's values, and its orphans.
+
+    Values compare as exact text. A relationship is tested if both tables have unloaded values.
+    """
+    name = ["database_name", "column_name"]
+    child, parent = [*name, "child_table"], [*name, "parent_table"]
+    relationships = materialize(relationships)
+    linking = join_lookup(fields, relationships.select(*name).distinct(), name, "left_semi")
+    values = materialize(linking.groupBy(*name, "table_name", "value").count().dropna())
+
+    keys = values.toDF(*parent, "value", "in_parent")
+    testable = relationships.join(keys.select(*parent).distinct(), parent, "left_semi")
+    used = join_lookup(values.toDF(*child, "value", "rows"), materialize(testable), child, "inner")
+    orphans = F.zeroifnull(F.sum(F.when(F.isnull("in_parent"), F.col("rows"))))
+    return (
+        join_skewed(used, keys, [*parent, "value"], "left")
+        .groupBy(*relationships.columns)
+        .agg(F.sum("rows").alias("value_count"), orphans.alias("orphan_count"))
+        .withColumn("status", pass_if(F.col("orphan_count") == 0))
+    )
+
+
 def migration_waves(tables: DataFrame, relationships: DataFrame) -> DataFrame:
     """Put each base table one wave after its latest parent.
 
@@ -49,8 +73,8 @@ def migration_waves(tables: DataFrame, relationships: DataFrame) -> DataFrame:
     parents = edges.groupBy(F.col("src").alias("node")).count()
     is_root = F.isnull("count")
     wave = F.when(is_root, 1).otherwise(F.col("depth") + 1)
-    placed = _nodes(tables).join(parents, "node", "left").join(longest_chains(edges), "node", "left")
-    return placed.select(
+    counted = _nodes(tables).join(parents, "node", "left")
+    return counted.join(longest_chains(edges), "node", "left").select(
         "node.*",
         F.zeroifnull("count").alias("parent_count"),
         wave.alias("wave"),

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.migration import dependencies, dictionary, unload
 from martforge.migration.database import Dictionary, migrate_database
+from martforge.migration.live import migrate_tables
 from martforge.migration.types import with_target_types
 from martforge.sources import csv_files
 from martforge.sources.readers import read_source, read_sources
 from martforge.sources.schemas import TABLE_KEY
 from martforge.sources.scratch import scratch_folder
 from martforge.sources.tables import Table
+from martforge.warehouse.environments import original_sources
 
 
 def list_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -59,6 +61,13 @@ def infer_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.infer_relationships(*_dictionary(spark, data_dir))
 
 
+def check_inferred_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each derived foreign key against the unloaded data, and count its orphans."""
+    legacy = _dictionary(spark, data_dir)
+    fields = unload.unloaded_fields(read_source(spark, data_dir, "unload_lines"), legacy.columns)
+    return dependencies.check_relationships(dependencies.infer_relationships(*legacy), fields)
+
+
 def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the tables into waves, so that each moves after the tables that it refers to."""
     legacy = _dictionary(spark, data_dir)
@@ -76,6 +85,11 @@ def conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return unload.audit_conversion(*read_sources(spark, data_dir, "unload_lines", "dict_columns"))
 
 
+def size_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the digits that each unloaded decimal column really needs."""
+    return unload.size_decimals(*read_sources(spark, data_dir, "unload_lines", "dict_columns"))
+
+
 def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every unloaded table against the primary key that its dictionary declares."""
     inputs = read_sources(spark, data_dir, "unload_lines", "dict_columns", "dict_indices")
@@ -106,6 +120,16 @@ def migrate_schema(
     return outcome.report(raise_on_failure)
 
 
+def migrate_live_tables(
+    spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Store the shop's three source tables with the types that the dictionary maps them to."""
+    tables = original_sources(spark, data_dir)._asdict()
+    location = location or scratch_folder(spark)
+    outcome = migrate_tables(_dictionary(spark, data_dir), tables, "shop", location)
+    return outcome.report(raise_on_failure)
+
+
 def export_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the customers as CSV files sorted by id, and return what the files read back as."""
     customers = read_source(spark, data_dir, "src_customers")

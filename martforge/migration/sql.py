@@ -17,7 +17,8 @@ _TYPED = f"""(
             WHEN type_name IS NOT NULL THEN 'STRING' END AS target_type,
         decimal_total_digits BETWEEN 1 AND 38
             AND decimal_fractional_digits BETWEEN 0 AND decimal_total_digits AS is_sized,
-        if(is_sized, decimal_total_digits, 38) AS p, if(is_sized, decimal_fractional_digits, 18) AS s,
+        if(is_sized, decimal_total_digits, 38) AS p,
+        if(is_sized, decimal_fractional_digits, 18) AS s,
         if(target_type = 'DECIMAL', 'DECIMAL(' || p || ',' || s || ')', target_type) AS full_type,
         row_number() OVER (PARTITION BY {_TABLE} ORDER BY column_id) AS place,
         count(*) OVER (PARTITION BY {_TABLE}) AS width
@@ -225,3 +226,31 @@ FROM (SELECT *, [nullif(v, '') FOR v IN f IF fault IS NULL] AS g FROM judged)
 """
 
 EXPORT_CSV = "SELECT * FROM src_customers"
+
+_NAMED_FIELDS = f"(FROM {_FIELDS} JOIN {_TYPED} USING ({_TABLE}, column_id) WHERE v <> '')"
+
+CHECK_INFERRED_RELATIONSHIPS = f"""
+WITH fields AS {_NAMED_FIELDS},
+    children AS (SELECT database_name, table_name AS child_table, column_name, v FROM fields),
+    parents AS (SELECT DISTINCT * RENAME (child_table AS parent_table) FROM children)
+SELECT database_name, child_table, parent_table, column_name, count(*) AS value_count,
+    count(*) - count(found.v) AS orphan_count, if(orphan_count = 0, 'PASS', 'FAIL') AS status
+FROM (
+    FROM ({INFER_RELATIONSHIPS}) SEMI JOIN parents USING (database_name, parent_table, column_name)
+)
+JOIN children USING (database_name, child_table, column_name)
+LEFT JOIN parents found USING (database_name, parent_table, column_name, v)
+GROUP BY 1, 2, 3, 4
+"""
+
+SIZE_DECIMALS = rf"""
+SELECT {_TABLE}, column_id, column_name, full_type AS mapped_type,
+    if(w + f > 38, NULL, 'DECIMAL(' || greatest(w + f, 1) || ',' || f || ')') AS needed_type, fits
+FROM (
+    SELECT {_TABLE}, column_id, column_name, full_type, NOT bool_or(is_invalid) AS fits,
+        max(length(ltrim(split_part(v, '.', 1), '-0'))) AS w,
+        max(length(split_part(v, '.', 2))) AS f
+    FROM {_NAMED_FIELDS} WHERE target_type = 'DECIMAL' AND regexp_full_match(v, '-?\d+(\.\d+)?')
+    GROUP BY ALL
+)
+"""

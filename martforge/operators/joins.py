@@ -74,22 +74,26 @@ def _join(
 class KeySet:
     """The ids of a batch, measured once so that large tables can be probed for them cheaply.
 
-    A small set is broadcast, so the table is scanned but not shuffled. A large one is joined
-    by shuffle, where adaptive execution splits the partitions of a hot id. Either way the ids'
-    range is pushed into the scan, which skips the files that lie outside it.
+    A small set is broadcast, so the table is scanned but not shuffled. A large one takes a
+    salted shuffle, and the table should then be given with only the columns that are needed.
     """
 
     def __init__(self, batch: DataFrame, key: str):
-        self._key = key
-        count, self._low, self._high = batch.agg(F.count(key), F.min(key), F.max(key)).first()
-        ids = batch.select(key)
-        self._ids = F.broadcast(ids) if count <= BROADCAST_ROWS else ids
+        self.key = key
+        self._ids = batch.select(key)
+        count, self._low, self._high = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+        self._is_small = count <= BROADCAST_ROWS
 
     def within(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id is in the set."""
-        in_range = F.col(self._key).between(F.lit(self._low), F.lit(self._high))
-        return _join(rows.where(in_range), self._ids, [self._key], "left_semi")
+        """The rows whose id is in the set. The scan skips files outside the ids' range."""
+        in_range = F.col(self.key).between(F.lit(self._low), F.lit(self._high))
+        return self._probe(rows.where(in_range), "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is not in the set."""
-        return _join(rows, self._ids, [self._key], "left_anti")
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return _join(rows, F.broadcast(self._ids), [self.key], how)
+        return join_skewed(rows, self._ids.distinct(), [self.key], how)

@@ -34,6 +34,6 @@ def replace_keys(
     A scan of the key column alone finds the partitions that hold the keys today.
     """
     stored, columns = table.read(), table.partition_by
-    affected = partitions_of(columns, keys.within(stored), rows)
+    affected = partitions_of(columns, keys.within(stored.select(keys.key, *columns)), rows)
     kept = keys.outside(stored.where(in_partitions(columns, affected)))
     return table.replace_partitions(kept.unionByName(rows), affected, notes, audit)

@@ -1,13 +1,13 @@
 """Row-wise clean-up, and choosing one row per key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError
-from martforge.functions.dates import legacy_timestamp
+from martforge.functions.dates import legacy_timestamp, utc_wall_clock
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,19 +54,15 @@ def fill_nulls(
         raise ConfigurationError(f"no default is declared for: {', '.join(lacking)}")
     filled = {column: F.coalesce(column, F.lit(default)) for column, default in defaults.items()}
     if count_as:
-        changed = [(F.isnull(name) & value.isNotNull()).cast("int") for name, value in filled.items()]
-        rows = rows.withColumn(count_as, sum(changed, F.lit(0)))
+        changed = (F.isnull(column) & value.isNotNull() for column, value in filled.items())
+        rows = rows.withColumn(count_as, sum((flag.cast("int") for flag in changed), F.lit(0)))
     return rows.withColumns(filled)
 
 
-def normalize_timestamps(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+def normalize_timestamps(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Bring legacy text and zoned timestamps to ``timestamp_ntz`` in UTC. Bad text fails."""
-    types = dict(rows.dtypes)
-    normalized = {}
-    for column in columns:
-        if types.get(column) == "string":
-            normalized[column] = legacy_timestamp(column)
-        elif types.get(column) == "timestamp":
-            epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            normalized[column] = F.timestamp_add("MICROSECOND", F.unix_micros(column), epoch)
-    return rows.withColumns(normalized) if normalized else rows
+    converters = {"string": legacy_timestamp, "timestamp": utc_wall_clock}
+    for column, spark_type in rows.dtypes:
+        if column in columns and spark_type in converters:
+            rows = rows.withColumn(column, converters[spark_type](column))
+    return rows

@@ -53,9 +53,8 @@ def _divide(entries: DataFrame, max_edits: int) -> DataFrame:
         F.greatest(-segment, surplus - edits_after), F.least(segment, surplus + edits_after)
     )
     length = F.length("rest") - surplus
-    start, end = (
-        F.floor(length * cut / (max_edits + 1)).cast("int") + shift for cut in (segment, segment + 1)
-    )
+    start = F.floor(length * segment / (max_edits + 1)).cast("int") + shift
+    end = F.floor(length * (segment + 1) / (max_edits + 1)).cast("int") + shift
     shared = F.substr("rest", start + 1, end - start)
     return (
         entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
@@ -74,7 +73,7 @@ def _divide(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     probes = entries.select("bucket", "block", "text")
-    indexed = entries.where("is_indexed").select("bucket", "block", F.col("text").alias("other_text"))
+    indexed = entries.where("is_indexed").selectExpr("bucket", "block", "text AS other_text")
     is_first = (F.length("text") > F.length("other_text")) | (F.col("text") > F.col("other_text"))
     distance = F.levenshtein("text", "other_text", max_edits)
     pairs = probes.join(indexed, ["bucket", "block"]).where(is_first)

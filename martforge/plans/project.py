@@ -38,7 +38,8 @@ class SourceSettings:
     ranges: int = 8
 
     def __post_init__(self):
-        if sum(map(bool, (self.path, self.catalog_table, self.published, self.database_table))) != 1:
+        origins = (self.path, self.catalog_table, self.published, self.database_table)
+        if sum(origin is not None for origin in origins) != 1:
             raise TypeError("give exactly one of path, catalog_table, published and database_table")
         if self.database_table and not self.split_column:
             raise TypeError("a database_table needs a split_column")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.outcome import Outcome
 from martforge.plans.migration import Migration
-from martforge.plans.verify import compare_warehouses, expected_counts, export_counts
+from martforge.plans.verify import compare_marts, compare_warehouses, expected_counts, export_counts
 from martforge.reconcile import counts
 from martforge.session import run_together
 from martforge.sources.scratch import scratch_folder
@@ -28,7 +28,10 @@ def migration_run(
     keep_going: bool = True,
     raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Seed, build and test both environments, compare them, and report on every stage."""
+    """Seed, build and test both environments, compare them, and report on every stage.
+
+    Stages that ``run_id`` has already finished at ``location`` are not run again.
+    """
     location = location or scratch_folder(spark)
     migration = Migration(
         *_warehouses(spark, data_dir, location),
@@ -42,11 +45,14 @@ def verify_migration(
     spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
 ) -> DataFrame:
     """Rebuild the core marts of both environments, and compare the row counts within 1%."""
-    sides = _warehouses(spark, data_dir, location or scratch_folder(spark))
-    legacy, lakehouse = sides
-    lakehouse.seed(read_lookups(spark, data_dir))
-    run_together(spark, (partial(side.build, ["core"]) for side in sides))
-    return compare_warehouses(legacy, lakehouse).report(raise_on_failure)
+    return compare_warehouses(*_rebuilt(spark, data_dir, location, "core")).report(raise_on_failure)
+
+
+def reconcile_marts(
+    spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Rebuild all marts of both environments, and count the rows in which they differ."""
+    return compare_marts(*_rebuilt(spark, data_dir, location, "marts")).report(raise_on_failure)
 
 
 def table_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -81,3 +87,11 @@ def _warehouses(spark: SparkSession, data_dir: str, location: str) -> tuple[Ware
         Warehouse(Target.LEGACY, original_sources(spark, data_dir), location),
         Warehouse(Target.LAKEHOUSE, transferred_sources(spark, data_dir), location),
     )
+
+
+def _rebuilt(
+    spark: SparkSession, data_dir: str, location: str | None, group: str
+) -> list[Warehouse]:
+    legacy, lakehouse = _warehouses(spark, data_dir, location or scratch_folder(spark))
+    lakehouse.seed(read_lookups(spark, data_dir))
+    return run_together(spark, (partial(side.build, [group]) for side in (legacy, lakehouse)))

@@ -57,3 +57,21 @@ MIGRATION_RUN = " UNION ALL ".join(
         (7, "compare", f"{_VERDICTS} ({VERIFY_MIGRATION})"),
     ]
 )
+
+RECONCILE_MARTS = " UNION ALL ".join(
+    f"""(WITH a AS ({_AS_LEGACY} {rows}), b AS ({_AS_LAKEHOUSE} {rows})
+    SELECT *, if(legacy_only_rows + lakehouse_only_rows = 0, 'PASS', 'FAIL') AS status FROM (
+        SELECT '{model}' AS model,
+            (SELECT count(*) FROM (FROM a INTERSECT ALL FROM b)) AS equal_rows,
+            (SELECT count(*) FROM (FROM a EXCEPT ALL FROM b)) AS legacy_only_rows,
+            (SELECT count(*) FROM (FROM b EXCEPT ALL FROM a)) AS lakehouse_only_rows
+    ))"""
+    for model, rows in {
+        "dim_customers": f"SELECT * EXCLUDE (region_name) FROM ({warehouse.DIM_CUSTOMERS})",
+        "dim_products": f"""SELECT * EXCLUDE (category_name, department)
+            FROM ({warehouse.DIM_PRODUCTS})""",
+        "fact_orders": warehouse.FACT_ORDERS,
+        "customer_sales_summary": f"""SELECT * EXCLUDE (region_name)
+            FROM ({warehouse.CUSTOMER_SALES_SUMMARY})""",
+    }.items()
+)

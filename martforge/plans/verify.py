@@ -1,19 +1,25 @@
-"""Verify a migration by comparing the row counts of both environments."""
+"""Verify a migration by comparing what both environments have built."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martforge.outcome import Outcome
+from martforge.operators.bags import count_copies
+from martforge.operators.rows import union_labelled
+from martforge.outcome import Outcome, pass_if
 from martforge.reconcile.counts import TOLERANCE_PCT, reconcile_counts, table_counts
 from martforge.session import run_together
 from martforge.sources.csv_files import export_csv
+from martforge.sources.scratch import materialize
 from martforge.sources.tables import Table
 from martforge.warehouse import models
-from martforge.warehouse.build import CORE_MARTS, Warehouse
+from martforge.warehouse.build import CORE_MARTS, MARTS, Warehouse
 from martforge.warehouse.environments import Sources, Target
 
+_PER_TARGET = ("region_name", "category_name", "department", "loaded_at")
+
 
 def export_counts(warehouse: Warehouse) -> Table:
     """Save the row counts of a warehouse's sources and stored core marts as CSV."""
@@ -32,6 +38,29 @@ def compare_warehouses(
     return Outcome("row counts", reconcile_counts(counts, tolerance_pct, strict=True))
 
 
+def compare_marts(source: Warehouse, target: Warehouse) -> Outcome:
+    """Compare the stored marts by value: per mart, the rows on both sides and on one only.
+
+    Looked-up names and the time of the run differ on purpose, and are left out.
+    """
+    in_source, in_target = (F.col(f"{side.target}_copies") for side in (source, target))
+    in_both = F.least(in_source, in_target)
+    figures = {
+        "equal_rows": in_both,
+        f"{source.target}_only_rows": in_source - in_both,
+        f"{target.target}_only_rows": in_target - in_both,
+    }
+
+    def compare(mart: str) -> DataFrame:
+        sides = {side.target: side.relation(mart).drop(*_PER_TARGET) for side in (source, target)}
+        return count_copies(sides).agg(
+            *(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in figures.items()),
+            pass_if(F.count_if(in_source != in_target) == 0).alias("status"),
+        )
+
+    return Outcome("marts", materialize(union_labelled({m: compare(m) for m in MARTS}, "model")))
+
+
 def expected_counts(
     target: Target, sources: Sources, lookups: Mapping[str, DataFrame]
 ) -> DataFrame:

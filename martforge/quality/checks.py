@@ -22,19 +22,20 @@ Relations = Callable[[str], DataFrame]
 
 
 class Tally(NamedTuple):
-    """Count the rows of ``table`` that meet ``condition``, per ``value`` if there is one.
+    """Count the rows of ``table`` per ``value``, leaving out those where it is null.
 
     They are counted as suspects, or with ``vouches`` as witnesses in the suspects' favour.
     """
 
     table: str
-    condition: Column
-    value: Column | None = None
+    value: Column
     vouches: bool = False
 
 
 @dataclass(frozen=True)
 class Check(ABC):
+    """A check of one column of one relation. Every kind has a ``name`` for reports."""
+
     table: str
     column: str
 
@@ -62,7 +63,7 @@ class RowCheck(Check):
         return relations(self.table).where(self.is_broken())
 
     def tallies(self) -> list[Tally]:
-        return [Tally(self.table, self.is_broken())]
+        return [Tally(self.table, _all_alike(self.is_broken()))]
 
 
 class NotNull(RowCheck):
@@ -121,7 +122,7 @@ class Unique(Check):
         return _records_per_value(present, self.column).where(F.col("n_records") > 1)
 
     def tallies(self) -> list[Tally]:
-        return [Tally(self.table, F.isnotnull(self.column), F.col(self.column))]
+        return [Tally(self.table, F.col(self.column))]
 
     def failures(self, suspects: Column, witnesses: Column) -> Column:
         return F.when(suspects > 1, 1)
@@ -138,7 +139,7 @@ class AcceptedValues(Check):
         return _records_per_value(relations(self.table).where(self._is_other()), self.column)
 
     def tallies(self) -> list[Tally]:
-        return [Tally(self.table, self._is_other(), F.col(self.column))]
+        return [Tally(self.table, F.when(self._is_other(), F.col(self.column)))]
 
     def failures(self, suspects: Column, witnesses: Column) -> Column:
         return F.lit(1)
@@ -167,8 +168,8 @@ class Relationship(Check):
 
     def tallies(self) -> list[Tally]:
         return [
-            Tally(self.table, F.isnotnull(self.column), F.col(self.column)),
-            Tally(self.to, F.isnotnull(self.field), F.col(self.field), vouches=True),
+            Tally(self.table, F.col(self.column)),
+            Tally(self.to, F.col(self.field), vouches=True),
         ]
 
     def failures(self, suspects: Column, witnesses: Column) -> Column:
@@ -187,8 +188,8 @@ class NotNullProportion(Check):
 
     def tallies(self) -> list[Tally]:
         return [
-            Tally(self.table, F.isnull(self.column)),
-            Tally(self.table, F.isnotnull(self.column), vouches=True),
+            Tally(self.table, _all_alike(F.isnull(self.column))),
+            Tally(self.table, _all_alike(F.isnotnull(self.column)), vouches=True),
         ]
 
     def failures(self, suspects: Column, witnesses: Column) -> Column:
@@ -202,5 +203,10 @@ def sparse_columns(rows: DataFrame, at_least: float) -> DataFrame:
     return listed.where(F.col("not_null_proportion") < at_least)
 
 
+def _all_alike(condition: Column) -> Column:
+    """A value under which all rows that meet the condition are tallied together."""
+    return F.when(condition, "")
+
+
 def _records_per_value(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("n_records"))

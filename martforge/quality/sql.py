@@ -72,7 +72,8 @@ FROM (
 """
 
 CUSTOMERS_DEDUPLICATE = f"""
-SELECT * EXCLUDE (copies), (sum(copies) OVER id)::BIGINT AS source_rows, count(*) OVER id AS variants
+SELECT * EXCLUDE (copies), (sum(copies) OVER id)::BIGINT AS source_rows,
+    count(*) OVER id AS variants
 FROM (SELECT *, count(*) AS copies FROM src_customers GROUP BY ALL)
 WINDOW id AS (PARTITION BY customer_id)
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {LATEST_FIRST}) = 1
@@ -115,9 +116,10 @@ _NOT_NULL["customer_sales_summary"] = [
     "total_sales",
     "avg_order_value",
 ]
+_SEGMENTS = "('High Value', 'Medium Value', 'Low Value', 'No Orders')"
 _ACCEPTED = [
     *((table, "order_status", STATUSES) for table in ("src_orders", "stg_orders", "fact_orders")),
-    ("dim_customers", "customer_segment", "('High Value', 'Medium Value', 'Low Value', 'No Orders')"),
+    ("dim_customers", "customer_segment", _SEGMENTS),
     ("dim_products", "price_tier", "('Premium', 'Standard', 'Basic')"),
     ("customer_sales_summary", "order_month", "(FROM range(1, 13))"),
 ]

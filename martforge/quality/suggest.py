@@ -50,7 +50,8 @@ def suggest_checks(fields: DataFrame, evidence: Evidence = Evidence()) -> DataFr
     candidates = columns.where(F.col("form").isin(*_IDENTIFIERS) & (filled >= evidence.least_rows))
     # A short column of free text or amounts is unique by chance, so a key must also look like one.
     looks_like_key = F.col("column_name").rlike("(?i)(^|_)(id|key|no|code)$")
-    keys = candidates.where(looks_like_key & (distinct >= evidence.least_confidence * F.col("rows")))
+    is_nearly_unique = distinct >= evidence.least_confidence * F.col("rows")
+    keys = candidates.where(looks_like_key & is_nearly_unique)
     codes = candidates.where(
         (distinct <= evidence.most_accepted_values)
         & (filled >= distinct * evidence.least_rows_per_accepted_value)
@@ -105,7 +106,7 @@ def _accepted_values(values: DataFrame, codes: DataFrame) -> DataFrame:
             F.count_if(~is_common).alias("rare"),
         )
     )
-    return _suggest(lists, "accepted_values", F.col("filled"), F.col("rare"), values=F.col("common"))
+    return _suggest(lists, "accepted_values", lists.filled, lists.rare, values=lists.common)
 
 
 def _ranges(columns: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ between tables, and a hot value is counted up before it is shuffled.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError
@@ -23,23 +23,22 @@ def count_failures(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of ``failures`` and its ``status``."""
     if not checks:
         raise ConfigurationError("no checks are declared")
-    marks = defaultdict(list)
+    tallies = defaultdict(list)
     for number, check in enumerate(checks):
         for tally in check.tallies():
-            marks[tally.table].append(_mark(number, tally))
-    scans = (
-        relations(table).select(F.inline(F.array(*table_marks))).where(F.isnotnull("check_no"))
-        for table, table_marks in marks.items()
-    )
+            tallies[tally.table].append((number, tally))
     suspects, witnesses, check_no = F.col("suspects"), F.col("witnesses"), F.col("check_no")
     failures = F.coalesce(
         *(F.when(check_no == n, c.failures(suspects, witnesses)) for n, c in enumerate(checks))
     )
     counted = (
-        union_all(scans)
-        .groupBy("check_no", "value")
-        .agg(F.count_if(~F.col("vouches")).alias("suspects"), F.count_if("vouches").alias("witnesses"))
-        .groupBy("check_no")
+        union_all(_marks(relations(table), wanted) for table, wanted in tallies.items())
+        .groupBy(check_no, "value")
+        .agg(
+            F.count_if(~F.col("vouches")).alias("suspects"),
+            F.count_if("vouches").alias("witnesses"),
+        )
+        .groupBy(check_no)
         .agg(F.sum(failures).alias("failures"))
     )
     declared = literal_rows(
@@ -56,7 +55,13 @@ def run_suite(relations: Relations, checks: Sequence[Check], results: Table) ->
     return Outcome("data checks", results.replace(count_failures(relations, checks)).read())
 
 
-def _mark(check_no: int, tally: Tally) -> Column:
-    value = F.lit(tally.value).cast("string").alias("value")
-    mark = F.struct(F.lit(check_no).alias("check_no"), value, F.lit(tally.vouches).alias("vouches"))
-    return F.when(tally.condition, mark)
+def _marks(rows: DataFrame, tallies: list[tuple[int, Tally]]) -> DataFrame:
+    """One row for each row and tally that counts it: ``check_no``, ``value`` and ``vouches``."""
+    values = F.array(*(tally.value.cast("string") for _, tally in tallies))
+    numbers, vouches = F.lit([n for n, _ in tallies]), F.lit([t.vouches for _, t in tallies])
+    place = F.col("place")
+    return (
+        rows.select(F.posexplode(values).alias("place", "value"))
+        .where(F.isnotnull("value"))
+        .select(numbers[place].alias("check_no"), "value", vouches[place].alias("vouches"))
+    )

@@ -10,6 +10,7 @@ from martforge.functions.dates import MONTH, order_month_parts
 from martforge.operators.bags import fingerprints
 from martforge.operators.rows import union_labelled
 from martforge.reconcile import counts, sketches, values, volumes
+from martforge.reconcile.faults import classify_faults
 from martforge.reconcile.repair import repair
 from martforge.session import run_together
 from martforge.sources.readers import read_source, read_sources
@@ -33,6 +34,11 @@ def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.differing_columns(order_copies(spark, data_dir), "order_id")
 
 
+def transfer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the damaged order values by cause, such as lost cents or a shifted time zone."""
+    return classify_faults(order_copies(spark, data_dir), "order_id", dated_by="order_date")
+
+
 def reconcile_checksums(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

@@ -54,11 +54,25 @@ _COLUMN_TALLIES = " UNION ALL ".join(
         FROM a JOIN b USING (order_id)"""
     for c in list(ORDERS)[1:]
 )
-RECONCILE_COLUMNS = f"""
-WITH a AS (FROM src_orders QUALIFY count(*) OVER (PARTITION BY order_id) = 1),
-    b AS (FROM lake_orders QUALIFY count(*) OVER (PARTITION BY order_id) = 1)
-{_COLUMN_TALLIES}
-"""
+_UNREPEATED = """WITH a AS (FROM src_orders QUALIFY count(*) OVER (PARTITION BY order_id) = 1),
+    b AS (FROM lake_orders QUALIFY count(*) OVER (PARTITION BY order_id) = 1)"""
+RECONCILE_COLUMNS = f"{_UNREPEATED} {_COLUMN_TALLIES}"
+
+_CAUSES = {
+    "string": "WHEN trim(x, ' ') = trim(y, ' ') THEN 'padding_changed'",
+    "decimal(10,2)": "WHEN y % 1 = 0 AND abs(x - y) < 1 THEN 'fraction_lost'",
+    "timestamp_ntz": """WHEN y = date_trunc('second', y) AND abs(epoch_us(x) - epoch_us(y)) < 1e6
+        THEN 'fraction_lost' WHEN abs(epoch_us(x) - epoch_us(y)) / 3.6e9 IN (FROM range(1, 15))
+        THEN 'zone_shifted'""",
+}
+TRANSFER_FAULTS = _UNREPEATED + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CASE WHEN x IS NULL THEN 'null_replaced'
+        WHEN y IS NULL THEN 'value_lost' {_CAUSES.get(kind, "")} ELSE 'other_value' END AS fault,
+        count(*) AS row_count, min(order_date) AS first_day, max(order_date) AS last_day
+    FROM (SELECT a.order_date, a.{c} AS x, b.{c} AS y FROM a JOIN b USING (order_id))
+    WHERE x IS DISTINCT FROM y GROUP BY 2"""
+    for c, kind in ORDERS.items()
+)
 
 RECONCILE_CUSTOMERS = f"""
 WITH copied AS ({LATEST_EXTRACT}), counted AS (

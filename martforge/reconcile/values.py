@@ -21,13 +21,25 @@ def differing_rows(sides: Mapping[str, DataFrame]) -> DataFrame:
     return count_copies(sides).where(source != target)
 
 
+def paired_rows(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """For each key that occurs exactly once on each side, both rows, as structs named by side.
+
+    Repeated keys drop out before the join, so they cannot multiply.
+    """
+    source, target = (
+        rows.groupBy(key)
+        .agg(F.first(F.struct("*")).alias(side), F.count("*").alias("copies"))
+        .where(F.col("copies") == 1)
+        .drop("copies")
+        for side, rows in sides.items()
+    )
+    return source.join(target, key)
+
+
 def differing_columns(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Per column, how the values compare in rows whose key occurs exactly once on each side."""
     source, target = sides
     columns = [column for column in sides[source].columns if column != key]
-    pairs = _single_rows(sides[source], key, source).join(
-        _single_rows(sides[target], key, target), key
-    )
 
     def tally(column: str) -> Column:
         left, right = F.col(source)[column], F.col(target)[column]
@@ -41,7 +53,8 @@ def differing_columns(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
         counts = (F.count_if(case).alias(name) for name, case in cases.items())
         return F.struct(F.lit(column).alias("column_name"), F.count("*").alias("compared"), *counts)
 
-    return pairs.agg(F.array(*map(tally, columns)).alias("tallies")).select(F.inline("tallies"))
+    tallies = paired_rows(sides, key).agg(F.array(*map(tally, columns)).alias("tallies"))
+    return tallies.select(F.inline("tallies"))
 
 
 def compare_fingerprints(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -61,9 +74,8 @@ def differing_customers(sides: Mapping[str, DataFrame], copied_at: datetime | No
         .when(F.col(f"{source}_rows") == 0, f"{target}_only")
         .otherwise("changed")
     )
-    differing = compare_by_key(sides, "customer_id", [is_lag]).where("differs")
-    rows = (f"{side}_rows" for side in sides)
-    return differing.select("customer_id", difference.alias("difference"), *rows, "explained_by_lag")
+    differing = compare_by_key(sides, "customer_id", [is_lag]).where("differs").drop("differs")
+    return differing.select("customer_id", difference.alias("difference"), *differing.columns[1:])
 
 
 def differing_customer_metrics(customers: DataFrame, sides: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,8 +119,3 @@ def audit_sample(source: DataFrame, target: DataFrame, per_month: int = 25) -> D
     )
     compared = sample.join(compare_by_key(sides, "order_id"), "order_id")
     return compared.select("month_start", "sample_no", "order_id", outcome.alias("outcome"))
-
-
-def _single_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
-    counted = rows.groupBy(key).agg(F.first(F.struct("*")).alias(name), F.count("*").alias("copies"))
-    return counted.where(F.col("copies") == 1).drop("copies")

@@ -1,9 +1,12 @@
 """Read input tables and hold them to their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.errors import SchemaMismatch
+from martforge.session import run_together
 from martforge.sources.schemas import DECLARED, Schema
 
 _LOSSLESS_CASTS = {("tinyint", "bigint"), ("smallint", "bigint"), ("int", "bigint")}
@@ -37,4 +40,4 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several declared tables of one folder, in the order named."""
-    return [read_source(spark, data_dir, name) for name in names]
+    return run_together(spark, (partial(read_source, spark, data_dir, name) for name in names))

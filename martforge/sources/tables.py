@@ -64,6 +64,11 @@ class Table:
     rebalance: bool = True
     file_format: FileFormat = field(default_factory=FileFormat)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Table":
+        """A published Parquet table, to be written with the partitioning that it already has."""
+        return cls(spark, location, cls(spark, location)._published().partition_by)
+
     def exists(self) -> bool:
         return self._pointer().version > 0
 

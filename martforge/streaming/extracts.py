@@ -1,38 +1,30 @@
 """Extend the customer history whenever a new extract lands."""
 
-import json
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martforge.errors import ValidationFailed
+from martforge.functions.dates import wall_clock
+from martforge.history.replay import extract_times
 from martforge.history.snapshot import Snapshot
-from martforge.session import literal_rows
-from martforge.sources import files
-from martforge.sources.readers import conform
-from martforge.sources.schemas import CUSTOMERS, as_ddl
+from martforge.sources.schemas import CUSTOMER_EXTRACTS, CUSTOMERS
 from martforge.sources.tables import Table
-from martforge.streaming.job import StreamJob
-
-
-def announce_extract(spark: SparkSession, landing: str, path: str, extracted_at: datetime) -> None:
-    """Tell the stream that the Parquet files under ``path`` are one complete extract."""
-    notice = json.dumps({"extracted_at": extracted_at.isoformat(), "path": path})
-    files.create_text(spark, f"{landing}/{extracted_at:%Y%m%dT%H%M%S%f}.json", notice)
+from martforge.streaming.job import StreamJob, holds_batch
 
 
 @dataclass(frozen=True)
 class CustomerHistory(StreamJob):
-    """Merge each announced extract into the stored customer history.
+    """Merge each extract that lands into the stored customer history, oldest first.
 
-    A large extract is many files, and a batch of the file source could end in the middle of
-    them. So the stream follows the small notices that ``announce_extract`` writes, oldest
-    first, and each batch reads the whole extracts that they name.
+    An extract must reach the job in one batch: move its finished folder into the landing folder,
+    and set no limit on files per batch. If more of an extract turns up after it was merged, the
+    job stops rather than leave those rows out.
     """
 
     hard_deletes: bool = False
-    schema = {"extracted_at": "timestamp_ntz", "path": "string"}
-    file_format = "json"
+    schema = CUSTOMER_EXTRACTS
 
     @property
     def snapshot(self) -> Snapshot:
@@ -43,10 +35,14 @@ class CustomerHistory(StreamJob):
         return self.snapshot.table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        for extracted_at, path in sorted(batch.collect()):
-            extract = conform(self.spark.read.parquet(path), CUSTOMERS, path)
-            self.snapshot.apply(extract, extracted_at)
-        self.snapshot.create_if_missing(literal_rows(self.spark, [], as_ddl(CUSTOMERS)))
+        moments = extract_times(batch)
+        merged = set(moments).intersection(self.snapshot.merged_extracts)
+        if merged and not holds_batch(self.table, batch_id):
+            raise ValidationFailed(f"part of the extract of {min(merged)} landed after the rest")
+        for moment in moments:
+            extract = batch.where(F.col("extracted_at") == wall_clock(moment))
+            self.snapshot.apply(extract.select(*CUSTOMERS), moment, {"batch_id": batch_id})
+        self.snapshot.create_if_missing(batch.select(*CUSTOMERS))
 
     def result(self) -> DataFrame:
         return self.snapshot.read().select(*CUSTOMERS, "valid_from", "valid_to")

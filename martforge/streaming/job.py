@@ -29,7 +29,6 @@ class StreamJob(ABC):
     location: str
 
     schema: ClassVar[Schema]
-    file_format: ClassVar[str] = "parquet"
 
     @property
     @abstractmethod
@@ -48,11 +47,11 @@ class StreamJob(ABC):
         self, landing: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
         """Follow ``landing`` at an interval such as '1 minute', or else until it is caught up."""
-        reader = self.spark.readStream.format(self.file_format).schema(as_ddl(self.schema))
+        reader = self.spark.readStream.schema(as_ddl(self.schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark would otherwise ignore a file that is a week older than the newest one.
-        arrivals = reader.option("maxFileAge", "36500d").load(landing)
+        arrivals = reader.option("maxFileAge", "36500d").parquet(landing, recursiveFileLookup=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = arrivals.writeStream.option("checkpointLocation", f"{self.location}/checkpoint")
         return writer.trigger(**trigger).foreachBatch(self.process).start()

@@ -47,7 +47,8 @@ class QualityMonitor(StreamJob):
             F.count_if(has_bad_status()).alias("bad_statuses"),
             F.count_if(is_late).alias("late_rows"),
         )
-        known = KeySet(batch, "customer_id").within(self.customers).groupBy("customer_id").count()
+        listed = KeySet(batch, "customer_id").within(self.customers.select("customer_id"))
+        known = listed.groupBy("customer_id").count()
         rows = F.col("row_count")
         additions = per_customer.join(known, "customer_id", "left").select(
             F.window("slot", self.window, self.slide).start.alias("window_start"),
@@ -67,10 +68,12 @@ class CopyProgress(StreamJob):
     """As copied order files land, show per month how many of the source's orders have arrived.
 
     The source is read once, into an index of each id's month. The index and the ids seen so far
-    are stored in id order, so a batch reads only the files that overlap its own ids.
+    are stored in id order, so a batch reads only the files that overlap its own ids. The ids
+    seen are rewritten as one load when they have grown to over ``most_loads``.
     """
 
     source: DataFrame
+    most_loads: int = 64
     schema = ORDERS
 
     @property
@@ -81,34 +84,36 @@ class CopyProgress(StreamJob):
         seen = Table(self.spark, f"{self.location}/seen", sort_by=["order_id"])
         if holds_batch(seen, batch_id):
             return
-        with staged(batch.groupBy("order_id").agg(F.count("*").alias("copied_rows"))) as arrived:
+        with staged(batch.groupBy("order_id").count()) as arrived:
             ids = KeySet(arrived, "order_id")
             earlier = ids.within(seen.read()) if seen.exists() else arrived.limit(0)
-            is_first = F.isnull("seen_before")
-            marked = arrived.join(
-                earlier.select("order_id", F.lit(True).alias("seen_before")), "order_id", "left"
-            )
+            repeats = earlier.select("order_id", F.lit(False).alias("is_new"))
+            marked = arrived.join(repeats, "order_id", "left").fillna(True)
             # The totals go first: until the ids are recorded, a replay still finds them new.
             if not holds_batch(self.table, batch_id):
-                self._count(marked.withColumn("copied_orders", is_first.cast("long")), ids, batch_id)
-            seen.append(marked.where(is_first).select("order_id"), {"batch_id": batch_id})
-
-    def _count(self, arrived: DataFrame, ids: KeySet, batch_id: int) -> None:
-        group = ["in_source", "month_start"]
-        counts = ["expected_orders", "copied_orders", "copied_rows"]
-        index = self._index().withColumn("in_source", F.lit(True))
-        expected = index.limit(0) if self.table.exists() else index
-        additions = (
-            arrived.join(ids.within(index), "order_id", "left")
-            .unionByName(expected.withColumn("expected_orders", F.lit(1).cast("long")), True)
-            .fillna({"in_source": False, **dict.fromkeys(counts, 0)})
-            .select(*group, *counts)
+                self.table.replace(self._progress(marked, ids), {"batch_id": batch_id})
+            seen.append(marked.where("is_new").select("order_id"), {"batch_id": batch_id})
+        if len(seen.folders()) > self.most_loads:
+            seen.replace(seen.read().repartitionByRange("order_id"), seen.notes)
+
+    def _progress(self, arrived: DataFrame, ids: KeySet) -> DataFrame:
+        index = self._source_index().withColumn("in_source", F.lit(True))
+        additions = arrived.join(ids.within(index), "order_id", "left").select(
+            F.isnotnull("in_source").alias("in_source"),
+            "month_start",
+            F.lit(0).cast("bigint").alias("expected_orders"),
+            F.col("is_new").cast("bigint").alias("copied_orders"),
+            F.col("count").alias("copied_rows"),
         )
-        is_complete = F.col("copied_orders") == F.col("expected_orders")
-        totals = add_to_totals(self.table, additions, group).withColumn("is_complete", is_complete)
-        self.table.replace(totals, {"batch_id": batch_id})
+        if not self.table.exists():
+            expected = index.drop("order_id").withColumns(
+                {"expected_orders": F.lit(1), "copied_orders": F.lit(0), "copied_rows": F.lit(0)}
+            )
+            additions = additions.unionByName(expected)
+        totals = add_to_totals(self.table, additions, ["in_source", "month_start"])
+        return totals.withColumn("is_complete", F.col("copied_orders") == F.col("expected_orders"))
 
-    def _index(self) -> DataFrame:
+    def _source_index(self) -> DataFrame:
         index = Table(self.spark, f"{self.location}/source_index")
         if not index.exists():
             index.replace(order_months(self.source).orderBy("order_id"))

@@ -49,8 +49,8 @@ class OrderIngest(StreamJob):
 
             def append_new(sink: Table, rows: DataFrame) -> None:
                 if sink.exists():
-                    landed = ids.within(sink.read().where(in_partitions(_DAY, days)))
-                    rows = rows.join(landed.select("change_id"), "change_id", "left_anti")
+                    landed = sink.read().where(in_partitions(_DAY, days)).select("change_id")
+                    rows = rows.join(ids.within(landed), "change_id", "left_anti")
                 sink.append(rows)
 
             good, bad = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
@@ -108,6 +108,7 @@ class RegionSales(StreamJob):
             group = ["order_date", "region_code"]
             totals = add_to_totals(self.table, added.unionByName(taken_back), group)
             self.table.replace(totals.where(F.col("order_count") > 0), entry.notes)
+        journal.fold_if_long()
 
 
 def _contributions(changes: DataFrame, sign: int) -> DataFrame:

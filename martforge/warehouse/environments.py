@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import wall_clock
-from martforge.sources.readers import read_source, read_sources
+from martforge.sources.readers import read_sources
 from martforge.sources.schemas import LOOKUPS
 
 
@@ -53,4 +53,4 @@ def order_copies(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both lookups, from tables in the data folder."""
-    return {name: read_source(spark, data_dir, name) for name in LOOKUPS}
+    return dict(zip(LOOKUPS, read_sources(spark, data_dir, *LOOKUPS), strict=True))

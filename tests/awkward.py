@@ -13,8 +13,9 @@ from tests.support import money, write_tables
 IDS = [-(2**63), -5, 0, 2**40, 2**63 - 1, *range(1, 36)]
 TEXTS = ["", " ", "NULL", "a", "A", "a ", "é", "😀", "￿", "x,y", 'q"r', "b\\", "l\nm", "r\r\n"]
 NAMES = ["Annabel", " annabel ", "Anabel", "Annabelle", "ANNAB😀L", "Änabel", "abcde", "bcdea"]
-EMAILS = ["a@b.co", "A@b.co\n", "a@b.co\r\n", "a@b.co\n\n", "\ta@b.co", "É@x.org", "a@b.c", "ab.org"]
-STATUSES = ["pending", "shipped", "delivered", "delivered", "cancelled", "Cancelled", "", "shipped "]
+EMAILS = ["a@b.co", "A@b.co\n", "a@b.co\r\n", "a@b.co\n\n", "\ta@b.co", "É@x.org", "a@b.c", "ab"]
+PHONES = ["", "123456", "1234567", "(123) 4567"]
+STATUSES = ["pending", "shipped", "delivered", "cancelled", "Cancelled", "", "shipped "]
 AMOUNTS = [0, -1.5, 0.01, 7, 50, 100, 123.45, 250, 500, 1000, 99999999.99]
 DAYS = [date(1970, 1, 1), date(2099, 12, 31), date(2023, 6, 30), date(2024, 7, 1), date(2022, 1, 1)]
 # These include a time that does not exist in New York, and one that exists twice there.
@@ -69,10 +70,11 @@ class _Maker(random.Random):
 
     def customer(self) -> tuple:
         email = self.maybe(EMAILS + [f"u{self.randrange(90)}@x.org"] * 12)
-        phone = self.maybe(["", "123456", "1234567", "(123) 4567", *[f"555{self.randrange(90):05}"] * 9])
+        phone = self.maybe(PHONES + [f"555{self.randrange(90):05}"] * 9)
         place = [self.maybe(TEXTS) for _ in range(3)]
         postal = self.maybe(["", "01", "1"]), self.maybe(TEXTS), self.maybe(["NA", "na", "07", ""])
-        return self.choice(IDS), self.maybe(NAMES + TEXTS), email, phone, *place, *postal, *self.times()
+        name = self.maybe(NAMES + TEXTS)
+        return self.choice(IDS), name, email, phone, *place, *postal, *self.times()
 
     def order(self, ids=(*IDS, *range(100, 220))) -> tuple:
         day = self.maybe(DAYS + [date(2022, 11, 1) + timedelta(self.randrange(120))] * 5)
@@ -116,7 +118,7 @@ def _shop(make: _Maker) -> dict[str, list]:
         "src_orders": orders,
         "src_products": make.with_copies([make.product() for _ in range(80)]),
         "region_mapping": [("NA", "a"), ("NA", None), ("07", ""), ("", "x,y"), (None, "b")],
-        "product_category_mapping": [(1, "a", "b"), (1, "a", "b"), (2, None, None), (None, "c", "d")],
+        "product_category_mapping": [(1, "a", "b")] * 2 + [(2, None, None), (None, "c", "d")],
         "customer_extracts": make.with_copies(extracts),
         "lake_orders": [make.damaged(order) for order in orders if make.random() < 0.9],
         "order_changes": make.with_copies([make.change(n * 30_011) for n in range(-20, 180)]),
@@ -134,6 +136,10 @@ def _legacy(make: _Maker) -> dict[str, list]:
             name = make.choice([column[0] for column in layout] or COLUMN_NAMES)
             indices.append((*table, name, make.choice("YYYYN"), make.choice("PPPPS"), position + 1))
         lines += [(*table, make.line(c[1] for c in layout)) for _ in range(make.randrange(14))]
+    # The live orders are declared narrower than they are.
+    tables.append(("shop", "orders", "T"))
+    columns.append(("shop", "orders", "ORDER_ID", "integer", 4, None, None, 1, "N"))
+    columns.append(("shop", "orders", "order_total", "Decimal", 8, 5, 1, 2, "N"))
     lines += [("archive", "orders", make.line(ORDER_TYPES)) for _ in range(150)]
     return {
         "dict_tables": tables,

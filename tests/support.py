@@ -40,8 +40,8 @@ def customer(customer_id, **values) -> dict:
 
 
 def order(order_id, customer_id=1, total=10, **values) -> dict:
-    usual = {"order_date": date(2024, 1, 15), "order_status": "shipped", "order_total": money(total)}
-    return {"order_id": order_id, "customer_id": customer_id, **usual, **values}
+    given = {"order_id": order_id, "customer_id": customer_id, "order_total": money(total)}
+    return {"order_date": date(2024, 1, 15), "order_status": "shipped", **given, **values}
 
 
 def product(product_id, price=10, **values) -> dict:

@@ -58,7 +58,8 @@ def sign_ups(people: int) -> list[dict]:
     records = []
     for person in range(people):
         name = f"{draw.choice(given)} {draw.choice(family)}"
-        home = {"address": f"{draw.randrange(200)} {word()} Row", "zip_code": str(draw.randrange(150))}
+        street = f"{draw.randrange(200)} {word()} Row"
+        home = {"address": street, "zip_code": str(draw.randrange(150))}
         first = customer(10 * person, customer_name=name, **home, **contact())
         records.append(first)
         if person % 5 == 0:
@@ -70,7 +71,8 @@ def sign_ups(people: int) -> list[dict]:
 
 def test_learned_weights_find_second_sign_ups_and_keep_namesakes_apart(spark, tmp_path, location):
     records = sign_ups(1000)
-    merged = queries.customer_match_model(spark, write_tables(tmp_path, src_customers=records), location)
+    data_dir = write_tables(tmp_path, src_customers=records)
+    merged = queries.customer_match_model(spark, data_dir, location)
     persons = dict(Table(spark, f"{location}/customer_persons").read().collect())
     found = {(own, person) for own, person in persons.items() if own != person}
     true = {(own, own - 1) for own in persons if own % 10}

@@ -43,7 +43,8 @@ def test_fewer_distinct_customers_than_clusters(spark, tmp_path, totals):
 def test_repurchase_is_predicted(spark, medium_dir):
     result = queries.repurchase_model(spark, medium_dir)
     facts = f"""SELECT customer_id, count(*) FILTER (order_date < '2024-07-01') AS past_orders,
-        bool_or(order_date BETWEEN '2024-07-01' AND '2024-09-30') AS ordered_again {PAST_CUSTOMERS}"""
+        bool_or(order_date BETWEEN '2024-07-01' AND '2024-09-30') AS ordered_again
+        {PAST_CUSTOMERS}"""
     assert_matches_sql(result, medium_dir, facts, unstated=["probability"])
     found = result.toPandas()
     assert area_under_curve(found.ordered_again, found.probability) >= 0.88
@@ -60,13 +61,15 @@ def test_future_value_beats_a_constant(spark, medium_dir):
     found = result.toPandas()
     actual = found.actual_value.astype(float)
     assert (found.predicted_value >= 0).all()
-    assert (actual - found.predicted_value).abs().sum() <= 0.75 * (actual - actual.median()).abs().sum()
+    error = (actual - found.predicted_value).abs().sum()
+    assert error <= 0.75 * (actual - actual.median()).abs().sum()
 
 
 def test_cancellations_are_predicted(spark, medium_dir):
     result = queries.cancellation_model(spark, medium_dir)
     facts = """SELECT order_id, customer_id, order_status = 'cancelled' AS was_cancelled
-        FROM src_orders WHERE order_status IN ('delivered', 'cancelled') AND order_date >= '2024-07-01'"""
+        FROM src_orders
+        WHERE order_status IN ('delivered', 'cancelled') AND order_date >= '2024-07-01'"""
     assert_matches_sql(result, medium_dir, facts, unstated=["probability"])
     found = result.toPandas()
     assert area_under_curve(found.was_cancelled, found.probability) >= 0.66
@@ -97,10 +100,12 @@ def test_outcomes_after_the_cutoff_do_not_inform_predictions(
     assert original == changed
 
 
-def test_predictions_are_defined_for_awkward_rows(spark, awkward_dir):
-    for job in (queries.future_value_model, queries.cancellation_model, queries.daily_orders_forecast):
-        predictions = np.array([row[-1] for row in job(spark, awkward_dir).collect()], dtype=float)
-        assert np.isfinite(predictions).all() and (predictions >= 0).all()
+@pytest.mark.parametrize(
+    "job", [queries.future_value_model, queries.cancellation_model, queries.daily_orders_forecast]
+)
+def test_predictions_are_defined_for_awkward_rows(spark, awkward_dir, job):
+    predictions = np.array([row[-1] for row in job(spark, awkward_dir).collect()], dtype=float)
+    assert np.isfinite(predictions).all() and (predictions >= 0).all()
 
 
 def test_categories_are_predicted(spark, medium_dir):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError, ValidationFailed
 from martforge.functions.dates import MONTH
-from martforge.maintenance import queries, sql
+from martforge.maintenance import compaction, queries, sql
 from martforge.maintenance.fact import MergedFact, backfill, compact_fact, months_between
+from martforge.maintenance.journal import ChangeJournal
 from martforge.maintenance.rollups import CustomerMetrics, PeriodSales
 from martforge.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDERS
 from martforge.sources.tables import Table
@@ -31,8 +32,8 @@ def files_of(table: Table, month: int) -> set[str]:
 
 @pytest.fixture
 def orders(spark):
-    rows = [order(1), order(1, total=11), order(2, order_date=FEBRUARY), order(3, 3, order_date=MARCH)]
-    return frame(spark, ORDERS, rows)
+    later = [order(2, order_date=FEBRUARY), order(3, customer_id=3, order_date=MARCH)]
+    return frame(spark, ORDERS, [order(1), order(1, total=11), *later])
 
 
 def merge(fact: MergedFact, *changes) -> None:
@@ -52,6 +53,19 @@ def test_late_and_repeated_changes_have_no_effect(spark, orders, location):
     assert files_of(fact.table, 3) == march
 
 
+def test_a_folded_journal_still_knows_each_deciding_change(spark, location):
+    journal = ChangeJournal(spark, location, most_entries=1)
+    for batch in ([change(1, "I", 1), change(2, "I", 2)], [change(5, "D", 1)]):
+        journal.record(frame(spark, ORDER_CHANGES, batch))
+        journal.fold_if_long()
+    assert bag(journal.table.read(), "entry", "change_id") == bag([(2, 2), (2, 5)])
+
+    journal.record(frame(spark, ORDER_CHANGES, [change(3, "U", 1), change(4, "U", 2)]))
+    [entry] = journal.entries_after(2)
+    assert bag(entry.changes, "change_id") == bag([(4,)])
+    assert bag(journal.superseded_by(entry), "change_id") == bag([(2,)])
+
+
 def test_a_later_run_merges_only_what_has_arrived_since(spark, orders, location):
     log = [change(n, "I", 10 + n, arrived_at=datetime(2025, 1, n)) for n in range(1, 6)]
     fact = MergedFact(spark, location).start_from(orders)
@@ -72,7 +86,8 @@ def test_a_reassigned_order_updates_both_customers_and_no_other(spark, orders, l
     assert bag(metrics.table.read().where("entry = 1"), "customer_id") == bag([(1,), (2,)])
 
     merge(fact, change(2, "D", 2, customer_id=2))
-    assert bag(metrics.table.read(), *columns) == bag([(1, 2, JANUARY), (2, 0, None), (3, 1, MARCH)])
+    folded = metrics.table.read()
+    assert bag(folded, *columns) == bag([(1, 2, JANUARY), (2, 0, None), (3, 1, MARCH)])
 
 
 def test_a_rollup_that_missed_some_batches_is_rebuilt(spark, orders, location):
@@ -101,7 +116,7 @@ def test_a_stopped_job_resumes_even_with_other_batch_limits(
 
 
 def test_months_between():
-    assert months_between(date(2023, 11, 30), date(2024, 1, 1)) == [(2023, 11), (2023, 12), (2024, 1)]
+    assert months_between(date(2023, 11, 30), JANUARY) == [(2023, 11), (2023, 12), (2024, 1)]
     with pytest.raises(ConfigurationError):
         months_between(FEBRUARY, JANUARY)
 
@@ -151,7 +166,7 @@ def test_compaction_keeps_the_rows_in_fewer_sorted_files(fragmented):
 
 def test_compaction_that_would_change_rows_is_not_published(fragmented, monkeypatch):
     folders = fragmented.folders()
-    monkeypatch.setattr("martforge.maintenance.compaction.union_all", lambda parts: parts[0].limit(9))
+    monkeypatch.setattr(compaction, "union_all", lambda parts: parts[0].limit(9))
     with pytest.raises(ValidationFailed):
         compact_fact(fragmented)
     assert fragmented.folders() == folders

@@ -5,10 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martforge.errors import ValidationFailed
+from martforge.errors import SchemaMismatch, ValidationFailed
 from martforge.migration import queries
 from martforge.migration.database import folder_name
+from martforge.migration.forms import Form
+from martforge.migration.live import convert_columns
 from martforge.migration.types import LEGACY_TYPES, with_target_types
+from martforge.migration.unload import Field
+from martforge.operators.rows import normalize_timestamps
+from martforge.session import literal_rows
+from martforge.sources.readers import read_source
 from martforge.sources.schemas import DICT_COLUMNS, DICT_INDICES, DICT_TABLES, UNLOAD_LINES
 from martforge.sources.tables import Table
 from tests.support import bag, frame, stopped_before_publishing, write_tables
@@ -73,13 +79,15 @@ def archive(tmp_path):
     ]
     # The last four lines are corrupt on purpose; all are made up for the test.
     lines = [
-        "1|-7|12.56|1.25E+00|0001-01-01|true|0aFF| x |2024-03-10 02:30:00|2024-03-10 08:00:00+05:30",
+        "1|-7|12.56|1.25E+00|0001-01-01|true|0aFF| x |"
+        "2024-03-10 02:30:00|2024-03-10 08:00:00+05:30",
         "2|||||||||",
         "|1||||||||",
         "3||12.567||2019-02-29|||||",
         "4|",
         None,
     ]
+    key = [("day", 2), ("id", 1), ("id", 1)]
     kinds = {"payments": "T", "empty": "T", "recent": "V"}
     return write_tables(
         tmp_path,
@@ -90,7 +98,7 @@ def archive(tmp_path):
         ),
         dict_indices=records(
             DICT_INDICES,
-            (("archive", "payments", c, "Y", "P", n) for c, n in [("day", 2), ("id", 1), ("id", 1)]),
+            (("archive", "payments", c, "Y", "P", n) for c, n in key),
         ),
         unload_lines=records(
             UNLOAD_LINES, ((n, "archive", "payments", text) for n, text in enumerate(lines))
@@ -110,9 +118,9 @@ def test_a_database_is_migrated_to_typed_tables(spark, archive, location):
         ("net.amount", "decimal(10,2)"),
     ]
     instant = int(datetime(2024, 3, 10, 2, 30, tzinfo=UTC).timestamp())
-    full = (0, 1, -7, Decimal("12.56"), 1.25, date(1, 1, 1), True, b"\x0a\xff", " x ", instant, instant)
+    full = (0, 1, -7, Decimal("12.56"), 1.25, date(1, 1, 1), True, b"\x0a\xff", " x ")
     in_seconds = payments.read().withColumns({c: F.unix_seconds(c) for c in ("local", "zoned")})
-    assert bag(in_seconds) == bag([full, (1, 2, *[None] * 9)])
+    assert bag(in_seconds) == bag([(*full, instant, instant), (1, 2, *[None] * 9)])
 
     quarantine = Table(spark, f"{location}/archive/quarantine/payments").read()
     assert bag(quarantine, "line_text", "rejected_for") == bag(
@@ -135,3 +143,38 @@ def test_a_stopped_migration_skips_finished_tables(spark, archive, location):
     assert finished.folders() == folders
     with pytest.raises(ValidationFailed):
         queries.migrate_schema(spark, archive, location, raise_on_failure=True)
+
+
+def test_columns_are_cast_only_where_nothing_is_lost(spark):
+    fields = [
+        Field("id", Form.INT, "INT", required=True),
+        Field("price", Form.DECIMAL, "DECIMAL(4,2)"),
+        Field("day", Form.DATE, "DATE"),
+    ]
+    # Each bad row has one fault that is made up for the test.
+    bad = [
+        (None, None, None, "id"),
+        (2**31, None, None, "id"),
+        (3, 0.125, None, "price"),
+        (4, 100.0, None, "price"),
+        (5, None, "2019-3-7", "day"),
+    ]
+    values = [(1, 12.5, "2019-03-07"), (2, None, None), *(row[:3] for row in bad)]
+    rows = literal_rows(spark, values, "ID long, price double, day string").repartition(2)
+    converted, rejected = convert_columns(rows, fields)
+    assert converted.dtypes == [("id", "int"), ("price", "decimal(4,2)"), ("day", "date")]
+    assert bag(converted) == bag([(1, Decimal("12.50"), date(2019, 3, 7)), (2, None, None)])
+    assert bag(rejected) == bag(bad)
+    with pytest.raises(SchemaMismatch, match="price"):
+        convert_columns(rows.drop("price"), fields)
+
+
+def test_live_tables_keep_every_value(spark, small_dir, location):
+    report = queries.migrate_live_tables(spark, small_dir, location, raise_on_failure=True)
+    widths = [("customers", 12), ("orders", 7), ("products", 7)]
+    assert bag(report, "table_name", "column_count") == bag(widths)
+    for name, _ in widths:
+        stored = Table(spark, f"{location}/shop/tables/{name}").read()
+        assert dict(stored.dtypes)["created_at"] == "timestamp"
+        in_utc = normalize_timestamps(stored, ["created_at", "updated_at"])
+        assert bag(in_utc) == bag(read_source(spark, small_dir, f"src_{name}"))

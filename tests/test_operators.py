@@ -32,7 +32,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     other = literal_rows(spark, [(0, "a"), (0, "b"), (5, "c"), (None, "d")], "key int, name string")
-    assert bag(joins.join_skewed(skewed, other, ["key"], how)) == bag(skewed.join(other, "key", how))
+    salted = joins.join_skewed(skewed, other, ["key"], how)
+    assert bag(salted) == bag(skewed.join(other, "key", how))
 
 
 def test_a_salted_join_spreads_copies_of_a_hot_row(spark, skewed, settings):
@@ -57,9 +58,10 @@ def test_a_lookup_is_broadcast_only_when_it_is_small(spark, skewed, settings, mo
 
 
 def test_the_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
-    rows = [(1, "z", "z", None), (1, "a", "z", 5), (1, "b", None, 5), (1, None, "z", 5), (2, None, None, None)]
-    latest = latest_per_key(literal_rows(spark, rows, "k int, a string, b string, at int"), ["k"], "at")
-    assert bag(latest) == bag([(1, "b", None, 5), (2, None, None, None)])
+    winners = [(1, "b", None, 5), (2, None, None, None)]
+    losers = [(1, "z", "z", None), (1, "a", "z", 5), (1, None, "z", 5)]
+    rows = literal_rows(spark, losers + winners, "k int, a string, b string, at int")
+    assert bag(latest_per_key(rows, ["k"], "at")) == bag(winners)
 
 
 def test_filling_replaces_only_nulls_and_refuses_a_column_without_default(spark):
@@ -146,7 +148,8 @@ def edges():
 
 def test_connected_components(spark, edges):
     found = graphs.connected_components(literal_rows(spark, edges, "src long, dst long"))
-    assert bag(found) == bag((n, min(group), len(group)) for group in components(edges) for n in group)
+    expected = [(node, min(group), len(group)) for group in components(edges) for node in group]
+    assert bag(found) == bag(expected)
 
 
 def test_shortest_distances(spark, edges):

@@ -55,7 +55,10 @@ def test_the_suite_counts_exactly_the_violations_that_each_check_lists(spark, aw
     def relations(name):
         return read_source(spark, awkward_dir, name)
 
-    listed = [(c.table, c.column, c.name, c.violations(relations).count(), "FAIL") for c in declared]
+    listed = [
+        (check.table, check.column, check.name, check.violations(relations).count(), "FAIL")
+        for check in declared
+    ]
     results = count_failures(relations, declared)
     assert plan(results).count("FileScan") == 4
     assert bag(results) == bag(listed)
@@ -94,7 +97,8 @@ def test_a_rerun_of_the_quarantine_replaces_both_tables(spark, tmp_path, awkward
     worst = order(2, 9, total=-1, order_date=None, order_status="lost")
     orders = [order(1, order_status=None, total=0), worst, order(2)]
     data_dir = write_tables(tmp_path, src_customers=[customer(1)] * 2, src_orders=orders)
-    assert bag(queries.orders_quarantine(spark, data_dir, location), "destination", "reasons") == bag(
+    stored = queries.orders_quarantine(spark, data_dir, location)
+    assert bag(stored, "destination", "reasons") == bag(
         [
             ("clean", None),
             ("quarantine", "repeated_id"),
@@ -140,7 +144,8 @@ def test_planted_rules_are_suggested_despite_some_dirt(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         dict_columns=[
-            dict(database_name="d", table_name=table, column_name=name, column_type=kind, column_id=n)
+            {"database_name": "d", "table_name": table, "column_id": n}
+            | {"column_name": name, "column_type": kind}
             for table, layout in layouts.items()
             for n, (name, kind) in enumerate(layout.items())
         ],

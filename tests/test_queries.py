@@ -1,32 +1,131 @@
 """Every job that SQL can state returns what its SQL does; every job copes with bad input."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
+from martforge.analytics import sql as analytics
+from martforge.history import sql as history
+from martforge.identity import sql as identity
 from martforge.jobs import folder_jobs
+from martforge.maintenance import sql as maintenance
+from martforge.migration import sql as migration
+from martforge.operators import joins
+from martforge.plans import sql as plans
+from martforge.quality import sql as quality
+from martforge.reconcile import sql as reconcile
+from martforge.warehouse import sql as warehouse
 from tests.support import assert_matches_sql, plan
 
 JOBS = folder_jobs()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-
-def sql_of(name: str) -> str | None:
-    module = JOBS[name].__module__.replace(".queries", ".sql")
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+SQL = {
+    "migration_run": plans.MIGRATION_RUN,
+    "verify_migration": plans.VERIFY_MIGRATION,
+    "reconcile_marts": plans.RECONCILE_MARTS,
+    "table_counts": plans.TABLE_COUNTS,
+    "reconcile_counts": plans.RECONCILE_COUNTS,
+    "reconcile_summary": plans.RECONCILE_SUMMARY,
+    "stg_customers": warehouse.STG_CUSTOMERS,
+    "stg_orders": warehouse.STG_ORDERS,
+    "stg_products": warehouse.STG_PRODUCTS,
+    "int_customer_orders": warehouse.INT_CUSTOMER_ORDERS,
+    "period_metrics": warehouse.PERIOD_METRICS,
+    "dim_customers": warehouse.DIM_CUSTOMERS,
+    "dim_products": warehouse.DIM_PRODUCTS,
+    "fact_orders": warehouse.FACT_ORDERS,
+    "customer_sales_summary": warehouse.CUSTOMER_SALES_SUMMARY,
+    "warehouse_build": warehouse.WAREHOUSE_BUILD,
+    "warehouse_build_legacy": warehouse.WAREHOUSE_BUILD_LEGACY,
+    "run_checks": quality.RUN_CHECKS,
+    "check_unique": quality.CHECK_UNIQUE,
+    "check_not_null": quality.CHECK_NOT_NULL,
+    "check_accepted_values": quality.CHECK_ACCEPTED_VALUES,
+    "check_relationships": quality.CHECK_RELATIONSHIPS,
+    "check_not_null_proportion": quality.CHECK_NOT_NULL_PROPORTION,
+    "check_email_format": quality.CHECK_EMAIL_FORMAT,
+    "check_order_total": quality.CHECK_ORDER_TOTAL,
+    "orders_quarantine": quality.ORDERS_QUARANTINE,
+    "customers_deduplicate": quality.CUSTOMERS_DEDUPLICATE,
+    "fill_nulls": quality.FILL_NULLS,
+    "column_profile": quality.COLUMN_PROFILE,
+    "list_tables": migration.LIST_TABLES,
+    "column_details": migration.COLUMN_DETAILS,
+    "primary_keys": migration.PRIMARY_KEYS,
+    "map_column_types": migration.MAP_COLUMN_TYPES,
+    "target_ddl": migration.TARGET_DDL,
+    "schema_drift": migration.SCHEMA_DRIFT,
+    "migration_readiness": migration.MIGRATION_READINESS,
+    "infer_relationships": migration.INFER_RELATIONSHIPS,
+    "check_inferred_relationships": migration.CHECK_INFERRED_RELATIONSHIPS,
+    "migration_waves": migration.MIGRATION_WAVES,
+    "downstream_impact": migration.DOWNSTREAM_IMPACT,
+    "conversion_audit": migration.CONVERSION_AUDIT,
+    "size_decimals": migration.SIZE_DECIMALS,
+    "check_declared_keys": migration.CHECK_DECLARED_KEYS,
+    "convert_table": migration.CONVERT_TABLE,
+    "migrate_schema": migration.MIGRATE_SCHEMA,
+    "export_csv": migration.EXPORT_CSV,
+    "reconcile_partitions": reconcile.RECONCILE_PARTITIONS,
+    "reconcile_rows": reconcile.RECONCILE_ROWS,
+    "reconcile_columns": reconcile.RECONCILE_COLUMNS,
+    "transfer_faults": reconcile.TRANSFER_FAULTS,
+    "reconcile_customers": reconcile.RECONCILE_CUSTOMERS,
+    "reconcile_customer_metrics": reconcile.RECONCILE_CUSTOMER_METRICS,
+    "audit_sample": reconcile.AUDIT_SAMPLE,
+    "repair_lake_orders": reconcile.REPAIR_LAKE_ORDERS,
+    "load_anomalies": reconcile.LOAD_ANOMALIES,
+    "customer_snapshot": history.CUSTOMER_SNAPSHOT,
+    "snapshot_run_counts": history.SNAPSHOT_RUN_COUNTS,
+    "customer_change_log": history.CUSTOMER_CHANGE_LOG,
+    "customers_as_of": history.CUSTOMERS_AS_OF,
+    "orders_at_customer_version": history.ORDERS_AT_CUSTOMER_VERSION,
+    "order_status_history": history.ORDER_STATUS_HISTORY,
+    "fact_orders_merge": maintenance.FACT_ORDERS_MERGE,
+    "customer_metrics_incremental": maintenance.CUSTOMER_METRICS_INCREMENTAL,
+    "period_sales_incremental": maintenance.PERIOD_SALES_INCREMENTAL,
+    "fact_orders_backfill": maintenance.FACT_ORDERS_BACKFILL,
+    "region_segment_sales": analytics.REGION_SEGMENT_SALES,
+    "monthly_sales_trend": analytics.MONTHLY_SALES_TREND,
+    "top_customers_by_month": analytics.TOP_CUSTOMERS_BY_MONTH,
+    "cohort_retention": analytics.COHORT_RETENTION,
+    "segment_transitions": analytics.SEGMENT_TRANSITIONS,
+    "cancelled_value_impact": analytics.CANCELLED_VALUE_IMPACT,
+    "rfm_scores": analytics.RFM_SCORES,
+    "price_tier_mix": analytics.PRICE_TIER_MIX,
+    "customer_identity_groups": identity.CUSTOMER_IDENTITY_GROUPS,
+}
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+@pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = JOBS[name](spark, data_dir)
     assert not [step for step in UNSCALABLE_STEPS if step in plan(result)]
-    assert_matches_sql(result, data_dir, sql_of(name), unstated=["loaded_at"])
+    assert_matches_sql(result, data_dir, SQL[name], unstated=["loaded_at"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dim_customers",
+        "orders_quarantine",
+        "conversion_audit",
+        "repair_lake_orders",
+        "period_sales_incremental",
+        "customers_as_of",
+    ],
+)
+def test_job_matches_its_sql_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_dir, settings, monkeypatch, name
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, SQL[name], unstated=["loaded_at"])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
 def test_job_without_sql_has_one_schema_for_awkward_and_empty_tables(
     spark, awkward_dir, empty_dir, name
 ):

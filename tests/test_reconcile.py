@@ -69,7 +69,8 @@ def test_comparing_rows_takes_one_shuffle_and_no_join(spark, small_dir):
 def test_distinct_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = {row[:2]: row[2:] for row in run_sql(data_dir, sql.EXACT_MONTHLY_DISTINCTS)[1]}
-    found = {row[:2]: row[2:] for row in queries.approx_distinct_reconcile(spark, data_dir).collect()}
+    result = queries.approx_distinct_reconcile(spark, data_dir)
+    found = {row[:2]: row[2:] for row in result.collect()}
     assert found.keys() == exact.keys()
     for group, (rows, *estimates) in found.items():
         assert rows == exact[group][0]

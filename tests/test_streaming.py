@@ -8,7 +8,7 @@ import pytest
 
 from martforge.errors import ConfigurationError
 from martforge.sources.schemas import CUSTOMERS, ORDERS
-from martforge.streaming.extracts import CustomerHistory, announce_extract
+from martforge.streaming.extracts import CustomerHistory
 from martforge.streaming.job import StreamJob
 from martforge.streaming.monitors import CopyProgress, QualityMonitor
 from martforge.streaming.orders import FactUpsert, OrderIngest, RegionSales
@@ -69,7 +69,8 @@ def test_upserts_ignore_late_changes_and_keep_orders_deleted(spark, location):
     deliver(job, change(5, "U", 1, total=50), change(6, "D", 2), change(7, "I", 3))
     late = [change(1, "I", 1), change(2, "I", 2), change(8, "U", 3, total=None)]
     current = deliver(job, *late, stop_before="fact_orders")
-    assert bag(current, "order_id", "order_total", "last_change_id") == bag([(1, 50, 5), (3, None, 8)])
+    expected = [(1, 50, 5), (3, None, 8)]
+    assert bag(current, "order_id", "order_total", "last_change_id") == bag(expected)
 
 
 def test_region_sales_take_back_what_a_change_replaces(spark, customers, location):
@@ -137,22 +138,25 @@ def test_copy_progress_counts_an_order_once(spark, location, stopped_table):
     )
 
 
-def test_history_grows_with_each_announced_extract(spark, tmp_path, location):
+def test_history_grows_with_each_extract_and_refuses_a_straggling_part(spark, location):
     job = CustomerHistory(spark, location)
 
     def land(taken: int, *records):
-        for number, record in enumerate(records):
-            write_parquet(tmp_path / str(taken) / f"{number}.parquet", CUSTOMERS, [record])
-        announce_extract(spark, landing_of(job), str(tmp_path / str(taken)), hour(taken))
+        for record in records:
+            path = Path(landing_of(job), str(taken), f"{uuid.uuid4().hex}.parquet")
+            write_parquet(path, job.schema, [{**record, "extracted_at": hour(taken)}])
 
-    land(10, customer(1, city="a"), customer(1, city="b"), customer(2, city="a"))
     land(20, customer(1, city="c", updated_at=hour(5)), customer(3, updated_at=None))
+    land(10, customer(1, city="a"), customer(1, city="b"), customer(2, city="a"))
     with stopped_before_publishing("history", occurrence=2):
         job.drain(landing_of(job))
     land(30, customer(1, city="d", updated_at=hour(5)))
     assert bag(job.drain(landing_of(job)), "customer_id", "city", "valid_from", "valid_to") == bag(
         [(1, "b", hour(0), hour(5)), (1, "c", hour(5), None), (2, "a", hour(0), None)]
     )
+    land(30, customer(4))
+    with pytest.raises(Exception, match="landed after the rest"):
+        job.drain(landing_of(job))
 
 
 def test_jobs_have_a_result_before_anything_lands(spark, customers, tmp_path):

@@ -69,7 +69,11 @@ def test_orders_are_pruned_and_rolled_up_before_the_join(spark, small_dir):
 @pytest.fixture
 def sources(spark):
     customers = [customer(1, region_code="E"), customer(2, region_code="XX")]
-    orders = [order(1, total=1200), order(2, 2, order_date=date(2024, 2, 1)), order(3, order_date=None)]
+    orders = [
+        order(1, total=1200),
+        order(2, customer_id=2, order_date=date(2024, 2, 1)),
+        order(3, order_date=None),
+    ]
     return Sources(
         frame(spark, CUSTOMERS, customers),
         frame(spark, ORDERS, orders),
@@ -96,7 +100,8 @@ def test_the_targets_differ_in_lookups_and_do_not_share_tables(spark, lakehouse,
         (legacy, [("N/A",), ("N/A",)], ("N/A", "N/A")),
     ):
         assert bag(warehouse.relation("dim_customers"), "region_name") == bag(regions)
-        assert bag(warehouse.relation("dim_products"), "category_name", "department") == bag([category])
+        products = warehouse.relation("dim_products")
+        assert bag(products, "category_name", "department") == bag([category])
         view = spark.table(f"{warehouse.target}_stg_products")
         assert bag(view, "data_source") == bag([(warehouse.target,)])
 
@@ -120,7 +125,8 @@ def test_reading_one_month_of_the_fact_opens_only_its_files(lakehouse):
 def test_a_restarted_build_finishes_only_the_missing_marts(lakehouse):
     with stopped_before_publishing("fact_orders"):
         lakehouse.build(run_id="tonight")
-    built = {name: lakehouse.mart(name).folders() for name in MARTS if lakehouse.mart(name).exists()}
+    marts = {name: lakehouse.mart(name) for name in MARTS}
+    built = {name: mart.folders() for name, mart in marts.items() if mart.exists()}
     assert set(built) == {"dim_customers", "dim_products"}
 
     lakehouse.build(run_id="tonight")
