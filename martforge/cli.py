@@ -131,7 +131,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = args.action(SparkSession.getActiveSession() or create_session(), args)
+        spark = SparkSession.getActiveSession() or create_session(settings=dict(args.conf))
+        result = args.action(spark, args)
         if isinstance(result, Outcome):
             result.rows.show(args.show, truncate=False)
             result.raise_on_failure()
@@ -146,6 +147,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martforge", description="Build, migrate and check a warehouse.")
     parser.add_argument("--show", type=int, default=100, help="rows of a result to print")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.split("=", 1),
+        metavar="NAME=VALUE",
+        help="a Spark setting, which overrides the library's defaults",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     of = {}
     for action in (run, extract, seed, build, test, snapshot, compare, compact, stream, job):

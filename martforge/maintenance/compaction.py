@@ -4,7 +4,7 @@ import math
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError, ValidationFailed
@@ -15,6 +15,8 @@ from martforge.operators.skew import row_spread
 from martforge.sources.tables import Partition, Table
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+# Copies of a row compress to almost nothing, so bytes alone would not bound a task's work.
+_MOST_ROWS_PER_FILE = 20_000_000
 
 
 class _Rewrite(NamedTuple):
@@ -23,10 +25,13 @@ class _Rewrite(NamedTuple):
 
 
 def file_counts(table: Table) -> DataFrame:
-    """The number of data ``files`` in each partition, and their ``bytes``."""
-    listed = table.read().select(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
-    by_partition = listed.distinct().groupBy(*table.partition_by)
-    return by_partition.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """The number of data ``files`` in each partition, and their ``bytes`` and ``rows``."""
+    columns = table.partition_by
+    by_file = table.read().groupBy(*columns, "_metadata.file_path", "_metadata.file_size")
+    by_partition = by_file.count().groupBy(*columns)
+    return by_partition.agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
+    )
 
 
 def compact(table: Table, cluster_by: str, file_bytes: int = DEFAULT_FILE_BYTES) -> Table:
@@ -38,10 +43,11 @@ def compact(table: Table, cluster_by: str, file_bytes: int = DEFAULT_FILE_BYTES)
     """
     if file_bytes < 1 or not table.partition_by:
         raise ConfigurationError("compaction needs a partitioned table and a positive file size")
-    before, columns = table.read(), table.partition_by
+    base, columns = table.pinned(), table.partition_by
+    before = base.read()
     rewrites = [
-        _Rewrite(row[: len(columns)], min(row.files, math.ceil(row.bytes / file_bytes)))
-        for row in file_counts(table).collect()
+        _Rewrite(sizes[: len(columns)], _files_needed(sizes, file_bytes))
+        for sizes in file_counts(base).collect()
     ]
     small = [rewrite.partition for rewrite in rewrites if rewrite.files == 1]
     parts = [before.where(in_partitions(columns, small)).repartition(len(small) or 1, *columns)]
@@ -58,7 +64,12 @@ def compact(table: Table, cluster_by: str, file_bytes: int = DEFAULT_FILE_BYTES)
         if not same_rows(before, after):
             raise ValidationFailed(f"compaction would change the rows of {table.location}")
 
-    clustered = replace(table, sort_by=[cluster_by], rebalance=False)
+    clustered = replace(base, sort_by=[cluster_by], rebalance=False)
     partitions = [rewrite.partition for rewrite in rewrites]
     clustered.replace_partitions(union_all(parts), partitions, audit=is_unchanged)
     return table
+
+
+def _files_needed(sizes: Row, file_bytes: int) -> int:
+    wanted = math.ceil(max(sizes.bytes / file_bytes, sizes.rows / _MOST_ROWS_PER_FILE))
+    return min(wanted, sizes.files)

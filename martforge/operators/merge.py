@@ -28,12 +28,13 @@ def replace_keys(
     rows: DataFrame,
     notes: Mapping | None = None,
     audit: Audit | None = None,
-) -> Table:
+) -> None:
     """Remove every row of the given keys and add ``rows``: insert, update and delete in one step.
 
     A scan of the key column alone finds the partitions that hold the keys today.
     """
-    stored, columns = table.read(), table.partition_by
+    base, columns = table.pinned(), table.partition_by
+    stored = base.read()
     affected = partitions_of(columns, keys.within(stored.select(keys.key, *columns)), rows)
     kept = keys.outside(stored.where(in_partitions(columns, affected)))
-    return table.replace_partitions(kept.unionByName(rows), affected, notes, audit)
+    base.replace_partitions(kept.unionByName(rows), affected, notes, audit)

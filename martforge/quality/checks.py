@@ -150,7 +150,10 @@ class AcceptedValues(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Fails once for each row whose value is missing from ``field`` of the table ``to``."""
+    """Fails once for each row whose value is missing from ``field`` of the table ``to``.
+
+    The two columns must have the same type, or both be integers.
+    """
 
     to: str
     field: str

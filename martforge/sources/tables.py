@@ -11,6 +11,7 @@ A job keeps its progress in the notes, so rows and progress become visible in on
 Nothing is deleted here; ``Table.retired_folders`` lists what a retention policy may expire.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -19,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martforge.errors import ConcurrentWrite, ConfigurationError, TableNotFound
+from martforge.errors import ConcurrentWrite, ConfigurationError, SchemaMismatch, TableNotFound
 from martforge.functions.text import quoted
 from martforge.sources import files
 
@@ -46,6 +47,10 @@ class _Pointer:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        return {f.name: f.dataType.simpleString() for f in StructType.fromJson(self.schema)}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -63,12 +68,17 @@ class Table:
     sort_by: Sequence[str] = ()
     rebalance: bool = True
     file_format: FileFormat = field(default_factory=FileFormat)
+    _pinned_at: _Pointer | None = field(default=None, repr=False)
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> "Table":
         """A published Parquet table, to be written with the partitioning that it already has."""
         return cls(spark, location, cls(spark, location)._published().partition_by)
 
+    def pinned(self) -> "Table":
+        """The table as it is now. A write to it fails if another has been published since."""
+        return dataclasses.replace(self, _pinned_at=self._published())
+
     def exists(self) -> bool:
         return self._pointer().version > 0
 
@@ -85,12 +95,14 @@ class Table:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return self._scan(self._published())
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None, audit: Audit | None = None):
+    def replace(
+        self, rows: DataFrame, notes: Mapping | None = None, audit: Audit | None = None
+    ) -> "Table":
         """Replace all rows and notes. ``audit`` sees the table-to-be, and may raise to veto it."""
         self._publish(rows, self._pointer(), [], dict(notes or {}), audit)
         return self
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None):
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> "Table":
         """Add rows and update the given notes. Creates the table if need be."""
         return self.replace_partitions(rows, [], notes)
 
@@ -100,12 +112,14 @@ class Table:
         partitions: Iterable[Partition],
         notes: Mapping | None = None,
         audit: Audit | None = None,
-    ):
+    ) -> "Table":
         """Empty the given partitions and add ``rows``, in one step. Other files are untouched."""
         current = self._pointer()
         if current.version and current.partition_by != list(self.partition_by):
             raise ConfigurationError(f"{self.location} is partitioned by {current.partition_by}")
         kept = self._folders_outside(current, partitions)
+        if kept and dict(rows.dtypes) != current.column_types:
+            raise SchemaMismatch(f"{self.location} has the columns {current.column_types}")
         self._publish(rows, current, kept, {**current.notes, **(notes or {})}, audit)
         return self
 
@@ -162,6 +176,8 @@ class Table:
         return f"{self.location}/data/{folder}"
 
     def _pointer(self) -> _Pointer:
+        if self._pinned_at:
+            return self._pinned_at
         pattern = f"{self.location}/published/*.json"
         newest = next(files.glob(self.spark, pattern, descending=True), None)
         return _Pointer(**json.loads(files.read_text(self.spark, newest))) if newest else _Pointer()

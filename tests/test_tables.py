@@ -3,7 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.errors import ConcurrentWrite, ConfigurationError, TableNotFound, ValidationFailed
+from martforge.errors import (
+    ConcurrentWrite,
+    ConfigurationError,
+    SchemaMismatch,
+    TableNotFound,
+    ValidationFailed,
+)
 from martforge.operators.joins import KeySet
 from martforge.operators.merge import in_partitions, replace_keys
 from martforge.session import literal_rows, run_together
@@ -67,9 +73,19 @@ def test_the_slower_of_two_writers_fails(spark, table):
     assert bag(table.read()) == bag([(2, 2)])
 
 
-def test_an_append_must_keep_the_partitioning(spark, table):
+def test_a_rewrite_cannot_undo_what_was_published_after_it_read_the_table(spark, table):
+    base = table.pinned()
+    table.append(rows(spark, (1, 12)))
+    with pytest.raises(ConcurrentWrite):
+        base.replace(base.read())
+    assert table.read().count() == 5
+
+
+def test_an_append_must_keep_the_partitioning_and_the_columns(spark, table):
     with pytest.raises(ConfigurationError):
         Table(spark, table.location).append(rows(spark, (1, 1)))
+    with pytest.raises(SchemaMismatch):
+        table.append(rows(spark, (1, 1)).withColumn("id", F.lit("one")))
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, table):
