@@ -1,7 +1,8 @@
 """Graph algorithms on edge lists with columns ``src`` and ``dst``.
 
-Each needs a number of passes that is logarithmic in the length of the longest chain, has no
-limit on passes, and stores every pass so that lineage stays short.
+A long chain takes a logarithmic number of passes. Where a graph is so dense that joining paths
+to paths would multiply them, more and cheaper passes are made instead. There is no limit on
+passes, and every pass is stored so that lineage stays short.
 """
 
 from itertools import count
@@ -13,6 +14,10 @@ from martforge.operators.joins import join_skewed
 from martforge.operators.rows import union_all
 from martforge.sources.scratch import materialize
 
+# Paths are joined to paths if that gives at most so many rows, or so many times the present rows.
+AFFORDABLE_ROWS = 5_000_000
+AFFORDABLE_GROWTH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each linked ``node``, its ``component`` (the least node in it) and the ``size`` of that.
@@ -50,49 +55,51 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     """The least number of edges, ``distance``, from each ``src`` to each other ``dst`` it reaches.
 
     With all distances up to ``reach`` known, a longer shortest path starts with a shortest path
-    of exactly that length, so extending only those pairs doubles the reach.
+    of exactly that length. Extending those by all known paths doubles the reach; where that is
+    too costly, they are extended by one edge.
     """
     is_other = F.col("src") != F.col("dst")
-    known = materialize(edges.where(is_other).distinct().withColumn("distance", F.lit(1)))
-    reach = 1
-    while not (frontier := known.where(F.col("distance") == reach)).isEmpty():
-        longer = _extend(frontier.drop("distance"), known).where(is_other)
+    edges = materialize(edges.where(is_other).distinct().withColumn("distance", F.lit(1)))
+    known, reach = edges, 1
+    while not (frontier := known.where(F.col("distance") == reach).drop("distance")).isEmpty():
+        onward, stride = (known, reach) if _can_extend(frontier, known) else (edges, 1)
+        longer = _extend(frontier, onward).where(is_other)
         known = materialize(
             known.unionByName(longer.withColumn("distance", F.col("distance") + reach))
             .groupBy("src", "dst")
             .agg(F.min("distance").alias("distance"))
         )
-        reach *= 2
+        reach += stride
     return known
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
     """For each linked ``node``, the ``depth``: the edges on the longest walk that starts there.
 
-    Nodes on a cycle, or leading to one, have no longest walk and give no row. A node with
-    walks of exactly ``reach`` edges is ``reach`` deeper than the deepest node at their ends, so
-    each pass doubles the depths that are settled. Depths have no gaps: when a pass settles
-    nothing, only endless walks are left.
+    Nodes on a cycle, or leading to one, have no longest walk and give no row. A node with walks
+    of exactly ``stride`` edges is that much deeper than the deepest node at their ends, so each
+    pass settles ``stride`` more depths. The stride doubles for as long as that is affordable.
     """
     walks = materialize(edges.distinct())
     ends = walks.select(F.col("dst").alias("node")).distinct()
     starts = walks.select(F.col("src").alias("node")).distinct()
-    settled = [materialize(ends.join(starts, "node", "left_anti").withColumn("depth", F.lit(0)))]
-    reach = 1
+    depths = ends.join(starts, "node", "left_anti").withColumn("depth", F.lit(0))
+    settled_to, stride = 0, 1
     while True:
-        depths = union_all(settled)
-        deeper = materialize(
+        deeper = (
             join_skewed(walks, depths.withColumnRenamed("node", "dst"), ["dst"], "left")
             .groupBy(F.col("src").alias("node"))
             .agg(F.max("depth").alias("deepest"), F.every(F.isnotnull("depth")).alias("settled"))
             .where("settled")
-            .select("node", (F.col("deepest") + reach).alias("depth"))
+            .select("node", (F.col("deepest") + stride).alias("depth"))
         )
-        if deeper.isEmpty():
+        depths = materialize(depths.unionByName(deeper.where(F.col("depth") > settled_to)))
+        settled_to += stride
+        # Depths have no gaps, so if the last one has no node, only endless walks are left.
+        if depths.where(F.col("depth") == settled_to).isEmpty():
             return depths
-        settled.append(deeper)
-        walks = materialize(_extend(walks, walks).distinct())
-        reach *= 2
+        if _can_extend(walks, walks):
+            walks, stride = materialize(_extend(walks, walks).distinct()), 2 * stride
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -115,3 +122,12 @@ def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
     """Every walk, continued by every onward walk that starts where it ends."""
     first, second = walks.withColumnRenamed("dst", "via"), onward.withColumnRenamed("src", "via")
     return join_skewed(first, second, ["via"]).drop("via")
+
+
+def _can_extend(walks: DataFrame, onward: DataFrame) -> bool:
+    """Whether ``_extend`` would give an affordable number of rows, judging by node degrees."""
+    arriving = walks.groupBy("dst").count().toDF("via", "arriving")
+    leaving = onward.groupBy("src").count().toDF("via", "leaving")
+    degrees = leaving.join(arriving, "via", "left")
+    extended, present = degrees.selectExpr("sum(arriving * leaving)", "sum(leaving)").first()
+    return (extended or 0) <= max(AFFORDABLE_ROWS, AFFORDABLE_GROWTH * present)

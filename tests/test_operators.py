@@ -162,6 +162,16 @@ def test_longest_chains(spark, edges):
     assert bag(found) == bag(longest_walks(edges).items())
 
 
+@pytest.mark.parametrize("affordable_rows", [0, 250])
+def test_dense_graphs_are_walked_in_shorter_strides(spark, edges, monkeypatch, affordable_rows):
+    monkeypatch.setattr(graphs, "AFFORDABLE_ROWS", affordable_rows)
+    monkeypatch.setattr(graphs, "AFFORDABLE_GROWTH", 0)
+    unchained = [edge for edge in edges if not 1000 <= edge[0] < 2000]
+    rows = literal_rows(spark, unchained, "src long, dst long")
+    assert bag(graphs.shortest_distances(rows)) == bag(distances(unchained))
+    assert bag(graphs.longest_chains(rows)) == bag(longest_walks(unchained).items())
+
+
 @pytest.mark.parametrize(("max_edits", "bucket_size"), [(1, 1000), (2, 1000), (2, 3), (3, 12)])
 def test_near_pairs_are_exact_even_when_buckets_are_divided_again(spark, max_edits, bucket_size):
     draw = random.Random(7)
