@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import join_skewed
-from martforge.operators.rows import union_all
 from martforge.sources.scratch import materialize
 
 # Paths are joined to paths if that gives at most so many rows, or so many times the present rows.

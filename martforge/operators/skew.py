@@ -3,13 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import quoted
-from martforge.session import shuffle_partitions
+from martforge.session import planned_bytes, shuffle_partitions
 
-_MOST_TASKS_PLANNED_FOR = 20_000
+# A table below this size is a small job for one task, however its keys are distributed.
+LEAST_BYTES_TO_SPREAD = 1024 * 1024
+# Finding rarer keys than this would take sketches of many megabytes per task.
+_LEAST_HOT_SHARE = 1e-4
 
 
 def key_hash(keys: Sequence[Column | str]) -> Column:
@@ -26,22 +29,45 @@ def row_spread(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
 
 
-def frequent_items(value: Column, top: int, tracked: int) -> Column:
-    """Aggregate: the ``top`` most frequent ``(item, count)``, from a sketch of bounded size."""
-    return F.call_function("approx_top_k", value, F.lit(top), F.lit(tracked))
+def frequent_values(rows: DataFrame, least_share: float) -> DataFrame:
+    """Each column's values, null included, that hold at least ``least_share`` of the rows.
+
+    The columns must have one type. The result has ``column_no``, ``value``, an estimated
+    ``count``, and the table's exact ``total``. Estimates are off by at most a quarter of
+    ``least_share`` of the total, and the limit is lowered by as much so that no value is missed.
+
+    Every task keeps a sketch of fixed size per column. Only the sketches' top entries are added
+    up, so no single task has to merge the sketches of all the others.
+    """
+    top, tracked = math.ceil(4 / least_share), math.ceil(24 / least_share)
+    sketches = (F.expr(f"approx_top_k({quoted(name)}, {top}, {tracked})") for name in rows.columns)
+    # A task's row count travels as one more entry, which no value can outnumber.
+    entry, count = F.col("entry"), F.col("count")
+    by_count = Window.partitionBy("column_no").orderBy(count.desc())
+    return (
+        rows.groupBy(F.spark_partition_id())
+        .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
+        .select("rows", F.posexplode("sketches").alias("column_no", "entries"))
+        .withColumn("entry", F.explode(F.concat("entries", F.array(F.lit(None)))))
+        .groupBy("column_no", entry.isNull().alias("is_total"), entry["item"].alias("value"))
+        .agg(F.sum(F.coalesce(entry["count"], "rows")).alias("count"))
+        .withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= top)
+        .withColumn("total", F.first(count).over(by_count))
+        .where(~F.col("is_total") & (count >= 0.75 * least_share * F.col("total")))
+        .select("column_no", "value", count, "total")
+    )
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The ``key_hash`` of each key with over half a task's fair share, and its number of parts.
+    """The ``key_hash`` of each key with half a task's fair share, and its number of parts.
 
     One pass over the key columns, without shuffling them. With ``n`` shuffle partitions there
-    are at most ``2n`` such keys and ``6n`` parts, however large the table is.
+    are under ``4n`` such keys and ``10n`` parts, however large the table is.
     """
-    tasks = min(shuffle_partitions(rows.sparkSession), _MOST_TASKS_PLANNED_FOR)
-    sketch = frequent_items(key_hash(keys), top=2 * tasks, tracked=max(1024, 16 * tasks))
-    total, items = rows.agg(F.count("*"), sketch).first()
-    return {
-        item: math.ceil(4 * tasks * count / total)
-        for item, count in items or []
-        if 2 * tasks * count > total
-    }
+    if planned_bytes(rows) < LEAST_BYTES_TO_SPREAD:
+        return {}
+    tasks = shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(key_hash(keys).alias("key"))
+    hot = frequent_values(hashes, max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
+    return {key: math.ceil(4 * tasks * count / total) for _, key, count, total in hot}

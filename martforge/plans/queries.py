@@ -66,12 +66,16 @@ def reconcile_counts(
     spark: SparkSession, data_dir: str, tolerance_pct: float = counts.TOLERANCE_PCT
 ) -> DataFrame:
     """Compare the row counts that both environments would have, without building either."""
-    inputs = {
-        Target.LEGACY: (original_sources(spark, data_dir), {}),
-        Target.LAKEHOUSE: (transferred_sources(spark, data_dir), read_lookups(spark, data_dir)),
-    }
-    sides = {target.value: expected_counts(target, *inputs[target]) for target in Target}
-    return counts.reconcile_counts(sides, tolerance_pct)
+
+    def legacy() -> DataFrame:
+        return expected_counts(Target.LEGACY, original_sources(spark, data_dir), lookups={})
+
+    def lakehouse() -> DataFrame:
+        sources, lookups = transferred_sources(spark, data_dir), read_lookups(spark, data_dir)
+        return expected_counts(Target.LAKEHOUSE, sources, lookups)
+
+    sides = zip(Target, run_together(spark, [legacy, lakehouse]), strict=True)
+    return counts.reconcile_counts(dict(sides), tolerance_pct)
 
 
 def reconcile_summary(

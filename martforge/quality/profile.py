@@ -1,6 +1,5 @@
 """Profile columns before migrating them, and before choosing keys to partition by."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.text import quoted
 from martforge.operators.rows import union_labelled
-from martforge.operators.skew import frequent_items
+from martforge.operators.skew import frequent_values
 from martforge.session import literal_rows
 
 
@@ -53,25 +52,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def dominant_values(rows: DataFrame, least_share: float = 0.005) -> DataFrame:
-    """The values, null included, that hold at least ``least_share`` of a column's rows.
-
-    One scan and one fixed-size sketch per column. Counts are off by under a tenth of
-    ``least_share`` of the table, and the limit is lowered by as much so that no value is missed.
-    """
-    top, tracked = math.ceil(2 / least_share), math.ceil(40 / least_share)
-    sketches = [
-        frequent_items(F.col(quoted(column)).cast("string"), top, tracked).alias(column)
-        for column in rows.columns
-    ]
-    return (
-        rows.agg(F.count("*").alias("table_rows"), *sketches)
-        .unpivot("table_rows", None, "column_name", "items")
-        .select("column_name", F.inline("items").alias("key_value", "approx_rows"), "table_rows")
-        .where(F.col("approx_rows") >= F.col("table_rows") * least_share * 0.9)
+def dominant_values(rows: DataFrame, least_share: float) -> DataFrame:
+    """The values that hold about ``least_share`` of a column or more, as text, from one scan."""
+    return frequent_values(_as_text(rows), least_share).select(
+        F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
+        F.col("value").alias("key_value"),
+        F.col("count").alias("approx_rows"),
+        F.col("total").alias("table_rows"),
     )
 
 
+def _as_text(table: DataFrame) -> DataFrame:
+    return table.select(*(F.col(quoted(column)).cast("string") for column in table.columns))
+
+
 def _cells(table: DataFrame) -> DataFrame:
-    values = F.array(*(F.col(quoted(column)).cast("string") for column in table.columns))
-    return table.select(F.posexplode(values).alias("column_no", "value"))
+    return _as_text(table).select(F.posexplode(F.array("*")).alias("column_no", "value"))

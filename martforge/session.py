@@ -35,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from file sizes. No data is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows known to the job, such as declarations, as a relation of known size."""
     struct = StructType.fromDDL(schema)

@@ -43,10 +43,15 @@ class FileFormat:
 class _Pointer:
     version: int = 0
     schema: dict = field(default_factory=dict)
+    file_format: dict = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def layout(self) -> tuple[str, ...]:
+        return self.file_format["name"], *self.partition_by
+
     @property
     def column_types(self) -> dict[str, str]:
         return {f.name: f.dataType.simpleString() for f in StructType.fromJson(self.schema)}
@@ -72,8 +77,10 @@ class Table:
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> "Table":
-        """A published Parquet table, to be written with the partitioning that it already has."""
-        return cls(spark, location, cls(spark, location)._published().partition_by)
+        """A published table, to be written in the format and partitioning that it already has."""
+        stored = cls(spark, location)._published()
+        file_format = FileFormat(**stored.file_format)
+        return cls(spark, location, stored.partition_by, file_format=file_format)
 
     def pinned(self) -> "Table":
         """The table as it is now. A write to it fails if another has been published since."""
@@ -115,8 +122,8 @@ class Table:
     ) -> "Table":
         """Empty the given partitions and add ``rows``, in one step. Other files are untouched."""
         current = self._pointer()
-        if current.version and current.partition_by != list(self.partition_by):
-            raise ConfigurationError(f"{self.location} is partitioned by {current.partition_by}")
+        if current.version and current.layout != (self.file_format.name, *self.partition_by):
+            raise ConfigurationError(f"{self.location} has format and partitions {current.layout}")
         kept = self._folders_outside(current, partitions)
         if kept and dict(rows.dtypes) != current.column_types:
             raise SchemaMismatch(f"{self.location} has the columns {current.column_types}")
@@ -124,10 +131,15 @@ class Table:
         return self
 
     def retired_folders(self) -> list[str]:
-        """Loads that hold no current row: superseded ones, and writes that were never published."""
-        live = {folder.split("/")[0] for folder in self._published().folders}
-        loads = files.glob(self.spark, self._path("load=*"))
-        return [path for path in loads if path.rsplit("/", 1)[1] not in live]
+        """The folders that were superseded or abandoned. A write in progress is not among them."""
+        pointer, retired = self._published(), []
+        live_loads = {folder.partition("/")[0] for folder in pointer.folders}
+        for load in self._list("load=*"):
+            if load in live_loads and load not in pointer.folders:
+                retired += set(self._partition_folders(pointer, load)) - set(pointer.folders)
+            elif load not in live_loads and _version_of(load) <= pointer.version:
+                retired.append(load)
+        return sorted(map(self._path, retired))
 
     def _publish(
         self, rows: DataFrame, current: _Pointer, kept: list[str], notes: dict, audit: Audit | None
@@ -135,7 +147,12 @@ class Table:
         version = current.version + 1
         load = f"load={version}_{uuid.uuid4().hex[:12]}"
         pointer = _Pointer(
-            version, rows.schema.jsonValue(), list(self.partition_by), [*kept, load], notes
+            version=version,
+            schema=rows.schema.jsonValue(),
+            file_format=asdict(self.file_format),
+            partition_by=list(self.partition_by),
+            folders=[*kept, load],
+            notes=notes,
         )
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -150,27 +167,34 @@ class Table:
             raise ConcurrentWrite(f"version {version} of {self.location} is already published")
 
     def _scan(self, pointer: _Pointer) -> DataFrame:
-        schema = StructType.fromJson(pointer.schema)
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        reader = reader.options(**self.file_format.read_options)
+        schema, stored_as = StructType.fromJson(pointer.schema), FileFormat(**pointer.file_format)
+        reader = self.spark.read.format(stored_as.name).schema(schema)
+        reader = reader.options(**stored_as.read_options)
         if pointer.partition_by:
             reader = reader.option("basePath", f"{self.location}/data")
         rows = reader.load([self._path(folder) for folder in pointer.folders])
         return rows.select(*map(quoted, schema.names))
 
     def _folders_outside(self, pointer: _Pointer, partitions: Iterable[Partition]) -> list[str]:
-        emptied = {_partition_folder(self.partition_by, values) for values in partitions}
+        emptied = {_partition_name(self.partition_by, values) for values in partitions}
         if not emptied:
             return pointer.folders
-        depth, kept = len(self.partition_by), []
-        for folder in pointer.folders:
-            is_whole_load = "/" not in folder
-            pattern = self._path(folder + "/*=*" * depth)
-            for path in files.glob(self.spark, pattern) if is_whole_load else [folder]:
-                load, *parts = path.split("/")[-depth - 1 :]
-                if "/".join(parts) not in emptied:
-                    kept.append("/".join([load, *parts]))
-        return kept
+        return [
+            leaf
+            for folder in pointer.folders
+            for leaf in self._partition_folders(pointer, folder)
+            if leaf.partition("/")[2] not in emptied
+        ]
+
+    def _partition_folders(self, pointer: _Pointer, folder: str) -> list[str]:
+        """A pointer names a load as a whole until some of its partitions have been replaced."""
+        is_partition = "/" in folder
+        return [folder] if is_partition else self._list(folder + "/*=*" * len(pointer.partition_by))
+
+    def _list(self, pattern: str) -> list[str]:
+        levels = pattern.count("/") + 1
+        paths = files.glob(self.spark, self._path(pattern))
+        return ["/".join(path.split("/")[-levels:]) for path in paths]
 
     def _path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
@@ -189,7 +213,11 @@ class Table:
         return pointer
 
 
-def _partition_folder(columns: Sequence[str], values: Partition) -> str:
+def _version_of(load: str) -> int:
+    return int(load.removeprefix("load=").partition("_")[0])
+
+
+def _partition_name(columns: Sequence[str], values: Partition) -> str:
     if any(isinstance(value, str) for value in values):
         raise ConfigurationError("partitions must be named by integers, booleans or dates")
     return "/".join(

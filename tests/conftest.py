@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark import SparkConf
 
+from martforge.operators import skew
 from martforge.session import create_session
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
@@ -40,8 +41,9 @@ def large_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+@pytest.fixture
+def awkward_dir(tmp_path_factory, salting) -> str:
+    """Awkward tables, whose hot keys are salted as those of large tables would be."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
@@ -50,6 +52,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def salting(monkeypatch):
+    """Look for hot keys even in tiny tables."""
+    monkeypatch.setattr(skew, "LEAST_BYTES_TO_SPREAD", 0)
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "stored")

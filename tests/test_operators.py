@@ -11,10 +11,13 @@ from martforge.operators.bags import fingerprints, same_rows
 from martforge.operators.ranking import number_rows, values_at_positions, with_neighbours
 from martforge.operators.rows import fill_nulls, latest_per_key, normalize_timestamps
 from martforge.operators.similarity import near_pairs
+from martforge.operators.skew import frequent_values
 from martforge.session import literal_rows
 from tests.brute_force import components, distances, edit_distance, longest_walks
 from tests.support import bag, plan
 
+pytestmark = pytest.mark.usefixtures("salting")
+
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -43,6 +46,16 @@ def test_a_salted_join_spreads_copies_of_a_hot_row(spark, skewed, settings):
     assert sizes.agg(F.max("count")).first()[0] < 6000 / 3
 
 
+def test_frequent_values_are_found_whether_clustered_or_thinly_spread(spark):
+    number = F.col("id")
+    clustered = F.when(number >= 2000, number)
+    spread = F.when(number % 100 == 0, -1).when(number % 200 == 1, -2).otherwise(number)
+    rows = spark.range(0, 200_000, 1, 20).select(clustered.alias("a"), spread.alias("b"))
+    found = sorted(frequent_values(rows, least_share=0.01).collect())
+    assert [(row.value, row.total) for row in found] == [(None, 200_000), (-1, 200_000)]
+    assert [row["count"] for row in found] == pytest.approx([2000, 2000], rel=0.25)
+
+
 def test_a_lookup_is_broadcast_only_when_it_is_small(spark, skewed, settings, monkeypatch):
     settings(AS_IF_LARGE)
     lookup = spark.range(100).select(F.col("id").alias("key"), F.lit("x").alias("name"))

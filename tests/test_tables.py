@@ -55,7 +55,15 @@ def test_a_stopped_write_changes_neither_rows_nor_notes(spark, table):
     with stopped_before_publishing("stored"):
         table.append(rows(spark, (1, 99)), {"step": 2})
     assert (table.read().count(), table.notes) == (4, {"step": 1})
-    assert len(table.retired_folders()) == 1
+
+
+def test_retired_folders_are_exactly_those_that_no_longer_hold_rows(spark, table):
+    with stopped_before_publishing("stored"):
+        table.append(rows(spark, (1, 98)))
+    assert table.retired_folders() == []
+    table.replace_partitions(rows(spark, (1, 99)), [(1,)])
+    superseded, abandoned = table.retired_folders()
+    assert superseded.endswith("part=1") and Path(abandoned).name.startswith("load=2")
 
 
 def test_an_audit_sees_the_whole_new_table_and_can_veto_it(spark, table):
@@ -96,7 +104,9 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, table):
 def test_another_file_format(spark, location):
     table = Table(spark, location, ["part"], file_format=FileFormat("orc"))
     assert bag(table.replace(rows(spark, (1, 2))).read()) == bag([(1, 2)])
-    assert all(path.endswith(".orc") for path in table.read().inputFiles())
+    Table.existing(spark, location).append(rows(spark, (1, 3)))
+    paths = Table(spark, location).read().inputFiles()
+    assert len(paths) == 2 and all(path.endswith(".orc") for path in paths)
 
 
 def test_a_partition_filter_is_answered_from_folder_names(table):
