@@ -16,17 +16,16 @@ from martforge.sources.tables import Table
 
 FIELDS = ("name", "email", "phone", "address")
 _POSTAL_COLUMNS = ("address", "city", "state", "zip_code", "country", "region_code")
-_LOCAL_DIGITS = 7
 
 
 def match_records(customers: DataFrame) -> DataFrame:
     """The latest row of each id, with a comparable ``<field>_key``. Placeholders have none."""
-    street = ascii_lower(F.trim(F.regexp_extract("address", r"^[^\r\n]*", 0)))
+    address = ascii_lower(F.trim(F.regexp_replace("address", r"\s+", " ")))
     keys = {
         "name_key": F.nullif(names.comparable_name(), F.lit("")),
         "email_key": contacts.usable_email(),
         "phone_key": contacts.usable_phone(),
-        "address_key": F.nullif(street, F.lit("")),
+        "address_key": F.nullif(address, F.lit("")),
     }
     latest = materialize(latest_per_key(customers, ["customer_id"], "updated_at").withColumns(keys))
     records = latest
@@ -116,23 +115,23 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     described = records.select("customer_id", details)
     pairs = join_skewed(materialize(pairs), described.toDF("src", "one"), ["src"])
     pairs = pairs.join(described.toDF("dst", "other"), "dst")
-    one, other = F.col("one"), F.col("other")
-    mailboxes = [F.substring_index(side.email_key, "@", 1) for side in (one, other)]
-    local_numbers = [F.right(side.phone_key, F.lit(_LOCAL_DIGITS)) for side in (one, other)]
-    is_close = {
-        "name": F.levenshtein(one.name_key, other.name_key, names.MAX_EDITS) >= 0,
-        "email": mailboxes[0] == mailboxes[1],
-        "phone": local_numbers[0] == local_numbers[1],
-        "address": one.zip_code.eqNullSafe(other.zip_code),
-    }
+    levels = (_agreement(field, F.col("one"), F.col("other")).alias(field) for field in FIELDS)
+    return pairs.select("src", "dst", *levels)
 
-    def level(field: str) -> Column:
-        is_equal = one[f"{field}_key"] == other[f"{field}_key"]
-        return (
-            F.when(is_equal.isNull(), None)
-            .when(is_equal & is_close[field], LEVELS.index("equal"))
-            .when(is_close[field], LEVELS.index("close"))
-            .otherwise(LEVELS.index("different"))
-        )
 
-    return pairs.select("src", "dst", *(level(field).alias(field) for field in FIELDS))
+def _agreement(field: str, one: Column, other: Column) -> Column:
+    a, b = one[f"{field}_key"], other[f"{field}_key"]
+    is_close = {
+        "name": F.levenshtein(a, b, names.MAX_EDITS) >= 0,
+        "email": F.substring_index(a, "@", 1) == F.substring_index(b, "@", 1),
+        "phone": a.endswith(b) | b.endswith(a),
+        "address": one.zip_code.eqNullSafe(other.zip_code),
+    }[field]
+    # An address stays the same when a note such as "rear door" is added to it.
+    is_equal = a.startswith(b) | b.startswith(a) if field == "address" else a == b
+    return (
+        F.when(a.isNull() | b.isNull(), None)
+        .when(is_close & is_equal, LEVELS.index("equal"))
+        .when(is_close, LEVELS.index("close"))
+        .otherwise(LEVELS.index("different"))
+    )

@@ -17,7 +17,8 @@ _ANY_PRODUCT = ""
 _TIE_BREAK = 0.01
 # A word's votes reach half their weight once it has been seen in this many products.
 _PRODUCTS_TO_TRUST = 2
-_VOTES_PER_WORD = 3
+# Weaker votes than this are noise.
+_LEAST_VOTE = 0.05
 
 
 def predict_categories(products: DataFrame, mapping: DataFrame, folds: int = 10) -> DataFrame:
@@ -53,7 +54,7 @@ def predict_categories(products: DataFrame, mapping: DataFrame, folds: int = 10)
 
 
 def _learn_votes(labelled: DataFrame, folds: int) -> DataFrame:
-    """The models of all folds from one pass: for each ``fold`` and ``word``, its strongest votes.
+    """The models of all folds from one pass: the votes of each ``word`` in each ``fold``.
 
     Votes are decimals, so that their sums do not depend on the order of addition.
     """
@@ -71,11 +72,8 @@ def _learn_votes(labelled: DataFrame, folds: int) -> DataFrame:
     sizes = counts.where(F.col("word") == _ANY_PRODUCT)
     shares = sizes.select("fold", "category", (in_category / in_all).alias("share"))
     vote = (in_category - in_all * share) / (in_all + _PRODUCTS_TO_TRUST) + share * _TIE_BREAK
-    strongest = Window.partitionBy("fold", "word").orderBy(F.desc("vote"), "category")
     return (
         join_lookup(counts, shares, ["fold", "category"], "inner")
+        .where((vote >= _LEAST_VOTE) | (F.col("word") == _ANY_PRODUCT))
         .select("fold", "word", "category", vote.cast("decimal(8,6)").alias("vote"))
-        .withColumn("rank", F.row_number().over(strongest))
-        .where(F.col("rank") <= _VOTES_PER_WORD)
-        .drop("rank")
     )

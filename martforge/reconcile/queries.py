@@ -26,7 +26,7 @@ def reconcile_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List exactly the order rows in which the environments differ."""
-    return values.differing_rows(order_copies(spark, data_dir))
+    return values.differing_rows(order_copies(spark, data_dir), grouped_by="order_date")
 
 
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def repair_lake_orders(
     target = Table(spark, f"{location or scratch_folder(spark)}/orders", MONTH)
     if not target.exists():
         target.replace(transferred)
-    return repair(source, target, "order_id")
+    return repair(source, target, "order_id", grouped_by="order_date")
 
 
 def load_anomalies(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.errors import ValidationFailed
-from martforge.operators.bags import compare_by_key, same_rows
+from martforge.operators.bags import count_copies, same_rows
 from martforge.operators.joins import KeySet
 from martforge.operators.merge import replace_keys
+from martforge.reconcile.values import differing_rows
+from martforge.sources.scratch import materialize
 from martforge.sources.tables import Table
 
 
@@ -15,36 +17,38 @@ def repair_log(target: Table) -> Table:
     return Table(target.spark, f"{target.location}_repairs", ["repair_no"], rebalance=False)
 
 
-def repair(source: DataFrame, target: Table, key: str) -> DataFrame:
+def repair(source: DataFrame, target: Table, key: str, grouped_by: str) -> DataFrame:
     """Insert, replace and delete keys until ``target`` equals ``source``; return the actions.
 
     The actions are logged before they are taken, and the repaired table is published only once
     it is seen to equal the source. A stopped repair has therefore changed nothing, and its
-    rerun writes the same log entry anew.
+    rerun writes the same log entry anew. ``grouped_by`` is as in ``differing_rows``.
     """
     before = target.read()
-    source = source.select(*before.columns)
-    action = (
-        F.when(F.col("target_rows") == 0, "insert")
-        .when(F.col("source_rows") == 0, "delete")
-        .otherwise("replace")
-    )
+    sides = {"source": source.select(*before.columns), "target": before}
     repair_no = target.notes.get("repair_no", 0) + 1
-    differing = compare_by_key({"source": source, "target": before}, key).where("differs")
-    planned = differing.select(
-        key,
-        action.alias("action"),
-        F.col("target_rows").alias("rows_before"),
-        F.lit(repair_no).alias("repair_no"),
-    )
+    keys = KeySet(materialize(differing_rows(sides, grouped_by).select(key).distinct()), key)
+    planned = _actions(sides, keys).withColumn("repair_no", F.lit(repair_no))
     logged = repair_log(target).replace_partitions(planned, [(repair_no,)]).read()
-    actions = logged.where(F.col("repair_no") == repair_no).drop("repair_no")
 
     def equals_source(repaired: DataFrame) -> None:
-        if not same_rows(source, repaired):
+        if not same_rows(repaired, source):
             raise ValidationFailed(f"{target.location} would still differ from its source")
 
-    keys = KeySet(actions, key)
-    replace_keys(target, keys, keys.within(source), {"repair_no": repair_no}, equals_source)
-    after = keys.within(target.read()).groupBy(key).agg(F.count("*").alias("rows_after"))
+    right_rows = keys.within(sides["source"])
+    replace_keys(target, keys, right_rows, {"repair_no": repair_no}, audit=equals_source)
+    repaired = keys.within(target.read().select(key))
+    after = repaired.groupBy(key).agg(F.count("*").alias("rows_after"))
+    actions = logged.where(F.col("repair_no") == repair_no).drop("repair_no")
     return actions.join(after, key, "left").fillna(0, ["rows_after"])
+
+
+def _actions(sides: dict[str, DataFrame], keys: KeySet) -> DataFrame:
+    action = (
+        F.when(F.col("target_copies") == 0, "insert")
+        .when(F.col("source_copies") == 0, "delete")
+        .otherwise("replace")
+    )
+    ids = {side: keys.within(rows.select(keys.key)) for side, rows in sides.items()}
+    rows_before = F.col("target_copies").alias("rows_before")
+    return count_copies(ids).select(keys.key, action.alias("action"), rows_before)

@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 from martforge.functions.business import customer_segment
 from martforge.functions.dates import month_start, wall_clock
 from martforge.functions.numbers import money_total
-from martforge.operators.bags import compare_by_key, count_copies, side_by_side
-from martforge.operators.joins import KeySet
+from martforge.operators.bags import compare_by_key, count_copies, fingerprints, side_by_side
+from martforge.operators.joins import KeySet, join_lookup
 from martforge.operators.rows import union_labelled
 from martforge.sources.scratch import materialize
 
 
-def differing_rows(sides: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct row that the sides hold a different number of times."""
+def differing_rows(sides: Mapping[str, DataFrame], grouped_by: str) -> DataFrame:
+    """Each distinct row that the sides hold a different number of times.
+
+    Faults come in clusters, such as the days of a bad load. So the sides are first compared by
+    one fingerprint per value of ``grouped_by``, and only the groups that differ are shuffled.
+    """
+    group = F.struct(grouped_by).alias("_group")
+    summaries = {side: fingerprints(rows, [group]) for side, rows in sides.items()}
+    compared = compare_fingerprints(summaries, ["_group"])
+    suspect = materialize(compared.where(~F.col("is_match")).select("_group"))
+    remaining = {
+        side: join_lookup(rows.select("*", group), suspect, ["_group"], "left_semi").drop("_group")
+        for side, rows in sides.items()
+    }
     source, target = (F.col(f"{side}_copies") for side in sides)
-    return count_copies(sides).where(source != target)
+    return count_copies(remaining).where(source != target)
 
 
 def paired_rows(sides: Mapping[str, DataFrame], key: str) -> DataFrame:

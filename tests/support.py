@@ -1,4 +1,7 @@
-"""Builders for small tables, comparisons of results, and a way to stop a job half-way."""
+"""Builders for small tables, comparisons of results, and a way to stop a job half-way.
+
+The customers, orders and products that the builders give are made up for the tests.
+"""
 
 import math
 from collections import Counter

@@ -4,12 +4,14 @@ from collections import defaultdict
 
 import pytest
 
+from martforge.operators.bags import count_copies
 from martforge.reconcile import counts, queries, sql
 from martforge.reconcile.repair import repair_log
 from martforge.session import literal_rows
 from martforge.sources.readers import read_source
 from martforge.sources.schemas import ORDERS
 from martforge.sources.tables import Table
+from martforge.warehouse.environments import order_copies
 from tests.support import assert_matches_sql, bag, plan, run_sql, stopped_before_publishing
 
 
@@ -60,11 +62,16 @@ def test_lost_and_doubled_days_are_flagged(spark, medium_dir):
     assert_matches_sql(flagged, medium_dir, sql.LOAD_ANOMALIES)
 
 
-def test_comparing_rows_takes_one_shuffle_and_no_join(spark, small_dir):
-    steps = plan(queries.reconcile_rows(spark, small_dir))
+def test_counting_copies_takes_one_shuffle_and_no_join(spark, small_dir):
+    steps = plan(count_copies(order_copies(spark, small_dir)))
     assert steps.count("Exchange") == 1 and "Join" not in steps
 
 
+def test_days_that_agree_are_dropped_before_the_one_shuffle_of_rows(spark, small_dir):
+    _, before_shuffle = plan(queries.reconcile_rows(spark, small_dir)).split("hashpartitioning")
+    assert before_shuffle.count("BroadcastHashJoin") == before_shuffle.count("LeftSemi") == 2
+
+
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
 def test_distinct_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
