@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import MONTH
 from martforge.functions.numbers import money_total
+from martforge.maintenance.audit import audit_changes
 from martforge.maintenance.fact import MergedFact, backfill, months_between
 from martforge.maintenance.rollups import CustomerMetrics, PeriodSales
 from martforge.operators.merge import in_partitions
@@ -19,6 +20,11 @@ from martforge.sources.tables import Table
 from martforge.warehouse.models import fact_orders
 
 
+def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count by day the order changes that came twice, late, out of order or without an insert."""
+    return audit_changes(*read_sources(spark, data_dir, "order_changes", "src_orders"))
+
+
 def fact_orders_merge(
     spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 3
 ) -> DataFrame:

@@ -31,3 +31,17 @@ SELECT {ORDER_MONTH}, count(*) AS row_count,
 FROM (FROM src_orders WHERE {_RELOADED} UNION ALL FROM lake_orders WHERE NOT {_RELOADED})
 GROUP BY ALL
 """
+
+CHANGE_LOG_AUDIT = """
+SELECT arrived_at::DATE AS arrived_on, count(*) AS changes,
+    count(*) FILTER (deliveries > 1) AS redelivered,
+    count(*) FILTER (arrived_at > updated_at + INTERVAL 1 HOUR) AS late,
+    count(*) FILTER (arrived_at > decided_at) AS overtaken,
+    count(*) FILTER (order_id NOT IN (SELECT order_id FROM src_orders
+        UNION SELECT order_id FROM order_changes WHERE change_type = 'I')) AS without_insert
+FROM (
+    SELECT *, first(arrived_at) OVER (PARTITION BY order_id ORDER BY change_id DESC) AS decided_at
+    FROM (SELECT *, count(*) AS deliveries FROM order_changes GROUP BY ALL)
+)
+GROUP BY arrived_on
+"""

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.outcome import Outcome
 from martforge.plans.migration import Migration
-from martforge.plans.verify import compare_marts, compare_warehouses, expected_counts, export_counts
+from martforge.plans.verify import (
+    compare_checks,
+    compare_marts,
+    compare_warehouses,
+    expected_counts,
+    export_counts,
+)
+from martforge.quality.declarations import warehouse_checks
 from martforge.reconcile import counts
 from martforge.session import run_together
-from martforge.sources.scratch import scratch_folder
+from martforge.sources.scratch import materialize, scratch_folder
 from martforge.sources.tables import Table
 from martforge.warehouse.build import Warehouse
 from martforge.warehouse.environments import (
@@ -55,6 +62,14 @@ def reconcile_marts(
     return compare_marts(*_rebuilt(spark, data_dir, location, "marts")).report(raise_on_failure)
 
 
+def reconcile_checks(
+    spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Rebuild and check both environments, and fail the checks that the migration made worse."""
+    legacy, lakehouse = _rebuilt(spark, data_dir, location, "marts")
+    return compare_checks(legacy, lakehouse, warehouse_checks()).report(raise_on_failure)
+
+
 def table_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the legacy core marts, and save their row counts and the sources' as CSV."""
     sources = original_sources(spark, data_dir)
@@ -82,7 +97,7 @@ def reconcile_summary(
     spark: SparkSession, data_dir: str, raise_on_failure: bool = False
 ) -> DataFrame:
     """Give one verdict on the migration, naming the tables whose counts disagree."""
-    summary = counts.summarize(reconcile_counts(spark, data_dir))
+    summary = materialize(counts.summarize(reconcile_counts(spark, data_dir)))
     return Outcome("migration verdict", summary, "verdict").report(raise_on_failure)
 
 

@@ -75,3 +75,10 @@ RECONCILE_MARTS = " UNION ALL ".join(
             FROM ({warehouse.CUSTOMER_SALES_SUMMARY})""",
     }.items()
 )
+
+RECONCILE_CHECKS = f"""
+SELECT table_name, column_name, check_name, a.failures AS legacy_failures,
+    b.failures AS lakehouse_failures, if(b.failures > a.failures, 'FAIL', 'PASS') AS status
+FROM ({_AS_LEGACY} FROM ({RUN_CHECKS})) a
+JOIN ({_AS_LAKEHOUSE} FROM ({RUN_CHECKS})) b USING (table_name, column_name, check_name)
+"""

@@ -1,14 +1,16 @@
 """Verify a migration by comparing what both environments have built."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.bags import count_copies
+from martforge.operators.bags import count_copies, side_by_side
 from martforge.operators.rows import union_labelled
 from martforge.outcome import Outcome, pass_if
+from martforge.quality.checks import Check
+from martforge.quality.suite import run_suite
 from martforge.reconcile.counts import TOLERANCE_PCT, reconcile_counts, table_counts
 from martforge.session import run_together
 from martforge.sources.csv_files import export_csv
@@ -61,6 +63,21 @@ def compare_marts(source: Warehouse, target: Warehouse) -> Outcome:
     return Outcome("marts", materialize(union_labelled({m: compare(m) for m in MARTS}, "model")))
 
 
+def compare_checks(source: Warehouse, target: Warehouse, checks: Sequence[Check]) -> Outcome:
+    """Run the checks on both sides. Only a check with more failures in the target fails.
+
+    Legacy data fails many checks to begin with; this shows what the migration made worse.
+    """
+
+    def failures(side: Warehouse) -> tuple[str, DataFrame]:
+        return side.target, run_suite(side.relation, checks, side.check_results).rows.drop("status")
+
+    sides = dict(run_together(source.spark, (partial(failures, s) for s in (source, target))))
+    before, after = (F.col(f"{side}_failures") for side in sides)
+    aligned = side_by_side(sides, ["table_name", "column_name", "check_name"])
+    return Outcome("checks of the copy", aligned.withColumn("status", pass_if(after <= before)))
+
+
 def expected_counts(
     target: Target, sources: Sources, lookups: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -101,7 +101,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, unstated=())
     stated = result.drop(*unstated)
     assert stated.columns == columns
     found, wanted = bag(stated), bag(expected)
-    assert found == wanted, f"missing {list(wanted - found)[:3]}, extra {list(found - wanted)[:3]}"
+    missing, extra = list(wanted - found), list(found - wanted)
+    assert found == wanted, f"on {data_dir}: missing {missing[:3]}, extra {extra[:3]}"
 
 
 def plan(rows: DataFrame) -> str:

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its SQL does; every job copes with bad input."""
 
+from functools import partial
+
 import pytest
 
 from martforge.analytics import sql as analytics
@@ -12,6 +14,7 @@ from martforge.operators import joins
 from martforge.plans import sql as plans
 from martforge.quality import sql as quality
 from martforge.reconcile import sql as reconcile
+from martforge.session import run_together
 from martforge.warehouse import sql as warehouse
 from tests.support import assert_matches_sql, plan
 
@@ -22,6 +25,7 @@ SQL = {
     "migration_run": plans.MIGRATION_RUN,
     "verify_migration": plans.VERIFY_MIGRATION,
     "reconcile_marts": plans.RECONCILE_MARTS,
+    "reconcile_checks": plans.RECONCILE_CHECKS,
     "table_counts": plans.TABLE_COUNTS,
     "reconcile_counts": plans.RECONCILE_COUNTS,
     "reconcile_summary": plans.RECONCILE_SUMMARY,
@@ -80,6 +84,7 @@ SQL = {
     "customers_as_of": history.CUSTOMERS_AS_OF,
     "orders_at_customer_version": history.ORDERS_AT_CUSTOMER_VERSION,
     "order_status_history": history.ORDER_STATUS_HISTORY,
+    "change_log_audit": maintenance.CHANGE_LOG_AUDIT,
     "fact_orders_merge": maintenance.FACT_ORDERS_MERGE,
     "customer_metrics_incremental": maintenance.CUSTOMER_METRICS_INCREMENTAL,
     "period_sales_incremental": maintenance.PERIOD_SALES_INCREMENTAL,
@@ -96,13 +101,21 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark):
+    """Sessions with views of their own, so that a job can run on several folders at once."""
+    return [spark.newSession() for _ in range(3)]
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan(result)]
-    assert_matches_sql(result, data_dir, SQL[name], unstated=["loaded_at"])
+def test_job_matches_its_sql(spark, sessions, small_dir, awkward_dir, empty_dir, name):
+    def check(session, data_dir):
+        result = JOBS[name](session, data_dir)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan(result)]
+        assert_matches_sql(result, data_dir, SQL[name], unstated=["loaded_at"])
+
+    runs = zip(sessions, (small_dir, awkward_dir, empty_dir), strict=True)
+    run_together(spark, (partial(check, *run) for run in runs))
 
 
 @pytest.mark.parametrize(
