@@ -127,6 +127,7 @@ def job(spark: SparkSession, args: Namespace) -> DataFrame | Outcome:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, print its result, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

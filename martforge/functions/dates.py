@@ -19,6 +19,7 @@ def order_month_parts() -> dict[str, Column]:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import wall_clock
@@ -97,7 +97,7 @@ def join_at(rows: DataFrame, history: DataFrame, key: str, moment: str) -> DataF
     return join_skewed(rows, history, [key], "left", _holds_at(moment))
 
 
-def _holds_at(moment: str):
+def _holds_at(moment: str) -> Column:
     has_not_ended = F.isnull("valid_to") | (F.col(moment) < F.col("valid_to"))
     return (F.col("valid_from") <= F.col(moment)) & has_not_ended
 

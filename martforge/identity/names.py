@@ -14,6 +14,7 @@ LEAST_NAME_LENGTH = 5
 
 
 def comparable_name() -> Column:
+    """The name without surrounding spaces, with A to Z lowered. Accents still matter."""
     return ascii_lower(F.trim("customer_name"))
 
 

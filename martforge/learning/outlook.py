@@ -25,6 +25,8 @@ from martforge.sources.scratch import materialize
 _RECENT_DAYS = (90, 180, 365)
 # Ages are cut back to this limit before they become features, which tames filler dates.
 _LONGEST_MEMORY_DAYS = 730
+# However the regression extrapolates, no prediction exceeds this many times the past spend.
+_LARGEST_GROWTH = 100
 # The logistic distribution with this scale is close to the standard normal one.
 _LOGIT_PER_DEVIATION = 1.702
 
@@ -53,7 +55,9 @@ def predict_spend(orders: DataFrame, cutoff: date, months: int, location: str) -
     chance = F.col("probability")
     log_median = F.col("prediction") + deviation * F.log(2 * chance - 1) / _LOGIT_PER_DEVIATION
     median = F.greatest(F.when(chance > 0.5, F.expm1(log_median)), F.lit(0.0))
-    return rated.select("customer_id", F.round(median, 2).alias("predicted_value"))
+    ceiling = _LARGEST_GROWTH * F.col("orders") * F.zeroifnull("usual_spend")
+    predicted = F.round(F.least(median, ceiling), 2)
+    return rated.select("customer_id", predicted.alias("predicted_value"))
 
 
 def outcomes(orders: DataFrame, cutoff: date, months: int) -> DataFrame:

@@ -50,6 +50,7 @@ def credible_total() -> Column:
 
 
 def classifier() -> LogisticRegression:
+    """A lightly regularised logistic regression for a yes-or-no label."""
     return LogisticRegression(family="binomial", regParam=1e-3)
 
 

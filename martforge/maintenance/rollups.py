@@ -35,6 +35,8 @@ class Affected(NamedTuple):
 
 
 class Rollup(Protocol):
+    """A stored aggregate that a merged fact can keep current."""
+
     @property
     def table(self) -> Table:
         """Where the aggregate is stored. Its notes name the journal entry that it reflects."""

@@ -56,6 +56,8 @@ class SourceSettings:
 
 @dataclass(frozen=True)
 class EnvironmentSettings:
+    """One environment's sources, and how its marts are stored and named."""
+
     sources: Mapping[str, SourceSettings]
     database: Database | None = None
     file_format: str = "parquet"
@@ -70,6 +72,8 @@ class EnvironmentSettings:
 
 @dataclass(frozen=True)
 class Project:
+    """The validated content of a project file."""
+
     location: str
     seeds: str
     legacy: EnvironmentSettings

@@ -67,6 +67,8 @@ class RowCheck(Check):
 
 
 class NotNull(RowCheck):
+    """Every row must have a value. Empty text is one."""
+
     name = "not_null"
 
     def is_broken(self) -> Column:
@@ -74,6 +76,8 @@ class NotNull(RowCheck):
 
 
 class EmailFormat(RowCheck):
+    """Values must have the form of an email address."""
+
     name = "email_format"
 
     def is_broken(self) -> Column:
@@ -112,17 +116,23 @@ class Rule(RowCheck):
         return F.expr(self.fails_when)
 
 
+@dataclass(frozen=True)
 class Unique(Check):
-    """Fails once for each value that several rows hold."""
+    """Fails once for each value that several rows hold, or each combination ``together_with``."""
 
+    together_with: Sequence[str] = ()
     name = "unique"
 
     def violations(self, relations: Relations) -> DataFrame:
-        present = relations(self.table).where(F.isnotnull(self.column))
-        return _records_per_value(present, self.column).where(F.col("n_records") > 1)
+        key = [self.column, *self.together_with]
+        present = relations(self.table).dropna(subset=key)
+        return _records_per_value(present, *key).where(F.col("n_records") > 1)
 
     def tallies(self) -> list[Tally]:
-        return [Tally(self.table, F.col(self.column))]
+        # A prefix of its length keeps each further part apart, and any null makes the whole null.
+        others = (F.col(column).cast("string") for column in self.together_with)
+        parts = (F.concat(F.length(text), F.lit(":"), text) for text in others)
+        return [Tally(self.table, F.concat(*parts, F.col(self.column).cast("string")))]
 
     def failures(self, suspects: Column, witnesses: Column) -> Column:
         return F.when(suspects > 1, 1)
@@ -211,5 +221,5 @@ def _all_alike(condition: Column) -> Column:
     return F.when(condition, "")
 
 
-def _records_per_value(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias("n_records"))
+def _records_per_value(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("n_records"))

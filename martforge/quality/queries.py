@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.migration.unload import unloaded_fields
 from martforge.operators import rows as row_operators
 from martforge.operators.rows import latest_per_key, union_all, union_labelled
 from martforge.quality import checks, suggest
@@ -142,8 +141,7 @@ def approx_key_skew(spark: SparkSession, data_dir: str, least_share: float = 0.0
 
 def suggest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose checks for every unloaded legacy table, with the evidence for each."""
-    fields = unloaded_fields(*read_sources(spark, data_dir, "unload_lines", "dict_columns"))
-    return suggest.suggest_checks(fields)
+    return suggest.suggest_checks(*read_sources(spark, data_dir, "unload_lines", "dict_columns"))
 
 
 def _folder(spark: SparkSession, data_dir: str) -> checks.Relations:

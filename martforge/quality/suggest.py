@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.numbers import ratio
 from martforge.migration.forms import Form, is_in_form
+from martforge.migration.unload import unloaded_fields
 from martforge.operators.joins import join_lookup, join_skewed
 from martforge.operators.rows import union_all
 from martforge.sources.schemas import TABLE_KEY
@@ -27,48 +28,50 @@ class Evidence:
     """How convincing the data must be before a check is suggested."""
 
     least_rows: int = 10
-    least_confidence: float = 0.95
+    least_passing_share: float = 0.95
     least_filled_share: float = 0.5
+    # Nulls or values rarer than this are taken for faults.
+    fault_share: float = 0.01
+    # Values count as unique by design only if random ones would have repeated this often.
+    least_chance_repeats: float = 3
     most_accepted_values: int = 12
     least_rows_per_accepted_value: int = 5
 
 
-def suggest_checks(fields: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+def suggest_checks(
+    lines: DataFrame, dictionary_columns: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
     """Suggest keys, required columns, accepted values, ranges and relationships.
 
-    ``fields`` is the output of ``unloaded_fields``. In the result, ``check_name`` and the JSON
-    ``settings`` are those of a check declaration. Values that cannot be converted are ignored.
+    ``check_name`` and the JSON ``settings`` are those of a check declaration. ``confidence`` is
+    the estimated chance that a further row passes. Values that cannot be converted are ignored.
     """
     is_usable = is_in_form(F.col("value"), F.col("form"), F.col("precision"), F.col("scale"))
-    values = materialize(
-        fields.where(F.isnull("value") | is_usable).groupBy(*_COLUMN, "form", "value").count()
-    )
-    columns = materialize(_column_figures(values).where(F.col("rows") >= evidence.least_rows))
+    fields = unloaded_fields(lines, dictionary_columns).where(F.isnull("value") | is_usable)
+    values = materialize(fields.groupBy(*_COLUMN, "form", "value").count())
+    columns = materialize(_column_figures(values).where(F.col("filled") >= evidence.least_rows))
     values = values.where(F.isnotnull("value")).drop("form")
 
     filled, distinct = F.col("filled"), F.col("distinct")
-    candidates = columns.where(F.col("form").isin(*_IDENTIFIERS) & (filled >= evidence.least_rows))
-    # A short column of free text or amounts is unique by chance, so a key must also look like one.
-    looks_like_key = F.col("column_name").rlike("(?i)(^|_)(id|key|no|code)$")
-    is_nearly_unique = distinct >= evidence.least_confidence * F.col("rows")
-    keys = candidates.where(looks_like_key & is_nearly_unique)
-    codes = candidates.where(
+    is_named_as_id = F.col("column_name").rlike("(?i)(^|_)(id|key|no|code)$")
+    identifiers = columns.where(F.col("form").isin(*_IDENTIFIERS))
+    keys = identifiers.where(is_named_as_id & _is_unique_by_design(evidence))
+    codes = identifiers.where(
         (distinct <= evidence.most_accepted_values)
         & (filled >= distinct * evidence.least_rows_per_accepted_value)
     )
-    suggestions = union_all(
-        [
-            _suggest(keys, "unique", filled, filled - distinct),
-            _required(columns, evidence),
-            _accepted_values(values, codes),
-            _ranges(columns.where(~looks_like_key & (filled >= evidence.least_rows))),
-            _relationships(values, keys),
-        ]
-    )
-    confidence = 1 - ratio(F.col("rows_failing"), F.col("rows_judged"))
-    rated = suggestions.withColumn("confidence", confidence)
-    is_supported = F.col("rows_judged") >= evidence.least_rows
-    return rated.where(is_supported & (F.col("confidence") >= evidence.least_confidence))
+    suggestions = [
+        _suggest(keys, "unique", filled, filled - distinct),
+        _two_column_keys(fields.where(is_named_as_id), keys),
+        _required(columns, evidence),
+        _accepted_values(values, codes.where(~is_named_as_id), evidence),
+        _ranges(columns.where(~is_named_as_id)),
+        _relationships(values, keys),
+    ]
+    judged, passing = F.col("rows_judged"), F.col("rows_judged") - F.col("rows_failing")
+    is_kept = (judged >= evidence.least_rows) & (passing >= evidence.least_passing_share * judged)
+    kept = union_all(suggestions).where(is_kept)
+    return kept.withColumn("confidence", ratio(passing + 1, judged + 2))
 
 
 def _column_figures(values: DataFrame) -> DataFrame:
@@ -77,33 +80,61 @@ def _column_figures(values: DataFrame) -> DataFrame:
     ordered = F.when(value.isNotNull(), F.struct(number, value))
     return values.groupBy(*_COLUMN, "form").agg(
         F.sum("count").alias("rows"),
-        F.zeroifnull(F.sum(F.when(value.isNotNull(), F.col("count")))).alias("filled"),
+        F.sum(F.when(value.isNotNull(), F.col("count"))).alias("filled"),
         F.count(value).alias("distinct"),
         F.min(ordered)["value"].alias("least"),
         F.max(ordered)["value"].alias("greatest"),
+        (F.max(number) - F.min(number) + 1).alias("span"),
+    )
+
+
+def _is_unique_by_design(evidence: Evidence) -> Column:
+    """A few numbers from a wide span are all different by chance, as foreign keys often are."""
+    filled = F.col("filled").cast("double")
+    chance_repeats = filled * (filled - 1) / 2 / F.coalesce("span", filled)
+    is_nearly_unique = F.col("distinct") >= evidence.least_passing_share * F.col("rows")
+    return is_nearly_unique & (chance_repeats >= evidence.least_chance_repeats)
+
+
+def _two_column_keys(id_fields: DataFrame, keys: DataFrame) -> DataFrame:
+    """In tables without a key of one column, try the first two columns together."""
+    leading = id_fields.where((F.col("place") < 2) & F.isnotnull("value"))
+    unkeyed = join_lookup(leading, keys.select(*TABLE_KEY), TABLE_KEY, "left_anti")
+    field = F.struct("column_id", "column_name", "value")
+    pairs = (
+        unkeyed.groupBy(*TABLE_KEY, "line_id")
+        .agg(F.min(field).alias("first"), F.max(field).alias("second"))
+        .where(F.col("first") != F.col("second"))
+        .select(*TABLE_KEY, "first.*", F.col("second.column_name").alias("partner"), "second")
+        .groupBy(*_COLUMN, "partner")
+        .agg(F.count("*").alias("filled"), F.count_distinct("value", "second").alias("different"))
     )
+    repeats = pairs.filled - pairs.different
+    return _suggest(pairs, "unique", pairs.filled, repeats, together_with=F.array("partner"))
 
 
 def _required(columns: DataFrame, evidence: Evidence) -> DataFrame:
     """Full columns should stay full; mostly full ones should stay above a safe lower limit."""
-    rows, share = F.col("rows"), ratio(F.col("filled"), F.col("rows"))
+    rows, filled = F.col("rows"), F.col("filled")
+    share = ratio(filled, rows)
+    is_full = share > 1 - evidence.fault_share
     floor = F.floor((share - 3 * F.sqrt(share * (1 - share) / rows)) * 100) / 100
-    mostly_full = columns.where((share < 1) & (floor >= evidence.least_filled_share))
-    return _suggest(columns.where(share == 1), "not_null", rows).unionByName(
+    mostly_full = columns.where(~is_full & (floor >= evidence.least_filled_share))
+    return _suggest(columns.where(is_full), "not_null", rows, rows - filled).unionByName(
         _suggest(mostly_full, "not_null_proportion", rows, at_least=floor)
     )
 
 
-def _accepted_values(values: DataFrame, codes: DataFrame) -> DataFrame:
-    """The values of columns with few of them. A value seen only once is taken for a fault."""
-    is_common = F.col("count") > 1
+def _accepted_values(values: DataFrame, codes: DataFrame, evidence: Evidence) -> DataFrame:
+    """The common values of the columns in ``codes``, which have only a few values each."""
+    rows = F.col("count")
+    is_common = (rows > 1) & (rows >= evidence.fault_share * F.col("filled"))
     lists = (
-        join_lookup(values, codes.select(*_COLUMN), _COLUMN, "left_semi")
-        .groupBy(*_COLUMN)
+        join_lookup(values, codes.select(*_COLUMN, "filled"), _COLUMN, "inner")
+        .groupBy(*_COLUMN, "filled")
         .agg(
             F.array_sort(F.collect_list(F.when(is_common, F.col("value")))).alias("common"),
-            F.sum("count").alias("filled"),
-            F.count_if(~is_common).alias("rare"),
+            F.zeroifnull(F.sum(F.when(~is_common, rows))).alias("rare"),
         )
     )
     return _suggest(lists, "accepted_values", lists.filled, lists.rare, values=lists.common)
@@ -116,18 +147,14 @@ def _ranges(columns: DataFrame) -> DataFrame:
 
 
 def _relationships(values: DataFrame, keys: DataFrame) -> DataFrame:
-    """Test each column against the largest key of the same name in its database.
+    """Test each column against the key of the same name, if its database has exactly one.
 
-    One candidate parent per name keeps this linear, even where many tables share a name. A name
-    that is a key in more than two tables is a row counter, whose values overlap by accident.
+    One candidate parent per name keeps this linear. A name that is the key of several tables is
+    a row counter, whose values overlap by accident.
     """
     name = ["database_name", "column_name"]
-    parents = materialize(
-        keys.groupBy(*name)
-        .agg(F.max(F.struct("distinct", "table_name"))["table_name"].alias("parent"), F.count("*"))
-        .toDF(*name, "parent", "tables")
-        .where(F.col("tables") <= 2)
-    )
+    owners = keys.groupBy(*name).agg(F.min("table_name").alias("parent"), F.count("*").alias("n"))
+    parents = materialize(owners.where(F.col("n") == 1))
     named = join_lookup(values, parents, name, "inner")
     is_parent = F.col("table_name") == F.col("parent")
     known = named.where(is_parent).select(*name, "value", F.lit(True).alias("known")).distinct()

@@ -20,6 +20,8 @@ class Target(StrEnum):
 
 
 class Sources(NamedTuple):
+    """The three tables that a warehouse is built from."""
+
     customers: DataFrame
     orders: DataFrame
     products: DataFrame

@@ -40,6 +40,7 @@ def test_a_faulty_declaration_is_refused(entry):
 def test_the_suite_counts_exactly_the_violations_that_each_check_lists(spark, awkward_dir):
     declared = [
         checks.Unique("src_orders", "order_total"),
+        checks.Unique("src_customers", "city", together_with=["state", "zip_code"]),
         checks.NotNull("src_orders", "order_date"),
         checks.NotNullProportion("src_orders", "order_date"),
         checks.AcceptedValues("src_products", "category_id", [1, 2]),
@@ -136,9 +137,11 @@ def test_planted_rules_are_suggested_despite_some_dirt(spark, tmp_path):
     layouts = {
         "accounts": {"account_id": "BIGINT", "tier": "CHAR", "note": "VARCHAR"},
         "entries": {"entry_id": "BIGINT", "account_id": "BIGINT", "amount": "DECIMAL"},
+        "parts": {"entry_id": "BIGINT", "part_no": "INT", "depot_id": "BIGINT"},
     }
     lines = [("accounts", f"{n}|{'ABC'[n % 3]}|{f'note {n}' if n % 5 else ''}") for n in range(100)]
     lines += [("entries", f"{n}|{n % 50}|{n - 9}.5") for n in range(200)]
+    lines += [("parts", f"{n // 3}|{n % 3}|{n * 7919}") for n in range(30)]
     # Made-up faults: a repeated key with a stray tier, an orphan with a bad amount, a short line.
     lines += [("accounts", "7|?|x"), ("entries", "200|777|1,5"), ("entries", "201|1")]
     data_dir = write_tables(
@@ -162,7 +165,7 @@ def test_planted_rules_are_suggested_despite_some_dirt(spark, tmp_path):
         for row in queries.suggest_checks(spark, data_dir).collect()
     }
     required = {column for column, kind in found if kind == "not_null"}
-    assert len(required) == 5 and "accounts.note" not in required
+    assert len(required) == 8 and "accounts.note" not in required
     assert {key: value for key, value in found.items() if key[1] != "not_null"} == {
         ("accounts.account_id", "unique"): ({}, 1),
         ("accounts.tier", "accepted_values"): ({"values": ["A", "B", "C"]}, 1),
@@ -170,4 +173,6 @@ def test_planted_rules_are_suggested_despite_some_dirt(spark, tmp_path):
         ("entries.entry_id", "unique"): ({}, 0),
         ("entries.account_id", "relationships"): ({"to": "accounts", "field": "account_id"}, 1),
         ("entries.amount", "in_range"): ({"at_least": "-9.5", "at_most": "190.5"}, 0),
+        ("parts.entry_id", "unique"): ({"together_with": ["part_no"]}, 0),
+        ("parts.entry_id", "relationships"): ({"to": "entries", "field": "entry_id"}, 0),
     }
