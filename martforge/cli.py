@@ -28,7 +28,7 @@ from martforge.streaming.monitors import CopyProgress, QualityMonitor
 from martforge.streaming.orders import FactUpsert, OrderIngest, RegionSales
 from martforge.streaming.shipping import ShippingDelays
 from martforge.warehouse.environments import Target
-from martforge.warehouse.seeds import read_seeds
+from martforge.warehouse.seeds import read_seeds, seed_rows
 
 log = logging.getLogger("martforge")
 
@@ -65,10 +65,10 @@ def extract(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return table_counts(landed, Target.LAKEHOUSE.value) if landed else None
 
 
-def seed(spark: SparkSession, args: Namespace) -> None:
+def seed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the lookup files into one environment."""
     project = load_project(args.project)
-    project.warehouse(spark, args.target).seed(read_seeds(spark, project.seeds))
+    return seed_rows(project.warehouse(spark, args.target).seed(read_seeds(spark, project.seeds)))
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -142,6 +142,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except MartforgeError as error:
         log.error("%s", error)
         return 1 if isinstance(error, ValidationFailed) else 2
+    except Exception:
+        log.exception("the command could not be completed")
+        return 2
     return 0
 
 

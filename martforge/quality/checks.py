@@ -129,10 +129,12 @@ class Unique(Check):
         return _records_per_value(present, *key).where(F.col("n_records") > 1)
 
     def tallies(self) -> list[Tally]:
-        # A prefix of its length keeps each further part apart, and any null makes the whole null.
-        others = (F.col(column).cast("string") for column in self.together_with)
-        parts = (F.concat(F.length(text), F.lit(":"), text) for text in others)
-        return [Tally(self.table, F.concat(*parts, F.col(self.column).cast("string")))]
+        value = F.col(self.column)
+        for column in self.together_with:
+            # Its length keeps each further part apart, and any null makes the whole null.
+            part = F.col(column).cast("string")
+            value = F.concat(F.length(part), F.lit(":"), part, value.cast("string"))
+        return [Tally(self.table, value)]
 
     def failures(self, suspects: Column, witnesses: Column) -> Column:
         return F.when(suspects > 1, 1)

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from martforge.functions.dates import utc_instant
 from martforge.functions.text import quoted
 from martforge.operators.rows import union_labelled
 from martforge.operators.skew import frequent_values
@@ -18,19 +20,20 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     frequent value costs no more than a rare one.
     """
     key = ["table_name", "column_no"]
-    value, rows = F.col("value"), F.col("count")
+    text, rows = F.col("text"), F.col("count")
+    is_null = F.isnull("number") & text.isNull()
     figures = (
         union_labelled({name: _cells(table) for name, table in tables.items()}, "table_name")
-        .groupBy(*key, "value")
+        .groupBy(*key, "number", text)
         .count()
         .groupBy(*key)
         .agg(
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.when(value.isNotNull(), rows)).alias("top_count"),
-            F.sum(F.when(F.trim(value) == "", rows)).alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
+            F.sum(F.when(is_null, rows)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.when(~is_null, rows)).alias("top_count"),
+            F.sum(F.when(F.trim(text) == "", rows)).alias("blank_count"),
+            F.max(F.length(text)).alias("max_length"),
         )
     )
     columns = literal_rows(
@@ -54,7 +57,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def dominant_values(rows: DataFrame, least_share: float) -> DataFrame:
     """The values that hold about ``least_share`` of a column or more, as text, from one scan."""
-    return frequent_values(_as_text(rows), least_share).select(
+    texts = rows.select(*(F.col(quoted(column)).cast("string") for column in rows.columns))
+    return frequent_values(texts, least_share).select(
         F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
         F.col("value").alias("key_value"),
         F.col("count").alias("approx_rows"),
@@ -62,9 +66,33 @@ def dominant_values(rows: DataFrame, least_share: float) -> DataFrame:
     )
 
 
-def _as_text(table: DataFrame) -> DataFrame:
-    return table.select(*(F.col(quoted(column)).cast("string") for column in table.columns))
+def _cells(table: DataFrame) -> DataFrame:
+    """Every value, as an integer ``number`` that stands for it where there is one, or as ``text``.
 
+    Formatting times and amounts as text would cost more than all the rest of the profile.
+    """
+    cells = []
+    for column_no, field in enumerate(table.schema):
+        value = F.col(quoted(field.name))
+        number = _as_integer(value, field.dataType)
+        cells.append(
+            F.struct(
+                F.lit(column_no).alias("column_no"),
+                F.lit(number).cast("bigint").alias("number"),
+                F.lit(value if number is None else None).cast("string").alias("text"),
+            )
+        )
+    return table.select(F.inline(F.array(*cells)))
 
-def _cells(table: DataFrame) -> DataFrame:
-    return _as_text(table).select(F.posexplode(F.array("*")).alias("column_no", "value"))
+
+def _as_integer(value: Column, spark_type: T.DataType) -> Column | None:
+    match spark_type:
+        case T.IntegralType():
+            return value
+        case T.DateType():
+            return F.unix_date(value)
+        case T.TimestampNTZType():
+            return F.unix_micros(utc_instant(value))
+        case T.DecimalType() if spark_type.precision <= 18:
+            return value * 10**spark_type.scale
+    return None

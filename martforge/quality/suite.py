@@ -18,6 +18,8 @@ from martforge.quality.checks import Check, Relations, Tally
 from martforge.session import literal_rows
 from martforge.sources.tables import Table
 
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+
 
 def count_failures(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of ``failures`` and its ``status``."""
@@ -33,7 +35,7 @@ def count_failures(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     )
     counted = (
         union_all(_marks(relations(table), wanted) for table, wanted in tallies.items())
-        .groupBy(check_no, "value")
+        .groupBy(check_no, "number", "text")
         .agg(
             F.count_if(~F.col("vouches")).alias("suspects"),
             F.count_if("vouches").alias("witnesses"),
@@ -56,12 +58,20 @@ def run_suite(relations: Relations, checks: Sequence[Check], results: Table) ->
 
 
 def _marks(rows: DataFrame, tallies: list[tuple[int, Tally]]) -> DataFrame:
-    """One row for each row and tally that counts it: ``check_no``, ``value`` and ``vouches``."""
-    values = F.array(*(tally.value.cast("string") for _, tally in tallies))
-    numbers, vouches = F.lit([n for n, _ in tallies]), F.lit([t.vouches for _, t in tallies])
-    place = F.col("place")
-    return (
-        rows.select(F.posexplode(values).alias("place", "value"))
-        .where(F.isnotnull("value"))
-        .select(numbers[place].alias("check_no"), "value", vouches[place].alias("vouches"))
+    """One row for each row and tally that counts it, with the value as ``number`` or ``text``.
+
+    Keys are most of the volume. They are much cheaper to group as integers than as text.
+    """
+    values = rows.select(*(tally.value.alias(f"value_{n}") for n, (_, tally) in enumerate(tallies)))
+    place, cases = F.col("place"), {"bigint": [], "string": []}
+    for n, (column, spark_type) in enumerate(values.dtypes):
+        kept_as = "bigint" if spark_type in _INTEGERS else "string"
+        cases[kept_as].append(F.when(place == n, F.col(column).cast(kept_as)))
+    number, text = (F.coalesce(*cases[kind], F.lit(None).cast(kind)) for kind in cases)
+    marks = values.withColumn("place", F.explode(F.lit(list(range(len(tallies)))))).select(
+        F.lit([check_no for check_no, _ in tallies])[place].alias("check_no"),
+        number.alias("number"),
+        text.alias("text"),
+        F.lit([tally.vouches for _, tally in tallies])[place].alias("vouches"),
     )
+    return marks.dropna(how="all", subset=["number", "text"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.errors import ValidationFailed
 from martforge.operators.skew import row_spread
 from martforge.sources.schemas import Schema, as_ddl
 from martforge.sources.tables import FileFormat, Table
@@ -49,6 +50,8 @@ def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) ->
     ``order_by`` holds within the files and across them, taken by name. Ties are broken
     arbitrarily, which lets the rows of one very frequent key go to several tasks.
     """
+    if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
+        raise ValidationFailed("a lone null would be a blank line, which CSV readers skip")
     if order_by:
         rows = rows.withColumn("_spread", row_spread(rows))
         rows = rows.orderBy(*order_by, "_spread").drop("_spread")

@@ -68,9 +68,14 @@ def customer_sales_summary(
     return warehouse.relation("customer_sales_summary")
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build the whole lakehouse warehouse; report each model's row count and control total."""
-    warehouse = _lakehouse(spark, data_dir, location, *schemas.LOOKUPS).build()
+def warehouse_build(
+    spark: SparkSession, data_dir: str, location: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Build the whole lakehouse warehouse; report each model's row count and control total.
+
+    Given the ``run_id`` of a build that failed, only the marts that it left unbuilt are built.
+    """
+    warehouse = _lakehouse(spark, data_dir, location, *schemas.LOOKUPS).build(run_id=run_id)
     amounts = {
         "stg_customers": F.lit(0),
         "stg_orders": "order_total",

@@ -1,9 +1,10 @@
 """Load the hand-kept lookup files into typed tables."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.session import run_together
 from martforge.sources.csv_files import read_csv
@@ -25,3 +26,9 @@ def store_seeds(
     tables = {name: Table(spark, f"{location}/{name}") for name in lookups}
     run_together(spark, (partial(tables[name].replace, rows) for name, rows in lookups.items()))
     return tables
+
+
+def seed_rows(tables: Mapping[str, Table]) -> DataFrame:
+    """The stored lookups as one listing: each row's ``seed``, then the columns of all of them."""
+    listed = (table.read().select(F.lit(name).alias("seed"), "*") for name, table in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), listed)

@@ -111,6 +111,7 @@ def test_jobs_and_streams_take_their_settings_from_the_command_line(spark, tmp_p
     assert main(["job", "rfm_scores", data_dir, "--day", "2024-01-25", "--output", location]) == 0
     assert bag(Table(spark, location).read(), "recency_days") == bag([(10,)])
     assert main(["job", "reconcile_summary", data_dir]) == 1
+    assert main(["job", "reconcile_summary", f"{data_dir}/missing"]) == 2
 
     write_parquet(tmp_path / "landing" / "1.parquet", ORDER_CHANGES, [change(1, "I", 1)])
     folders = [str(tmp_path / "landing"), str(tmp_path / "sales")]

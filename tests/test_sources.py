@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.errors import SchemaMismatch, ValidationFailed
+from martforge.session import literal_rows
 from martforge.sources.csv_files import export_csv
 from martforge.sources.jdbc import Database, extract_table, read_jdbc
 from martforge.sources.readers import conform
@@ -40,6 +41,13 @@ def test_an_export_is_sorted_across_files_and_replaces_the_last(spark, location,
     assert sum(150 in file for file in by_file) > 1
 
 
+def test_an_export_of_one_column_refuses_the_nulls_that_it_would_lose(spark, location):
+    rows = literal_rows(spark, [("a",), (None,), ("",), (" ",)], "only string")
+    assert bag(export_csv(rows.dropna(), location).read()) == bag(rows.dropna())
+    with pytest.raises(ValidationFailed):
+        export_csv(rows, location)
+
+
 def write_seeds(folder: Path, regions: str, categories: str = "1,Inks,Studio\n") -> str:
     (folder / "region_mapping.csv").write_bytes(regions.encode())
     header = "category_id,category_name,department\n"
@@ -48,7 +56,7 @@ def write_seeds(folder: Path, regions: str, categories: str = "1,Inks,Studio\n")
 
 
 def test_hand_kept_lookups_load_exactly(spark, tmp_path, location):
-    regions = 'region_code,region_name\r\n07," Sev""en, é "\r\nNA,\r\nNA,""\r\n'
+    regions = '\ufeffregion_code,region_name\r\n07," Sev""en, é "\r\nNA,\r\nNA,""\r\n'
     for _ in range(2):
         tables = store_seeds(spark, read_seeds(spark, write_seeds(tmp_path, regions)), location)
     expected = [("07", ' Sev"en, é '), ("NA", None), ("NA", "")]
