@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.skew import hot_keys, key_hash, row_spread
-from martforge.session import literal_rows
+from martforge.session import literal_rows, planned_bytes
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -52,6 +52,8 @@ def join_lookup(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few and narrow enough to send to every executor."""
+    if planned_bytes(rows) > BROADCAST_BYTES and rows.count() > BROADCAST_ROWS:
+        return False
     width = F.octet_length(F.to_json(F.struct("*")))
     count, size = rows.agg(F.count("*"), F.sum(width)).first()
     return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.text import quoted
@@ -41,21 +41,15 @@ def frequent_values(rows: DataFrame, least_share: float) -> DataFrame:
     """
     top, tracked = math.ceil(4 / least_share), math.ceil(24 / least_share)
     sketches = (F.expr(f"approx_top_k({quoted(name)}, {top}, {tracked})") for name in rows.columns)
-    # A task's row count travels as one more entry, which no value can outnumber.
-    entry, count = F.col("entry"), F.col("count")
-    by_count = Window.partitionBy("column_no").orderBy(count.desc())
     return (
         rows.groupBy(F.spark_partition_id())
-        .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
-        .select("rows", F.posexplode("sketches").alias("column_no", "entries"))
-        .withColumn("entry", F.explode(F.concat("entries", F.array(F.lit(None)))))
-        .groupBy("column_no", entry.isNull().alias("is_total"), entry["item"].alias("value"))
-        .agg(F.sum(F.coalesce(entry["count"], "rows")).alias("count"))
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= top)
-        .withColumn("total", F.first(count).over(by_count))
-        .where(~F.col("is_total") & (count >= 0.75 * least_share * F.col("total")))
-        .select("column_no", "value", count, "total")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.posexplode("sketches").alias("column_no", "entries"))
+        .select("column_no", F.inline("entries").alias("value", "count"))
+        .groupBy("column_no", "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("total", F.lit(rows.count()).cast("long"))
+        .where(F.col("count") >= 0.75 * least_share * F.col("total"))
     )
 
 
