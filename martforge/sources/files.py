@@ -21,6 +21,13 @@ def glob(spark: SparkSession, pattern: str, descending: bool = False) -> Iterato
         yield status.getPath().toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, and give its full address, which means the same on every machine."""
+    file_system, folder = resolve(spark, path)
+    file_system.mkdirs(folder)
+    return file_system.makeQualified(folder).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, source = resolve(spark, path)
@@ -32,12 +39,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """``create_bytes`` for a text, in UTF-8."""
+    return create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a small file appear whole or not at all. False if the name is already taken."""
     file_system, target = resolve(spark, path)
     _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     return not file_system.exists(target) and file_system.rename(draft, target)
