@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -110,14 +111,15 @@ class _WordEncoder:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the remembered ones, after adding the new ones."""
-        places = pa.compute.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         numbers = np.full(len(words), -1)
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(numbers < 0)
         numbers[numbers < 0] = len(self._words) + np.arange(len(new))
         ids, lengths = [self._ids], []
         for first in range(0, len(new), _WORDS_PER_CALL):
-            strings = [w.decode(errors="replace") for w in new[first:][:_WORDS_PER_CALL].to_numpy(False)]
+            part = new.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            strings = [word.decode(errors="replace") for word in part]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             encoded = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(encoded), self._ids.dtype))
