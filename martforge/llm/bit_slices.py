@@ -57,7 +57,8 @@ def _compare(
     counters = [np.full(len(lanes), _ALL_LANES * (head_start >> n & 1)) for n in range(digits)]
     hits = np.arange(len(lanes))
     for plane in range(0, 64, 2):
-        one, other = (planes[n][blocks] ^ (queries >> n & 1) * _ALL_LANES for n in (plane, plane + 1))
+        pair = plane, plane + 1
+        one, other = (planes[n][blocks] ^ (queries >> n & 1) * _ALL_LANES for n in pair)
         # A carry-save adder takes two planes at once, and only its carry moves up the digits.
         either = one ^ other
         carry = one & other | counters[0] & either

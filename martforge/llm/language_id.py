@@ -99,7 +99,8 @@ class LanguageIdentifier:
         sure = language.isin(*wanted) & (F.col("confidence") >= self.min_confidence)
         return (
             rows.withColumn("posterior", posterior)
-            .select("key", F.when(_lettered(), best).alias("language"), confidence.alias("confidence"))
+            .withColumns({"language": F.when(_lettered(), best), "confidence": confidence})
+            .select("key", "language", "confidence")
             .withColumn("accepted", F.coalesce(sure, F.lit(False)) | (not self.model.languages))
         )
 
@@ -162,7 +163,8 @@ class LanguageIdentifier:
             others = declaring[place] - F.col("text_votes")[place]
             return (votes + self.smoothing * expected) / (others + self.smoothing)
 
-        return F.when(declared != "", F.transform(alike, share)).otherwise(F.lit([1.0] * len(totals)))
+        no_evidence = F.lit([1.0] * len(totals))
+        return F.when(declared != "", F.transform(alike, share)).otherwise(no_evidence)
 
     def _totals(self, cells: DataFrame) -> list[tuple[str | None, float]]:
         votes = cells.agg(self._sum("votes")).first()[0]

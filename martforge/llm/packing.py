@@ -128,7 +128,8 @@ def _numbered(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     costs = {length: count * (length + _ROW_COST) for length, count in counts.items()}
     lane_cost = sum(costs.values()) / (4 * shuffle_partitions(spark))
     widths = [(length, math.ceil(cost / lane_cost)) for length, cost in costs.items()]
-    dealt = pieces.join(F.broadcast(literal_rows(spark, widths, "origin long, lanes long")), "origin")
+    per_length = F.broadcast(literal_rows(spark, widths, "origin long, lanes long"))
+    dealt = pieces.join(per_length, "origin")
     dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("row"), "lanes"))
 
     seen, lanes = Counter(), []

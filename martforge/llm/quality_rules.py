@@ -73,7 +73,8 @@ class QualityRules:
         measured = self.measure(docs)
         cutoffs = self.cutoffs(measured, labels).select("stratum", "cutoff")
         rejected = ~F.col("base_failed") & (F.col("level") > F.col("cutoff"))
-        verdict = {"kept": ~F.col("base_failed") & ~rejected, "rule": F.when(rejected, F.col("worst"))}
+        kept = ~F.col("base_failed") & ~rejected
+        verdict = {"kept": kept, "rule": F.when(rejected, F.col("worst"))}
         judged = join_lookup(measured, cutoffs, ["stratum"]).withColumns(verdict)
         return judged.drop("stratum", "level", "worst", "cutoff")
 

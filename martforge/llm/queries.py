@@ -29,7 +29,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
     vocabulary = settings.packing_vocabulary(spark, tokenizer_dir)
     pieces = pack(read_table(spark, data_dir, "documents"), vocabulary, settings.SEQUENCE_TOKENS)
@@ -95,7 +97,10 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(
-    spark: SparkSession, data_dir: str, location: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents to a token store, and read each one back through the store's index."""
     vocabulary = settings.store_vocabulary(spark, tokenizer_dir)

@@ -83,7 +83,7 @@ class SimHash:
         return int.from_bytes(np.packbits(2 * ones > shingles), "little")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
-        """Pairs ``src``, ``dst`` that connect the same ``fingerprint`` values as all close pairs."""
+        """Pairs ``src``, ``dst`` that connect the ``fingerprint`` values as all close pairs do."""
         members = self._buckets(fingerprints).repartition("bucket").sortWithinPartitions("bucket")
         return members.mapInArrow(self._link_buckets, "src long, dst long")
 
@@ -100,7 +100,8 @@ class SimHash:
         labelled = join_lookup(rows, linked, ["fingerprint"])
         labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
         first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-        leaders = labelled.groupBy("component").agg(first.alias("leader"), F.count("*").alias("rows"))
+        size = F.count("*").alias("rows")
+        leaders = labelled.groupBy("component").agg(first.alias("leader"), size)
         shared = materialize(leaders.where("rows > 1").drop("rows"))
         led = join_lookup(labelled, shared, ["component"])
         return led.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))

@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,9 @@ from martforge.session import literal_rows, shuffle_partitions
 from martforge.sources import files
 from martforge.sources.scratch import staged
 
-_ENTRY = np.dtype([("fingerprint", "<i8"), ("offset", "<i8"), ("n_tokens", "<u4"), ("shard", "<u4")])
+_ENTRY = np.dtype(
+    [("fingerprint", "<i8"), ("offset", "<i8"), ("n_tokens", "<u4"), ("shard", "<u4")]
+)
 # A key is hashed twice, each time after one of these numbers, from Spark's fixed seed.
 _KEY_HASHES, _SPARK_SEED = {"spread": 1, "fingerprint": 2}, 42
 _IDS_PER_BATCH = 1 << 20
@@ -88,7 +91,8 @@ class TokenStore:
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
         """One document's ids, or None, by three small reads however large the store is."""
-        key = np.array([[_key_hash(salt, doc_id, copy) for salt in _KEY_HASHES.values()]], np.uint64)
+        hashes = [_key_hash(salt, doc_id, copy) for salt in _KEY_HASHES.values()]
+        key = np.array([hashes], np.uint64)
         spread, fingerprint = key.view(np.int64)[0]
         if not (part := self.parts[spread % len(self.parts)]):
             return None
@@ -115,7 +119,8 @@ class TokenStore:
         """
         ship_library(keys.sparkSession.sparkContext)
         copy = F.col("copy") if "copy" in keys.columns else F.lit(0)
-        asked = _hashed(keys.select(document_id(), copy.cast("long").alias("copy")), len(self.parts))
+        keys = keys.select(document_id(), copy.cast("long").alias("copy"))
+        asked = _hashed(keys, len(self.parts))
         schema = "doc_id long, copy long, shard long, offset long, n_tokens long"
         found = _visit(asked, "part", "spread", len(self.parts), self._locate, schema)
         schema = "doc_id long, copy long, start long, n_tokens long, ids binary"
@@ -274,7 +279,9 @@ def _joined(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int]
     return zip(starts[firsts], np.add.reduceat(lengths, firsts))
 
 
-def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0) -> np.ndarray:
+def _read(
+    file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0
+) -> np.ndarray:
     content = file.read_at(int(count) * dtype.itemsize, skip + int(first) * dtype.itemsize)
     return np.frombuffer(content, dtype, count)
 
@@ -283,11 +290,16 @@ def _new_name(number: int, extension: str) -> str:
     return f"{number:08d}-{uuid.uuid4().hex[:12]}.{extension}"
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
+def _resolve(location: str) -> tuple[FileSystem, str]:
+    """Spark writes blanks and the like plainly in a location, where Arrow wants them escaped."""
+    return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
+
+
+def _open(location: str) -> pa.NativeFile:
+    file_system, path = _resolve(location)
     return file_system.open_input_file(path)
 
 
-def _create(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
+def _create(location: str) -> pa.NativeFile:
+    file_system, path = _resolve(location)
     return file_system.open_output_stream(path, compression=None)
