@@ -5,6 +5,7 @@ to paths would multiply them, more and cheaper passes are made instead. There is
 passes, and every pass is stored so that lineage stays short.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -37,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         merges.append(merge)
-        edges = materialize(_undirected(_relabel(_relabel(edges, "src", merge), "dst", merge)))
+        edges = materialize(_undirected(_relabel(edges, ["src", "dst"], merge)))
         if edges.isEmpty():
             break
 
     labels = merges.pop()
     while merges:
-        labels = materialize(_relabel(merges.pop(), "label", labels))
+        labels = materialize(_relabel(merges.pop(), ["label"], labels))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -55,7 +56,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 
     With all distances up to ``reach`` known, a longer shortest path starts with a shortest path
     of exactly that length. Extending those by all known paths doubles the reach; where that is
-    too costly, they are extended by one edge.
+    too costly, they are extended by one edge. A pass stores only the pairs that it adds.
     """
     is_other = F.col("src") != F.col("dst")
     edges = materialize(edges.where(is_other).distinct().withColumn("distance", F.lit(1)))
@@ -63,11 +64,8 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     while not (frontier := known.where(F.col("distance") == reach).drop("distance")).isEmpty():
         onward, stride = (known, reach) if _can_extend(frontier, known) else (edges, 1)
         longer = _extend(frontier, onward).where(is_other)
-        known = materialize(
-            known.unionByName(longer.withColumn("distance", F.col("distance") + reach))
-            .groupBy("src", "dst")
-            .agg(F.min("distance").alias("distance"))
-        )
+        shortest = longer.groupBy("src", "dst").agg((F.min("distance") + reach).alias("distance"))
+        known = known.unionByName(materialize(shortest.join(known, ["src", "dst"], "left_anti")))
         reach += stride
     return known
 
@@ -108,13 +106,13 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one.
-
-    ``labels`` is a stored table, so adaptive execution can split the partition of a hub.
-    """
-    labelled = rows.join(labels.toDF(column, "_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(stored: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their labels, where they have one. Hubs are salted."""
+    rows = stored
+    for column in columns:
+        rows = join_skewed(rows, labels.toDF(column, "_label"), [column], "left", keys_in=stored)
+        rows = rows.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows
 
 
 def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:

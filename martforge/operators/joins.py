@@ -20,17 +20,20 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``keys`` (and ``condition``) when a few keys may hold much of ``rows``.
 
     The rows of each hot key are salted into parts, and only that key's rows of ``other`` are
     repeated, once per part. ``how`` is inner, left, left_semi or left_anti. Finding the hot
-    keys reads the key columns of ``rows`` once, so ``rows`` should be cheap to scan.
+    keys reads the key columns of ``rows`` once. Where that is costly, ``keys_in`` names a cheaper
+    table with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    if hot := hot_keys(rows, keys):
+    fields = rows.schema.toNullable()
+    other = other.withColumns({key: F.col(key).cast(fields[key].dataType) for key in keys})
+    if hot := hot_keys(rows if keys_in is None else keys_in, keys):
         plan = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hot long, _parts int"))
         is_hot, parts = key_hash(keys) == F.col("_hot"), F.coalesce("_parts", F.lit(1))
         one_part = F.when(parts > 1, F.pmod(row_spread(rows), parts)).otherwise(0).cast("int")
@@ -86,6 +89,10 @@ class KeySet:
         count, self._low, self._high = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
         self._is_small = count <= BROADCAST_ROWS
 
+    def including(self, other: DataFrame) -> "KeySet":
+        """The set with the ids of further rows added."""
+        return KeySet(self._ids.union(other.select(self.key)), self.key)
+
     def within(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set. The scan skips files outside the ids' range."""
         in_range = F.col(self.key).between(F.lit(self._low), F.lit(self._high))

@@ -13,6 +13,7 @@ from martforge.operators.rows import fill_nulls, latest_per_key, normalize_times
 from martforge.operators.similarity import near_pairs
 from martforge.operators.skew import frequent_values
 from martforge.session import literal_rows
+from martforge.sources.scratch import materialize
 from tests.brute_force import components, distances, edit_distance, longest_walks
 from tests.support import bag, plan
 
@@ -196,3 +197,17 @@ def test_near_pairs_are_exact_even_when_buckets_are_divided_again(spark, max_edi
     assert bag((*sorted([r.text, r.other_text]), r.distance) for r in found) == bag(
         pair for pair in measured if pair[2] <= max_edits
     )
+
+
+@pytest.mark.parametrize("partitions", [200, 20_000])
+def test_no_task_ranks_all_candidates_for_hot_keys(spark, settings, partitions):
+    keys = spark.range(1000)
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    steps = plan(frequent_values(keys, max(0.5 / partitions, 1e-4)))
+    assert "Window" not in steps and "SinglePartition" not in steps
+
+
+def test_a_salted_join_takes_struct_keys_of_any_nullability(spark, salting):
+    rows = spark.range(40).select(F.struct((F.col("id") > 0).alias("hot")).alias("key"))
+    stored = materialize(rows.groupBy("key").count())
+    assert bag(joins.join_skewed(rows, stored, ["key"]), "count") == bag([(1,), *[(39,)] * 39])
