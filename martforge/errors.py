@@ -23,3 +23,7 @@ class ConcurrentWrite(MartforgeError):
 
 class ValidationFailed(MartforgeError):
     """The data broke a check, or two copies of it disagree."""
+
+
+class NotConverged(UserWarning):
+    """A model was still improving when its fit reached the limit on steps."""

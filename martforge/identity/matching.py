@@ -2,24 +2,29 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import ascii_lower
 from martforge.identity import contacts, names
 from martforge.identity.weights import LEVELS, MatchWeights, learn_weights
 from martforge.operators.joins import join_lookup, join_skewed
-from martforge.operators.rows import latest_per_key, union_all
+from martforge.operators.rows import union_all
 from martforge.operators.similarity import near_pairs
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import Table
 
 FIELDS = ("name", "email", "phone", "address")
+# A larger block is sorted in several runs, so that no task has to take all of it.
+_RECORDS_PER_SORTED_RUN = 1_000_000
 _POSTAL_COLUMNS = ("address", "city", "state", "zip_code", "country", "region_code")
 
 
 def match_records(customers: DataFrame) -> DataFrame:
-    """The latest row of each id, with a comparable ``<field>_key``. Placeholders have none."""
+    """All rows, with a comparable ``<field>_key``. Placeholders have none.
+
+    An id's older rows are evidence too. Those of its rows that say the same share one ``record``.
+    """
     address = ascii_lower(F.trim(F.regexp_replace("address", r"\s+", " ")))
     keys = {
         "name_key": F.nullif(names.comparable_name(), F.lit("")),
@@ -27,23 +32,27 @@ def match_records(customers: DataFrame) -> DataFrame:
         "phone_key": contacts.usable_phone(),
         "address_key": F.nullif(address, F.lit("")),
     }
-    latest = materialize(latest_per_key(customers, ["customer_id"], "updated_at").withColumns(keys))
-    records = latest
+    records = keyed = materialize(customers.distinct().withColumns(keys))
     for key in ("email_key", "phone_key"):
-        placeholders = latest.groupBy(key).count().where(F.col("count") > contacts.MOST_HOLDERS)
+        holders = keyed.groupBy(key).agg(F.count_distinct("customer_id").alias("count"))
+        placeholders = holders.where(F.col("count") > contacts.MOST_HOLDERS)
         marked = join_lookup(records, materialize(placeholders), [key])
         records = marked.withColumn(key, F.when(F.isnull("count"), F.col(key))).drop("count")
-    return materialize(records)
+    content = F.xxhash64(F.to_json(F.struct(*keys, "zip_code"))).alias("content")
+    return materialize(records.withColumn("record", F.struct("customer_id", content)))
 
 
 def assign_persons(records: DataFrame, model: Table, threshold: float = 0.5) -> DataFrame:
     """Learn the match weights, save them in ``model``, and give each id its ``person_id``."""
+    compared = ["record", "customer_id", *(f"{field}_key" for field in FIELDS), "zip_code"]
+    records = materialize(records.select(*compared).distinct())
     count = records.count()
     candidates = materialize(_compare(_candidate_pairs(records), records))
     strangers = _compare(_random_pairs(records, count), records)
     learn_weights(candidates, strangers, FIELDS, count).save(model)
     matches = candidates.where(MatchWeights.load(model).probability() >= threshold)
-    groups = contacts.group_customers(records, matches.select("src", "dst"))
+    links = matches.selectExpr("src.customer_id AS src", "dst.customer_id AS dst")
+    groups = contacts.group_customers(records, links)
     return groups.select("customer_id", F.col("group_id").alias("person_id"))
 
 
@@ -55,9 +64,9 @@ def merge_records(records: DataFrame, persons: DataFrame) -> DataFrame:
         return F.max(F.when(F.isnotnull(f"{field}_key"), ranked))
 
     postal = latest("address", *_POSTAL_COLUMNS)
-    by_person = records.join(persons, "customer_id").groupBy("person_id")
+    by_person = join_skewed(records, persons, ["customer_id"]).groupBy("person_id")
     return by_person.agg(
-        F.count("*").alias("merged_ids"),
+        F.count_distinct("customer_id").alias("merged_ids"),
         latest("name", "customer_name")["customer_name"].alias("customer_name"),
         latest("email", "email")["email"].alias("email"),
         latest("phone", "phone")["phone"].alias("phone"),
@@ -70,8 +79,8 @@ def merge_records(records: DataFrame, persons: DataFrame) -> DataFrame:
 def _candidate_pairs(records: DataFrame) -> DataFrame:
     """Pairs worth weighing. Their number grows with the records, not with the size of a block.
 
-    Records that share a block's key are each paired with its first record. Blocks overlap, so
-    two records that agree in two fields meet even where a stranger heads one of their blocks.
+    Records that share a block's key are each paired with its first record, and with the one before
+    them in order of their fields. So alike records meet even where a stranger heads their block.
     """
     blocks = [
         ("email_key",),
@@ -85,11 +94,19 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         for number, block in enumerate(blocks)
     ]
     block = F.explode(F.array_compact(F.array(*block_keys))).alias("block")
-    members = records.select(block, F.col("customer_id").alias("dst"))
-    heads = members.groupBy("block").agg(F.min("dst").alias("src"), F.count("*").alias("size"))
-    same_block = join_skewed(members, heads.where(F.col("size") > 1), ["block"])
+    spelling = F.struct(*(f"{field}_key" for field in FIELDS)).alias("spelling")
+    members = records.select(block, F.col("record").alias("dst"), spelling)
+    heads = members.groupBy("block").agg(F.min("dst").alias("head"), F.count("*").alias("size"))
+    run = F.pmod(F.xxhash64("dst"), F.ceil(F.col("size") / _RECORDS_PER_SORTED_RUN))
+    neighbour = F.lag("dst").over(Window.partitionBy("block", run).orderBy("spelling", "dst"))
+    same_block = (
+        join_skewed(members, heads.where(F.col("size") > 1), ["block"])
+        .withColumn("neighbour", F.coalesce(neighbour, "head"))
+        .withColumn("src", F.explode(F.array("head", "neighbour")))
+    )
 
-    spelt = materialize(names.spellings(records).groupBy("block", "text").agg(F.min("customer_id")))
+    named = records.selectExpr("zip_code", "name_key AS customer_name", "record AS customer_id")
+    spelt = materialize(names.spellings(named).groupBy("block", "text").agg(F.min("customer_id")))
     near_names = (
         near_pairs(spelt.select("block", "text"), names.MAX_EDITS)
         .join(spelt.toDF("block", "text", "src"), ["block", "text"])
@@ -97,22 +114,20 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     )
     ordered = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
     pairs = union_all(found.select(*ordered) for found in (same_block, near_names))
-    return pairs.where(F.col("src") != F.col("dst")).distinct()
+    return pairs.where("src.customer_id != dst.customer_id").distinct()
 
 
 def _random_pairs(records: DataFrame, count: int) -> DataFrame:
     """Unrelated pairs: two records from each of the lots into which their ids happen to hash."""
     lot = F.pmod(F.xxhash64("customer_id"), F.lit(count // 2 + 1))
-    ends = records.groupBy(lot).agg(
-        F.min("customer_id").alias("src"), F.max("customer_id").alias("dst")
-    )
-    return ends.where(F.col("src") != F.col("dst")).select("src", "dst")
+    ends = records.groupBy(lot).agg(F.min("record").alias("src"), F.max("record").alias("dst"))
+    return ends.where("src.customer_id != dst.customer_id").select("src", "dst")
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Each pair's level of agreement in every field; null where either record lacks the field."""
     details = F.struct(*(f"{field}_key" for field in FIELDS), "zip_code")
-    described = records.select("customer_id", details)
+    described = records.select("record", details)
     pairs = join_skewed(materialize(pairs), described.toDF("src", "one"), ["src"])
     pairs = pairs.join(described.toDF("dst", "other"), "dst")
     levels = (_agreement(field, F.col("one"), F.col("other")).alias(field) for field in FIELDS)

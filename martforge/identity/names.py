@@ -40,9 +40,10 @@ def similar_customers(customers: DataFrame, max_edits: int = MAX_EDITS) -> DataF
     one_side = materialize(join_skewed(holders, matches, ["block", "text"]).drop("text"))
     others = holders.toDF("block", "other_text", "other_id")
     ids = ("customer_id", "other_id")
+    # Holders of one name would meet twice, once from each side.
+    once = F.expr("customer_id < other_id OR distance > 0 AND customer_id != other_id")
     return (
-        join_skewed(one_side, others, ["block", "other_text"])
-        .where(F.col("customer_id") != F.col("other_id"))
+        join_skewed(one_side, others, ["block", "other_text"], condition=once)
         .groupBy(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .agg(F.min("distance").alias("distance"))
     )

@@ -4,6 +4,7 @@ This is the model of Fellegi and Sunter (1969). A pair's fields each agree at so
 the evidence of a level is how much likelier it is for one person than for two strangers.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,13 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.errors import NotConverged
 from martforge.session import literal_rows
 from martforge.sources.tables import Table
 
 LEVELS = ("different", "close", "equal")
 
 _PSEUDO_COUNT = 0.5
-_MOST_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -43,18 +44,22 @@ class MatchWeights:
 
 
 def learn_weights(
-    candidates: DataFrame, strangers: DataFrame, fields: Sequence[str], records: int
+    candidates: DataFrame,
+    strangers: DataFrame,
+    fields: Sequence[str],
+    records: int,
+    most_steps: int = 10_000,
 ) -> MatchWeights:
     """Fit by expectation maximisation, taking pairs that are not candidates as non-matches.
 
     Spark counts the pairs per combination of levels. The fit needs only those counts, of which
-    there are a few hundred at most.
+    there are a few hundred at most. A fit that still moves after ``most_steps`` gives a warning.
     """
     agrees, pairs = _patterns(candidates, fields)
     among_strangers = _level_shares(*_patterns(strangers, fields))
     all_pairs = records * (records - 1) / 2
     is_match = np.full(len(pairs), 0.5)
-    for _ in range(_MOST_STEPS):
+    for _ in range(most_steps):
         matches = pairs * is_match
         evidence = np.log(_level_shares(agrees, matches) / among_strangers)
         matching = matches.sum()
@@ -62,6 +67,8 @@ def learn_weights(
         previous, is_match = is_match, 1 / (1 + np.exp(-prior - np.tensordot(agrees, evidence)))
         if np.allclose(previous, is_match):
             break
+    else:
+        warnings.warn(f"the match weights still change after {most_steps} steps", NotConverged, 2)
     return MatchWeights(float(prior), dict(zip(fields, evidence.tolist(), strict=True)))
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.business import is_cancelled
-from martforge.learning.training import classifier, credible_total, fit, saved, with_probability
+from martforge.learning.training import (
+    Limits,
+    classifier,
+    credible_total,
+    fit,
+    saved,
+    with_probability,
+)
 from martforge.operators.joins import join_skewed
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import Table
@@ -17,7 +24,9 @@ _HOURS_PER_SHIFT = 3
 _TRAITS = ("log_total", "shift", "customer_risk")
 
 
-def predict_cancellations(orders: DataFrame, cutoff: date, location: str) -> DataFrame:
+def predict_cancellations(
+    orders: DataFrame, cutoff: date, location: str, limits: Limits = Limits()
+) -> DataFrame:
     """Train on the settled orders before the cut-off, and score the settled ones from it on.
 
     The risk follows the total, the time of day and the customer's record before the cut-off.
@@ -43,7 +52,7 @@ def predict_cancellations(orders: DataFrame, cutoff: date, location: str) -> Dat
 
     def with_traits(rows: DataFrame, in_own_record: bool) -> DataFrame:
         joined = join_skewed(rows, records, ["customer_id"], "left")
-        return joined.withColumns(_traits(usual_rate, in_own_record))
+        return joined.withColumns(_traits(usual_rate, in_own_record, limits))
 
     label = F.col("was_cancelled")
     examples = materialize(with_traits(past, in_own_record=True).groupBy(*_TRAITS, label).count())
@@ -53,14 +62,14 @@ def predict_cancellations(orders: DataFrame, cutoff: date, location: str) -> Dat
     return scored.select("order_id", "customer_id", "was_cancelled", "probability")
 
 
-def _traits(usual_rate: float, in_own_record: bool) -> dict[str, Column]:
+def _traits(usual_rate: float, in_own_record: bool, limits: Limits) -> dict[str, Column]:
     """An order's traits. A training order is first taken out of its customer's record."""
     settled, cancelled = F.zeroifnull("settled"), F.zeroifnull("cancelled")
     if in_own_record:
         settled, cancelled = settled - 1, cancelled - F.col("was_cancelled").cast("int")
     rate = (cancelled + usual_rate * _ORDERS_TO_TRUST) / (settled + _ORDERS_TO_TRUST)
     return {
-        "log_total": F.round(F.log1p(credible_total()), 1),
+        "log_total": F.round(F.log1p(credible_total(limits)), 1),
         "shift": F.floor(F.hour("created_at") / _HOURS_PER_SHIFT),
         "customer_risk": F.round(F.log(rate / (1 - rate)), 1),
     }

@@ -17,15 +17,17 @@ _ANY_PRODUCT = ""
 _TIE_BREAK = 0.01
 # A word's votes reach half their weight once it has been seen in this many products.
 _PRODUCTS_TO_TRUST = 2
-# Weaker votes than this are noise.
-_LEAST_VOTE = 0.05
+LEAST_VOTE = 0.05
 
 
-def predict_categories(products: DataFrame, mapping: DataFrame, folds: int = 10) -> DataFrame:
+def predict_categories(
+    products: DataFrame, mapping: DataFrame, folds: int = 10, least_vote: float = LEAST_VOTE
+) -> DataFrame:
     """Predict every product's category from the words of its name and description.
 
     Products are dealt into ``folds`` by id, and each fold is predicted by a model of the others.
     So no product is judged by its own label, and a disagreement is a reason to look at it.
+    Votes weaker than ``least_vote`` are taken for noise and left out.
     """
     known = mapping.select("category_id", F.lit(True).alias("is_labelled")).distinct()
     text = ascii_lower(F.concat_ws(" ", "product_name", "description"))
@@ -40,7 +42,7 @@ def predict_categories(products: DataFrame, mapping: DataFrame, folds: int = 10)
             words.alias("words"),
         )
     )
-    votes = materialize(_learn_votes(rows.where("is_labelled"), folds))
+    votes = materialize(_learn_votes(rows.where("is_labelled"), folds, least_vote))
     row = ["row_no", "product_id", "category_id", "is_labelled"]
     occurrences = rows.select(*row, "fold", F.explode("words").alias("word"))
     return (
@@ -53,7 +55,7 @@ def predict_categories(products: DataFrame, mapping: DataFrame, folds: int = 10)
     )
 
 
-def _learn_votes(labelled: DataFrame, folds: int) -> DataFrame:
+def _learn_votes(labelled: DataFrame, folds: int, least_vote: float) -> DataFrame:
     """The models of all folds from one pass: the votes of each ``word`` in each ``fold``.
 
     Votes are decimals, so that their sums do not depend on the order of addition.
@@ -74,6 +76,6 @@ def _learn_votes(labelled: DataFrame, folds: int) -> DataFrame:
     vote = (in_category - in_all * share) / (in_all + _PRODUCTS_TO_TRUST) + share * _TIE_BREAK
     return (
         join_lookup(counts, shares, ["fold", "category"], "inner")
-        .where((vote >= _LEAST_VOTE) | (F.col("word") == _ANY_PRODUCT))
+        .where((vote >= least_vote) | (F.col("word") == _ANY_PRODUCT))
         .select("fold", "word", "category", vote.cast("decimal(8,6)").alias("vote"))
     )

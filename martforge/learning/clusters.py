@@ -1,5 +1,6 @@
 """Learn customer segments from recency, frequency and spend."""
 
+import warnings
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -8,16 +9,20 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.errors import NotConverged
 from martforge.learning.training import feature_vector, saved
 from martforge.session import run_together
 from martforge.sources.scratch import materialize
 
 
-def cluster(rows: DataFrame, key: str, location: str, k: int = 5, starts: int = 3) -> DataFrame:
+def cluster(
+    rows: DataFrame, key: str, location: str, k: int = 5, starts: int = 3, most_steps: int = 100
+) -> DataFrame:
     """Add a ``cluster_id`` by k-means over the standardised logarithms of all other columns.
 
     k-means can settle in a poor optimum, so the best of several ``starts`` is kept. Without two
-    distinct points there is nothing to learn, and everything is in cluster 0.
+    distinct points there is nothing to learn, and everything is in cluster 0. A fit that uses up
+    its ``most_steps`` gives a warning.
     """
     rows = materialize(rows)
     if rows.isEmpty():
@@ -28,9 +33,12 @@ def cluster(rows: DataFrame, key: str, location: str, k: int = 5, starts: int =
     if not scaler.std.numNonzeros():
         return rows.withColumn("cluster_id", F.lit(0))
 
-    kmeans = KMeans(featuresCol="point", predictionCol="cluster_id", k=k, maxIter=100, tol=5e-3)
+    kmeans = KMeans(k=k, maxIter=most_steps, tol=5e-3)
+    kmeans.setFeaturesCol("point").setPredictionCol("cluster_id")
     scaled = scaler.transform(points)
     searches = (partial(kmeans.fit, scaled, {kmeans.seed: seed}) for seed in range(starts))
     best = min(run_together(rows.sparkSession, searches), key=lambda m: m.summary.trainingCost)
+    if best.summary.numIter >= most_steps:
+        warnings.warn(f"the clusters still move after {most_steps} steps", NotConverged, 2)
     pipeline = saved(PipelineModel([scaler, best]), f"{location}/clusters")
     return pipeline.transform(points).select(*rows.columns, "cluster_id")

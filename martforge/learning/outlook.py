@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.numbers import money_total
 from martforge.learning.training import (
+    Limits,
     classifier,
     credible_total,
     fit,
@@ -23,29 +24,29 @@ from martforge.learning.training import (
 from martforge.sources.scratch import materialize
 
 _RECENT_DAYS = (90, 180, 365)
-# Ages are cut back to this limit before they become features, which tames filler dates.
-_LONGEST_MEMORY_DAYS = 730
-# However the regression extrapolates, no prediction exceeds this many times the past spend.
-_LARGEST_GROWTH = 100
 # The logistic distribution with this scale is close to the standard normal one.
 _LOGIT_PER_DEVIATION = 1.702
 
 
-def predict_repurchase(orders: DataFrame, cutoff: date, months: int, location: str) -> DataFrame:
+def predict_repurchase(
+    orders: DataFrame, cutoff: date, months: int, location: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each past customer's ``probability`` of ordering in the ``months`` from the cut-off."""
-    examples, current = _histories(orders, cutoff, months)
+    examples, current = _histories(orders, cutoff, months, limits)
     rated = with_probability(_repurchase_model(examples, location), current, _features())
     return rated.select("customer_id", "probability")
 
 
-def predict_spend(orders: DataFrame, cutoff: date, months: int, location: str) -> DataFrame:
+def predict_spend(
+    orders: DataFrame, cutoff: date, months: int, location: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each past customer's ``predicted_value`` for the ``months`` from the cut-off.
 
     One model gives the chance of ordering at all, another the log-normal spend of those who
     do. The prediction is the median of that mixture, which has the least absolute error: 0 for
     a customer who more likely than not stays away.
     """
-    examples, current = _histories(orders, cutoff, months)
+    examples, current = _histories(orders, cutoff, months, limits)
     buyers = examples.where(F.col("next_spend") > 0)
     amounts = fit(LinearRegression(regParam=1e-3), buyers, _features(), F.log1p("next_spend"))
     deviation = amounts.summary.rootMeanSquaredError
@@ -55,7 +56,7 @@ def predict_spend(orders: DataFrame, cutoff: date, months: int, location: str) -
     chance = F.col("probability")
     log_median = F.col("prediction") + deviation * F.log(2 * chance - 1) / _LOGIT_PER_DEVIATION
     median = F.greatest(F.when(chance > 0.5, F.expm1(log_median)), F.lit(0.0))
-    ceiling = _LARGEST_GROWTH * F.col("orders") * F.zeroifnull("usual_spend")
+    ceiling = limits.largest_growth * F.col("orders") * F.zeroifnull("usual_spend")
     predicted = F.round(F.least(median, ceiling), 2)
     return rated.select("customer_id", predicted.alias("predicted_value"))
 
@@ -78,12 +79,15 @@ def _repurchase_model(examples: DataFrame, location: str) -> LogisticRegressionM
     return saved(model, f"{location}/repurchase")
 
 
-def _histories(orders: DataFrame, cutoff: date, months: int) -> tuple[DataFrame, DataFrame]:
+def _histories(
+    orders: DataFrame, cutoff: date, months: int, limits: Limits
+) -> tuple[DataFrame, DataFrame]:
     """Customers as they stood at the earlier cut-offs, with what followed, and at the real one."""
     months_back = [0, *range(months, max(months, 12) + 1, 3)]
     as_of = F.add_months(F.lit(cutoff), -F.col("months_back"))
     age = F.datediff(as_of, "order_date")
-    is_past, spend = age > 0, credible_total()
+    is_past, spend = age > 0, credible_total(limits)
+    remembered_age = F.when(is_past, F.least(age, F.lit(limits.memory_days)))
     histories = materialize(
         orders.where(F.col("order_date") < cutoff)
         .withColumn("months_back", F.explode(F.lit(months_back)))
@@ -92,8 +96,8 @@ def _histories(orders: DataFrame, cutoff: date, months: int) -> tuple[DataFrame,
         .agg(
             F.count_if(is_past).alias("orders"),
             *(F.count_if(age.between(1, days)).alias(f"orders_{days}") for days in _RECENT_DAYS),
-            F.min(F.when(is_past, age)).alias("recency"),
-            F.max(F.when(is_past, age)).alias("tenure"),
+            F.min(remembered_age).alias("recency"),
+            F.max(remembered_age).alias("tenure"),
             F.avg(F.when(is_past, spend)).alias("usual_spend"),
             F.count_if(~is_past).alias("next_orders"),
             F.sum(F.when(~is_past, spend)).alias("next_spend"),
@@ -104,7 +108,7 @@ def _histories(orders: DataFrame, cutoff: date, months: int) -> tuple[DataFrame,
 
 
 def _features() -> list[Column]:
-    recency, tenure = (F.least(c, F.lit(_LONGEST_MEMORY_DAYS)) for c in ("recency", "tenure"))
+    recency, tenure = F.col("recency"), F.col("tenure")
     daily_rate = F.col("orders") / (tenure - recency + min(_RECENT_DAYS))
     # The orders that the customer's own pace would have brought since the last one.
     missed = recency * daily_rate

@@ -13,9 +13,10 @@ from martforge.analytics.queries import FIRST_REPORTED_DAY, SCORING_DAY
 from martforge.analytics.sales import daily_orders_by_region
 from martforge.learning import outlook
 from martforge.learning.cancellations import predict_cancellations
-from martforge.learning.categories import predict_categories
+from martforge.learning.categories import LEAST_VOTE, predict_categories
 from martforge.learning.clusters import cluster
 from martforge.learning.forecast import forecast_orders
+from martforge.learning.training import Limits
 from martforge.sources.readers import read_source, read_sources
 from martforge.sources.scratch import materialize, scratch_folder
 
@@ -32,38 +33,58 @@ def customer_clusters(
 
 
 def repurchase_model(
-    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: date = CUTOFF,
+    largest_total: float = Limits.largest_total,
+    memory_days: int = Limits.memory_days,
 ) -> DataFrame:
     """Predict which customers order again in the quarter from the cut-off."""
     orders, months = read_source(spark, data_dir, "src_orders"), 3
-    location = location or scratch_folder(spark)
-    predicted = outlook.predict_repurchase(orders, cutoff, months, location)
+    location, limits = location or scratch_folder(spark), Limits(largest_total, memory_days)
+    predicted = outlook.predict_repurchase(orders, cutoff, months, location, limits)
     tested = outlook.outcomes(orders, cutoff, months).join(predicted, "customer_id")
     return tested.select("customer_id", "past_orders", "ordered_again", "probability")
 
 
 def future_value_model(
-    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: date = CUTOFF,
+    largest_total: float = Limits.largest_total,
+    memory_days: int = Limits.memory_days,
+    largest_growth: float = Limits.largest_growth,
 ) -> DataFrame:
     """Predict what each customer spends in the half year from the cut-off."""
     orders, months = read_source(spark, data_dir, "src_orders"), 6
-    predicted = outlook.predict_spend(orders, cutoff, months, location or scratch_folder(spark))
+    location = location or scratch_folder(spark)
+    limits = Limits(largest_total, memory_days, largest_growth)
+    predicted = outlook.predict_spend(orders, cutoff, months, location, limits)
     tested = outlook.outcomes(orders, cutoff, months).join(predicted, "customer_id")
     return tested.select("customer_id", "past_value", "actual_value", "predicted_value")
 
 
 def cancellation_model(
-    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: date = CUTOFF,
+    largest_total: float = Limits.largest_total,
 ) -> DataFrame:
     """Estimate the risk of cancellation for each settled order placed from the cut-off on."""
     orders = read_source(spark, data_dir, "src_orders")
-    return predict_cancellations(orders, cutoff, location or scratch_folder(spark))
+    location = location or scratch_folder(spark)
+    return predict_cancellations(orders, cutoff, location, Limits(largest_total))
 
 
-def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_model(
+    spark: SparkSession, data_dir: str, least_vote: float = LEAST_VOTE
+) -> DataFrame:
     """Suggest a category for every product, to fill the unknown ones and question the rest."""
     catalogue = read_sources(spark, data_dir, "src_products", "product_category_mapping")
-    return predict_categories(*catalogue)
+    return predict_categories(*catalogue, least_vote=least_vote)
 
 
 def daily_orders_forecast(

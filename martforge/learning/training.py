@@ -1,6 +1,7 @@
 """Fitting, saving and scoring, as all the models do it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import TypeVar
 
@@ -15,7 +16,20 @@ from martforge.session import literal_rows
 Fitted = TypeVar("Fitted", bound=Model)
 
 _PRIOR_WEIGHT = 0.01
-_LARGEST_CREDIBLE_TOTAL = 5000
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Where the models stop believing dirty values. No row is dropped for exceeding one.
+
+    An order's total counts as ``largest_total`` at most, in features and in the spend that is
+    learned. Ages count as ``memory_days`` at most, which tames filler dates. No predicted spend
+    exceeds ``largest_growth`` times the past one, however the regression extrapolates.
+    """
+
+    largest_total: float = 5000.0
+    memory_days: int = 730
+    largest_growth: float = 100.0
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -43,10 +57,10 @@ def fit(
     return estimator.fit(prior.union(data), {estimator.weightCol: "weight"})
 
 
-def credible_total() -> Column:
+def credible_total(limits: Limits) -> Column:
     """The order's total as a feature: null unless positive, and cut back if absurdly large."""
     total = F.col("order_total").cast("double")
-    return F.when(total > 0, F.least(total, F.lit(_LARGEST_CREDIBLE_TOTAL)))
+    return F.when(total > 0, F.least(total, F.lit(limits.largest_total)))
 
 
 def classifier() -> LogisticRegression:

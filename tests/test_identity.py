@@ -82,3 +82,16 @@ def test_learned_weights_find_second_sign_ups_and_keep_namesakes_apart(spark, tm
     assert sum(row.merged_ids for row in by_person.values()) == len(records)
     assert all(by_person[person].customer_name.isupper() for _, person in found & true)
     assert "unknown@shop.example" not in {row.email for row in by_person.values()}
+
+
+def test_an_older_row_of_an_id_is_evidence_too(spark, tmp_path, location):
+    home = {"address": "9 Quay Row", "zip_code": "7", "phone": "5550100", "email": "q@shop.example"}
+    records = [
+        *sign_ups(200),
+        customer(9001, customer_name="Ulla Quist", **home),
+        customer(9001, customer_name="Moved", address="1 Lane", updated_at=datetime(2024, 9, 1)),
+        customer(9002, customer_name="Ulla Quist", **home),
+    ]
+    data_dir = write_tables(tmp_path, src_customers=records)
+    merged = queries.customer_match_model(spark, data_dir, location)
+    assert bag(merged.where("person_id > 9000"), "person_id", "merged_ids") == bag([(9001, 2)])
