@@ -14,21 +14,31 @@ from martforge.operators.joins import KeySet, join_lookup
 from martforge.operators.rows import union_labelled
 from martforge.sources.scratch import materialize
 
+# So many groups, or 27 years of days, are named in a filter that lets the scans skip all others.
+_MOST_LISTED_GROUPS = 10_000
+
 
 def differing_rows(sides: Mapping[str, DataFrame], grouped_by: str) -> DataFrame:
     """Each distinct row that the sides hold a different number of times.
 
     Faults come in clusters, such as the days of a bad load. So the sides are first compared by
-    one fingerprint per value of ``grouped_by``, and only the groups that differ are shuffled.
+    one fingerprint per value of ``grouped_by``, a date, integer or text column, and only the groups
+    that differ are read again.
     """
     group = F.struct(grouped_by).alias("_group")
     summaries = {side: fingerprints(rows, [group]) for side, rows in sides.items()}
     compared = compare_fingerprints(summaries, ["_group"])
     suspect = materialize(compared.where(~F.col("is_match")).select("_group"))
-    remaining = {
-        side: join_lookup(rows.select("*", group), suspect, ["_group"], "left_semi").drop("_group")
-        for side, rows in sides.items()
-    }
+    listed = [row[0][0] for row in suspect.take(_MOST_LISTED_GROUPS + 1)]
+
+    def suspect_rows(rows: DataFrame) -> DataFrame:
+        if len(listed) > _MOST_LISTED_GROUPS:
+            grouped = rows.select("*", group)
+            return join_lookup(grouped, suspect, ["_group"], "left_semi").drop("_group")
+        is_listed = F.col(grouped_by).isin([value for value in listed if value is not None])
+        return rows.where(is_listed | F.isnull(grouped_by) if None in listed else is_listed)
+
+    remaining = {side: suspect_rows(rows) for side, rows in sides.items()}
     source, target = (F.col(f"{side}_copies") for side in sides)
     return count_copies(remaining).where(source != target)
 

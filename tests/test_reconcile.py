@@ -1,6 +1,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
@@ -12,7 +13,16 @@ from martforge.sources.readers import read_source
 from martforge.sources.schemas import ORDERS
 from martforge.sources.tables import Table
 from martforge.warehouse.environments import order_copies
-from tests.support import assert_matches_sql, bag, plan, run_sql, stopped_before_publishing
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    bag,
+    order,
+    plan,
+    run_sql,
+    stopped_before_publishing,
+    write_tables,
+)
 
 
 def compare(spark, pairs: dict, **options):
@@ -112,3 +122,28 @@ def test_a_stopped_repair_can_be_rerun_and_a_second_finds_nothing(spark, awkward
     assert bag(target.read(), *ORDERS) == bag(read_source(spark, awkward_dir, "src_orders"))
     assert queries.repair_lake_orders(spark, awkward_dir, location).isEmpty()
     assert repair_log(target).read().count() == actions.count()
+
+
+def test_planted_transfer_faults_are_named_and_only_their_days_are_read_again(spark, tmp_path):
+    # Each pair is an order and its copy, with one fault that is made up for the test.
+    pairs = [
+        ({"total": 12.56}, {"total": 12}),
+        ({"total": 12.56}, {"total": 20}),
+        ({"total": None}, {"total": 0}),
+        ({"order_status": " shipped"}, {}),
+        ({"created_at": NOON}, {}),
+        ({"created_at": NOON}, {"created_at": NOON.replace(hour=13)}),
+        ({"created_at": NOON.replace(microsecond=5)}, {"created_at": NOON}),
+        ({"order_date": date(2024, 2, 2)}, {"order_date": date(2024, 2, 2)}),
+    ]
+    source, copy = ([order(n, **pair[side]) for n, pair in enumerate(pairs)] for side in (0, 1))
+    data_dir = write_tables(tmp_path, src_orders=source, lake_orders=copy)
+    faults = {
+        "order_total": ["fraction_lost", "other_value", "null_replaced"],
+        "order_status": ["padding_changed"],
+        "created_at": ["value_lost", "zone_shifted", "fraction_lost"],
+    }
+    day = date(2024, 1, 15)
+    expected = [(column, fault, 1, day, day) for column in faults for fault in faults[column]]
+    assert bag(queries.transfer_faults(spark, data_dir)) == bag(expected)
+    assert plan(queries.reconcile_rows(spark, data_dir)).count(f"EqualTo(order_date,{day})") == 2
