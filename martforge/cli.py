@@ -10,19 +10,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.errors import MartforgeError, ValidationFailed
-from martforge.history.snapshot import Snapshot
 from martforge.jobs import folder_jobs
-from martforge.maintenance import compaction
+from martforge.maintenance import compaction, fact
+from martforge.maintenance.refresh import refresh_warehouse
 from martforge.outcome import Outcome
 from martforge.plans.migration import STAGES
 from martforge.plans.project import load_project
 from martforge.plans.verify import compare_warehouses
-from martforge.quality.suite import run_suite
-from martforge.reconcile.counts import table_counts
 from martforge.session import create_session
-from martforge.sources.csv_files import CSV
-from martforge.sources.readers import read_sources
-from martforge.sources.tables import FileFormat, Table
+from martforge.sources.csv_files import export_csv
+from martforge.sources.readers import conform, read_sources
+from martforge.sources.schemas import ORDER_CHANGES
+from martforge.sources.tables import Table
 from martforge.streaming.extracts import CustomerHistory
 from martforge.streaming.monitors import CopyProgress, QualityMonitor
 from martforge.streaming.orders import FactUpsert, OrderIngest, RegionSales
@@ -59,10 +58,9 @@ def run(spark: SparkSession, args: Namespace) -> Outcome:
     return migration.run(args.run_id, args.stages, args.keep_going)
 
 
-def extract(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Copy the source tables from the legacy database to the lakehouse."""
-    landed = {name: t.read() for name, t in load_project(args.project).extract(spark).items()}
-    return table_counts(landed, Target.LAKEHOUSE.value) if landed else None
+def extract(spark: SparkSession, args: Namespace) -> Outcome | DataFrame:
+    """Copy the source tables from the legacy database, converting them by its dictionary."""
+    return load_project(args.project).extract(spark)
 
 
 def seed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -81,14 +79,27 @@ def test(spark: SparkSession, args: Namespace) -> Outcome:
     project = load_project(args.project)
     warehouse = project.warehouse(spark, args.target)
     checks = [check for check in project.checks if not args.select or check.table in args.select]
-    return run_suite(warehouse.relation, checks, warehouse.check_results)
+    return warehouse.check(checks)
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Merge one environment's current customers into their history."""
     warehouse = load_project(args.project).warehouse(spark, args.target)
-    history = Snapshot(spark, f"{warehouse.location}/snapshots/customers")
-    history.apply(warehouse.relation("stg_customers"), args.extracted_at)
+    warehouse.snapshot().apply(warehouse.relation("stg_customers"), args.extracted_at)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring the built marts up to a log of order changes and to the present customers."""
+    changes = conform(spark.read.parquet(args.changes), ORDER_CHANGES, "order changes")
+    warehouse = load_project(args.project).warehouse(spark, args.target)
+    refresh_warehouse(warehouse, changes, args.batches)
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Reload a range of months of the built order fact from its source."""
+    warehouse = load_project(args.project).warehouse(spark, args.target)
+    orders = warehouse.relation("stg_orders")
+    fact.backfill(warehouse.mart("fact_orders"), orders, args.first, args.last)
 
 
 def compare(spark: SparkSession, args: Namespace) -> Outcome:
@@ -104,6 +115,12 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return compaction.file_counts(compaction.compact(table, args.cluster_by, args.file_mb * 2**20))
 
 
+def retired(spark: SparkSession, args: Namespace) -> None:
+    """List, one per line, a table's superseded folders, which a retention policy may remove."""
+    for folder in Table(spark, args.location).retired_folders():
+        print(folder)
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Follow a landing folder."""
     kind, static_tables = STREAMS[args.name]
@@ -118,10 +135,10 @@ def job(spark: SparkSession, args: Namespace) -> DataFrame | Outcome:
     function = folder_jobs()[args.name]
     settings = {setting.name: getattr(args, setting.name) for setting in _settings(function)}
     rows = function(spark, args.data_dir, **settings)
-    if args.output:
-        output = Table(spark, args.output, file_format=CSV if args.csv else FileFormat())
-        rows = output.replace(rows).read()
-        log.info("the result is in %s", *output.folders())
+    if args.output and args.csv:
+        rows = export_csv(rows, args.output).read()
+    elif args.output:
+        rows = Table(spark, args.output).replace(rows).read()
     can_fail = "raise_on_failure" in inspect.signature(function).parameters
     return Outcome(args.name, rows, status_column=rows.columns[-1]) if can_fail else rows
 
@@ -161,13 +178,15 @@ def _parser() -> ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     of = {}
-    for action in (run, extract, seed, build, test, snapshot, compare, compact, stream, job):
+    of_one_target = (seed, build, test, snapshot, refresh, backfill)
+    of_a_project = (run, extract, *of_one_target, compare)
+    for action in (*of_a_project, compact, retired, stream, job):
         of[action] = _add_command(commands, action.__name__, action)
         of[action].set_defaults(action=action)
 
-    for action in (run, extract, seed, build, test, snapshot, compare):
+    for action in of_a_project:
         of[action].add_argument("project", help="the project file")
-    for action in (seed, build, test, snapshot):
+    for action in of_one_target:
         of[action].add_argument("--target", type=Target, choices=Target, default=Target.LAKEHOUSE)
     for action in (run, build):
         of[action].add_argument("--run-id", default=uuid.uuid4().hex, help="the run to resume")
@@ -179,7 +198,12 @@ def _parser() -> ArgumentParser:
     of[snapshot].add_argument(
         "--extracted-at", type=datetime.fromisoformat, default=now, help="in UTC; default: now"
     )
-    of[compact].add_argument("location", help="the table")
+    of[refresh].add_argument("changes", help="the log of order changes, as Parquet")
+    of[refresh].add_argument("--batches", type=int, default=1, help="steps in which to apply it")
+    for end in ("first", "last"):
+        of[backfill].add_argument(end, type=date.fromisoformat, help=f"a day of the {end} month")
+    for action in (compact, retired):
+        of[action].add_argument("location", help="the table")
     of[compact].add_argument("--cluster-by", default="customer_id", help="the column to sort by")
     of[compact].add_argument("--file-mb", type=int, default=256, help="the file size to aim for")
     _add_streams(of[stream])
@@ -194,7 +218,10 @@ def _add_streams(parser: ArgumentParser) -> None:
         command.add_argument("landing", help="the folder in which files arrive")
         command.add_argument("location", help="where the job keeps its tables and checkpoint")
         command.add_argument("--data-dir", required=bool(static_tables), help="the source tables")
-        command.add_argument("--files-per-batch", type=int)
+        command.set_defaults(files_per_batch=None)
+        # A limit could cut an extract in two, and the history takes only whole ones.
+        if kind is not CustomerHistory:
+            command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
 
@@ -204,7 +231,7 @@ def _add_jobs(parser: ArgumentParser) -> None:
         command = _add_command(names, name, function)
         command.add_argument("data_dir", help="the folder with the tables, as <name>.parquet")
         command.add_argument("--output", help="publish the result as a table at this location")
-        command.add_argument("--csv", action="store_true", help="publish it as CSV")
+        command.add_argument("--csv", action="store_true", help="as <output>/current/*.csv instead")
         for setting in _settings(function):
             command.add_argument(
                 f"--{setting.name.replace('_', '-')}",

@@ -12,6 +12,12 @@ LEGACY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _EPOCH = datetime(1970, 1, 1)
 
+# By a column's type, the SQL that turns it into a ``timestamp_ntz`` in UTC, in any session.
+TIME_IN_SQL = {
+    "string": f"to_timestamp_ntz({{}}, '{LEGACY_TIMESTAMP_FORMAT}')",
+    "timestamp": f"timestampadd(MICROSECOND, unix_micros({{}}), TIMESTAMP_NTZ '{_EPOCH}')",
+}
+
 
 def order_month_parts() -> dict[str, Column]:
     """The year and month of ``order_date``, by which order tables are stored."""
@@ -28,23 +34,13 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def legacy_timestamp(text: Column | str) -> Column:
-    """Parse the legacy text form. No time zone is applied."""
-    return F.to_timestamp_ntz(text, F.lit(LEGACY_TIMESTAMP_FORMAT))
-
-
 def wall_clock(moment: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal; ``lit`` would shift it by the machine's time zone."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def utc_wall_clock(instant: Column | str) -> Column:
-    """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows, in any session."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
-
-
 def utc_instant(shown: Column) -> Column:
-    """The reverse of ``utc_wall_clock``."""
+    """The ``timestamp`` at which a clock in UTC shows a ``timestamp_ntz``, in any session."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), shown))
 
 

@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import wall_clock
 from martforge.history import replay
 from martforge.history.snapshot import Snapshot
 from martforge.history.statuses import status_spells
 from martforge.sources.readers import read_source
-from martforge.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMERS
+from martforge.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_EXTRACTS
 from martforge.sources.scratch import scratch_folder
 from martforge.warehouse.environments import Target
 from martforge.warehouse.models import stage
@@ -20,13 +19,8 @@ def customer_snapshot(spark: SparkSession, data_dir: str, location: str | None =
     """Merge every extract that the stored customer history lacks, and return the history."""
     snapshot = Snapshot(spark, location or scratch_folder(spark))
     extracts = _extracts(spark, data_dir)
-
-    def staged(rows: DataFrame) -> DataFrame:
-        return stage(rows, CUSTOMERS, Target.LAKEHOUSE.value)
-
-    for moment in replay.extract_times(extracts):
-        snapshot.apply(staged(extracts.where(F.col("extracted_at") == wall_clock(moment))), moment)
-    snapshot.create_if_missing(staged(extracts))
+    staged = stage(extracts, CUSTOMER_EXTRACTS, Target.LAKEHOUSE.value)
+    snapshot.apply_all(staged, replay.extract_times(extracts))
     return snapshot.read()
 
 

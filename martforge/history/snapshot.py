@@ -11,6 +11,7 @@ The rules, which ``martforge.history.replay`` follows as well:
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from martforge.errors import ValidationFailed
 from martforge.functions.dates import wall_clock
+from martforge.functions.text import quoted
 from martforge.operators.rows import latest_per_key
+from martforge.sources.scratch import staged
 from martforge.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -69,16 +72,25 @@ class Snapshot:
 
     Each key's latest version is kept apart from the superseded ones. A run reads and rewrites
     only the former and appends to the latter, so its cost does not grow with the history.
+    A ``catalog_name`` shows other sessions what ``read`` returns.
     """
 
     spark: SparkSession
     location: str
     key: str = "customer_id"
     hard_deletes: bool = True
+    catalog_name: str | None = None
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.location}/history", ["is_latest"], rebalance=False)
+        views = {self.catalog_name: ", ".join(self._shown)} if self.catalog_name else {}
+        location = f"{self.location}/history"
+        return Table(self.spark, location, ["is_latest"], rebalance=False, views=views)
+
+    @property
+    def _shown(self) -> list[str]:
+        scd_id = f"md5(concat_ws('|', {quoted(self.key)}, version_no)) AS scd_id"
+        return ["* EXCEPT (is_latest)", scd_id]
 
     @property
     def set_aside(self) -> Table:
@@ -92,19 +104,35 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """All versions, each with an ``scd_id`` that never changes."""
-        scd_id = F.md5(F.concat_ws("|", self.key, "version_no"))
-        return self.table.read().drop("is_latest").withColumn("scd_id", scd_id)
+        return self.table.read().selectExpr(*self._shown)
 
     def create_if_missing(self, like: DataFrame) -> None:
         """Publish an empty history for extracts with these columns, so that it can be read."""
         if not self.table.exists():
             self.table.replace(first_versions(like.limit(0), self.key))
 
+    def apply_all(self, extracts: DataFrame, moments: Sequence[datetime]) -> None:
+        """Merge, oldest first, the extracts whose ``extracted_at`` is one of ``moments``.
+
+        One scan sorts the new ones into folders of their own, so no merge reads another's rows.
+        """
+        pending = sorted(set(moments).difference(self.merged_extracts))
+        if not pending:
+            self.create_if_missing(extracts.drop("extracted_at"))
+            return self.table.refresh_views()
+        times = list(map(wall_clock, pending))
+        number = F.array_position(F.array(*times), F.col("extracted_at"))
+        new = extracts.where(F.col("extracted_at").isin(times)).withColumn("extract_no", number)
+        with staged(new.drop("extracted_at"), partition_by=["extract_no"]) as stored:
+            for place, moment in enumerate(pending, 1):
+                self.apply(stored.where(F.col("extract_no") == place).drop("extract_no"), moment)
+
     def apply(self, extract: DataFrame, extracted_at: datetime, notes: dict | None = None) -> None:
         """Merge one full extract. One that was already merged is skipped; an older one fails."""
         applied = self.merged_extracts
         if extracted_at in applied:
             log.info("the extract of %s is already in the history", extracted_at)
+            self.table.refresh_views()
             return
         if applied and extracted_at < applied[-1]:
             raise ValidationFailed(f"the extract of {extracted_at} is older than the history")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError
-from martforge.functions.dates import MONTH, wall_clock
+from martforge.functions.dates import MONTH, loaded_at, wall_clock
 from martforge.functions.numbers import money_sum
 from martforge.maintenance.compaction import DEFAULT_FILE_BYTES, compact, file_counts
 from martforge.maintenance.journal import ChangeJournal, Entry, last_entry, surviving
@@ -23,28 +23,33 @@ from martforge.warehouse.models import fact_columns, fact_orders
 
 @dataclass(frozen=True)
 class MergedFact:
-    """An order fact at ``location`` that follows the change log, with rollups that follow it.
+    """An order fact that follows the change log, with rollups that follow it.
 
-    Each row carries the ``last_change_id`` that set it, which is null for initial rows.
+    The journal is kept at ``location``. So is the fact, unless a ``built`` one is given, such as
+    the warehouse's mart. Either way it has the mart's columns and partitions.
     """
 
     spark: SparkSession
     location: str
     rollups: Sequence[Rollup] = ()
+    built: Table | None = None
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.location}/fact_orders", MONTH)
+        return self.built or Table(self.spark, f"{self.location}/fact_orders", MONTH)
 
     @property
     def journal(self) -> ChangeJournal:
         return ChangeJournal(self.spark, f"{self.location}/journal")
 
-    def start_from(self, orders: DataFrame) -> "MergedFact":
-        """Store the initial fact, unless an earlier run did."""
+    def start_from(self, orders: DataFrame, with_change_ids: bool = False) -> "MergedFact":
+        """Store the initial fact, unless an earlier run did.
+
+        ``with_change_ids`` adds the ``last_change_id`` that set each row, null for initial rows.
+        """
         if not self.table.exists():
-            no_change = F.lit(None).cast("bigint").alias("last_change_id")
-            self.table.replace(orders.select(*fact_columns(), no_change), {"entry": 0})
+            no_change = {"last_change_id": F.lit(None).cast("bigint")} if with_change_ids else {}
+            self.table.replace(fact_orders(orders).withColumns(no_change))
         return self
 
     def merge(self, changes: DataFrame, notes: Mapping | None = None) -> None:
@@ -79,7 +84,7 @@ class MergedFact:
         for entry in self.journal.entries_after(held):
             orders = KeySet(entry.changes, "order_id")
             change_id = F.col("change_id").alias("last_change_id")
-            rows = surviving(entry.changes).select(*fact_columns(), change_id)
+            rows = surviving(entry.changes).select(*fact_columns(), loaded_at(), change_id)
             self._refresh_rollups(entry, orders, rows)
             replace_keys(self.table, orders, rows, entry.notes)
         self.journal.fold_if_long()

@@ -36,7 +36,7 @@ class Entry(NamedTuple):
 
 def last_entry(table: Table) -> int:
     """The last entry that a table holds: 0 for none yet, -1 if the table does not exist."""
-    return table.notes.get("entry", -1)
+    return table.notes.get("entry", 0) if table.exists() else -1
 
 
 def surviving(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Given the ``location`` of an earlier run, a job continues from where that run stopped.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,14 @@ from martforge.functions.dates import MONTH
 from martforge.functions.numbers import money_total
 from martforge.maintenance.audit import audit_changes
 from martforge.maintenance.fact import MergedFact, backfill, months_between
+from martforge.maintenance.refresh import refresh_warehouse
 from martforge.maintenance.rollups import CustomerMetrics, PeriodSales
 from martforge.operators.merge import in_partitions
 from martforge.sources.readers import read_source, read_sources
 from martforge.sources.scratch import scratch_folder
 from martforge.sources.tables import Table
+from martforge.warehouse.build import Warehouse
+from martforge.warehouse.environments import Target, latest_extract, original_sources
 from martforge.warehouse.models import fact_orders
 
 
@@ -31,7 +35,7 @@ def fact_orders_merge(
     """Merge the change log into the stored order fact, and return the fact."""
     fact = MergedFact(spark, location or scratch_folder(spark))
     _follow_changes(fact, data_dir, batches)
-    return fact.table.read().drop("last_change_id")
+    return fact.table.read().drop("loaded_at")
 
 
 def customer_metrics_incremental(
@@ -55,6 +59,25 @@ def period_sales_incremental(
     return periods.read()
 
 
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Bring the marts up to the change log and the present customers; return the sales summary.
+
+    The first run at a location builds them there, with the customers of the latest extract.
+    """
+    sources, summary = original_sources(spark, data_dir), "customer_sales_summary"
+    warehouse = Warehouse(Target.LAKEHOUSE, sources, location or scratch_folder(spark))
+    if not warehouse.mart(summary).exists():
+        extracts, regions = read_sources(spark, data_dir, "customer_extracts", "region_mapping")
+        customers, _ = latest_extract(extracts)
+        earlier = replace(warehouse, sources=sources._replace(customers=customers))
+        earlier.seed({"region_mapping": regions})
+        earlier.build(["fact_orders", "dim_customers", summary])
+    changes = read_source(spark, data_dir, "order_changes")
+    return refresh_warehouse(warehouse, changes, batches).relation(summary)
+
+
 def fact_orders_backfill(
     spark: SparkSession,
     data_dir: str,

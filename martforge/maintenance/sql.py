@@ -1,6 +1,13 @@
 """What the incremental jobs end with, as full recomputations in DuckDB SQL for the tests."""
 
-from martforge.warehouse.sql import FACT_COLUMNS, ORDER_MONTH, PERIOD_COLUMNS, SEGMENT, VALID_TOTAL
+from martforge.warehouse.sql import (
+    CUSTOMER_SALES_SUMMARY,
+    FACT_COLUMNS,
+    ORDER_MONTH,
+    PERIOD_COLUMNS,
+    SEGMENT,
+    VALID_TOTAL,
+)
 
 SURVIVING_CHANGES = """(FROM order_changes
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_id DESC) = 1
@@ -45,3 +52,8 @@ FROM (
 )
 GROUP BY arrived_on
 """
+
+WAREHOUSE_REFRESH = f"""
+WITH remaining AS {_FINAL_ORDERS}
+FROM (WITH src_orders AS (FROM remaining) {CUSTOMER_SALES_SUMMARY})
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.migration.dictionary import base_tables, key_columns
+from martforge.migration.forms import canonical
 from martforge.operators.graphs import longest_chains, shortest_distances
 from martforge.operators.joins import join_lookup, join_skewed
-from martforge.outcome import pass_if
+from martforge.outcome import UNTESTED, pass_if
 from martforge.sources.schemas import TABLE_KEY
 from martforge.sources.scratch import materialize
 
@@ -44,23 +45,36 @@ def infer_relationships(tables: DataFrame, columns: DataFrame, indices: DataFram
 def check_relationships(relationships: DataFrame, fields: DataFrame) -> DataFrame:
     """Test relationships against ``unloaded_fields``: the child's values, and its orphans.
 
-    Values compare as exact text. A relationship is tested if both tables have unloaded values.
+    Values compare as they will be loaded, so the integers 07 and 7 are equal. Every relationship
+    has a row. It is UNTESTED, with no count of orphans, unless both tables have unloaded values.
     """
     name = ["database_name", "column_name"]
     child, parent = [*name, "child_table"], [*name, "parent_table"]
     relationships = materialize(relationships)
     linking = join_lookup(fields, relationships.select(*name).distinct(), name, "left_semi")
-    values = materialize(linking.groupBy(*name, "table_name", "value").count().dropna())
+    loaded = canonical(F.col("value"), F.col("form")).alias("value")
+    values = materialize(linking.groupBy(*name, "table_name", loaded).count().dropna())
 
     keys = values.toDF(*parent, "value", "in_parent")
-    testable = relationships.join(keys.select(*parent).distinct(), parent, "left_semi")
-    used = join_lookup(values.toDF(*child, "value", "rows"), materialize(testable), child, "inner")
+    used = join_lookup(values.toDF(*child, "value", "rows"), relationships, child, "inner")
     orphans = F.zeroifnull(F.sum(F.when(F.isnull("in_parent"), F.col("rows"))))
-    return (
+    counted = (
         join_skewed(used, keys, [*parent, "value"], "left")
         .groupBy(*relationships.columns)
-        .agg(F.sum("rows").alias("value_count"), orphans.alias("orphan_count"))
-        .withColumn("status", pass_if(F.col("orphan_count") == 0))
+        .agg(F.sum("rows").alias("values"), orphans.alias("orphans"))
+    )
+    unloaded = keys.groupBy(*parent).agg(F.count("*").alias("parent_values"))
+    orphan_count = F.when(F.isnotnull("parent_values"), F.col("orphans"))
+    status = F.when(orphan_count.isNull(), UNTESTED).otherwise(pass_if(orphan_count == 0))
+    return (
+        join_lookup(relationships, unloaded, parent)
+        .join(counted, relationships.columns, "left")
+        .select(
+            *relationships.columns,
+            F.zeroifnull("values").alias("value_count"),
+            orphan_count.alias("orphan_count"),
+            status.alias("status"),
+        )
     )
 
 
@@ -84,16 +98,22 @@ def migration_waves(tables: DataFrame, relationships: DataFrame) -> DataFrame:
 
 def downstream_impact(tables: DataFrame, relationships: DataFrame) -> DataFrame:
     """For each base table: how many tables depend on it, directly or at all, and from how far."""
+    nodes = materialize(_nodes(tables).withColumn("number", F.monotonically_increasing_id()))
+    edges = materialize(_edges(relationships))
+    # There are far more paths than edges, and numbers make much smaller ones than names.
+    for end in ("src", "dst"):
+        numbered = join_lookup(edges, nodes.toDF(end, "number"), [end], "inner")
+        edges = numbered.withColumn(end, F.col("number")).drop("number")
     dependents = (
-        shortest_distances(_edges(relationships))
-        .groupBy(F.col("dst").alias("node"))
+        shortest_distances(edges)
+        .groupBy(F.col("dst").alias("number"))
         .agg(
             F.count_if(F.col("distance") == 1).alias("direct_dependents"),
             F.count("*").alias("all_dependents"),
             F.max("distance").alias("max_distance"),
         )
     )
-    reached = _nodes(tables).join(dependents, "node", "left")
+    reached = nodes.join(dependents, "number", "left")
     return reached.select("node.*", *dependents.columns[1:]).fillna(0)
 
 

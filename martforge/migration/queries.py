@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.migration import dependencies, dictionary, unload
 from martforge.migration.database import Dictionary, migrate_database
-from martforge.migration.live import migrate_tables
+from martforge.migration.live import migrate_tables, stored_source
 from martforge.migration.types import with_target_types
 from martforge.sources import csv_files
 from martforge.sources.readers import read_source, read_sources
@@ -123,8 +123,12 @@ def migrate_schema(
 def migrate_live_tables(
     spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
 ) -> DataFrame:
-    """Store the shop's three source tables with the types that the dictionary maps them to."""
-    tables = original_sources(spark, data_dir)._asdict()
+    """Store the shop's three source tables with the types that the dictionary maps them to.
+
+    A table fails if any of its rows is rejected, or if it or one of its columns is not declared.
+    """
+    given = original_sources(spark, data_dir)._asdict()
+    tables = {name: stored_source(rows) for name, rows in given.items()}
     location = location or scratch_folder(spark)
     outcome = migrate_tables(_dictionary(spark, data_dir), tables, "shop", location)
     return outcome.report(raise_on_failure)

@@ -229,16 +229,27 @@ EXPORT_CSV = "SELECT * FROM src_customers"
 
 _NAMED_FIELDS = f"(FROM {_FIELDS} JOIN {_TYPED} USING ({_TABLE}, column_id) WHERE v <> '')"
 
+_LOADED_VALUE = r"""coalesce(CASE
+    WHEN target_type IN ('INT', 'BIGINT', 'DECIMAL') AND regexp_full_match(v, '-?\d+(\.\d+)?')
+        THEN try_cast(v AS DECIMAL(38,12))::VARCHAR
+    WHEN target_type = 'DOUBLE' THEN try_cast(v AS DOUBLE)::VARCHAR
+    WHEN target_type = 'TIMESTAMP' THEN try_cast(v AS TIMESTAMPTZ)::VARCHAR
+    WHEN target_type = 'BINARY' THEN lower(v) END, v)"""
 CHECK_INFERRED_RELATIONSHIPS = f"""
 WITH fields AS {_NAMED_FIELDS},
-    children AS (SELECT database_name, table_name AS child_table, column_name, v FROM fields),
-    parents AS (SELECT DISTINCT * RENAME (child_table AS parent_table) FROM children)
-SELECT database_name, child_table, parent_table, column_name, count(*) AS value_count,
-    count(*) - count(found.v) AS orphan_count, if(orphan_count = 0, 'PASS', 'FAIL') AS status
-FROM (
-    FROM ({INFER_RELATIONSHIPS}) SEMI JOIN parents USING (database_name, parent_table, column_name)
-)
-JOIN children USING (database_name, child_table, column_name)
+    children AS (
+        SELECT database_name, table_name AS child_table, column_name, {_LOADED_VALUE} AS v
+        FROM fields
+    ),
+    parents AS (SELECT DISTINCT * RENAME (child_table AS parent_table) FROM children),
+    unloaded AS (SELECT DISTINCT * EXCLUDE (v), true AS has_values FROM parents)
+SELECT database_name, child_table, parent_table, column_name, count(children.v) AS value_count,
+    if(value_count > 0 AND bool_or(has_values), value_count - count(found.v), NULL) AS orphan_count,
+    CASE WHEN orphan_count = 0 THEN 'PASS' WHEN orphan_count > 0 THEN 'FAIL' ELSE 'UNTESTED' END
+        AS status
+FROM ({INFER_RELATIONSHIPS})
+LEFT JOIN unloaded USING (database_name, parent_table, column_name)
+LEFT JOIN children USING (database_name, child_table, column_name)
 LEFT JOIN parents found USING (database_name, parent_table, column_name, v)
 GROUP BY 1, 2, 3, 4
 """

@@ -31,10 +31,11 @@ def replace_keys(
 ) -> None:
     """Remove every row of the given keys and add ``rows``: insert, update and delete in one step.
 
-    A scan of the key column alone finds the partitions that hold the keys today.
+    A scan of the key column alone finds the partitions that hold the keys today. Columns of
+    ``rows`` that the table lacks are ignored.
     """
     base, columns = table.pinned(), table.partition_by
     stored = base.read()
     affected = partitions_of(columns, keys.within(stored.select(keys.key, *columns)), rows)
     kept = keys.outside(stored.where(in_partitions(columns, affected)))
-    base.replace_partitions(kept.unionByName(rows), affected, notes, audit)
+    base.replace_partitions(kept.union(rows.select(*kept.columns)), affected, notes, audit)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError
-from martforge.functions.dates import legacy_timestamp, utc_wall_clock
+from martforge.functions.dates import TIME_IN_SQL
+from martforge.functions.text import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,8 +62,7 @@ def fill_nulls(
 
 def normalize_timestamps(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Bring legacy text and zoned timestamps to ``timestamp_ntz`` in UTC. Bad text fails."""
-    converters = {"string": legacy_timestamp, "timestamp": utc_wall_clock}
     for column, spark_type in rows.dtypes:
-        if column in columns and spark_type in converters:
-            rows = rows.withColumn(column, converters[spark_type](column))
+        if column in columns and spark_type in TIME_IN_SQL:
+            rows = rows.withColumn(column, F.expr(TIME_IN_SQL[spark_type].format(quoted(column))))
     return rows

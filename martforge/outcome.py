@@ -10,6 +10,7 @@ from martforge.errors import ValidationFailed
 
 PASS = "PASS"
 FAIL = "FAIL"
+UNTESTED = "UNTESTED"
 
 
 def pass_if(condition: Column) -> Column:

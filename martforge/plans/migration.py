@@ -14,11 +14,11 @@ from martforge.outcome import Outcome, pass_if
 from martforge.plans.verify import compare_warehouses
 from martforge.quality.checks import Check
 from martforge.quality.declarations import warehouse_checks
-from martforge.quality.suite import run_suite
 from martforge.reconcile.counts import TOLERANCE_PCT
 from martforge.session import literal_rows
 from martforge.sources.tables import Table
-from martforge.warehouse.build import MARTS, Warehouse
+from martforge.warehouse.build import Warehouse
+from martforge.warehouse.names import MARTS
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ class Migration:
         return _total_rows([side.mart(name) for name in MARTS]), 0
 
     def _test(self, side: Warehouse) -> _ItemsAndFailures:
-        return len(self.checks), run_suite(side.relation, self.checks, side.check_results).failures
+        return len(self.checks), side.check(self.checks).failures
 
     def _compare(self) -> _ItemsAndFailures:
         comparison = compare_warehouses(self.legacy, self.lakehouse, self.tolerance_pct)

@@ -7,21 +7,27 @@ environment variable, which keeps passwords out of the file.
 import os
 import re
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.errors import ConfigurationError
+from martforge.migration.extract import LegacyDatabase
+from martforge.outcome import Outcome
 from martforge.plans.migration import Migration
 from martforge.quality.checks import Check
 from martforge.quality.declarations import parse_checks, warehouse_checks
-from martforge.reconcile.counts import TOLERANCE_PCT
+from martforge.reconcile.counts import TOLERANCE_PCT, table_counts
+from martforge.sources.catalog import files_in_sql
 from martforge.sources.jdbc import Database, extract_table, read_jdbc
+from martforge.sources.readers import lower_case_names
 from martforge.sources.tables import Table
 from martforge.warehouse.build import Warehouse
 from martforge.warehouse.environments import Sources, Target
+from martforge.warehouse.names import STAGING, CatalogSchemas
 from martforge.warehouse.seeds import read_seeds
 
 
@@ -50,9 +56,23 @@ class SourceSettings:
         if self.catalog_table:
             return spark.table(self.catalog_table)
         if self.published:
-            return Table(spark, self.published).read()
+            return lower_case_names(Table(spark, self.published).read())
         return read_jdbc(spark, database, self.database_table, self.split_column, self.ranges)
 
+    def in_sql(self, spark: SparkSession, name: str) -> str | None:
+        """What any session can write after FROM. A published table is given ``name`` for that.
+
+        A database table has none, since its credentials must stay out of the catalog.
+        """
+        if self.path:
+            return files_in_sql(self.format, self.path)
+        if self.published:
+            Table(spark, self.published, views={name: "*"}).refresh_views()
+            return name
+        if self.catalog_table and not spark.catalog.getTable(self.catalog_table).isTemporary:
+            return self.catalog_table
+        return None
+
 
 @dataclass(frozen=True)
 class EnvironmentSettings:
@@ -61,13 +81,16 @@ class EnvironmentSettings:
     sources: Mapping[str, SourceSettings]
     database: Database | None = None
     file_format: str = "parquet"
-    catalog_database: str | None = None
+    catalog: CatalogSchemas | None = None
+    dictionary: LegacyDatabase | None = None
 
     def __post_init__(self):
         if set(self.sources) != set(Sources._fields):
             raise TypeError(f"the sources must be {', '.join(Sources._fields)}")
         if not self.database and any(source.database_table for source in self.sources.values()):
             raise TypeError("a database_table needs a database")
+        if self.dictionary and not self.database:
+            raise TypeError("a dictionary needs a database")
 
 
 @dataclass(frozen=True)
@@ -84,9 +107,16 @@ class Project:
     def warehouse(self, spark: SparkSession, target: Target) -> Warehouse:
         side = self.legacy if target == Target.LEGACY else self.lakehouse
         tables = {name: source.read(spark, side.database) for name, source in side.sources.items()}
-        return Warehouse(
-            target, Sources(**tables), self.location, side.file_format, side.catalog_database
-        )
+        sources = Sources(**tables)
+        warehouse = Warehouse(target, sources, self.location, side.file_format, side.catalog)
+        if not side.catalog:
+            return warehouse
+        warehouse.prepare_names(STAGING)
+        in_sql = {
+            name: source.in_sql(spark, side.catalog.source_name(name))
+            for name, source in side.sources.items()
+        }
+        return replace(warehouse, sources_in_sql={name: sql for name, sql in in_sql.items() if sql})
 
     def migration(self, spark: SparkSession) -> Migration:
         return Migration(
@@ -98,20 +128,33 @@ class Project:
             self.tolerance_pct,
         )
 
-    def extract(self, spark: SparkSession) -> dict[str, Table]:
-        """Copy each legacy database table to where the lakehouse expects it to be published."""
-        landed = {}
-        for name, source in self.legacy.sources.items():
-            destination = self.lakehouse.sources[name].published
-            if source.database_table and destination:
-                landed[name] = extract_table(
-                    self.legacy.database,
-                    source.database_table,
-                    source.split_column,
-                    source.ranges,
-                    Table(spark, destination),
-                )
-        return landed
+    def extract(self, spark: SparkSession) -> Outcome | DataFrame:
+        """Copy each legacy database table to where the lakehouse expects it to be published.
+
+        With a dictionary, the whole database is migrated, converted to the mapped types on the
+        way, and the result is the report on it. Without one, the result counts the copied rows.
+        """
+        copies = {
+            name: (source, Table(spark, destination))
+            for name, source in self.legacy.sources.items()
+            if source.database_table and (destination := self.lakehouse.sources[name].published)
+        }
+        connection, described = self.legacy.database, self.legacy.dictionary
+        if described:
+            wanted = {_bare_name(source.database_table): table for source, table in copies.values()}
+            names = connection.table_names(spark, described.name)
+            existing = {name.lower(): name for name in names}
+            if missing := sorted(wanted.keys() - existing):
+                raise ConfigurationError(f"{described.name} has no table {', '.join(missing)}")
+            destinations = {existing[name]: table for name, table in wanted.items()}
+            return described.migrate(spark, connection, f"{self.location}/extracted", destinations)
+        if not copies:
+            raise ConfigurationError("no legacy database_table has a published lakehouse source")
+        for source, table in copies.values():
+            ranges = source.split_column, source.ranges
+            extract_table(connection, source.database_table, *ranges, table)
+        landed = {name: table.read() for name, (_, table) in copies.items()}
+        return table_counts(landed, Target.LAKEHOUSE.value)
 
 
 def load_project(path: str | Path) -> Project:
@@ -122,8 +165,10 @@ def load_project(path: str | Path) -> Project:
         settings["checks"] = parse_checks((path.parent / settings["checks"]).read_text())
     for target in Target:
         side = settings.get(target, {})
-        if "database" in side:
-            side["database"] = _section(Database, side["database"], f"{target}.database")
+        catalog = partial(CatalogSchemas.of, target)
+        optional = {"database": Database, "dictionary": LegacyDatabase, "catalog": catalog}
+        for name in optional.keys() & side:
+            side[name] = _section(optional[name], side[name], f"{target}.{name}")
         side["sources"] = {
             name: _section(SourceSettings, source, f"{target}.sources.{name}")
             for name, source in side.get("sources", {}).items()
@@ -132,7 +177,11 @@ def load_project(path: str | Path) -> Project:
     return _section(Project, settings, path.name)
 
 
-def _section(kind: type, settings: dict, name: str):
+def _bare_name(table: str) -> str:
+    return table.rpartition(".")[2].strip('"').lower()
+
+
+def _section(kind: Callable, settings: dict, name: str):
     try:
         return kind(**settings)
     except TypeError as error:

@@ -1,6 +1,6 @@
 """End-to-end runs on a folder that holds the legacy tables and their lakehouse copies."""
 
-from functools import partial
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from martforge.plans.verify import (
 from martforge.quality.declarations import warehouse_checks
 from martforge.reconcile import counts
 from martforge.session import run_together
+from martforge.sources.runs import unfinished_run
 from martforge.sources.scratch import materialize, scratch_folder
 from martforge.sources.tables import Table
 from martforge.warehouse.build import Warehouse
@@ -31,13 +32,14 @@ def migration_run(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_id: str = "initial",
+    run_id: str | None = None,
     keep_going: bool = True,
     raise_on_failure: bool = False,
 ) -> DataFrame:
     """Seed, build and test both environments, compare them, and report on every stage.
 
-    Stages that ``run_id`` has already finished at ``location`` are not run again.
+    A run that was stopped at ``location`` is resumed; after a finished one, all stages run anew.
+    Given a ``run_id``, the stages that this run has logged are not run again.
     """
     location = location or scratch_folder(spark)
     migration = Migration(
@@ -45,28 +47,30 @@ def migration_run(
         read_lookups(spark, data_dir),
         Table(spark, f"{location}/stage_log"),
     )
-    return migration.run(run_id, keep_going=keep_going).report(raise_on_failure)
+    with nullcontext(run_id) if run_id else unfinished_run(spark, location) as current:
+        outcome = migration.run(current, keep_going=keep_going)
+    return outcome.report(raise_on_failure)
 
 
 def verify_migration(
     spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
 ) -> DataFrame:
-    """Rebuild the core marts of both environments, and compare the row counts within 1%."""
-    return compare_warehouses(*_rebuilt(spark, data_dir, location, "core")).report(raise_on_failure)
+    """Rebuild all marts of both environments, and compare the row counts within 1%."""
+    return compare_warehouses(*_rebuilt(spark, data_dir, location)).report(raise_on_failure)
 
 
 def reconcile_marts(
     spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
 ) -> DataFrame:
     """Rebuild all marts of both environments, and count the rows in which they differ."""
-    return compare_marts(*_rebuilt(spark, data_dir, location, "marts")).report(raise_on_failure)
+    return compare_marts(*_rebuilt(spark, data_dir, location)).report(raise_on_failure)
 
 
 def reconcile_checks(
     spark: SparkSession, data_dir: str, location: str | None = None, raise_on_failure: bool = False
 ) -> DataFrame:
     """Rebuild and check both environments, and fail the checks that the migration made worse."""
-    legacy, lakehouse = _rebuilt(spark, data_dir, location, "marts")
+    legacy, lakehouse = _rebuilt(spark, data_dir, location)
     return compare_checks(legacy, lakehouse, warehouse_checks()).report(raise_on_failure)
 
 
@@ -108,9 +112,7 @@ def _warehouses(spark: SparkSession, data_dir: str, location: str) -> tuple[Ware
     )
 
 
-def _rebuilt(
-    spark: SparkSession, data_dir: str, location: str | None, group: str
-) -> list[Warehouse]:
+def _rebuilt(spark: SparkSession, data_dir: str, location: str | None) -> list[Warehouse]:
     legacy, lakehouse = _warehouses(spark, data_dir, location or scratch_folder(spark))
     lakehouse.seed(read_lookups(spark, data_dir))
-    return run_together(spark, (partial(side.build, [group]) for side in (legacy, lakehouse)))
+    return run_together(spark, [legacy.build, lakehouse.build])

@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.bags import count_copies, side_by_side
-from martforge.operators.rows import union_labelled
+from martforge.operators.joins import join_lookup
+from martforge.operators.rows import union_all, union_labelled
 from martforge.outcome import Outcome, pass_if
 from martforge.quality.checks import Check
-from martforge.quality.suite import run_suite
 from martforge.reconcile.counts import TOLERANCE_PCT, reconcile_counts, table_counts
 from martforge.session import run_together
-from martforge.sources.csv_files import export_csv
+from martforge.sources.csv_files import CsvExport, export_csv
 from martforge.sources.scratch import materialize
-from martforge.sources.tables import Table
-from martforge.warehouse import models
-from martforge.warehouse.build import CORE_MARTS, MARTS, Warehouse
+from martforge.warehouse.build import Warehouse
 from martforge.warehouse.environments import Sources, Target
+from martforge.warehouse.models import CUSTOMER_IDENTITY
+from martforge.warehouse.names import CORE_MARTS, MARTS
 
 _PER_TARGET = ("region_name", "category_name", "department", "loaded_at")
 
 
-def export_counts(warehouse: Warehouse) -> Table:
+def export_counts(warehouse: Warehouse) -> CsvExport:
     """Save the row counts of a warehouse's sources and stored core marts as CSV."""
     marts = {name: warehouse.relation(name) for name in CORE_MARTS}
     counts = table_counts({**warehouse.sources._asdict(), **marts}, warehouse.target.value)
@@ -70,7 +70,7 @@ def compare_checks(source: Warehouse, target: Warehouse, checks: Sequence[Check]
     """
 
     def failures(side: Warehouse) -> tuple[str, DataFrame]:
-        return side.target, run_suite(side.relation, checks, side.check_results).rows.drop("status")
+        return side.target, side.check(checks).rows.drop("status")
 
     sides = dict(run_together(source.spark, (partial(failures, s) for s in (source, target))))
     before, after = (F.col(f"{side}_failures") for side in sides)
@@ -81,12 +81,28 @@ def compare_checks(source: Warehouse, target: Warehouse, checks: Sequence[Check]
 def expected_counts(
     target: Target, sources: Sources, lookups: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The counts that a build would give. Nothing is written, and only key columns are read."""
-    customers, orders, products = sources
-    rollup = models.int_customer_orders(customers, orders)
-    marts = {
-        "dim_customers": models.dim_customers(customers, rollup, lookups.get("region_mapping")),
-        "fact_orders": models.fact_orders(orders),
-        "dim_products": models.dim_products(products, lookups.get("product_category_mapping")),
-    }
-    return table_counts({**sources._asdict(), **marts}, target.value)
+    """The counts that a build would give. One scan of key columns counts a source and its mart."""
+
+    def looked_up(counts: DataFrame, lookup: str, key: str) -> DataFrame:
+        if lookup not in lookups:
+            return counts.withColumn("enriched", F.col("count"))
+        matches = lookups[lookup].groupBy(key).agg(F.count("*").alias("matches"))
+        enriched = F.col("count") * F.coalesce("matches", F.lit(1))
+        return join_lookup(counts, matches, [key]).withColumn("enriched", enriched)
+
+    def both(rows: DataFrame, **totals: str) -> DataFrame:
+        listed = ", ".join(f"'{table}', zeroifnull({total})" for table, total in totals.items())
+        return rows.selectExpr(f"stack(2, {listed}) AS (table_name, record_count)")
+
+    identities = sources.customers.groupBy(*CUSTOMER_IDENTITY).count()
+    # The dimension has each row of an id once for every identity of that id.
+    per_id = F.sum("count").alias("count"), (F.sum("enriched") * F.count("*")).alias("enriched")
+    customers = looked_up(identities, "region_mapping", "region_code").groupBy("customer_id")
+    categories = sources.products.groupBy("category_id").count()
+    products = looked_up(categories, "product_category_mapping", "category_id")
+    counts = [
+        both(customers.agg(*per_id), customers="sum(count)", dim_customers="sum(enriched)"),
+        both(sources.orders, orders="count(*)", fact_orders="count(*)"),
+        both(products, products="sum(count)", dim_products="sum(enriched)"),
+    ]
+    return union_all(counts).withColumn("environment", F.lit(target.value))

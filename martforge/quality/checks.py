@@ -1,8 +1,7 @@
 """The kinds of data check. Nulls fail only the checks that are about nulls.
 
-A check can list its ``violations``. For running many checks at once it can also describe itself
-as ``tallies``: what it wants counted while its tables are scanned, and how many ``failures``
-those counts mean.
+A check can list its ``violations``. For running many checks at once it can also describe how to
+count them: as one aggregate over its table, or as ``tallies`` of rows per value.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.business import EMAIL_PATTERN, has_bad_total
-from martforge.functions.numbers import non_null_ratio, ratio
+from martforge.functions.numbers import non_null_ratio
 from martforge.operators.joins import join_lookup
 from martforge.sources.scratch import materialize
 
@@ -43,16 +42,32 @@ class Check(ABC):
     def violations(self, relations: Relations) -> DataFrame:
         """What breaks the check. It passes when this is empty."""
 
+    def columns_read(self) -> set[str] | None:
+        """The columns of ``table`` on which the result depends, or None if they are unknown."""
+        return {self.column}
+
+
+class TableCheck(Check):
+    """A check whose failures are counted without grouping the table."""
+
+    @abstractmethod
+    def failure_count(self) -> Column:
+        """The number of violations, as an aggregate over the table."""
+
+
+class ValueCheck(Check):
+    """A check that has to count rows per value."""
+
     @abstractmethod
     def tallies(self) -> list[Tally]:
         """What to count in order to know the number of violations."""
 
+    @abstractmethod
     def failures(self, suspects: Column, witnesses: Column) -> Column:
         """The number of violations that one tallied value stands for."""
-        return suspects
 
 
-class RowCheck(Check):
+class RowCheck(TableCheck):
     """A check that judges each row on its own, and fails once per offending row."""
 
     @abstractmethod
@@ -62,8 +77,8 @@ class RowCheck(Check):
     def violations(self, relations: Relations) -> DataFrame:
         return relations(self.table).where(self.is_broken())
 
-    def tallies(self) -> list[Tally]:
-        return [Tally(self.table, _all_alike(self.is_broken()))]
+    def failure_count(self) -> Column:
+        return F.count_if(self.is_broken())
 
 
 class NotNull(RowCheck):
@@ -92,6 +107,9 @@ class PositiveTotal(RowCheck):
     def is_broken(self) -> Column:
         return has_bad_total(self.column)
 
+    def columns_read(self) -> set[str]:
+        return {self.column, "order_status"}
+
 
 @dataclass(frozen=True)
 class InRange(RowCheck):
@@ -115,9 +133,12 @@ class Rule(RowCheck):
     def is_broken(self) -> Column:
         return F.expr(self.fails_when)
 
+    def columns_read(self) -> None:
+        return None
+
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(ValueCheck):
     """Fails once for each value that several rows hold, or each combination ``together_with``."""
 
     together_with: Sequence[str] = ()
@@ -139,9 +160,12 @@ class Unique(Check):
     def failures(self, suspects: Column, witnesses: Column) -> Column:
         return F.when(suspects > 1, 1)
 
+    def columns_read(self) -> set[str]:
+        return {self.column, *self.together_with}
+
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ValueCheck):
     """Fails once for each distinct value outside the list."""
 
     values: Sequence
@@ -161,7 +185,7 @@ class AcceptedValues(Check):
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(ValueCheck):
     """Fails once for each row whose value is missing from ``field`` of the table ``to``.
 
     The two columns must have the same type, or both be integers.
@@ -192,7 +216,7 @@ class Relationship(Check):
 
 
 @dataclass(frozen=True)
-class NotNullProportion(Check):
+class NotNullProportion(TableCheck):
     """Fails once if the share of rows with a value is below ``at_least``. No rows is a pass."""
 
     at_least: float = 0.95
@@ -201,14 +225,8 @@ class NotNullProportion(Check):
     def violations(self, relations: Relations) -> DataFrame:
         return sparse_columns(relations(self.table).select(self.column), self.at_least)
 
-    def tallies(self) -> list[Tally]:
-        return [
-            Tally(self.table, _all_alike(F.isnull(self.column))),
-            Tally(self.table, _all_alike(F.isnotnull(self.column)), vouches=True),
-        ]
-
-    def failures(self, suspects: Column, witnesses: Column) -> Column:
-        return F.when(ratio(witnesses, suspects + witnesses) < self.at_least, 1)
+    def failure_count(self) -> Column:
+        return F.when(non_null_ratio(self.column) < self.at_least, 1).otherwise(0).cast("bigint")
 
 
 def sparse_columns(rows: DataFrame, at_least: float) -> DataFrame:
@@ -218,10 +236,5 @@ def sparse_columns(rows: DataFrame, at_least: float) -> DataFrame:
     return listed.where(F.col("not_null_proportion") < at_least)
 
 
-def _all_alike(condition: Column) -> Column:
-    """A value under which all rows that meet the condition are tallied together."""
-    return F.when(condition, "")
-
-
 def _records_per_value(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("n_records"))

@@ -9,7 +9,6 @@ from martforge.quality import checks, suggest
 from martforge.quality.declarations import warehouse_checks
 from martforge.quality.profile import dominant_values, profile_columns
 from martforge.quality.quarantine import quarantine_orders
-from martforge.quality.suite import run_suite
 from martforge.sources.readers import read_source, read_sources
 from martforge.sources.schemas import ORDERS
 from martforge.sources.scratch import scratch_folder
@@ -27,8 +26,7 @@ def run_checks(
     sources = original_sources(spark, data_dir)
     warehouse = Warehouse(Target.LAKEHOUSE, sources, location or scratch_folder(spark))
     warehouse.seed(read_lookups(spark, data_dir))
-    outcome = run_suite(warehouse.build().relation, warehouse_checks(), warehouse.check_results)
-    return outcome.report(raise_on_failure)
+    return warehouse.build().check(warehouse_checks()).report(raise_on_failure)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

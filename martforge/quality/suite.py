@@ -1,12 +1,16 @@
 """Run any number of checks as one Spark query.
 
-Every table is scanned once, whatever the number of checks on it. The scan emits what each check
-wants tallied, and a single aggregation by check and value serves them all. There is no join
-between tables, and a hot value is counted up before it is shuffled.
+All checks of a table that judge single rows are one aggregate, which shuffles nothing but its
+sums. The checks of keys and values share a second scan of just their columns, and one grouping by
+check and value. There is no join between tables, and a hot value is counted up before it is
+shuffled. Checks that must have the same result are run once.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,47 +18,92 @@ from pyspark.sql import functions as F
 from martforge.errors import ConfigurationError
 from martforge.operators.rows import union_all
 from martforge.outcome import Outcome, pass_if
-from martforge.quality.checks import Check, Relations, Tally
+from martforge.quality.checks import Check, Relations, Relationship, TableCheck, Tally, ValueCheck
 from martforge.session import literal_rows
 from martforge.sources.tables import Table
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
-def count_failures(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+class Mirror(NamedTuple):
+    """A view with the rows of its ``source``, whose values it keeps but for the ``changed``."""
+
+    source: str
+    changed: Collection[str]
+
+
+Mirrors = Mapping[str, Mirror]
+
+
+def count_failures(
+    relations: Relations, checks: Sequence[Check], mirrors: Mirrors | None = None
+) -> DataFrame:
     """One row per check, with its number of ``failures`` and its ``status``."""
     if not checks:
         raise ConfigurationError("no checks are declared")
-    tallies = defaultdict(list)
-    for number, check in enumerate(checks):
-        for tally in check.tallies():
-            tallies[tally.table].append((number, tally))
-    suspects, witnesses, check_no = F.col("suspects"), F.col("witnesses"), F.col("check_no")
-    failures = F.coalesce(
-        *(F.when(check_no == n, c.failures(suspects, witnesses)) for n, c in enumerate(checks))
-    )
-    counted = (
-        union_all(_marks(relations(table), wanted) for table, wanted in tallies.items())
-        .groupBy(check_no, "number", "text")
-        .agg(
-            F.count_if(~F.col("vouches")).alias("suspects"),
-            F.count_if("vouches").alias("witnesses"),
-        )
-        .groupBy(check_no)
-        .agg(F.sum(failures).alias("failures"))
-    )
+    relations = cache(relations)
+    equivalents = [_at_source(check, mirrors or {}) for check in checks]
+    numbers = [equivalents.index(check) for check in equivalents]
+    to_run = {number: equivalents[number] for number in numbers}
+    counted = union_all([*_by_table(relations, to_run), *_by_value(relations, to_run)])
     declared = literal_rows(
         counted.sparkSession,
-        [(number, check.table, check.column, check.name) for number, check in enumerate(checks)],
+        [(n, c.table, c.column, c.name) for n, c in zip(numbers, checks, strict=True)],
         "check_no int, table_name string, column_name string, check_name string",
     )
     results = declared.join(counted, "check_no", "left").drop("check_no").fillna(0, ["failures"])
     return results.withColumn("status", pass_if(F.col("failures") == 0))
 
 
-def run_suite(relations: Relations, checks: Sequence[Check], results: Table) -> Outcome:
+def run_suite(
+    relations: Relations, checks: Sequence[Check], results: Table, mirrors: Mirrors | None = None
+) -> Outcome:
     """Run all checks, failing or not, and publish their results."""
-    return Outcome("data checks", results.replace(count_failures(relations, checks)).read())
+    results.replace(count_failures(relations, checks, mirrors))
+    return Outcome("data checks", results.read())
+
+
+def _at_source(check: Check, mirrors: Mirrors) -> Check:
+    """The same check on the sources of its views, as far as that cannot change the result."""
+
+    def origin(table: str, columns: set[str] | None) -> str:
+        mirror = mirrors.get(table)
+        return mirror.source if mirror and columns and columns.isdisjoint(mirror.changed) else table
+
+    if isinstance(check, Relationship):
+        check = replace(check, to=origin(check.to, {check.field}))
+    return replace(check, table=origin(check.table, check.columns_read()))
+
+
+def _by_table(relations: Relations, checks: Mapping[int, Check]) -> Iterator[DataFrame]:
+    counts = defaultdict(list)
+    for number, check in checks.items():
+        if isinstance(check, TableCheck):
+            result = F.lit(number).alias("check_no"), check.failure_count().alias("failures")
+            counts[check.table].append(F.struct(*result))
+    for table, results in counts.items():
+        yield relations(table).agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _by_value(relations: Relations, checks: Mapping[int, Check]) -> Iterator[DataFrame]:
+    suspects, witnesses, check_no = F.col("suspects"), F.col("witnesses"), F.col("check_no")
+    tallies, failures = defaultdict(list), []
+    for number, check in checks.items():
+        if isinstance(check, ValueCheck):
+            failures.append(F.when(check_no == number, check.failures(suspects, witnesses)))
+            for tally in check.tallies():
+                tallies[tally.table].append((number, tally))
+    if tallies:
+        yield (
+            union_all(_marks(relations(table), wanted) for table, wanted in tallies.items())
+            .groupBy(check_no, "number", "text")
+            .agg(
+                F.count_if(~F.col("vouches")).alias("suspects"),
+                F.count_if("vouches").alias("witnesses"),
+            )
+            .groupBy(check_no)
+            .agg(F.sum(F.coalesce(*failures)).alias("failures"))
+        )
 
 
 def _marks(rows: DataFrame, tallies: list[tuple[int, Tally]]) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Give models and tables a name that SQL users can query."""
+"""Give models and files a name that SQL users can query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from martforge.errors import ConfigurationError
 from martforge.functions.text import quoted
-from martforge.sources.tables import Table
+
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -13,22 +16,43 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def register_table(table: Table, name: str) -> None:
-    """Point the permanent catalog view ``name`` at a fully replaced table's current files.
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace the lasting view ``name``, which is written as in SQL.
 
-    Replacing a view is a single catalog operation, so other sessions see the old rows or the
-    new ones. Filters on partition columns still reach the scan.
+    This is a single catalog operation, so other sessions see the old rows or the new ones.
     """
-    folders = table.folders()
-    if len(folders) != 1:
-        raise ConfigurationError(f"{table.location} was written in several loads; compact it first")
-    rows = table.read()
-    # An empty partitioned table has no file from which Spark could learn its columns.
-    is_empty = rows.isEmpty()
-    columns = ", ".join(
-        f"CAST({'NULL' if is_empty else quoted(column)} AS {spark_type}) AS {quoted(column)}"
-        for column, spark_type in rows.dtypes
-    )
-    source = "WHERE false" if is_empty else f"FROM {table.file_format.name}.{quoted(folders[0])}"
-    view = ".".join(map(quoted, name.split(".")))
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {source}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def create_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Create a schema for views, with its otherwise unused folder at ``location``."""
+    folder = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION '{folder}'")
+
+
+def files_in_sql(file_format: str, path: str) -> str:
+    """What stands after FROM to read the files at ``path``."""
+    return f"{file_format}.{quoted(path)}"
+
+
+def folders_query(
+    schema: StructType,
+    file_format: str,
+    partition_by: Sequence[str],
+    folders: Mapping[str, Sequence[str]],
+) -> str:
+    """SQL for the rows in ``folders``. Where a folder lists partitions, only those are read."""
+
+    def select(value: str) -> str:
+        columns = ((quoted(field.name), field.dataType.simpleString()) for field in schema)
+        return "SELECT " + ", ".join(f"CAST({value or c} AS {kind}) AS {c}" for c, kind in columns)
+
+    null = NULL_FOLDER_VALUE
+    named = (f"'{c}=' || coalesce(string({quoted(c)}), '{null}')" for c in partition_by)
+    partition = " || '/' || ".join(named)
+    scans = [
+        f"{select('')} FROM {files_in_sql(file_format, folder)}"
+        + (f" WHERE {partition} IN ({', '.join(map(repr, only))})" if only else "")
+        for folder, only in folders.items()
+    ]
+    return " UNION ALL ".join(scans) or f"{select('NULL')} WHERE false"

@@ -2,13 +2,15 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.errors import ValidationFailed
+from martforge.errors import ConcurrentWrite, ValidationFailed
 from martforge.operators.skew import row_spread
+from martforge.sources import files
 from martforge.sources.schemas import Schema, as_ddl
-from martforge.sources.tables import FileFormat, Table
+from martforge.sources.tables import FileFormat
 
 _DIALECT = {
     "header": True,
@@ -44,15 +46,35 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(as_ddl(schema)).options(**CSV.read_options).csv(path)
 
 
-def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) -> Table:
-    """Publish ``rows`` as a folder of CSV files that replaces any earlier export.
+@dataclass(frozen=True)
+class CsvExport:
+    """A folder of CSV files, and the schema that they were written with."""
+
+    spark: SparkSession
+    folder: str
+    schema: Schema
+
+    def read(self) -> DataFrame:
+        return read_csv(self.spark, self.folder, self.schema)
+
+
+def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) -> CsvExport:
+    """Replace the CSV files in ``<location>/current``, where any other tool can read them.
 
     ``order_by`` holds within the files and across them, taken by name. Ties are broken
     arbitrarily, which lets the rows of one very frequent key go to several tasks.
+
+    The earlier export stays in place until the new one is complete. It is then kept as
+    ``_replaced_<id>`` for a retention policy to expire, and Spark's readers skip that name.
     """
     if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
         raise ValidationFailed("a lone null would be a blank line, which CSV readers skip")
     if order_by:
         rows = rows.withColumn("_spread", row_spread(rows))
         rows = rows.orderBy(*order_by, "_spread").drop("_spread")
-    return Table(rows.sparkSession, location, file_format=CSV).replace(rows)
+    spark, current, tag = rows.sparkSession, f"{location}/current", uuid.uuid4().hex
+    rows.write.options(**CSV.write_options).csv(f"{location}/_draft_{tag}")
+    files.move(spark, current, f"{location}/_replaced_{tag}")
+    if not files.move(spark, f"{location}/_draft_{tag}", current):
+        raise ConcurrentWrite(f"another export took the place of {current}")
+    return CsvExport(spark, current, dict(rows.dtypes))

@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach (HDFS, object stores, disk)."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -13,14 +14,39 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str, descending: bool = False) -> Iterator[str]:
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a pattern, sorted by name."""
     file_system, path = resolve(spark, pattern)
-    matches = file_system.globStatus(path) or []
-    for status in reversed(matches) if descending else matches:
+    for status in file_system.globStatus(path) or []:
         yield status.getPath().toString()
 
 
+def numbered(folder: str, number: int) -> str:
+    """The path of one of a folder's files that are numbered from 1 without gaps."""
+    return f"{folder}/{number:010d}.json"
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The greatest ``numbered`` file, or 0. It is found by bisection, without listing them all."""
+    file_system, _ = resolve(spark, folder)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(as_path(numbered(folder, number)))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder a new name. False if it is missing or the name is taken."""
+    file_system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
+    return file_system.exists(old) and not file_system.exists(new) and file_system.rename(old, new)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder, and give its full address, which means the same on every machine."""
     file_system, folder = resolve(spark, path)
@@ -44,7 +70,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> bool:
-    """Make a small file appear whole or not at all. False if the name is already taken."""
+    """Make a small file appear whole or not at all. False if the name is already taken.
+
+    Two writers in the same instant are told apart only where a rename refuses to overwrite, as on
+    HDFS. On other storage, both may succeed.
+    """
     file_system, target = resolve(spark, path)
     _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)

@@ -33,6 +33,11 @@ def conform(rows: DataFrame, schema: Schema, name: str) -> DataFrame:
     return rows.select(*columns)
 
 
+def lower_case_names(rows: DataFrame) -> DataFrame:
+    """The rows with lower-case column names, which many databases give in capitals."""
+    return rows.toDF(*(column.lower() for column in rows.columns))
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared table ``name``, kept as ``<data_dir>/<name>.parquet``."""
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), DECLARED[name], name)

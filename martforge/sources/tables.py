@@ -7,6 +7,7 @@ created last, names the folders that make up the table::
     <location>/data/load=<id>/...           written by Spark, never changed afterwards
     <location>/published/0000000003.json    current folders, schema and the writer's notes
 
+A table that has been given catalog names points them at its new folders after every write.
 A job keeps its progress in the notes, so rows and progress become visible in one step.
 Nothing is deleted here; ``Table.retired_folders`` lists what a retention policy may expire.
 """
@@ -23,12 +24,11 @@ from pyspark.sql.types import StructType
 from martforge.errors import ConcurrentWrite, ConfigurationError, SchemaMismatch, TableNotFound
 from martforge.functions.text import quoted
 from martforge.sources import files
+from martforge.sources.catalog import NULL_FOLDER_VALUE, create_view, folders_query
 
 Audit = Callable[[DataFrame], None]
 Partition = Sequence
 
-_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -47,6 +47,7 @@ class _Pointer:
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    views: dict[str, str] = field(default_factory=dict)
 
     @property
     def layout(self) -> tuple[str, ...]:
@@ -65,6 +66,9 @@ class Table:
     columns, and ``sort_by`` orders the rows in each file. With ``rebalance``, rows are shuffled
     by partition before the write, so that a small partition gets one file and a large one is
     split over many tasks; turn it off where partitions are few and the shuffle buys nothing.
+
+    ``views`` maps lasting catalog names to what they select, such as ``*``. The table remembers
+    them, so later writers keep them current without knowing of them.
     """
 
     spark: SparkSession
@@ -73,6 +77,7 @@ class Table:
     sort_by: Sequence[str] = ()
     rebalance: bool = True
     file_format: FileFormat = field(default_factory=FileFormat)
+    views: Mapping[str, str] = field(default_factory=dict)
     _pinned_at: _Pointer | None = field(default=None, repr=False)
 
     @classmethod
@@ -130,6 +135,14 @@ class Table:
         self._publish(rows, current, kept, {**current.notes, **(notes or {})}, audit)
         return self
 
+    def refresh_views(self) -> None:
+        """Point the catalog names at the current rows, and remember those that are new."""
+        current = self._published()
+        if (views := {**current.views, **self.views}) == current.views:
+            self._point_views(current)
+        else:
+            self._commit(dataclasses.replace(current, version=current.version + 1, views=views))
+
     def retired_folders(self) -> list[str]:
         """The folders that were superseded or abandoned. A write in progress is not among them."""
         pointer, retired = self._published(), []
@@ -153,6 +166,7 @@ class Table:
             partition_by=list(self.partition_by),
             folders=[*kept, load],
             notes=notes,
+            views={**current.views, **self.views},
         )
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -162,9 +176,27 @@ class Table:
         writer.partitionBy(*self.partition_by).save(self._path(load))
         if audit:
             audit(self._scan(pointer))
-        name = f"{self.location}/published/{version:010d}.json"
+        self._commit(pointer)
+
+    def _commit(self, pointer: _Pointer) -> None:
+        version = pointer.version
+        name = files.numbered(f"{self.location}/published", version)
         if not files.create_text(self.spark, name, json.dumps(asdict(pointer))):
             raise ConcurrentWrite(f"version {version} of {self.location} is already published")
+        self._point_views(pointer)
+
+    def _point_views(self, pointer: _Pointer) -> None:
+        if not pointer.views:
+            return
+        data, loads = files.make_folder(self.spark, f"{self.location}/data"), {}
+        for load, _, partition in (folder.partition("/") for folder in pointer.folders):
+            # A partitioned load without rows has no file from which Spark could learn its columns.
+            if partition or self._partition_folders(pointer, load):
+                loads.setdefault(f"{data}/{load}", []).extend([partition] if partition else [])
+        schema, file_format = StructType.fromJson(pointer.schema), pointer.file_format["name"]
+        rows = folders_query(schema, file_format, pointer.partition_by, loads)
+        for name, selected in pointer.views.items():
+            create_view(self.spark, name, f"SELECT {selected} FROM ({rows})")
 
     def _scan(self, pointer: _Pointer) -> DataFrame:
         schema, stored_as = StructType.fromJson(pointer.schema), FileFormat(**pointer.file_format)
@@ -202,9 +234,10 @@ class Table:
     def _pointer(self) -> _Pointer:
         if self._pinned_at:
             return self._pinned_at
-        pattern = f"{self.location}/published/*.json"
-        newest = next(files.glob(self.spark, pattern, descending=True), None)
-        return _Pointer(**json.loads(files.read_text(self.spark, newest))) if newest else _Pointer()
+        folder = f"{self.location}/published"
+        if not (version := files.last_number(self.spark, folder)):
+            return _Pointer()
+        return _Pointer(**json.loads(files.read_text(self.spark, files.numbered(folder, version))))
 
     def _published(self) -> _Pointer:
         pointer = self._pointer()
@@ -221,6 +254,6 @@ def _partition_name(columns: Sequence[str], values: Partition) -> str:
     if any(isinstance(value, str) for value in values):
         raise ConfigurationError("partitions must be named by integers, booleans or dates")
     return "/".join(
-        f"{column}={_NULL_FOLDER_VALUE if value is None else str(value).lower()}"
+        f"{column}={NULL_FOLDER_VALUE if value is None else str(value).lower()}"
         for column, value in zip(columns, values, strict=True)
     )

@@ -80,7 +80,10 @@ class FactUpsert(StreamJob):
         return self.fact.table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.fact.start_from(batch.limit(0)).merge(batch)
+        self.fact.start_from(batch.limit(0), with_change_ids=True).merge(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("loaded_at")
 
 
 @dataclass(frozen=True)

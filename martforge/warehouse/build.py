@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,21 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.errors import ConfigurationError
 from martforge.functions.dates import MONTH
+from martforge.history.snapshot import Snapshot
+from martforge.outcome import Outcome
+from martforge.quality.checks import Check
+from martforge.quality.suite import Mirror, run_suite
 from martforge.session import run_together
 from martforge.sources import schemas
-from martforge.sources.catalog import publish_view, register_table
+from martforge.sources.catalog import create_schema, create_view, publish_view
 from martforge.sources.tables import FileFormat, Table
 from martforge.warehouse import models
 from martforge.warehouse.environments import Sources, Target
+from martforge.warehouse.names import (
+    CORE_MARTS,
+    MARKETING_MARTS,
+    MARTS,
+    SNAPSHOT,
+    STAGING,
+    CatalogSchemas,
+)
 from martforge.warehouse.seeds import store_seeds
 
 log = logging.getLogger(__name__)
 
-STAGING = ("stg_customers", "stg_orders", "stg_products")
-CORE_MARTS = ("dim_customers", "fact_orders", "dim_products")
-MARKETING_MARTS = ("customer_sales_summary",)
-MARTS = (*CORE_MARTS, *MARKETING_MARTS)
-
 MODEL_GROUPS = {
     "all": (*STAGING, *MARTS),
     "staging": STAGING,
@@ -39,14 +46,17 @@ MODEL_GROUPS = {
 class Warehouse:
     """One environment's warehouse, stored under ``<root>/<target>``.
 
-    With ``catalog_database``, marts are also given permanent names in that database.
+    With a ``catalog``, lookups, marts and the customer history get lasting names there, which
+    follow every later write. So does the staging view of each source in ``sources_in_sql``, which
+    says what to write after FROM in order to read that source from any session.
     """
 
     target: Target
     sources: Sources
     root: str
     file_format: str = "parquet"
-    catalog_database: str | None = None
+    catalog: CatalogSchemas | None = None
+    sources_in_sql: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -66,8 +76,20 @@ class Warehouse:
             f"{self.location}/marts/{name}",
             partition_by=MONTH if name == "fact_orders" else (),
             file_format=FileFormat(self.file_format),
+            views={self.catalog.name_of(name): "*"} if self.catalog else {},
         )
 
+    def snapshot(self) -> Snapshot:
+        """The history of the customers."""
+        name = self.prepare_names([SNAPSHOT]).get(SNAPSHOT)
+        return Snapshot(self.spark, f"{self.location}/snapshots/customers", catalog_name=name)
+
+    def lookup(self, name: str) -> DataFrame | None:
+        """A stored lookup. The legacy environment uses none."""
+        if self.target == Target.LEGACY:
+            return None
+        return Table(self.spark, f"{self.location}/seeds/{name}").read()
+
     def relation(self, name: str) -> DataFrame:
         """A source, a staging view, the unstored customer rollup, or a stored mart.
 
@@ -88,7 +110,14 @@ class Warehouse:
 
     def seed(self, lookups: Mapping[str, DataFrame]) -> dict[str, Table]:
         """Store the lookups that the dimensions read."""
-        return store_seeds(self.spark, lookups, f"{self.location}/seeds")
+        names = self.prepare_names(lookups)
+        return store_seeds(self.spark, lookups, f"{self.location}/seeds", names)
+
+    def check(self, checks: Sequence[Check]) -> Outcome:
+        """Run checks and publish the results. A staging view shares its source's scans."""
+        changed = {"data_source", *schemas.AUDIT_TIMES}
+        mirrors = {name: Mirror(name.replace("stg_", "src_"), changed) for name in STAGING}
+        return run_suite(self.relation, checks, self.check_results, mirrors)
 
     def build(
         self,
@@ -106,36 +135,50 @@ class Warehouse:
             raise ConfigurationError(f"unknown models: {', '.join(sorted(unknown))}")
         run_id, now = run_id or uuid.uuid4().hex, now or datetime.now(UTC)
         log.info("building the %s warehouse as run %s", self.target, run_id)
+        self.prepare_names(chosen)
         for name in chosen.intersection(STAGING):
-            self.relation(name)
+            self._stage(name)
         for layer in (CORE_MARTS, MARKETING_MARTS):
             names = [name for name in layer if name in chosen]
             run_together(self.spark, (partial(self._store, name, run_id, now) for name in names))
         return self
 
+    def prepare_names(self, relations: Iterable[str]) -> dict[str, str]:
+        """The lasting names of the relations, if any, after creating their schemas."""
+        if not self.catalog:
+            return {}
+        for schema in set(map(self.catalog.schema_of, relations)):
+            create_schema(self.spark, schema, f"{self.location}/schemas/{schema}")
+        return {relation: self.catalog.name_of(relation) for relation in relations}
+
+    def _stage(self, name: str) -> None:
+        self.relation(name)
+        entity = name.removeprefix("stg_")
+        if self.catalog and entity in self.sources_in_sql:
+            source, declared = getattr(self.sources, entity), schemas.DECLARED[f"src_{entity}"]
+            columns = models.staging_columns_in_sql(source, declared, self.target.value)
+            query = f"SELECT {columns} FROM {self.sources_in_sql[entity]}"
+            create_view(self.spark, self.catalog.name_of(name), query)
+        elif self.catalog:
+            log.warning("%s lasts only for this session: others cannot read its source", name)
+
     def _store(self, name: str, run_id: str, now: datetime) -> None:
         table = self.mart(name)
         if table.notes.get("run_id") == run_id:
             log.info("%s was already built by this run", name)
+            table.refresh_views()
         else:
             table.replace(self._mart_rows(name, now), {"run_id": run_id})
-        if self.catalog_database:
-            register_table(table, f"{self.catalog_database}.{name}")
 
     def _mart_rows(self, name: str, now: datetime) -> DataFrame:
         read = self.relation
         if name == "dim_customers":
-            regions = self._lookup("region_mapping")
+            regions = self.lookup("region_mapping")
             rollup = read("int_customer_orders")
             return models.dim_customers(read("stg_customers"), rollup, regions, now)
         if name == "dim_products":
-            categories = self._lookup("product_category_mapping")
+            categories = self.lookup("product_category_mapping")
             return models.dim_products(read("stg_products"), categories, now)
         if name == "fact_orders":
             return models.fact_orders(read("stg_orders"), now)
         return models.customer_sales_summary(read("dim_customers"), read("fact_orders"), now)
-
-    def _lookup(self, name: str) -> DataFrame | None:
-        if self.target == Target.LEGACY:
-            return None
-        return Table(self.spark, f"{self.location}/seeds/{name}").read()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.business import customer_segment, price_tier, valid_order_total
-from martforge.functions.dates import MONTH, loaded_at, order_month_parts
+from martforge.functions.dates import MONTH, TIME_IN_SQL, loaded_at, order_month_parts
 from martforge.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from martforge.operators.joins import join_lookup, join_skewed
 from martforge.operators.rows import normalize_timestamps
@@ -31,6 +31,14 @@ def stage(source: DataFrame, schema: Schema, data_source: str) -> DataFrame:
     return rows.withColumn("data_source", F.lit(data_source))
 
 
+def staging_columns_in_sql(source: DataFrame, schema: Schema, data_source: str) -> str:
+    """What ``stage`` selects, as text for a lasting view."""
+    found = dict(source.dtypes)
+    times = {name: TIME_IN_SQL.get(found[name], "{}").format(name) for name in AUDIT_TIMES}
+    columns = [f"CAST({times.get(c, c)} AS {kind}) AS {c}" for c, kind in schema.items()]
+    return ", ".join([*columns, f"'{data_source}' AS data_source"])
+
+
 def enrich(
     rows: DataFrame, lookup: DataFrame | None, key: str, columns: Sequence[str]
 ) -> DataFrame:

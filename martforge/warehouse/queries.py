@@ -3,7 +3,7 @@
 Whatever is stored goes under ``location``, or without one to a scratch folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.numbers import money_total
@@ -15,6 +15,7 @@ from martforge.sources.scratch import scratch_folder
 from martforge.warehouse import models
 from martforge.warehouse.build import Warehouse
 from martforge.warehouse.environments import Target, original_sources
+from martforge.warehouse.names import MARTS, STAGING, control_totals
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +77,7 @@ def warehouse_build(
     Given the ``run_id`` of a build that failed, only the marts that it left unbuilt are built.
     """
     warehouse = _lakehouse(spark, data_dir, location, *schemas.LOOKUPS).build(run_id=run_id)
-    amounts = {
-        "stg_customers": F.lit(0),
-        "stg_orders": "order_total",
-        "stg_products": "price",
-        "dim_customers": "lifetime_value",
-        "dim_products": "price",
-        "fact_orders": "order_total",
-        "customer_sales_summary": "total_sales",
-    }
-    totals = {name: _control_row(warehouse, name, amount) for name, amount in amounts.items()}
-    return union_labelled(totals, "model")
+    return control_totals(warehouse.relation, (*STAGING, *MARTS), "model")
 
 
 def warehouse_build_legacy(
@@ -98,8 +89,11 @@ def warehouse_build_legacy(
 
     def control_row(model: str, amount: str, looked_up: str | None) -> DataFrame:
         is_placeholder = F.col(looked_up) == models.NOT_AVAILABLE if looked_up else F.lit(False)
-        placeholders = F.count_if(is_placeholder).alias("placeholder_rows")
-        return _control_row(warehouse, model, amount, placeholders)
+        return warehouse.relation(model).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_placeholder).alias("placeholder_rows"),
+            money_total(amount).alias("control_total"),
+        )
 
     columns = {
         "dim_customers": ("lifetime_value", "region_name"),
@@ -121,11 +115,3 @@ def _lakehouse(spark: SparkSession, data_dir: str, location: str | None, *seeds:
     warehouse = Warehouse(Target.LAKEHOUSE, sources, location or scratch_folder(spark))
     warehouse.seed({name: read_source(spark, data_dir, name) for name in seeds})
     return warehouse
-
-
-def _control_row(
-    warehouse: Warehouse, model: str, amount: Column | str, *counts: Column
-) -> DataFrame:
-    return warehouse.relation(model).agg(
-        F.count("*").alias("row_count"), *counts, money_total(amount).alias("control_total")
-    )

@@ -20,10 +20,14 @@ def read_seeds(spark: SparkSession, seed_dir: str) -> dict[str, DataFrame]:
 
 
 def store_seeds(
-    spark: SparkSession, lookups: Mapping[str, DataFrame], location: str
+    spark: SparkSession,
+    lookups: Mapping[str, DataFrame],
+    location: str,
+    catalog_names: Mapping[str, str] | None = None,
 ) -> dict[str, Table]:
     """Replace each lookup's table under ``location``. A bad file leaves its old table in place."""
-    tables = {name: Table(spark, f"{location}/{name}") for name in lookups}
+    views = {name: {catalog_names[name]: "*"} if catalog_names else {} for name in lookups}
+    tables = {name: Table(spark, f"{location}/{name}", views=views[name]) for name in lookups}
     run_together(spark, (partial(tables[name].replace, rows) for name, rows in lookups.items()))
     return tables
 

@@ -56,6 +56,25 @@ def change(change_id, change_type, order_id, *args, **values) -> dict:
     return {**header, **order(order_id, *args, **values)}
 
 
+def unload(layouts: dict[str, dict[str, str]], lines) -> dict[str, list[dict]]:
+    """The dictionary and unload of a database "d", from column types and (table, line) pairs."""
+    return {
+        "dict_tables": [
+            {"database_name": "d", "table_name": table, "table_kind": "T"} for table in layouts
+        ],
+        "dict_columns": [
+            {"database_name": "d", "table_name": table, "column_id": n}
+            | {"column_name": name, "column_type": kind}
+            for table, layout in layouts.items()
+            for n, (name, kind) in enumerate(layout.items())
+        ],
+        "unload_lines": [
+            {"line_id": n, "database_name": "d", "table_name": table, "line_text": text}
+            for n, (table, text) in enumerate(lines)
+        ],
+    }
+
+
 def frame(spark, schema: schemas.Schema, records) -> DataFrame:
     """Records as a DataFrame of a declared schema. Values that are left out are null."""
     values = [[record.get(column) for column in schema] for record in records]

@@ -14,6 +14,7 @@ from martforge.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDERS
 from martforge.sources.tables import Table
 from martforge.warehouse.models import fact_orders
 from tests.support import (
+    NOON,
     assert_matches_sql,
     bag,
     change,
@@ -21,6 +22,7 @@ from tests.support import (
     frame,
     order,
     stopped_before_publishing,
+    write_tables,
 )
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 15) for month in (1, 2, 3))
@@ -41,7 +43,7 @@ def merge(fact: MergedFact, *changes) -> None:
 
 
 def test_late_and_repeated_changes_have_no_effect(spark, orders, location):
-    fact = MergedFact(spark, location).start_from(orders)
+    fact = MergedFact(spark, location).start_from(orders, with_change_ids=True)
     march = files_of(fact.table, 3)
     batch = [change(5, "U", 1, total=50, order_date=None), change(7, "D", 2), change(9, "D", 8)]
     merge(fact, *batch)
@@ -170,3 +172,42 @@ def test_compaction_that_would_change_rows_is_not_published(fragmented, monkeypa
     with pytest.raises(ValidationFailed):
         compact_fact(fragmented)
     assert fragmented.folders() == folders
+
+
+def test_the_audit_counts_each_kind_of_suspect_change(spark, tmp_path):
+    late = change(2, "U", 1, updated_at=NOON, arrived_at=NOON.replace(day=2))
+    changes = [change(3, "U", 1), late, late, change(4, "I", 2), change(5, "D", 3)]
+    data_dir = write_tables(tmp_path, order_changes=changes, src_orders=[order(1)])
+    expected = [(date(2024, 1, 1), 3, 0, 0, 0, 1), (date(2024, 1, 2), 1, 1, 1, 1, 0)]
+    assert bag(queries.change_log_audit(spark, data_dir)) == bag(expected)
+
+
+@pytest.mark.parametrize("stopped_at", ["marts/dim_customers", "marts/fact_orders"])
+def test_a_stopped_refresh_recomputes_only_the_affected(spark, tmp_path, location, stopped_at):
+    data_dir = write_tables(
+        tmp_path,
+        customer_extracts=[customer(n, extracted_at=NOON) for n in (1, 2, 3, 4, 5)],
+        src_customers=[*map(customer, (1, 2, 3, 6)), customer(4, customer_name="Renamed")],
+        src_orders=[order(3, 3, order_date=MARCH), *(order(n, n) for n in (1, 2, 4, 5, 6))],
+        order_changes=[change(1, "U", 1, customer_id=2, total=990, order_date=FEBRUARY)],
+    )
+    with stopped_before_publishing(stopped_at, occurrence=2):
+        queries.warehouse_refresh(spark, data_dir, location)
+    fact = Table(spark, f"{location}/lakehouse/marts/fact_orders")
+    customers = Table(spark, f"{location}/lakehouse/marts/dim_customers")
+    march, [[built_at]] = files_of(fact, 3), fact.read().select("loaded_at").distinct().collect()
+
+    summary = queries.warehouse_refresh(spark, data_dir, location)
+    untouched = F.col("loaded_at") == built_at
+    assert bag(summary.select("customer_name", "order_month", "lifetime_value", untouched)) == bag(
+        [
+            ("Name 2", 1, 1000, False),
+            ("Name 2", 2, 1000, False),
+            ("Name 3", 3, 10, True),
+            ("Renamed", 1, 10, False),
+            ("Name 6", 1, 10, False),
+        ]
+    )
+    lifetimes = [(1, 0), (2, 1000), (3, 10), (4, 10), (6, 10)]
+    assert bag(customers.read(), "customer_id", "lifetime_value") == bag(lifetimes)
+    assert files_of(fact, 3) == march

@@ -1,5 +1,6 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,17 @@ from martforge.session import literal_rows
 from martforge.sources.readers import read_source
 from martforge.sources.schemas import DICT_COLUMNS, DICT_INDICES, DICT_TABLES, UNLOAD_LINES
 from martforge.sources.tables import Table
-from tests.support import bag, frame, stopped_before_publishing, write_tables
+from tests.support import (
+    bag,
+    customer,
+    frame,
+    order,
+    read_records,
+    stopped_before_publishing,
+    unload,
+    write_parquet,
+    write_tables,
+)
 
 
 def records(schema, rows):
@@ -172,9 +183,103 @@ def test_columns_are_cast_only_where_nothing_is_lost(spark):
 def test_live_tables_keep_every_value(spark, small_dir, location):
     report = queries.migrate_live_tables(spark, small_dir, location, raise_on_failure=True)
     widths = [("customers", 12), ("orders", 7), ("products", 7)]
-    assert bag(report, "table_name", "column_count") == bag(widths)
+    assert bag(report.select("table_name", F.size(F.split("stored_types", ";")))) == bag(widths)
     for name, _ in widths:
         stored = Table(spark, f"{location}/shop/tables/{name}").read()
         assert dict(stored.dtypes)["created_at"] == "timestamp"
         in_utc = normalize_timestamps(stored, ["created_at", "updated_at"])
         assert bag(in_utc) == bag(read_source(spark, small_dir, f"src_{name}"))
+
+
+def test_changed_lines_are_loaded_again_and_lost_rows_fail(spark, archive, location):
+    queries.migrate_schema(spark, archive, location)
+    lines = [(n, "archive", "payments", f"{n}|||||||||") for n in range(6)]
+    write_parquet(Path(archive, "unload_lines.parquet"), UNLOAD_LINES, records(UNLOAD_LINES, lines))
+    report = queries.migrate_schema(spark, archive, location)
+    assert ("payments", 10, 6, 6, 0, "PASS") in bag(report)
+
+    payments = Table(spark, f"{location}/archive/tables/payments")
+    payments.replace(payments.read().limit(1), payments.notes)
+    report = queries.migrate_schema(spark, archive, location)
+    assert ("payments", 10, 6, 1, 0, "FAIL") in bag(report)
+
+
+def test_what_the_dictionary_lacks_is_carried_and_fails(spark, small_dir, tmp_path, location):
+    columns = [
+        column
+        for column in read_records(small_dir, "dict_columns")
+        if column["column_name"] != "email" and column["table_name"] != "orders"
+    ]
+    listed = [("shop", name, "T") for name in ("customers", "orders", "refunds")]
+    data_dir = write_tables(
+        tmp_path,
+        dict_tables=records(DICT_TABLES, listed),
+        dict_columns=columns,
+        src_customers=[customer(1)],
+        src_orders=[order(1), order(2)],
+    )
+    assert bag(queries.migrate_live_tables(spark, data_dir, location).drop("stored_types")) == bag(
+        [
+            ("customers", 1, 1, 1, 0, "FAIL"),
+            ("orders", 7, 2, 2, 0, "FAIL"),
+            ("products", 0, 0, 0, 0, "FAIL"),
+            ("refunds", 0, 0, 0, 0, "FAIL"),
+        ]
+    )
+    stored = Table(spark, f"{location}/shop/tables/customers").read()
+    assert bag(stored, "email") == bag([("c1@shop.example",)])
+
+
+def test_every_derived_key_is_reported_and_values_compare_as_loaded(spark, tmp_path):
+    layouts = {
+        "accounts": {"account_id": "INTEGER"},
+        "depots": {"depot_id": "INTEGER"},
+        "entries": {"account_id": "DECIMAL", "depot_id": "INTEGER"},
+        "notes": {"account_id": "INTEGER"},
+    }
+    lines = [("accounts", text) for text in ("7", "0", "-10")]
+    lines += [("entries", f"{text}|1") for text in ("07", "7.00", "-0.0", "-010", "70", "0.7", "")]
+    keys = [("d", f"{name}s", f"{name}_id", "Y", "P", 1) for name in ("account", "depot")]
+    indices = records(DICT_INDICES, keys)
+    data_dir = write_tables(tmp_path, **unload(layouts, lines), dict_indices=indices)
+    assert bag(queries.check_inferred_relationships(spark, data_dir)) == bag(
+        [
+            ("d", "entries", "accounts", "account_id", 6, 2, "FAIL"),
+            ("d", "entries", "depots", "depot_id", 7, None, "UNTESTED"),
+            ("d", "notes", "accounts", "account_id", 0, None, "UNTESTED"),
+        ]
+    )
+
+
+def test_decimals_are_sized_by_their_longest_parts(spark, tmp_path):
+    layouts = {"t": {"small": "DECIMAL", "large": "DECIMAL", "endless": "DECIMAL"}}
+    lines = [("t", f"-0012.5|{10**20}|{10**38}"), ("t", "0.125|1|1"), ("t", "1,5||")]
+    sized = queries.size_decimals(spark, write_tables(tmp_path, **unload(layouts, lines)))
+    assert bag(sized, "column_name", "needed_type", "fits") == bag(
+        [
+            ("small", "DECIMAL(5,3)", True),
+            ("large", "DECIMAL(21,0)", False),
+            ("endless", None, False),
+        ]
+    )
+
+
+def test_drift_and_readiness_of_two_small_databases(spark, tmp_path):
+    columns = [
+        ("live", "t", "id", "INT", 4, None, None, 1, "N"),
+        ("live", "t", "net total", "decimal", 8, None, None, 2, "Y"),
+        ("test", "t", "id", "int", 4, None, None, 5, "N"),
+        ("test", "t", "net total", "DECIMAL", 8, 10, 2, 6, "Y"),
+        ("test", "t", "extra", "DATE", 4, None, None, 7, "Y"),
+    ]
+    tables = [("live", "t", "T"), ("live", "bare", "T"), ("live", "v", "V"), ("test", "t", "T")]
+    data_dir = write_tables(
+        tmp_path,
+        dict_tables=records(DICT_TABLES, tables),
+        dict_columns=records(DICT_COLUMNS, columns),
+        dict_indices=records(DICT_INDICES, [("live", "t", "id", "Y", "P", 1)] * 2),
+    )
+    drift = [("t", "net total", 2, 2, 2), ("t", "extra", 2, 1, 1)]
+    assert bag(queries.schema_drift(spark, data_dir)) == bag(drift)
+    readiness = [("live", 2, 1, 1, 1, 2, 2, 1, 1), ("test", 1, 0, 1, 0, 3, 3, 0, 1)]
+    assert bag(queries.migration_readiness(spark, data_dir)) == bag(readiness)

@@ -88,6 +88,7 @@ SQL = {
     "fact_orders_merge": maintenance.FACT_ORDERS_MERGE,
     "customer_metrics_incremental": maintenance.CUSTOMER_METRICS_INCREMENTAL,
     "period_sales_incremental": maintenance.PERIOD_SALES_INCREMENTAL,
+    "warehouse_refresh": maintenance.WAREHOUSE_REFRESH,
     "fact_orders_backfill": maintenance.FACT_ORDERS_BACKFILL,
     "region_segment_sales": analytics.REGION_SEGMENT_SALES,
     "monthly_sales_trend": analytics.MONTHLY_SALES_TREND,

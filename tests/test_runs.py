@@ -1,6 +1,8 @@
 """Whole runs, from Python and from the command line."""
 
+import os
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,16 +13,19 @@ from martforge.plans import queries
 from martforge.plans.migration import STAGES
 from martforge.plans.project import load_project
 from martforge.sources.readers import read_source
-from martforge.sources.schemas import ORDER_CHANGES
+from martforge.sources.schemas import DECLARED, ORDER_CHANGES, ORDERS
 from martforge.sources.tables import Table
+from martforge.warehouse.names import MARTS
 from tests.support import (
     NOON,
     bag,
     change,
     customer,
+    frame,
     order,
     product,
     stopped_before_publishing,
+    unload,
     write_parquet,
     write_tables,
 )
@@ -49,6 +54,29 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, tmp_path, lo
     assert finished.folders() == folders
 
 
+def test_a_finished_run_is_not_resumed(spark, tmp_path, location):
+    broken = shop(tmp_path / "broken", src_orders=[order(1, total=0)])
+    queries.migration_run(spark, broken, location, keep_going=False)
+    larger = shop(tmp_path / "larger", src_orders=[order(1, total=0), order(2), order(3)])
+    stages = queries.migration_run(spark, larger, location, keep_going=False)
+    assert ("legacy_build", 6) in bag(stages, "stage", "items")
+
+
+def test_verifying_rebuilds_all_marts_and_values_are_compared_too(spark, tmp_path, location):
+    data_dir = shop(tmp_path, lake_orders=[order(1), order(2, total=11)])
+    queries.verify_migration(spark, data_dir, location, raise_on_failure=True)
+    for side in ("legacy", "lakehouse"):
+        assert all(Table(spark, f"{location}/{side}/marts/{mart}").exists() for mart in MARTS)
+    assert bag(queries.reconcile_marts(spark, data_dir)) == bag(
+        [
+            ("dim_customers", 0, 1, 1, "FAIL"),
+            ("fact_orders", 1, 1, 1, "FAIL"),
+            ("dim_products", 1, 0, 0, "PASS"),
+            ("customer_sales_summary", 0, 1, 1, "FAIL"),
+        ]
+    )
+
+
 def test_a_failed_stage_ends_the_run(spark, tmp_path, location):
     data_dir = shop(tmp_path, src_orders=[order(1, total=0)])
     stages = queries.migration_run(spark, data_dir, location, keep_going=False)
@@ -82,6 +110,7 @@ def project(spark, tmp_path, location, monkeypatch) -> str:
         legacy.sources.customers.path = "{data_dir}/src_customers.parquet"
         legacy.sources.orders = {{ database_table = "orders", split_column = "order_id" }}
         legacy.sources.products.catalog_table = "raw_products"
+        lakehouse.catalog.marts = "shop_marts"
         lakehouse.sources.customers.path = "{data_dir}/customer_extracts.parquet"
         lakehouse.sources.orders.published = "{location}/landed/orders"
         lakehouse.sources.products.catalog_table = "raw_products"
@@ -106,6 +135,77 @@ def test_a_project_is_extracted_migrated_and_maintained(spark, project, location
     assert bag(history, "customer_id", "data_source") == bag([(1, "legacy")])
 
 
+def test_one_named_fact_is_merged_backfilled_compacted_and_checked(
+    spark, project, location, tmp_path, capsys
+):
+    def by_name(relation: str, column: str) -> list:
+        return sorted(row[column] for row in spark.newSession().table(relation).collect())
+
+    for command in ("extract", "seed", "build", "snapshot"):
+        assert main([command, project]) == 0
+    assert by_name("reference_data.region_mapping", "region_name") == ["North"]
+    assert by_name("snapshots.customer_snapshot", "version_no") == [1]
+
+    changes = [change(1, "D", 1), change(2, "I", 3, total=600, order_date=date(2024, 2, 1))]
+    write_parquet(tmp_path / "changes.parquet", ORDER_CHANGES, changes)
+    assert main(["refresh", project, str(tmp_path / "changes.parquet")]) == 0
+    assert by_name("shop_marts.fact_orders", "order_id") == [2, 3]
+    assert by_name("shop_marts.customer_sales_summary", "lifetime_value") == [610, 610]
+
+    fact = f"{location}/lakehouse/marts/fact_orders"
+    landed = Table(spark, f"{location}/landed/orders")
+    landed.append(frame(spark, ORDERS, [order(4)]))
+    assert by_name("raw_data.stg_orders", "order_id") == [1, 2, 4]
+    assert main(["backfill", project, "2024-01-01", "2024-01-31"]) == 0
+    assert by_name("shop_marts.fact_orders", "order_id") == [1, 2, 3, 4]
+    assert main(["compact", fact]) == main(["test", project, "--select", "fact_orders"]) == 0
+
+    capsys.readouterr()
+    assert main(["retired", fact]) == 0
+    retired = capsys.readouterr().out.split()
+    read = spark.table("shop_marts.fact_orders").inputFiles()
+    assert len(retired) == 3 and not [path for path in read for old in retired if old in path]
+
+
+def test_the_history_stream_refuses_a_limit_that_could_split_an_extract():
+    with pytest.raises(SystemExit):
+        main(["stream", "customer_snapshot", "landing", "history", "--files-per-batch", "1"])
+
+
+def test_a_live_database_is_extracted_converted_and_accounted_for(spark, project, location):
+    def store(rows, name: str, **options) -> None:
+        rows.write.options(**options).jdbc(os.environ["LEGACY_JDBC_URL"], name, "append")
+
+    kinds = ["INTEGER", "BIGINT", "DATE", "VARCHAR", "NUMBER", "TIMESTAMP", "TIMESTAMP"]
+    dictionary = unload({"orders": dict(zip(ORDERS, kinds)), "gone": {"id": "INT"}}, [])
+    key = dict(zip(DECLARED["dict_indices"], ("d", "orders", "order_id", "Y", "P", 1)))
+    for name in ("dict_tables", "dict_columns", "dict_indices"):
+        rows = frame(spark, DECLARED[name], dictionary.get(name, [key]))
+        store(rows, name, createTableColumnTypes="database_name VARCHAR(30)")
+    store(frame(spark, ORDERS, [*map(order, range(200)), order(2**31)]), '"d"."orders"')
+    store(spark.range(2), '"d"."unlisted"')
+    described = 'legacy.dictionary = { name = "d", rows_per_range = 50 }'
+    Path(project).write_text(Path(project).read_text() + described)
+
+    with stopped_before_publishing("tables/unlisted"):
+        load_project(project).extract(spark)
+    store(frame(spark, ORDERS, [order(500)]), '"d"."orders"')
+    types = "INT;BIGINT;DATE;STRING;DECIMAL(38,18);TIMESTAMP;TIMESTAMP"
+    assert bag(load_project(project).extract(spark).rows) == bag(
+        [
+            ("orders", types, 0, 201, 200, 1, "PASS"),
+            ("unlisted", "BIGINT", 1, 2, 2, 0, "FAIL"),
+            ("gone", None, 1, 0, 0, 0, "FAIL"),
+        ]
+    )
+    quarantine = Table(spark, f"{location}/extracted/d/quarantine/orders").read()
+    assert bag(quarantine, "order_id", "rejected_for") == bag([(2**31, "order_id")])
+
+    assert main(["extract", project]) == 1
+    landed = Table(spark, f"{location}/landed/orders")
+    assert (landed.read().count(), landed.notes["primary_key"]) == (201, ["order_id"])
+
+
 def test_jobs_and_streams_take_their_settings_from_the_command_line(spark, tmp_path, location):
     data_dir = shop(tmp_path, lake_orders=[order(1)])
     assert main(["job", "rfm_scores", data_dir, "--day", "2024-01-25", "--output", location]) == 0

@@ -31,11 +31,12 @@ def test_an_export_is_sorted_across_files_and_replaces_the_last(spark, location,
     ids = [*range(300, 0, -1), *[150] * 300]
     export_csv(frame(spark, CUSTOMERS, [customer(999)]), location)
     customers = frame(spark, CUSTOMERS, map(customer, ids)).repartition(6)
-    table = export_csv(customers, location, ["customer_id"])
-    [folder] = table.folders()
+    export_csv(customers, location, ["customer_id"])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        export_csv(customers.withColumn("email", F.raise_error("stop").cast("string")), location)
     by_file = [
         [int(record["customer_id"]) for record in csv.DictReader(path.read_text().splitlines())]
-        for path in sorted(Path(folder).glob("*.csv"))
+        for path in sorted(Path(location, "current").glob("*.csv"))
     ]
     assert [customer_id for file in by_file for customer_id in file] == sorted(ids)
     assert sum(150 in file for file in by_file) > 1

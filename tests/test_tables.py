@@ -1,3 +1,4 @@
+import dataclasses
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from martforge.errors import (
 from martforge.operators.joins import KeySet
 from martforge.operators.merge import in_partitions, replace_keys
 from martforge.session import literal_rows, run_together
-from martforge.sources.catalog import register_table
+from martforge.sources import files
 from martforge.sources.scratch import scratch_folder, shared_folder, staged
 from martforge.sources.tables import FileFormat, Table
 from tests.support import bag, plan, stopped_before_publishing
@@ -125,11 +126,27 @@ def test_replacing_keys_moves_deletes_and_inserts(spark, table):
 
 @pytest.mark.parametrize("values", [[(1, 1), (None, 2)], [(None, 2)], []])
 def test_a_registered_table_is_queryable_by_name(spark, table, values):
-    register_table(table.replace(rows(spark, *values)), "default.registered")
+    dataclasses.replace(table, views={"default.registered": "*"}).replace(rows(spark, *values))
     named = spark.table("default.registered")
     assert (named.dtypes, bag(named)) == (table.read().dtypes, bag(values))
 
 
+def test_a_name_follows_later_writers_but_not_a_failed_write(spark, table):
+    table.replace(rows(spark, (1, 1), (2, 2), (None, 3)))
+    dataclasses.replace(table, views={"default.followed": "*"}).refresh_views()
+    table.replace_partitions(rows(spark, (2, 20)), [(2,)]).append(rows(spark, (1, 4)))
+    with stopped_before_publishing(table.location):
+        table.replace(rows(spark, (9, 9)))
+    named = spark.newSession().table("default.followed")
+    assert bag(named) == bag([(1, 1), (None, 3), (2, 20), (1, 4)])
+
+
+def test_the_newest_version_is_found_among_any_number(spark, tmp_path):
+    for number in range(1, 20):
+        assert files.last_number(spark, str(tmp_path)) == number - 1
+        Path(files.numbered(str(tmp_path), number)).touch()
+
+
 def test_scratch_lives_in_the_shared_folder_and_staged_files_are_removed(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark))
     with staged(rows(spark, (1, 1))) as kept:

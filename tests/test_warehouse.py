@@ -8,8 +8,9 @@ from martforge.functions.business import customer_segment, price_tier
 from martforge.session import literal_rows
 from martforge.sources.schemas import CUSTOMERS, LOOKUPS, ORDERS, PRODUCTS
 from martforge.warehouse import models, queries
-from martforge.warehouse.build import MARTS, Warehouse
+from martforge.warehouse.build import Warehouse
 from martforge.warehouse.environments import Sources, Target
+from martforge.warehouse.names import MARTS, CatalogSchemas
 from tests.support import (
     bag,
     customer,
@@ -144,5 +145,21 @@ def test_a_build_refuses_unknown_models_and_mistyped_sources(sources, location):
 
 
 def test_marts_can_be_named_in_the_catalog(spark, sources, location):
-    Warehouse(Target.LEGACY, sources, location, "orc", catalog_database="default").build(["core"])
+    schemas = CatalogSchemas(marts="default")
+    Warehouse(Target.LEGACY, sources, location, "orc", schemas).build(["core"])
     assert spark.sql("SELECT sum(order_total) FROM default.fact_orders").first()[0] == 1220
+
+
+def test_a_lasting_staging_view_follows_its_source_and_normalises_times(spark, sources, location):
+    times = {
+        "created_at": F.lit("2024-03-10 02:30:00.5"),
+        "updated_at": F.timestamp_seconds(F.lit(0)),
+    }
+    orders, path = sources.orders.withColumns(times), f"{location}/raw"
+    orders.write.parquet(path)
+    given, in_sql = sources._replace(orders=orders), {"orders": f"parquet.`{path}`"}
+    warehouse = Warehouse(Target.LEGACY, given, location, "parquet", CatalogSchemas(), in_sql)
+    staged = warehouse.build(["staging"]).relation("stg_orders")
+    orders.write.mode("append").parquet(path)
+    named = spark.newSession().table("staging.stg_orders")
+    assert (named.dtypes, bag(named)) == (staged.dtypes, bag(staged.union(staged)))
