@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.functions.dates import utc_instant
 from martforge.functions.numbers import ratio
 from martforge.migration.forms import Form, is_in_form
-from martforge.migration.unload import unloaded_fields
+from martforge.migration.unload import layouts, unloaded_fields, unloaded_records
 from martforge.operators.joins import join_lookup, join_skewed
 from martforge.operators.rows import union_all
 from martforge.sources.schemas import TABLE_KEY
@@ -21,6 +22,7 @@ _COLUMN = [*TABLE_KEY, "column_id", "column_name"]
 _NUMBERS = (Form.INT, Form.BIGINT, Form.DECIMAL, Form.DOUBLE)
 _TIMES = (Form.DATE, Form.TIMESTAMP)
 _IDENTIFIERS = (Form.INT, Form.BIGINT, Form.TEXT)
+_ID_NAME = "(?i:(^|_)(id|key|no|code|sku))$|[a-z](Id|ID|Key|No|Code)$"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,10 @@ class Evidence:
     least_chance_repeats: float = 3
     most_accepted_values: int = 12
     least_rows_per_accepted_value: int = 5
+    # A range leaves out what lies so many times the middle 80% of the values beyond those.
+    outlier_spreads: float = 5
+    # What is left of a suggestion's confidence when the column's name speaks against it.
+    doubtful_name_weight: float = 0.5
 
 
 def suggest_checks(
@@ -44,47 +50,52 @@ def suggest_checks(
     """Suggest keys, required columns, accepted values, ranges and relationships.
 
     ``check_name`` and the JSON ``settings`` are those of a check declaration. ``confidence`` is
-    the estimated chance that a further row passes. Values that cannot be converted are ignored.
+    the estimated chance that a further row passes, lowered where a key is not named like one, or
+    a list or range is. Names decide nothing else. Values that cannot be converted are ignored.
     """
     is_usable = is_in_form(F.col("value"), F.col("form"), F.col("precision"), F.col("scale"))
     fields = unloaded_fields(lines, dictionary_columns).where(F.isnull("value") | is_usable)
-    values = materialize(fields.groupBy(*_COLUMN, "form", "value").count())
+    values = materialize(fields.groupBy(*_COLUMN, "place", "form", "value").count())
+    values = values.withColumn("magnitude", _magnitude())
     columns = materialize(_column_figures(values).where(F.col("filled") >= evidence.least_rows))
-    values = values.where(F.isnotnull("value")).drop("form")
-
-    filled, distinct = F.col("filled"), F.col("distinct")
-    is_named_as_id = F.col("column_name").rlike("(?i)(^|_)(id|key|no|code)$")
-    identifiers = columns.where(F.col("form").isin(*_IDENTIFIERS))
-    keys = identifiers.where(is_named_as_id & _is_unique_by_design(evidence))
-    codes = identifiers.where(
-        (distinct <= evidence.most_accepted_values)
-        & (filled >= distinct * evidence.least_rows_per_accepted_value)
-    )
+    values = values.where(F.isnotnull("value")).drop("place", "form")
+
+    is_key = F.col("form").isin(*_IDENTIFIERS) & _is_unique_by_design(evidence)
+    keys, records = columns.where(is_key), unloaded_records(lines, layouts(dictionary_columns))
     suggestions = [
-        _suggest(keys, "unique", filled, filled - distinct),
-        _two_column_keys(fields.where(is_named_as_id), keys),
+        _suggest(keys, "unique", F.col("filled"), F.col("filled") - F.col("distinct")),
+        _two_column_keys(records, columns, evidence),
         _required(columns, evidence),
-        _accepted_values(values, codes.where(~is_named_as_id), evidence),
-        _ranges(columns.where(~is_named_as_id)),
+        _accepted_values(values, columns.where(F.col("form").isin(*_IDENTIFIERS)), evidence),
+        _ranges(values, columns.where(~is_key), evidence),
         _relationships(values, keys),
     ]
     judged, passing = F.col("rows_judged"), F.col("rows_judged") - F.col("rows_failing")
     is_kept = (judged >= evidence.least_rows) & (passing >= evidence.least_passing_share * judged)
+    kind, is_named_as_id = F.col("check_name"), F.col("column_name").rlike(_ID_NAME)
+    is_doubtful = F.when(is_named_as_id, kind.isin("accepted_values", "in_range")).otherwise(
+        kind.isin("unique", "relationships")
+    )
+    weight = F.when(is_doubtful, evidence.doubtful_name_weight).otherwise(1.0)
     kept = union_all(suggestions).where(is_kept)
-    return kept.withColumn("confidence", ratio(passing + 1, judged + 2))
+    return kept.withColumn("confidence", ratio(passing + 1, judged + 2) * weight)
+
+
+def _magnitude() -> Column:
+    """A number or a time as a double; null for any other value."""
+    value, form = F.col("value"), F.col("form")
+    moment = F.unix_micros(utc_instant(value.try_cast("timestamp_ntz")))
+    return F.when(form.isin(*_NUMBERS), value.try_cast("double")).when(form.isin(*_TIMES), moment)
 
 
 def _column_figures(values: DataFrame) -> DataFrame:
-    value = F.col("value")
-    number = F.when(F.col("form").isin(*_NUMBERS), value.try_cast("double"))
-    ordered = F.when(value.isNotNull(), F.struct(number, value))
-    return values.groupBy(*_COLUMN, "form").agg(
+    """``deciles`` are those of the distinct values, so even a frequent filler counts only once."""
+    return values.groupBy(*_COLUMN, "place", "form").agg(
         F.sum("count").alias("rows"),
-        F.sum(F.when(value.isNotNull(), F.col("count"))).alias("filled"),
-        F.count(value).alias("distinct"),
-        F.min(ordered)["value"].alias("least"),
-        F.max(ordered)["value"].alias("greatest"),
-        (F.max(number) - F.min(number) + 1).alias("span"),
+        F.sum(F.when(F.isnotnull("value"), F.col("count"))).alias("filled"),
+        F.count("value").alias("distinct"),
+        F.percentile_approx("magnitude", [0.1, 0.9]).alias("deciles"),
+        (F.max("magnitude") - F.min("magnitude") + 1).alias("span"),
     )
 
 
@@ -96,21 +107,41 @@ def _is_unique_by_design(evidence: Evidence) -> Column:
     return is_nearly_unique & (chance_repeats >= evidence.least_chance_repeats)
 
 
-def _two_column_keys(id_fields: DataFrame, keys: DataFrame) -> DataFrame:
-    """In tables without a key of one column, try the first two columns together."""
-    leading = id_fields.where((F.col("place") < 2) & F.isnotnull("value"))
-    unkeyed = join_lookup(leading, keys.select(*TABLE_KEY), TABLE_KEY, "left_anti")
-    field = F.struct("column_id", "column_name", "value")
-    pairs = (
-        unkeyed.groupBy(*TABLE_KEY, "line_id")
-        .agg(F.min(field).alias("first"), F.max(field).alias("second"))
-        .where(F.col("first") != F.col("second"))
-        .select(*TABLE_KEY, "first.*", F.col("second.column_name").alias("partner"), "second")
-        .groupBy(*_COLUMN, "partner")
-        .agg(F.count("*").alias("filled"), F.count_distinct("value", "second").alias("different"))
+def _two_column_keys(records: DataFrame, columns: DataFrame, evidence: Evidence) -> DataFrame:
+    """Try any two columns of a table, wherever they stand, that their distinct counts allow.
+
+    Neither may be unique alone. They must have enough combinations to tell all rows apart, yet so
+    few that chance would repeat some, beyond the usual faults; and far fewer must really repeat.
+    """
+    rows, distinct, share = F.col("rows"), F.col("distinct"), evidence.least_passing_share
+    parts = columns.where(
+        F.col("form").isin(*_IDENTIFIERS, Form.DATE)
+        & (F.col("filled") >= share * rows)
+        & (distinct < share * rows)
+    )
+    partners = parts.select(*TABLE_KEY, F.struct("place", "column_name", distinct).alias("partner"))
+    combinations = distinct.cast("double") * F.col("partner.distinct")
+    by_chance = rows + combinations * F.expm1(-rows / combinations)
+    noticeable = F.greatest(F.lit(evidence.least_chance_repeats), evidence.fault_share * rows)
+    candidates = materialize(
+        parts.join(partners, list(TABLE_KEY))
+        .where((F.col("place") < F.col("partner.place")) & (combinations >= share * rows))
+        .where(by_chance >= noticeable)
+        .select(*_COLUMN, "place", "partner", by_chance.alias("by_chance"))
     )
-    repeats = pairs.filled - pairs.different
-    return _suggest(pairs, "unique", pairs.filled, repeats, together_with=F.array("partner"))
+    first, second = (F.get("fields", place) for place in ("place", "partner.place"))
+    pair = [*_COLUMN, "partner", "by_chance"]
+    counted = (
+        join_lookup(records.select(*TABLE_KEY, "fields"), candidates, TABLE_KEY, "inner")
+        .where((first != "") & (second != ""))
+        .groupBy(*pair, first.alias("first"), second.alias("second"))
+        .count()
+        .groupBy(*pair)
+        .agg(F.sum("count").alias("filled"), (F.sum("count") - F.count("*")).alias("repeats"))
+        .where(F.col("repeats") * evidence.least_chance_repeats < F.col("by_chance") - 1)
+    )
+    partner = F.array("partner.column_name")
+    return _suggest(counted, "unique", F.col("filled"), F.col("repeats"), together_with=partner)
 
 
 def _required(columns: DataFrame, evidence: Evidence) -> DataFrame:
@@ -125,25 +156,41 @@ def _required(columns: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def _accepted_values(values: DataFrame, codes: DataFrame, evidence: Evidence) -> DataFrame:
-    """The common values of the columns in ``codes``, which have only a few values each."""
-    rows = F.col("count")
-    is_common = (rows > 1) & (rows >= evidence.fault_share * F.col("filled"))
+def _accepted_values(values: DataFrame, columns: DataFrame, evidence: Evidence) -> DataFrame:
+    """List a column's common values if they are few, however many rare ones there are."""
+    rows, filled, listed = F.col("count"), F.col("filled"), F.size("common")
+    is_common = (rows > 1) & (rows >= evidence.fault_share * filled)
     lists = (
-        join_lookup(values, codes.select(*_COLUMN, "filled"), _COLUMN, "inner")
-        .groupBy(*_COLUMN, "filled")
+        join_lookup(values, columns.select(*_COLUMN, filled), _COLUMN, "inner")
+        .groupBy(*_COLUMN, filled)
         .agg(
             F.array_sort(F.collect_list(F.when(is_common, F.col("value")))).alias("common"),
             F.zeroifnull(F.sum(F.when(~is_common, rows))).alias("rare"),
         )
+        .where(listed <= evidence.most_accepted_values)
+        .where(filled >= listed * evidence.least_rows_per_accepted_value)
+    )
+    return _suggest(lists, "accepted_values", filled, F.col("rare"), values=F.col("common"))
+
+
+def _ranges(values: DataFrame, columns: DataFrame, evidence: Evidence) -> DataFrame:
+    """The least and greatest value that are no outliers, and the number of rows that are."""
+    low, high = F.col("deciles")[0], F.col("deciles")[1]
+    reach = evidence.outlier_spreads * (high - low)
+    is_inside = F.col("magnitude").between(low - reach, high + reach)
+    ordered = F.when(is_inside, F.struct("magnitude", "value"))
+    measures = columns.where(F.isnotnull("deciles")).select(*_COLUMN, "filled", "deciles")
+    found = (
+        join_lookup(values, measures, _COLUMN, "inner")
+        .groupBy(*_COLUMN, "filled")
+        .agg(
+            F.min(ordered)["value"].alias("least"),
+            F.max(ordered)["value"].alias("greatest"),
+            F.zeroifnull(F.sum(F.when(~is_inside, F.col("count")))).alias("outside"),
+        )
     )
-    return _suggest(lists, "accepted_values", lists.filled, lists.rare, values=lists.common)
-
-
-def _ranges(columns: DataFrame) -> DataFrame:
-    measures = columns.where(F.col("form").isin(*_NUMBERS, *_TIMES))
     limits = {"at_least": F.col("least"), "at_most": F.col("greatest")}
-    return _suggest(measures, "in_range", F.col("filled"), **limits)
+    return _suggest(found, "in_range", F.col("filled"), F.col("outside"), **limits)
 
 
 def _relationships(values: DataFrame, keys: DataFrame) -> DataFrame:

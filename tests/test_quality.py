@@ -8,11 +8,11 @@ import pytest
 from martforge.errors import ConfigurationError, ValidationFailed
 from martforge.quality import checks, queries
 from martforge.quality.declarations import KINDS, parse_checks, warehouse_checks
-from martforge.quality.suite import count_failures
+from martforge.quality.suite import Mirror, count_failures
 from martforge.session import literal_rows
 from martforge.sources.readers import read_source
 from martforge.sources.tables import Table
-from tests.support import bag, customer, order, plan, product, read_records, write_tables
+from tests.support import bag, customer, order, plan, product, read_records, unload, write_tables
 
 
 def test_the_standard_checks():
@@ -133,6 +133,55 @@ def test_dominant_values_are_within_the_error_bound(spark, request, tables):
         assert abs(row.approx_rows - exact[value]) <= 0.0005 * len(orders)
 
 
+def suggested(spark, folder, layouts, lines, least_confidence: float = 0) -> dict:
+    """The settings and the failing rows of each suggestion, by column and kind."""
+    rows = queries.suggest_checks(spark, write_tables(folder, **unload(layouts, lines))).collect()
+    return {
+        (f"{row.table_name}.{row.column_name}", row.check_name): (
+            json.loads(row.settings),
+            row.rows_failing,
+        )
+        for row in rows
+        if row.confidence >= least_confidence
+    }
+
+
+def test_suggestions_depend_on_neither_position_nor_name_nor_rare_faults(spark, tmp_path):
+    layouts = {
+        "goods": {"article": "VARCHAR"},
+        "lines": {"total": "DECIMAL", "status": "CHAR", "article": "VARCHAR", "depot": "INT"},
+    }
+    # Made-up faults: fifty different typos, and one filler among the totals.
+    statuses = [f"typo {n}" if n < 50 else ("open", "paid", "void")[n // 1000] for n in range(3000)]
+    totals = ["99999999.99", *(f"{n % 100}.50" for n in range(1, 3000))]
+    lines = [("goods", f"A{n}") for n in range(600)]
+    lines += [("lines", f"{totals[n]}|{statuses[n]}|A{n // 5}|{n % 5}") for n in range(3000)]
+    found = suggested(spark, tmp_path, layouts, lines)
+    assert {key: value for key, value in found.items() if key[1] != "not_null"} == {
+        ("goods.article", "unique"): ({}, 0),
+        ("lines.total", "in_range"): ({"at_least": "0.50", "at_most": "99.50"}, 1),
+        ("lines.status", "accepted_values"): ({"values": ["open", "paid", "void"]}, 50),
+        ("lines.article", "unique"): ({"together_with": ["depot"]}, 0),
+        ("lines.article", "relationships"): ({"to": "goods", "field": "article"}, 0),
+        ("lines.depot", "accepted_values"): ({"values": list("01234")}, 0),
+        ("lines.depot", "in_range"): ({"at_least": "0", "at_most": "4"}, 0),
+    }
+
+
+def test_a_view_shares_the_scans_of_its_source_and_row_checks_explode_nothing(spark, small_dir):
+    orders = read_source(spark, small_dir, "src_orders")
+    relations = {"source": orders, "view": orders.withColumn("order_total", orders.order_id + None)}
+    columns = [(checks.Unique, "order_id"), *((checks.NotNull, c) for c in orders.columns[:3])]
+    declared = [kind(table, column) for table in relations for kind, column in columns]
+    mirrors = {"view": Mirror("source", changed={"order_total"})}
+    shared = count_failures(relations.get, declared, mirrors)
+    assert (plan(shared).count("FileScan"), plan(shared).count("Generate explode")) == (2, 1)
+    assert bag(shared) == bag(count_failures(relations.get, declared))
+
+    changed = count_failures(relations.get, [checks.NotNull("view", "order_total")], mirrors)
+    assert "Generate explode" not in plan(changed) and changed.first().failures == orders.count()
+
+
 def test_planted_rules_are_suggested_despite_some_dirt(spark, tmp_path):
     layouts = {
         "accounts": {"account_id": "BIGINT", "tier": "CHAR", "note": "VARCHAR"},
@@ -144,26 +193,7 @@ def test_planted_rules_are_suggested_despite_some_dirt(spark, tmp_path):
     lines += [("parts", f"{n // 3}|{n % 3}|{n * 7919}") for n in range(30)]
     # Made-up faults: a repeated key with a stray tier, an orphan with a bad amount, a short line.
     lines += [("accounts", "7|?|x"), ("entries", "200|777|1,5"), ("entries", "201|1")]
-    data_dir = write_tables(
-        tmp_path,
-        dict_columns=[
-            {"database_name": "d", "table_name": table, "column_id": n}
-            | {"column_name": name, "column_type": kind}
-            for table, layout in layouts.items()
-            for n, (name, kind) in enumerate(layout.items())
-        ],
-        unload_lines=[
-            {"line_id": n, "database_name": "d", "table_name": table, "line_text": text}
-            for n, (table, text) in enumerate(lines)
-        ],
-    )
-    found = {
-        (f"{row.table_name}.{row.column_name}", row.check_name): (
-            json.loads(row.settings),
-            row.rows_failing,
-        )
-        for row in queries.suggest_checks(spark, data_dir).collect()
-    }
+    found = suggested(spark, tmp_path, layouts, lines, least_confidence=0.6)
     required = {column for column, kind in found if kind == "not_null"}
     assert len(required) == 8 and "accounts.note" not in required
     assert {key: value for key, value in found.items() if key[1] != "not_null"} == {
