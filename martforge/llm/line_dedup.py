@@ -3,7 +3,8 @@
 Texts are cut into chunks of lines wherever a rolling hash over the last lines' hashes hits. The
 cuts depend on nearby content only, so a passage is cut alike wherever it stands, apart from its
 edges. Chunks whose hash is repeated are then compared byte by byte, and all but the first
-occurrence, by ``doc_id`` and position, are removed. A single repeated line is never enough.
+occurrence, by ``doc_id`` and position, are removed. A single repeated line is never enough, and
+the first occurrence of every line stays.
 
 Lines end at line feeds. Blank ones are not counted, and go with the line before them. A null id
 comes first. Rows with the same id and text are one document and get the same result. Null and
@@ -12,6 +13,7 @@ empty texts stay as they are.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,45 +27,62 @@ from martforge.operators.joins import join_lookup
 from martforge.sources.scratch import materialize
 
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, (1 << 61) - 1
-# Lines ``lead`` to ``last`` are compared. Lines ``first`` to before ``end`` would be removed.
-_SPAN = ("lead", "last", "first", "end")
+# Lines ``first`` to ``last`` are compared. Blank ones may follow them, up to before ``end``.
+_SPAN = ("first", "last", "end")
 _CHUNK = pa.struct([("hash", pa.int64()), *((name, pa.int32()) for name in _SPAN)])
 
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts after one line in ``period``, as chosen by the hash of the last ``window`` lines.
+    """Cuts where the hash of the last ``window`` lines leaves a given remainder by ``period``.
 
-    A chunk has ``min_lines`` to ``max_lines`` lines. A shorter rest at the end of a text is
-    compared together with the lines before it.
+    Each remainder gives one cutting of the whole text. All are used, so where one has a chunk
+    across the edge of a passage, another may not. A chunk has ``min_lines`` to ``max_lines``
+    lines. A shorter rest at the end of a text is made up to that with the lines before it.
     """
 
     window: int = 2
     period: int = 2
     min_lines: int = 2
-    max_lines: int = 8
+    max_lines: int = 4
 
     def __post_init__(self):
         if min(self.window, self.period) < 1 or not 2 <= self.min_lines <= self.max_lines:
             raise ConfigurationError(f"cannot cut chunks of several lines with {self}")
 
-    def chunks(self, text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
+    def chunks(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
         """The hash and the span of each chunk, in line numbers from 0."""
         lines = text.split(b"\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
         if len(filled) < self.min_lines:
             return
-        hashes = [xxh3_64_intdigest(lines[number]) for number in filled]
-        leaving, weight = [0] * self.window + hashes, pow(_BASE, self.window, _MODULUS)
-        bounds, rolling, start = [*filled, len(lines)], 0, 0
-        for end, (new, old) in enumerate(zip(hashes, leaving), 1):
-            rolling = (rolling * _BASE + new - old * weight) % _MODULUS
-            hits = rolling % self.period == 0 and end - start >= self.min_lines
-            if hits or end - start == self.max_lines or end == len(filled):
-                lead, last = bounds[min(start, end - self.min_lines)], bounds[end - 1]
-                content_hash = _chunk_hash(b"\n".join(lines[lead : last + 1]))
-                yield content_hash, lead, last, bounds[start], bounds[end]
-                start = end
+        remainders = self._remainders([xxh3_64_intdigest(lines[number]) for number in filled])
+        cuttings = (self._cuts(remainders, wanted) for wanted in range(self.period))
+        spans = {
+            (min(start, end - self.min_lines), end)
+            for cuts in cuttings
+            for start, end in pairwise(cuts)
+        }
+        bounds = [*filled, len(lines)]
+        for start, end in sorted(spans):
+            first, last = bounds[start], bounds[end - 1]
+            content_hash = xxh3_64_intdigest(b"\n".join(lines[first : last + 1])) >> 1
+            yield content_hash, first, last, bounds[end]
+
+    def _remainders(self, hashes: list[int]) -> list[int]:
+        """For each line, the polynomial hash of the window that ends there, modulo the period."""
+        weight, rolling, remainders = pow(_BASE, self.window, _MODULUS), 0, []
+        for entering, leaving in zip(hashes, [0] * self.window + hashes):
+            rolling = (rolling * _BASE + entering - leaving * weight) % _MODULUS
+            remainders.append(rolling % self.period)
+        return remainders
+
+    def _cuts(self, remainders: list[int], wanted: int) -> list[int]:
+        cuts = [0]
+        for end, remainder in enumerate(remainders[:-1], 1):
+            if end - cuts[-1] >= (self.min_lines if remainder == wanted else self.max_lines):
+                cuts.append(end)
+        return [*cuts, len(remainders)]
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -96,7 +115,7 @@ def _rewritten(docs: DataFrame, chunker: Chunker) -> DataFrame:
 
     numbers = F.transform("spans", lambda span: F.sequence(span["first"], span["end"] - 1))
     rewritten = F.when(F.col("removed").isNotNull(), let(_lines(), remaining))
-    return rows.withColumn("removed", F.flatten(numbers)).select(
+    return rows.withColumn("removed", F.array_distinct(F.flatten(numbers))).select(
         "key",
         "doc",
         rewritten.otherwise(F.col("doc.text")).alias("text"),
@@ -110,7 +129,7 @@ def _suspects(docs: DataFrame, chunker: Chunker) -> DataFrame:
     def cut(texts: TextBlock) -> pa.Array:
         return pa.array([list(chunker.chunks(text)) for text in texts], pa.list_(_CHUNK))
 
-    result = "chunks array<struct<hash: long, lead: int, last: int, first: int, end: int>>"
+    result = "chunks array<struct<hash: long, first: int, last: int, end: int>>"
     per_text = map_texts(docs, F.col("text"), [document_key()], cut, result)
     chunks = materialize(per_text.select("key", F.inline("chunks")))
     repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"))
@@ -123,7 +142,7 @@ def _first_occurrences(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     def contents(lines: Column) -> Column:
         def content(span: Column) -> Column:
-            compared = F.slice(lines, span["lead"] + 1, span["last"] - span["lead"] + 1)
+            compared = F.slice(lines, span["first"] + 1, span["last"] - span["first"] + 1)
             return F.struct(span.alias("span"), F.array_join(compared, "\n").alias("content"))
 
         return F.transform("spans", content)
@@ -143,7 +162,3 @@ def _by_document(spans: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     return F.split(F.col("doc.text").cast("string"), "\n")
-
-
-def _chunk_hash(content: bytes) -> int:
-    return xxh3_64_intdigest(content) >> 1

@@ -10,8 +10,8 @@ def in_one_pass(records, chunker=Chunker()) -> list[tuple]:
     distinct = {(record["doc_id"], record["text"]) for record in records}
     for doc_id, text in sorted(distinct, key=lambda pair: (pair[0] is not None, pair[0] or 0)):
         lines, removed = (text or "").split("\n"), set()
-        for _, lead, last, first, end in chunker.chunks((text or "").encode()):
-            if (content := tuple(lines[lead : last + 1])) in seen:
+        for _, first, last, end in chunker.chunks((text or "").encode()):
+            if (content := tuple(lines[first : last + 1])) in seen:
                 removed.update(range(first, end))
             seen.add(content)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -24,12 +24,16 @@ def test_cuts_resist_a_shift():
     alone = {chunk[0] for chunk in Chunker().chunks(passage.encode())}
     for lines in range(1, 9):
         shifted = f"{prose(lines, 12 * lines)}\n{passage}".encode()
-        assert len(alone - {chunk[0] for chunk in Chunker().chunks(shifted)}) <= 4 < len(alone) / 5
+        lost = alone - {chunk[0] for chunk in Chunker().chunks(shifted)}
+        assert len(lost) <= 4 * Chunker().period < len(alone) / 5
 
 
 def test_the_job_matches_a_pass_through_all_documents(spark, medium_dir):
-    expected = in_one_pass(read_records(medium_dir, "documents"))
+    records = read_records(medium_dir, "documents")
+    expected = in_one_pass(records)
     assert bag(queries.deduplicated_lines(spark, medium_dir)) == bag(expected)
+    before = {line for record in records for line in record["text"].split("\n") if words(line)}
+    assert before <= {line for _, text, _ in expected for line in text.split("\n")}
 
 
 def test_shared_passages_go_but_not_own_or_single_lines(spark):
@@ -41,7 +45,7 @@ def test_shared_passages_go_but_not_own_or_single_lines(spark):
     assert left.pop(2) == texts[2]
     for doc_id, text in left.items():
         assert {*own[doc_id], footer} <= set(text.split("\n"))
-        assert len(set(passage.split("\n")) & set(text.split("\n"))) <= 10
+        assert len(set(passage.split("\n")) & set(text.split("\n"))) <= 6
 
 
 def test_equal_hashes_alone_remove_nothing(spark):
