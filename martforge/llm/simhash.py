@@ -25,7 +25,7 @@ from martforge.llm.bit_slices import group_roots
 from martforge.llm.corpus import document_key, with_decisions
 from martforge.llm.tasks import TextBlock, map_texts
 from martforge.operators.graphs import connected_components
-from martforge.operators.joins import join_lookup
+from martforge.operators.joins import join_lookup, join_skewed
 from martforge.operators.rows import union_all
 from martforge.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ class SimHash:
         return int.from_bytes(np.packbits(2 * ones > shingles), "little")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
-        """Pairs ``src``, ``dst`` that connect the ``fingerprint`` values as all close pairs do."""
+        """Pairs ``src``, ``dst`` that connect distinct fingerprints as all close pairs would."""
         members = self._buckets(fingerprints).repartition("bucket").sortWithinPartitions("bucket")
         return members.mapInArrow(self._link_buckets, "src long, dst long")
 
@@ -95,23 +95,26 @@ class SimHash:
 
         rows = map_texts(docs, F.col("text"), [document_key()], measure, "fingerprint long")
         rows = materialize(rows)
-        components = connected_components(self.links(rows))
-        linked = materialize(components.select(F.col("node").alias("fingerprint"), "component"))
-        labelled = join_lookup(rows, linked, ["fingerprint"])
-        labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-        first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-        size = F.count("*").alias("rows")
-        leaders = labelled.groupBy("component").agg(first.alias("leader"), size)
-        shared = materialize(leaders.where("rows > 1").drop("rows"))
-        led = join_lookup(labelled, shared, ["component"])
-        return led.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
+        # Each fingerprint's first row, with null ids last, stands for all that have it.
+        first, size = F.min(F.struct(F.isnull("key.doc_id").alias("last"), "key")), F.count("*")
+        distinct = rows.groupBy("fingerprint").agg(first.alias("first"), size.alias("rows"))
+        distinct = materialize(distinct)
+        components = connected_components(self.links(distinct))
+        shared = materialize(
+            distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
+            .where("rows > 1 OR component IS NOT NULL")
+            .selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
+        )
+        leaders = shared.groupBy("component").agg(F.min("first")["key"].alias("leader"))
+        led = join_skewed(shared, leaders, ["component"]).select("fingerprint", "leader")
+        rows = join_skewed(rows, led, ["fingerprint"], "left")
+        return rows.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
 
     def _buckets(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs of ``bucket`` and ``fingerprint``, such that close fingerprints share a bucket."""
         value, mask = F.col("fingerprint"), F.col("mask")
         varying = F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying")
-        distinct = materialize(fingerprints.select(value).distinct())
-        members, settled = distinct.select(F.lit(0).cast("long").alias("bucket"), value), []
+        members, settled = fingerprints.select(F.lit(0).cast("long").alias("bucket"), value), []
         while True:
             sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying)
             crowded = sizes.where(F.col("size") > self.bucket_size)

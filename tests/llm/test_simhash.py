@@ -66,7 +66,7 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius, monkeypa
 def test_dividing_crowded_buckets_loses_no_link(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     values = clustered(1200, 1).view(np.int64).tolist()
-    rows = literal_rows(spark, [(value,) for value in values], "fingerprint long")
+    rows = literal_rows(spark, [(value,) for value in set(values)], "fingerprint long")
     links = SimHash(bucket_size=48).links(rows).collect()
     assert least_reachable(values, links) == plain_components(values)
 
