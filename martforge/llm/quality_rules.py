@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martforge.errors import ConfigurationError
 from martforge.llm.corpus import document_id, or_empty
 from martforge.llm.text_signals import text_counts
-from martforge.operators.joins import join_lookup
+from martforge.operators.joins import join_lookup, join_skewed
 from martforge.sources.scratch import materialize
 
 
@@ -108,7 +108,7 @@ class QualityRules:
         """
         quality, good = F.col("quality").cast("double"), F.col("is_good")
         verdicts = labels.groupBy(document_id()).agg(F.bool_or(quality == 1).alias("is_good"))
-        labelled = join_lookup(measured, materialize(verdicts), ["doc_id"])
+        labelled = join_skewed(measured, verdicts, ["doc_id"], "left")
         counts = materialize(
             labelled.groupBy("stratum", "level").agg(
                 F.count_if(good & ~F.col("base_failed")).alias("good"),
