@@ -1,10 +1,9 @@
-import inspect
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from martforge.llm import queries
+from martforge.llm.__main__ import JOBS, main
 from martforge.sources.scratch import materialize
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -16,9 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import write_parquet
-
-JOBS = [job for job in vars(queries).values() if inspect.getmodule(job) is queries]
+from tests.support import read_records, write_parquet
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
@@ -59,7 +56,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert set(tokens.values()) == {0}
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     tables = {
         "documents": DOCUMENTS,
@@ -69,3 +66,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name, schema in tables.items():
         write_parquet(tmp_path / f"{name}.parquet", schema, [])
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, location):
+    main(["url_verdicts", small_dir, location])
+    assert spark.read.parquet(location).count() == len(read_records(small_dir, "pages"))
