@@ -5,6 +5,9 @@ the last return the columns that they were given. Null, empty, very long and rep
 results that each stage's operator states, and an empty table gives an empty one.
 """
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.llm import settings
@@ -13,7 +16,8 @@ from martforge.llm.language_id import LanguageIdentifier
 from martforge.llm.line_dedup import without_repeated_chunks
 from martforge.llm.packing import pack, with_checksums
 from martforge.llm.trigrams import TrigramModel
-from martforge.sources.scratch import materialize
+from martforge.session import create_session
+from martforge.sources.scratch import materialize, staged
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +56,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet in the shared scratch folder, and removed once the next one is
+    complete. So a lost executor repeats part of one stage at most.
+    """
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as stored:
+        for _, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(create_session(), args.data_dir).write.parquet(args.output)
