@@ -11,7 +11,7 @@ The rules, which ``martforge.history.replay`` follows as well:
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -111,38 +111,46 @@ class Snapshot:
         if not self.table.exists():
             self.table.replace(first_versions(like.limit(0), self.key))
 
+    def apply(self, extract: DataFrame, extracted_at: datetime, notes: dict | None = None) -> None:
+        """Merge one full extract. One that was already merged is skipped; an older one fails."""
+        for run_no in self._runs_for([extracted_at]):
+            stamp = {"extracted_at": wall_clock(extracted_at), "run_no": F.lit(run_no)}
+            self._set_unusable_aside(extract.withColumns(stamp), [run_no])
+            self._merge(extract, extracted_at, notes or {})
+
     def apply_all(self, extracts: DataFrame, moments: Sequence[datetime]) -> None:
-        """Merge, oldest first, the extracts whose ``extracted_at`` is one of ``moments``.
+        """``apply``, oldest first, the extracts whose ``extracted_at`` is one of ``moments``.
 
         One scan sorts the new ones into folders of their own, so no merge reads another's rows.
         """
-        pending = sorted(set(moments).difference(self.merged_extracts))
-        if not pending:
-            self.create_if_missing(extracts.drop("extracted_at"))
-            return self.table.refresh_views()
-        times = list(map(wall_clock, pending))
-        number = F.array_position(F.array(*times), F.col("extracted_at"))
-        new = extracts.where(F.col("extracted_at").isin(times)).withColumn("extract_no", number)
-        with staged(new.drop("extracted_at"), partition_by=["extract_no"]) as stored:
-            for place, moment in enumerate(pending, 1):
-                self.apply(stored.where(F.col("extract_no") == place).drop("extract_no"), moment)
-
-    def apply(self, extract: DataFrame, extracted_at: datetime, notes: dict | None = None) -> None:
-        """Merge one full extract. One that was already merged is skipped; an older one fails."""
+        columns = extracts.drop("extracted_at").columns
+        if not (runs := self._runs_for(moments)):
+            return self.create_if_missing(extracts.select(*columns))
+        times = {run_no: wall_clock(moment) for run_no, moment in runs.items()}
+        number = F.coalesce(*(F.when(F.col("extracted_at") == times[n], n) for n in times))
+        new = extracts.where(F.col("extracted_at").isin(*times.values()))
+        with staged(new.withColumn("run_no", number), partition_by=["run_no"]) as stored:
+            self._set_unusable_aside(stored.select(*columns, "extracted_at", "run_no"), runs)
+            for run_no, moment in runs.items():
+                self._merge(stored.where(F.col("run_no") == run_no).select(*columns), moment, {})
+
+    def _runs_for(self, moments: Sequence[datetime]) -> dict[int, datetime]:
+        """The extracts that the history lacks, by the numbers of the runs that will merge them."""
         applied = self.merged_extracts
-        if extracted_at in applied:
-            log.info("the extract of %s is already in the history", extracted_at)
+        pending = sorted(set(moments).difference(applied))
+        if applied and pending and pending[0] < applied[-1]:
+            raise ValidationFailed(f"the extract of {pending[0]} is older than the history")
+        if applied and not pending:
+            log.info("the history already holds every given extract")
             self.table.refresh_views()
-            return
-        if applied and extracted_at < applied[-1]:
-            raise ValidationFailed(f"the extract of {extracted_at} is older than the history")
+        return dict(enumerate(pending, len(applied) + 1))
 
-        run_no = len(applied) + 1
-        unusable = extract.where(F.isnull("updated_at") | F.isnull(self.key))
-        stamp = {"extracted_at": wall_clock(extracted_at), "run_no": F.lit(run_no)}
-        self.set_aside.replace_partitions(unusable.withColumns(stamp), [(run_no,)])
+    def _set_unusable_aside(self, rows: DataFrame, run_numbers: Iterable[int]) -> None:
+        unusable = rows.where(F.isnull("updated_at") | F.isnull(self.key))
+        self.set_aside.replace_partitions(unusable, [(run_no,) for run_no in run_numbers])
 
-        extract = extract.where(F.isnotnull(self.key))
+    def _merge(self, extract: DataFrame, extracted_at: datetime, notes: dict) -> None:
+        applied, extract = self.merged_extracts, extract.where(F.isnotnull(self.key))
         if applied:
             latest = self.table.read().where("is_latest")
             deleted_at = extracted_at if self.hard_deletes else None
@@ -150,4 +158,4 @@ class Snapshot:
         else:
             versions = first_versions(extract, self.key)
         extracts = [moment.isoformat() for moment in (*applied, extracted_at)]
-        self.table.replace_partitions(versions, [(True,)], {**(notes or {}), "extracts": extracts})
+        self.table.replace_partitions(versions, [(True,)], {**notes, "extracts": extracts})

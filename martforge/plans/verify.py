@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.bags import count_copies, side_by_side
-from martforge.operators.joins import join_lookup
 from martforge.operators.rows import union_all, union_labelled
 from martforge.outcome import Outcome, pass_if
 from martforge.quality.checks import Check
@@ -88,7 +87,8 @@ def expected_counts(
             return counts.withColumn("enriched", F.col("count"))
         matches = lookups[lookup].groupBy(key).agg(F.count("*").alias("matches"))
         enriched = F.col("count") * F.coalesce("matches", F.lit(1))
-        return join_lookup(counts, matches, [key]).withColumn("enriched", enriched)
+        repeated = matches.where("matches > 1")
+        return counts.join(repeated, key, "left").withColumn("enriched", enriched)
 
     def both(rows: DataFrame, **totals: str) -> DataFrame:
         listed = ", ".join(f"'{table}', zeroifnull({total})" for table, total in totals.items())
