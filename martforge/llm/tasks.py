@@ -19,6 +19,9 @@ from martforge.sources import files
 from martforge.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 1 << 20
+# A task holds several batches outside the Java heap, and Spark's default is 64 MB for each.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,17 @@ def map_blocks(
     """Run ``work`` once per task, on pairs of ``carried`` columns and their rows' texts.
 
     A null text arrives as an empty one. A block exceeds ``block_bytes`` by one text at most.
+    Unless the session already limits the bytes of an Arrow batch, it is given ``BATCH_BYTES``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return work(block for batch in batches for block in _blocks(batch, block_bytes))
+        yield from work(block for batch in batches for block in _blocks(batch, block_bytes))
+        # The worker lives on, and would otherwise keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
-    ship_library(rows.sparkSession.sparkContext)
+    spark = rows.sparkSession
+    ship_library(spark.sparkContext)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
     content = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
     return rows.select(content.alias("_content"), *carried).mapInArrow(run, schema)
 
