@@ -6,7 +6,8 @@ The other digests are shuffled, and none of them holds more than ``hot_share`` o
 
 Texts are equal if they are identical after lowering A to Z; null equals empty. Exactly one row of
 each group stays: that with the largest ``doc_id``. A null id is the smallest, and of several rows
-with the winning id one stays.
+with the winning id one stays. Texts are hashed whole, an empty table gives no rows, and other
+columns, of any name, play no part.
 """
 
 from pyspark.sql import Column, DataFrame, Window

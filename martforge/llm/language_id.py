@@ -6,6 +6,9 @@ Every text first casts a vote by its letters alone, and the votes are summed by
 how far a declaration in the markup can be trusted, and what each host tends to publish. A host's
 prior is smoothed towards its domain's, that towards its address suffix's, and that towards the
 corpus's, tilted to the language of the suffix's country. No text votes on its own host.
+
+Texts are read whole. Null counts as empty in every column, an empty table gives no rows, and other
+columns, of any name, play no part.
 """
 
 from collections.abc import Collection

@@ -8,7 +8,8 @@ the first occurrence of every line stays.
 
 Lines end at line feeds. Blank ones are not counted, and go with the line before them. A null id
 comes first. Rows with the same id and text are one document and get the same result. Null and
-empty texts stay as they are.
+empty texts stay as they are, and long ones are cut from end to end. An empty table gives no rows,
+and other columns may have any name.
 """
 
 from collections.abc import Iterator

@@ -6,7 +6,9 @@ with one tilt per source, so it is mostly the long documents that are repeated o
 tilts minimise a convex dual, whose gradient and curvature Spark sums up in each Newton step.
 
 Rows need ``doc_id``, ``source`` and a size. Null is a source like any other, a null size is 0, and
-every row counts, repeated or not. There may be any number of sources: none is collected.
+every row counts, repeated or not. There may be any number of sources: none is collected. Ties
+in rounding go by a hash of the id, so reruns agree. An empty table gives no rows, and other
+columns, of any name, are carried along.
 """
 
 import math

@@ -38,7 +38,8 @@ def pack(
     ids; a remainder is cut again only where no choice of whole pieces achieves that.
 
     Every row is packed, also a repeated one or one without an id. A null or empty text is just
-    the end id.
+    the end id, and a long one fills as many sequences as it needs. Pieces of equal length take
+    their places in stored order. An empty table gives no rows, and other columns play no part.
     """
     schema = "doc_id long, start long, origin long, doc_tokens long, ids binary"
     cut = partial(_cut, vocabulary, capacity)

@@ -1,7 +1,8 @@
 """Score the quality of texts: pooled random-indexing word vectors, then a small network.
 
 The word vectors are counted over the whole corpus, without labels. Only the network is fitted on
-a sample. A score depends on nothing but the text.
+a sample. A score depends on nothing but the text, all of it, so equal texts score alike and no
+other column plays a part. An empty table gives no rows.
 """
 
 from dataclasses import dataclass

@@ -4,7 +4,10 @@ This is "learn then test" (Angelopoulos et al., 2021). Each rule has a nominal l
 looking at any label, and a level scales all limits at once. Per stratum, levels are tested from
 loose to strict against the exact binomial distribution of the good documents that they reject, and
 the permitted error is divided among the strata (Bonferroni). Any level that passes keeps the
-guarantee; the one that gets most labels right is used.
+guarantee; the one that gets most labels right is used, and of equals that nearest the nominal.
+
+Texts are counted whole, and every row is judged, repeated or not. An empty table gives no rows, and
+other columns, of any name, play no part.
 """
 
 import math

@@ -7,7 +7,8 @@ gets a large bucket. Buckets are compared bit-sliced, and give one link per memb
 
 Words are runs without ASCII white space, with A to Z lowered. A text with fewer words than a
 shingle is one shingle. One without words, or null, has the fingerprint zero and is linked like any
-other. Repeated rows and null ids are grouped like all others.
+other. Repeated rows and null ids are grouped like all others. Every shingle of a long text counts.
+An empty table gives no rows, and other columns, of any name, play no part.
 """
 
 from collections.abc import Iterator

@@ -7,7 +7,8 @@
 
 A key is a ``doc_id`` and a ``copy`` number, which is 0 unless earlier rows have the same id. So
 every row is stored and can be found. Null ids come first, and rows of one id are ordered by a hash
-of their texts. A null or empty text is just the end id.
+of their texts. A null or empty text is just the end id, and no text is cut short. An empty table
+gives an empty store. Other columns, of any name, play no part.
 
 Every attempt of a task writes files under new names, and the manifest lists only those of the
 attempts that Spark accepted. Executors open the location with ``pyarrow.fs``.

@@ -2,7 +2,8 @@
 
 Each address is expanded into the host suffixes and path prefixes that a rule could name. These
 are joined to the rules on four bytes of their digests, and the few that hit are confirmed on the
-whole SHA-256.
+whole SHA-256. An address may be of any length, an empty table gives no rows, and other columns, of
+any name, play no part.
 """
 
 from pyspark.sql import Column, DataFrame
