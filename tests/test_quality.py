@@ -61,7 +61,8 @@ def test_the_suite_counts_exactly_the_violations_that_each_check_lists(spark, aw
         for check in declared
     ]
     results = count_failures(relations, declared)
-    assert plan(results).count("FileScan") == 4
+    # One scan of each of four tables for their values, and of two for their row checks.
+    assert (plan(results).count("FileScan"), plan(results).count("Generate explode")) == (6, 4)
     assert bag(results) == bag(listed)
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
@@ -79,7 +80,16 @@ def test_counting_copies_takes_one_shuffle_and_no_join(spark, small_dir):
 
 def test_days_that_agree_are_dropped_before_the_one_shuffle_of_rows(spark, small_dir):
     _, before_shuffle = plan(queries.reconcile_rows(spark, small_dir)).split("hashpartitioning")
+    assert "Join" not in before_shuffle
+    assert len(re.findall(r"PushedFilters: \[(Or\()?In\(order_date", before_shuffle)) == 2
+
+
+def test_too_many_days_for_a_filter_are_joined_instead(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("martforge.reconcile.values._MOST_LISTED_GROUPS", 1)
+    result = queries.reconcile_rows(spark, small_dir)
+    _, before_shuffle = plan(result).split("hashpartitioning")
     assert before_shuffle.count("BroadcastHashJoin") == before_shuffle.count("LeftSemi") == 2
+    assert_matches_sql(result, small_dir, sql.RECONCILE_ROWS)
 
 
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
