@@ -61,6 +61,7 @@ class Vocabulary:
     definition: Broadcast
     end_id: int
     dtype: np.dtype
+    by_words: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int) -> "Vocabulary":
@@ -68,25 +69,26 @@ class Vocabulary:
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        return cls(spark.sparkContext.broadcast(definition), end_id, dtype)
+        by_words = _keeps_words_apart(json.loads(definition))
+        return cls(spark.sparkContext.broadcast(definition.encode()), end_id, dtype, by_words)
 
     def encode(self, texts: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts in them.
 
         No other special token is added, and nothing is truncated or padded.
         """
-        ids, offsets = _encoder(self.definition.value, self.dtype).encode(texts)
+        ids, offsets = _encoder(self.definition.value, self.dtype, self.by_words).encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
 class _WordEncoder:
     """A tokenizer that remembers the ids of a bounded number of words."""
 
-    def __init__(self, definition: str, dtype: np.dtype):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes, dtype: np.dtype, by_words: bool):
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(json.loads(definition))
+        self._by_words = by_words
         self._words = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, dtype), np.zeros(1, np.int64)
 
@@ -98,6 +100,8 @@ class _WordEncoder:
         cuts = np.flatnonzero(is_cut)
         words = binary_values(texts.data, cuts).dictionary_encode()
         numbers, occurrences = self._look_up(words.dictionary), words.indices.to_numpy()
+        # Arrow's hash tables are gone by now, but numpy cannot reuse their memory.
+        pa.default_memory_pool().release_unused()
         starts = self._offsets[numbers]
         lengths = (self._offsets[numbers + 1] - starts)[occurrences]
         offsets = offsets_of(lengths)
@@ -138,10 +142,10 @@ class _WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, dtype: np.dtype) -> _WordEncoder:
+def _encoder(definition: bytes, dtype: np.dtype, by_words: bool) -> _WordEncoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _WordEncoder(definition, dtype)
+    return _WordEncoder(definition, dtype, by_words)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

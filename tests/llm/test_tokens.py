@@ -24,8 +24,9 @@ def both_encoders(name: str, prefix_space: bool = False):
     definition = json.loads(Path(tokens.tokenizer_file(name)).read_text())
     if prefix_space:
         definition["pre_tokenizer"]["add_prefix_space"] = True
-    text = json.dumps(definition)
-    return tokens._WordEncoder(text, np.dtype("<u2")), Tokenizer.from_str(text)
+    content, by_words = json.dumps(definition).encode(), tokens._keeps_words_apart(definition)
+    assert by_words != prefix_space
+    return tokens._WordEncoder(content, np.dtype("<u2"), by_words), Tokenizer.from_buffer(content)
 
 
 def assert_same_ids(encoder, tokenizer, texts) -> None:
