@@ -2,9 +2,10 @@
 
 Texts are cut into chunks of lines wherever a rolling hash over the last lines' hashes hits. The
 cuts depend on nearby content only, so a passage is cut alike wherever it stands, apart from its
-edges. Chunks whose hash is repeated are then compared byte by byte, and all but the first
-occurrence, by ``doc_id`` and position, are removed. A single repeated line is never enough, and
-the first occurrence of every line stays.
+edges. To find those too, the lines around each repeated chunk are cut again into the smallest
+chunks, as in bimodal chunking (Kruus, Ungureanu and Dubnicki, 2010). Chunks whose hash is repeated
+are then compared byte by byte, and all but the first occurrence, by ``doc_id`` and position, are
+removed. A single repeated line is never enough, and the first occurrence of every line stays.
 
 Lines end at line feeds. Blank ones are not counted, and go with the line before them. A null id
 comes first. Rows with the same id and text are one document and get the same result. Null and
@@ -12,7 +13,7 @@ empty texts stay as they are, and long ones are cut from end to end. An empty ta
 and other columns may have any name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,12 +26,15 @@ from martforge.errors import ConfigurationError
 from martforge.llm.corpus import WORD, document_key, let, with_decisions
 from martforge.llm.tasks import TextBlock, map_texts
 from martforge.operators.joins import join_lookup
-from martforge.sources.scratch import materialize
+from martforge.sources.scratch import materialize, staged
 
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, (1 << 61) - 1
 # Lines ``first`` to ``last`` are compared. Blank ones may follow them, up to before ``end``.
 _SPAN = ("first", "last", "end")
-_CHUNK = pa.struct([("hash", pa.int64()), *((name, pa.int32()) for name in _SPAN)])
+_CHUNKS = pa.list_(pa.struct([("hash", pa.int64()), *((name, pa.int32()) for name in _SPAN)]))
+_CHUNKS_DDL = "array<struct<hash: long, first: int, last: int, end: int>>"
+
+Chunk = tuple[int, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -40,21 +44,23 @@ class Chunker:
     Each remainder gives one cutting of the whole text. All are used, so where one has a chunk
     across the edge of a passage, another may not. A chunk has ``min_lines`` to ``max_lines``
     lines. A shorter rest at the end of a text is made up to that with the lines before it.
+    The second cut reaches ``edge_lines`` lines, blank ones included, beyond a repeated chunk.
     """
 
     window: int = 2
     period: int = 2
     min_lines: int = 2
     max_lines: int = 4
+    edge_lines: int = 12
 
     def __post_init__(self):
-        if min(self.window, self.period) < 1 or not 2 <= self.min_lines <= self.max_lines:
+        sizes = self.window, self.period, self.edge_lines
+        if min(sizes) < 1 or not 2 <= self.min_lines <= self.max_lines:
             raise ConfigurationError(f"cannot cut chunks of several lines with {self}")
 
-    def chunks(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
+    def chunks(self, text: bytes) -> Iterator[Chunk]:
         """The hash and the span of each chunk, in line numbers from 0."""
-        lines = text.split(b"\n")
-        filled = [number for number, line in enumerate(lines) if line.strip()]
+        lines, filled = _split(text)
         if len(filled) < self.min_lines:
             return
         remainders = self._remainders([xxh3_64_intdigest(lines[number]) for number in filled])
@@ -64,11 +70,14 @@ class Chunker:
             for cuts in cuttings
             for start, end in pairwise(cuts)
         }
-        bounds = [*filled, len(lines)]
-        for start, end in sorted(spans):
-            first, last = bounds[start], bounds[end - 1]
-            content_hash = xxh3_64_intdigest(b"\n".join(lines[first : last + 1])) >> 1
-            yield content_hash, first, last, bounds[end]
+        yield from _hashed(lines, filled, sorted(spans))
+
+    def smallest_chunks(self, text: bytes) -> list[Chunk | None]:
+        """For each line, the chunk of ``min_lines`` lines that starts there, if one does."""
+        lines, filled = _split(text)
+        spans = enumerate(range(self.min_lines, len(filled) + 1))
+        by_line = dict(zip(filled, _hashed(lines, filled, spans)))
+        return [by_line.get(number) for number in range(len(lines))]
 
     def _remainders(self, hashes: list[int]) -> list[int]:
         """For each line, the polynomial hash of the window that ends there, modulo the period."""
@@ -128,14 +137,51 @@ def _suspects(docs: DataFrame, chunker: Chunker) -> DataFrame:
     """The ``key`` and ``span`` of each chunk whose hash occurs again. No text is shuffled."""
 
     def cut(texts: TextBlock) -> pa.Array:
-        return pa.array([list(chunker.chunks(text)) for text in texts], pa.list_(_CHUNK))
+        chunks = pa.array([list(chunker.chunks(text)) for text in texts], _CHUNKS)
+        smallest = pa.array([chunker.smallest_chunks(text) for text in texts], _CHUNKS)
+        return pa.StructArray.from_arrays([chunks, smallest], ["chunks", "smallest"])
 
-    result = "chunks array<struct<hash: long, first: int, last: int, end: int>>"
+    result = f"cuts struct<chunks: {_CHUNKS_DDL}, smallest: {_CHUNKS_DDL}>"
     per_text = map_texts(docs, F.col("text"), [document_key()], cut, result)
-    chunks = materialize(per_text.select("key", F.inline("chunks")))
-    repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = join_lookup(chunks, repeated, ["hash"], "left_semi")
-    return materialize(suspects.select("key", F.struct(*_SPAN).alias("span")).distinct())
+    with staged(per_text.select("key", "cuts.*")) as cuts, staged(_repeated(cuts)) as anchors:
+        with staged(_edges(cuts, anchors, chunker.edge_lines)) as edges:
+            suspects = anchors.unionByName(_repeated(edges))
+            return materialize(suspects.select("key", "span").distinct())
+
+
+def _repeated(cuts: DataFrame) -> DataFrame:
+    """The ``chunks`` whose hash occurs elsewhere too. They are ``later`` if a lesser id has it."""
+    chunks, place = cuts.select("key", F.inline("chunks")), F.xxhash64("key", "first")
+    doc_id = F.col("key.doc_id")
+    repeated = materialize(
+        chunks.groupBy("hash")
+        .agg((F.min(place) < F.max(place)).alias("again"), F.min(doc_id).alias("least_id"))
+        .where("again")
+        .drop("again")
+    )
+    later = (doc_id > F.col("least_id")).alias("later")
+    found = join_lookup(chunks, repeated, ["hash"], "inner")
+    return found.select("key", F.struct(*_SPAN).alias("span"), later).distinct()
+
+
+def _edges(cuts: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
+    """Each text's smallest ``chunks`` around its anchors, except within those that go anyway."""
+
+    def smallest(line: Column) -> Column:
+        return F.get("smallest", line)
+
+    def around(span: Column) -> Column:
+        return F.sequence(span["first"] - reach, span["last"] + reach)
+
+    def within(span: Column) -> Column:
+        lines = F.sequence(span["first"], span["last"])
+        return F.filter(lines, lambda n: span["later"] & (smallest(n)["last"] <= span["last"]))
+
+    starts = F.array_except(*(F.flatten(F.transform("spans", lines)) for lines in (around, within)))
+    marked = anchors.withColumn("span", F.struct("span.first", "span.last", "later"))
+    texts = cuts.select("key", "smallest")
+    found = join_lookup(texts, materialize(_by_document(marked)), ["key"], "inner")
+    return found.select("key", F.array_compact(F.transform(starts, smallest)).alias("chunks"))
 
 
 def _first_occurrences(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -163,3 +209,19 @@ def _by_document(spans: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     return F.split(F.col("doc.text").cast("string"), "\n")
+
+
+def _split(text: bytes) -> tuple[list[bytes], list[int]]:
+    """The lines of a text, and the numbers of those that are not blank."""
+    lines = text.split(b"\n")
+    return lines, [number for number, line in enumerate(lines) if line.strip()]
+
+
+def _hashed(
+    lines: list[bytes], filled: list[int], spans: Iterable[tuple[int, int]]
+) -> Iterator[Chunk]:
+    """The chunk for each start and end, which count the ``filled`` lines only."""
+    bounds = [*filled, len(lines)]
+    for start, end in spans:
+        first, last = bounds[start], bounds[end - 1]
+        yield xxh3_64_intdigest(b"\n".join(lines[first : last + 1])) >> 1, first, last, bounds[end]

@@ -24,7 +24,7 @@ DOCUMENTS = {
 CLASHING_NAMES = (
     "doc key row count size group kept keep_id text_sha256 winner member place spans removed stays"
     " fingerprint quality score level stratum counts host path rule verdict site start ids copy"
-    " offset target copies _content _salt _other_key odd.name"
+    " offset target copies chunks smallest later _content _salt _other_key odd.name"
 ).split()
 SYLLABLES = {
     "en": "th er ing tion an he wh ly ed sh ou ble".split(),

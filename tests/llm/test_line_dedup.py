@@ -1,3 +1,7 @@
+from collections import Counter
+
+import pytest
+
 from martforge.llm import queries
 from martforge.llm.line_dedup import Chunker, remove_repeated_chunks, without_repeated_chunks
 from tests.llm.corpus import document, documents, odd_documents, prose, with_clashing_columns, words
@@ -5,12 +9,18 @@ from tests.support import bag, read_records
 
 
 def in_one_pass(records, chunker=Chunker()) -> list[tuple]:
-    """Go through the documents in order, remembering every chunk."""
-    seen, results = set(), {}
+    """Go through the documents in order, remembering repeated chunks and the pairs around them."""
     distinct = {(record["doc_id"], record["text"]) for record in records}
+    chunks = {pair: list(chunker.chunks((pair[1] or "").encode())) for pair in distinct}
+    counts = Counter(chunk[0] for own in chunks.values() for chunk in own)
+    seen, results = set(), {}
     for doc_id, text in sorted(distinct, key=lambda pair: (pair[0] is not None, pair[0] or 0)):
-        lines, removed = (text or "").split("\n"), set()
-        for _, first, last, end in chunker.chunks((text or "").encode()):
+        lines, removed, reach = (text or "").split("\n"), set(), chunker.edge_lines
+        spans = {tuple(span) for own_hash, *span in chunks[doc_id, text] if counts[own_hash] > 1}
+        near = {n for first, last, _ in spans for n in range(first - reach, last + reach + 1)}
+        bounds = [*(n for n, line in enumerate(lines) if words(line)), len(lines)]
+        spans.update(span for span in zip(bounds, bounds[1:], bounds[2:]) if span[0] in near)
+        for first, last, end in sorted(spans):
             if (content := tuple(lines[first : last + 1])) in seen:
                 removed.update(range(first, end))
             seen.add(content)
@@ -36,16 +46,15 @@ def test_the_job_matches_a_pass_through_all_documents(spark, medium_dir):
     assert before <= {line for _, text, _ in expected for line in text.split("\n")}
 
 
-def test_shared_passages_go_but_not_own_or_single_lines(spark):
-    passage, footer = prose("passage", 480), "One line that all have."
+@pytest.mark.parametrize("chunker, gap", [(Chunker(), "\n"), (Chunker(min_lines=3), "\n\n")])
+def test_shared_passages_go_to_their_edges_but_not_own_or_single_lines(spark, chunker, gap):
+    passage, footer = prose("passage", 480).replace("\n", gap), "One line that all have."
     own = {n: prose(n, 12 * n).split("\n") for n in range(2, 12)}
     texts = {n: "\n".join([*lines[1:], passage, lines[0], "", footer]) for n, lines in own.items()}
     docs = documents(spark, [document(*pair) for pair in texts.items()])
-    left = {row.doc_id: row.text for row in remove_repeated_chunks(docs).collect()}
-    assert left.pop(2) == texts[2]
-    for doc_id, text in left.items():
-        assert {*own[doc_id], footer} <= set(text.split("\n"))
-        assert len(set(passage.split("\n")) & set(text.split("\n"))) <= 6
+    left = {row.doc_id: row.text for row in remove_repeated_chunks(docs, chunker).collect()}
+    without = {n: "\n".join([*lines[1:], lines[0], "", footer]) for n, lines in own.items()}
+    assert left == without | {2: texts[2]}
 
 
 def test_equal_hashes_alone_remove_nothing(spark):
