@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.text import ascii_lower
 from martforge.llm.corpus import document_id, or_empty
+from martforge.operators.skew import frequent_values
 from martforge.sources.scratch import materialize
 
 HOT_SHARE = 1e-3
@@ -68,8 +69,9 @@ def _members(docs: DataFrame) -> DataFrame:
 def _hot_winners(members: DataFrame, hot_share: float) -> DataFrame:
     """The groups with more than ``hot_share`` of the rows, so fewer than ``1 / hot_share``."""
     tagged = members.withColumn("tag", F.xxhash64("text_sha256"))
-    # freqItems is Spark's Misra-Gries summary: it misses no frequent value, but adds rare ones.
-    suspects = tagged.freqItems(["tag"], hot_share).select(F.explode("tag_freqItems").alias("tag"))
+    # Each task keeps a Misra-Gries sketch (Anderson et al., 2017), and no task merges them all.
+    # They miss no frequent value, and name fewer than 2 / hot_share.
+    suspects = frequent_values(tagged.select("tag"), hot_share).select(F.col("value").alias("tag"))
     return materialize(
         tagged.join(F.broadcast(suspects), "tag", "left_semi")
         .groupBy("text_sha256")

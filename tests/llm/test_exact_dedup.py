@@ -37,3 +37,10 @@ def test_only_truly_frequent_texts_are_broadcast(spark):
     docs = documents(spark, [document(n, f"text {n}" if n % 3 else "same") for n in range(900)])
     winners = exact_dedup._hot_winners(exact_dedup._members(docs), 0.05)
     assert bag(winners, "winner.doc_id", "group_size") == bag([(897, 300)])
+
+
+def test_a_frequent_text_is_found_although_the_sketches_overflow(spark):
+    text = "if(id % 90 = 0, 'same', string(id)) AS text"
+    docs = spark.range(90_000, numPartitions=3).selectExpr("id AS doc_id", text)
+    winners = exact_dedup._hot_winners(exact_dedup._members(docs), 0.01)
+    assert bag(winners, "winner.doc_id", "group_size") == bag([(89_910, 1000)])
