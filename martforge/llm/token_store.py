@@ -69,8 +69,10 @@ class TokenStore:
         load = uuid.uuid4().hex
         folder = files.make_folder(spark, f"{location}/{load}")
 
-        order = F.col("doc_id"), F.xxhash64("text")
-        texts = docs.select(document_id(), or_empty("text").alias("text"))
+        # The copies of a much repeated row are told apart by the task that reads them.
+        order = F.col("doc_id"), F.xxhash64("text"), F.col("reader")
+        reader = F.spark_partition_id().alias("reader")
+        texts = docs.select(document_id(), or_empty("text").alias("text"), reader)
         texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         schema = "doc_id long, copy long, offset long, n_tokens long, file string"
         write = partial(_write_shard, vocabulary, folder)

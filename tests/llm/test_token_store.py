@@ -66,3 +66,11 @@ def test_every_odd_row_is_found_by_its_key(spark, unshared, tmp_path):
     assert bag(store.fetch(asked), "doc_id") == bag([(3,), (3,), (10,)])
     with pytest.raises(ConfigurationError, match="already"):
         TokenStore.write(docs, store_vocabulary(spark), location)
+
+
+def test_the_copies_of_one_row_are_spread_over_shards(spark, unshared, location):
+    docs = spark.range(400, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
+    store = TokenStore.write(docs, store_vocabulary(spark), location)
+    assert len(store.shards) > 3
+    fetched = store.fetch(store.keys(spark))
+    assert bag(fetched, "copy", "start") == bag((n, 3 * n) for n in range(400))
