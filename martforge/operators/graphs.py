@@ -42,9 +42,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
+    # Each stored pass is read once on the way back, so one write serves them all.
     labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), ["label"], labels))
+    for merge in reversed(merges):
+        labels = _relabel(merge, ["label"], labels)
+    if merges:
+        labels = materialize(labels)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
