@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martforge.errors import ConfigurationError
@@ -23,11 +23,12 @@ from martforge.llm.corpus import document_id
 from martforge.operators.joins import join_lookup
 from martforge.operators.ranking import number_rows
 from martforge.operators.skew import hot_keys, key_hash
-from martforge.sources.scratch import materialize
+from martforge.sources.scratch import materialize, staged
 
 Weights = Callable[[DataFrame], DataFrame]
 
-LOT_ROWS = 1000
+# Sources are rounded in lots of so many rows, or of one part in ``LOTS`` of a larger corpus.
+LOT_ROWS, LOTS = 1000, 50_000
 _TOLERANCE = 1e-5
 _FILLING_PASSES = 4
 # A tilt at which the rate of even a one-word document is 0.
@@ -75,24 +76,36 @@ class Mix:
         The columns are ``size``, its source's ``source_size`` and ``target``, its ``rate``, and
         ``copies``: the rate rounded up or down. An empty document has one copy.
         """
-        source = F.col("source").cast("string")
-        rows = docs.select(
-            F.struct("*").alias("doc"),
-            F.struct(source.isNull().alias("last"), source.alias("source")).alias("group"),
-            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            document_id(),
-        )
-        histogram = materialize(rows.groupBy("group", "size").count())
-        tilts = _solve_tilts(histogram, self._targets(histogram), self.max_copies)
-        known = tilts.select("group", "source_rows", "source_size", "target", "tilt")
-        rated = join_lookup(rows, known, ["group"]).withColumn("rate", _rate(self.max_copies))
-        rounded = _round_in_lots(rated, hot_ids=list(hot_keys(rows.select("doc_id"), ["doc_id"])))
+        rows = _sized(docs, size)
+        rounded = _round_in_lots(_queued(rows, self._sources(rows), self.max_copies))
         return rounded.select("doc", "size", "source_size", "target", "rate", "copies")
 
     def apply(self, docs: DataFrame, size: Column) -> DataFrame:
-        """The mixed corpus: every row, unchanged, as often as it is taken."""
+        """The mixed corpus: every row, unchanged, as often as ``copies`` says.
+
+        The rounding is done on the sizes alone and comes down to a few cutoffs per lot, so texts
+        are repeated or left out where they are read. No cutoff can separate two equal rows of
+        which only one is rounded up; the lots where that happens are shuffled.
+        """
+        rows = _sized(docs, size)
+        with staged(rows.drop("doc")) as sizes:
+            sources = self._sources(sizes)
+            lots = materialize(_cutoffs(_round_in_lots(_queued(sizes, sources, self.max_copies))))
+        rows = join_lookup(_queued(rows, sources, self.max_copies), lots, ["group", "lot"])
+        rounded, tied = _round_by_cutoffs(rows), F.col("tied").eqNullSafe(True)
+        if not lots.where(tied).isEmpty():
+            one_by_one = _round_in_lots(rows.where(tied)).select(*rounded.columns)
+            rounded = rounded.where(~tied).unionByName(one_by_one)
         repeated = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
-        return self.copies(docs, size).select("doc", F.explode(repeated)).select("doc.*")
+        return rounded.select("doc", F.explode(repeated)).select("doc.*")
+
+    def _sources(self, rows: DataFrame) -> DataFrame:
+        """Each source's ``source_size``, ``target``, ``tilt`` and number of ``lots``."""
+        histogram = materialize(rows.groupBy("group", "size").count())
+        tilts = _solve_tilts(histogram, self._targets(histogram), self.max_copies)
+        lot_rows = max(LOT_ROWS, (tilts.agg(F.sum("source_rows")).first()[0] or 0) / LOTS)
+        lots = F.ceil(F.col("source_rows") / lot_rows).alias("lots")
+        return tilts.select("group", "source_size", "target", "tilt", lots)
 
     def _targets(self, histogram: DataFrame) -> DataFrame:
         """Raise the size per unit of weight until the sources below their limit take the rest."""
@@ -115,6 +128,20 @@ class Mix:
             level, full_before = to_share / open_weight, full
 
 
+def _sized(docs: DataFrame, size: Column) -> DataFrame:
+    """Each row as the struct ``doc``, beside all that decides how often it is taken."""
+    source = F.col("source").cast("string")
+    rows = docs.select(
+        F.struct("*").alias("doc"),
+        F.struct(source.isNull().alias("last"), source.alias("source")).alias("group"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        document_id(),
+    )
+    # Rows that share one id by the million are told apart by the task that reads them.
+    is_hot = key_hash(["doc_id"]).isin(list(hot_keys(rows.select("doc_id"), ["doc_id"])))
+    return rows.withColumn("salt", F.when(is_hot, F.spark_partition_id()))
+
+
 def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
@@ -162,30 +189,64 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
             return state.withColumn("tilt", tilt.cast("float").cast("double"))
 
 
-def _round_in_lots(rated: DataFrame, hot_ids: list[int]) -> DataFrame:
-    """Add ``copies``, so that each lot of a source takes almost exactly its expected size.
+def _queued(rows: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    """Add each row's ``rate``, its ``lot`` within its source, and its ``place`` in that lot.
 
-    A source is hashed into lots of about ``LOT_ROWS`` rows. There the rows queue for rounding up
-    in Pareto order (Rosén, 1997), which gives each about the chance of its rate's fraction. Later
-    passes skip the rows that are too long for what is left, and the last one rounds to nearest.
+    Rows queue for rounding up in Pareto order (Rosén, 1997), which gives each about the chance of
+    its rate's fraction. A row with a whole rate has no place.
     """
-    size, gap, up = F.col("size"), F.col("gap"), F.col("up")
     fraction, draw = F.col("rate") % 1, F.xxhash64("doc_id", "size")
     uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2**52
-    # Rows that share one id by the million are told apart by the task that reads them.
-    salt = F.when(key_hash(["doc_id"]).isin(hot_ids), F.spark_partition_id())
-    lot = F.pmod(F.xxhash64(draw, salt), F.ceil(F.col("source_rows") / LOT_ROWS))
     place = F.try_divide(uniform * (1 - fraction), (1 - uniform) * fraction)
-    queue = Window.partitionBy("group", "lot").orderBy("place", "doc_id")
-    so_far = queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    rows = rated.withColumns({"lot": lot, "place": place})
-    rows = rows.withColumn("due", F.round(F.sum(fraction * size).over(whole)))
-    rows = rows.withColumns({"gap": F.col("due"), "up": F.lit(False)})
-    for overhang in [0.0] * (_FILLING_PASSES - 1) + [0.5]:
+    rated = join_lookup(rows, sources, ["group"]).withColumn("rate", _rate(max_copies))
+    return rated.withColumns({"lot": F.pmod(F.xxhash64(draw, "salt"), "lots"), "place": place})
+
+
+def _queue() -> WindowSpec:
+    return Window.partitionBy("group", "lot").orderBy("place", "doc_id")
+
+
+def _round_in_lots(queued: DataFrame) -> DataFrame:
+    """Add ``copies``, so that each lot takes almost exactly its expected size.
+
+    Each pass rounds up the head of the queue, and ``raised_in`` says which one did. Later passes
+    skip the rows that are too long for what is left, and the last one rounds to nearest.
+    """
+    size, gap, up = F.col("size"), F.col("gap"), F.col("raised_in").isNotNull()
+    fraction = F.col("rate") % 1
+    so_far = _queue().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = _queue().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    rows = queued.withColumn("due", F.round(F.sum(fraction * size).over(whole)))
+    rows = rows.withColumns({"gap": F.col("due"), "raised_in": F.lit(None).cast("int")})
+    for number, overhang in enumerate([0.0] * (_FILLING_PASSES - 1) + [0.5]):
         fits = ~up & (fraction > 0) & (size * (1 - overhang) <= gap)
         reached = F.sum(F.when(fits, size).otherwise(0)).over(so_far) - size * overhang
-        rows = rows.withColumn("up", up | fits & (reached <= gap))
+        raised_now = F.when(fits & (reached <= gap), number)
+        rows = rows.withColumn("raised_in", F.coalesce("raised_in", raised_now))
         rows = rows.withColumn("gap", F.col("due") - F.sum(up.cast("long") * size).over(whole))
     return rows.withColumn("copies", F.floor("rate") + up.cast("long"))
+
+
+def _cutoffs(rounded: DataFrame) -> DataFrame:
+    """Per lot, the greatest size and place that each pass rounded up.
+
+    The lot is ``tied`` if two rows of the same place were rounded differently.
+    """
+
+    def greatest(number: int, name: str) -> Column:
+        return F.max(F.when(F.col("raised_in") == number, F.col(name))).alias(name)
+
+    passes = (F.struct(greatest(n, "size"), greatest(n, "place")) for n in range(_FILLING_PASSES))
+    place, up = F.col("place"), F.col("raised_in").isNotNull()
+    parted = (F.lead(place).over(_queue()) == place) & (F.lead(up).over(_queue()) != up)
+    lots = rounded.withColumn("parted", parted).groupBy("group", "lot")
+    return lots.agg(F.array(*passes).alias("cutoffs"), F.bool_or("parted").alias("tied"))
+
+
+def _round_by_cutoffs(queued: DataFrame) -> DataFrame:
+    def within(cutoff: Column) -> Column:
+        return (F.col("size") <= cutoff["size"]) & (F.col("place") <= cutoff["place"])
+
+    up = F.when(F.exists("cutoffs", within), 1).otherwise(0)
+    return queued.withColumn("copies", F.floor("rate") + up)

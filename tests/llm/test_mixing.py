@@ -5,11 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm import queries
-from martforge.llm.corpus import or_empty, word_count
+from martforge.llm import mixing, queries
+from martforge.llm.corpus import or_empty, read_table, word_count
 from martforge.llm.mixing import Mix, weights_by_name
 from martforge.llm.settings import SOURCE_MIX
 from martforge.session import literal_rows
+from martforge.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns, words
 from tests.support import bag, plan, read_records
 
@@ -67,6 +68,24 @@ def test_rates_are_tilted_to_the_targets_and_reruns_agree(spark):
     assert bag(again, "doc_id") == +Counter({(row.doc.doc_id,): row.copies for row in rows})
 
 
+def test_distinct_texts_are_mixed_without_being_shuffled(spark, medium_dir):
+    docs, size = read_table(spark, medium_dir, "documents"), word_count(or_empty("text"))
+    mixed = SOURCE_MIX.apply(docs, size)
+    assert "hashpartitioning" not in plan(mixed) and "Window" not in plan(mixed)
+    taken = SOURCE_MIX.copies(docs, size).select("doc.doc_id", "copies").collect()
+    assert bag(mixed, "doc_id") == +Counter({(doc_id,): copies for doc_id, copies in taken})
+
+
+def test_equal_rows_are_rounded_apart_in_lots_that_grow(spark, salting, monkeypatch):
+    monkeypatch.setattr(mixing, "LOT_ROWS", 1)
+    monkeypatch.setattr(mixing, "LOTS", 10)
+    values = [(0, "same", 10)] * 1000 + [(n, "varied", n % 19 + 1) for n in range(1, 1901)]
+    docs = materialize(literal_rows(spark, values, "doc_id long, source string, words long"))
+    mixed = Mix(weights_by_name({"same": 1, "varied": 1})).apply(docs, F.col("words"))
+    taken = dict(mixed.groupBy("source").sum("words").collect())
+    assert taken == pytest.approx({"same": 14_500, "varied": 14_500}, abs=30)
+
+
 def test_odd_rows_all_count(spark, unshared):
     records = odd_documents()
     docs = with_clashing_columns(documents(spark, records))
