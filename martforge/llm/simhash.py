@@ -115,7 +115,9 @@ class SimHash:
         """Pairs of ``bucket`` and ``fingerprint``, such that close fingerprints share a bucket."""
         value, mask = F.col("fingerprint"), F.col("mask")
         varying = F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying")
-        members, settled = fingerprints.select(F.lit(0).cast("long").alias("bucket"), value), []
+        # Stored, since Spark would turn a join on a constant bucket into a nested loop.
+        members = materialize(fingerprints.select(F.lit(0).cast("long").alias("bucket"), value))
+        settled = []
         while True:
             sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying)
             crowded = sizes.where(F.col("size") > self.bucket_size)

@@ -9,7 +9,7 @@ from martforge.llm.bit_slices import close_pairs, group_roots
 from martforge.llm.simhash import SimHash
 from martforge.session import literal_rows
 from tests.llm.corpus import document, documents, odd_documents, prose, with_clashing_columns
-from tests.support import bag, read_records
+from tests.support import bag, plan, read_records
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -67,8 +67,9 @@ def test_dividing_crowded_buckets_loses_no_link(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     values = clustered(1200, 1).view(np.int64).tolist()
     rows = literal_rows(spark, [(value,) for value in set(values)], "fingerprint long")
-    links = SimHash(bucket_size=48).links(rows).collect()
-    assert least_reachable(values, links) == plain_components(values)
+    links = SimHash(bucket_size=48).links(rows)
+    assert "NestedLoop" not in plan(links)
+    assert least_reachable(values, links.collect()) == plain_components(values)
 
 
 def test_the_job_matches_a_comparison_of_all_pairs(spark, small_dir):
