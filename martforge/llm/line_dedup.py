@@ -1,11 +1,11 @@
 """Remove runs of lines that occur earlier in the corpus, such as footers and quoted passages.
 
-Texts are cut into chunks of lines wherever a rolling hash over the last lines' hashes hits. The
-cuts depend on nearby content only, so a passage is cut alike wherever it stands, apart from its
-edges. To find those too, the lines around each repeated chunk are cut again into the smallest
-chunks, as in bimodal chunking (Kruus, Ungureanu and Dubnicki, 2010). Chunks whose hash is repeated
-are then compared byte by byte, and all but the first occurrence, by ``doc_id`` and position, are
-removed. A single repeated line is never enough, and the first occurrence of every line stays.
+Texts are cut into chunks of lines wherever a rolling hash over the last lines' hashes hits. Chunks
+whose hash is repeated are compared byte by byte, and all but the first occurrence, by ``doc_id``
+and position, are removed. A long passage is cut alike wherever it stands, but its edges and short
+passages may not be. So all that is left is cut again, into the smallest chunk at every line, and
+compared in the same way. A single repeated line is never enough, and the first occurrence of every
+line stays.
 
 Lines end at line feeds. Blank ones are not counted, and go with the line before them. A null id
 comes first. Rows with the same id and text are one document and get the same result. Null and
@@ -44,18 +44,15 @@ class Chunker:
     Each remainder gives one cutting of the whole text. All are used, so where one has a chunk
     across the edge of a passage, another may not. A chunk has ``min_lines`` to ``max_lines``
     lines. A shorter rest at the end of a text is made up to that with the lines before it.
-    The second cut reaches ``edge_lines`` lines, blank ones included, beyond a repeated chunk.
     """
 
     window: int = 2
     period: int = 2
     min_lines: int = 2
     max_lines: int = 4
-    edge_lines: int = 12
 
     def __post_init__(self):
-        sizes = self.window, self.period, self.edge_lines
-        if min(sizes) < 1 or not 2 <= self.min_lines <= self.max_lines:
+        if min(self.window, self.period) < 1 or not 2 <= self.min_lines <= self.max_lines:
             raise ConfigurationError(f"cannot cut chunks of several lines with {self}")
 
     def chunks(self, text: bytes) -> Iterator[Chunk]:
@@ -115,9 +112,7 @@ def without_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Da
 
 
 def _rewritten(docs: DataFrame, chunker: Chunker) -> DataFrame:
-    spans = _suspects(docs, chunker)
-    repeats = spans.join(_first_occurrences(docs, spans), ["key", "span"], "left_anti")
-    rows = with_decisions(docs, document_key(), _by_document(repeats))
+    rows = with_decisions(docs, document_key(), _by_document(_repeats(docs, chunker)))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -133,8 +128,8 @@ def _rewritten(docs: DataFrame, chunker: Chunker) -> DataFrame:
     )
 
 
-def _suspects(docs: DataFrame, chunker: Chunker) -> DataFrame:
-    """The ``key`` and ``span`` of each chunk whose hash occurs again. No text is shuffled."""
+def _repeats(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """The ``key`` and ``span`` of the chunks that go: content-defined ones, then the smallest."""
 
     def cut(texts: TextBlock) -> pa.Array:
         chunks = pa.array([list(chunker.chunks(text)) for text in texts], _CHUNKS)
@@ -143,44 +138,48 @@ def _suspects(docs: DataFrame, chunker: Chunker) -> DataFrame:
 
     result = f"cuts struct<chunks: {_CHUNKS_DDL}, smallest: {_CHUNKS_DDL}>"
     per_text = map_texts(docs, F.col("text"), [document_key()], cut, result)
-    with staged(per_text.select("key", "cuts.*")) as cuts, staged(_repeated(cuts)) as anchors:
-        with staged(_edges(cuts, anchors, chunker.edge_lines)) as edges:
-            suspects = anchors.unionByName(_repeated(edges))
-            return materialize(suspects.select("key", "span").distinct())
+    with staged(per_text.select("key", "cuts.*")) as cuts:
+        removed = _later_occurrences(docs, cuts)
+        with staged(_remaining(cuts, removed)) as rest:
+            return removed.unionByName(_later_occurrences(docs, rest))
 
 
-def _repeated(cuts: DataFrame) -> DataFrame:
-    """The ``chunks`` whose hash occurs elsewhere too. They are ``later`` if a lesser id has it."""
+def _later_occurrences(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The ``key`` and ``span`` of the ``chunks`` whose bytes an earlier one has too."""
+    with staged(_suspects(cuts)) as spans:
+        firsts = _first_occurrences(docs, spans)
+        return materialize(spans.join(firsts, ["key", "span"], "left_anti"))
+
+
+def _suspects(cuts: DataFrame) -> DataFrame:
+    """The ``key`` and ``span`` of the ``chunks`` whose hash occurs again. No text is shuffled."""
     chunks, place = cuts.select("key", F.inline("chunks")), F.xxhash64("key", "first")
-    doc_id = F.col("key.doc_id")
     repeated = materialize(
         chunks.groupBy("hash")
-        .agg((F.min(place) < F.max(place)).alias("again"), F.min(doc_id).alias("least_id"))
+        .agg((F.min(place) < F.max(place)).alias("again"))
         .where("again")
         .drop("again")
     )
-    later = (doc_id > F.col("least_id")).alias("later")
     found = join_lookup(chunks, repeated, ["hash"], "inner")
-    return found.select("key", F.struct(*_SPAN).alias("span"), later).distinct()
+    return found.select("key", F.struct(*_SPAN).alias("span")).distinct()
 
 
-def _edges(cuts: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
-    """Each text's smallest ``chunks`` around its anchors, except within those that go anyway."""
+def _remaining(cuts: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each text's smallest ``chunks``, except those that lie wholly within a removed chunk.
+
+    These also stand in that chunk's first occurrence, so none of them is the first of its kind.
+    """
 
     def smallest(line: Column) -> Column:
         return F.get("smallest", line)
 
-    def around(span: Column) -> Column:
-        return F.sequence(span["first"] - reach, span["last"] + reach)
-
     def within(span: Column) -> Column:
         lines = F.sequence(span["first"], span["last"])
-        return F.filter(lines, lambda n: span["later"] & (smallest(n)["last"] <= span["last"]))
+        return F.filter(lines, lambda line: smallest(line)["last"] <= span["last"])
 
-    starts = F.array_except(*(F.flatten(F.transform("spans", lines)) for lines in (around, within)))
-    marked = anchors.withColumn("span", F.struct("span.first", "span.last", "later"))
-    texts = cuts.select("key", "smallest")
-    found = join_lookup(texts, materialize(_by_document(marked)), ["key"], "inner")
+    gone = F.coalesce(F.flatten(F.transform("spans", within)), F.array())
+    starts = F.array_except(F.sequence(F.lit(0), F.size("smallest") - 1), gone)
+    found = join_lookup(cuts.select("key", "smallest"), materialize(_by_document(removed)), ["key"])
     return found.select("key", F.array_compact(F.transform(starts, smallest)).alias("chunks"))
 
 

@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 
 from martforge.llm import queries
@@ -8,19 +6,14 @@ from tests.llm.corpus import document, documents, odd_documents, prose, with_cla
 from tests.support import bag, read_records
 
 
-def in_one_pass(records, chunker=Chunker()) -> list[tuple]:
-    """Go through the documents in order, remembering repeated chunks and the pairs around them."""
+def in_one_pass(records) -> list[tuple]:
+    """Go through the documents in order, remembering every pair of consecutive lines."""
     distinct = {(record["doc_id"], record["text"]) for record in records}
-    chunks = {pair: list(chunker.chunks((pair[1] or "").encode())) for pair in distinct}
-    counts = Counter(chunk[0] for own in chunks.values() for chunk in own)
     seen, results = set(), {}
     for doc_id, text in sorted(distinct, key=lambda pair: (pair[0] is not None, pair[0] or 0)):
-        lines, removed, reach = (text or "").split("\n"), set(), chunker.edge_lines
-        spans = {tuple(span) for own_hash, *span in chunks[doc_id, text] if counts[own_hash] > 1}
-        near = {n for first, last, _ in spans for n in range(first - reach, last + reach + 1)}
+        lines, removed = (text or "").split("\n"), set()
         bounds = [*(n for n, line in enumerate(lines) if words(line)), len(lines)]
-        spans.update(span for span in zip(bounds, bounds[1:], bounds[2:]) if span[0] in near)
-        for first, last, end in sorted(spans):
+        for first, last, end in zip(bounds, bounds[1:], bounds[2:]):
             if (content := tuple(lines[first : last + 1])) in seen:
                 removed.update(range(first, end))
             seen.add(content)
@@ -57,6 +50,36 @@ def test_shared_passages_go_to_their_edges_but_not_own_or_single_lines(spark, ch
     assert left == without | {2: texts[2]}
 
 
+def sharing_passages() -> list[dict]:
+    """Documents 2n and 2n + 1 share 2 + n % 7 lines, which stand amid lines of their own."""
+    records = []
+    for n in range(140):
+        passage = prose(f"passage {n // 2}", 12 * (2 + n // 2 % 7))
+        parts = prose(f"before {n}", 12 * (1 + n % 5)), passage, prose(f"after {n}", 36)
+        records.append(document(n, "\n".join(parts)))
+    return records
+
+
+def test_short_passages_go_whatever_stands_before_them(spark):
+    records = sharing_passages()
+    expected = in_one_pass(records)
+    assert all(removed == n % 2 * (2 + n // 2 % 7) for n, _, removed in expected)
+    assert bag(remove_repeated_chunks(documents(spark, records))) == bag(expected)
+
+
+def test_equal_hashes_hide_no_passage(spark):
+    class Colliding(Chunker):
+        def chunks(self, text):
+            return ((0, *span) for _, *span in Chunker.chunks(self, text))
+
+        def smallest_chunks(self, text):
+            return [chunk and (0, *chunk[1:]) for chunk in Chunker.smallest_chunks(self, text)]
+
+    records = sharing_passages()
+    result = remove_repeated_chunks(documents(spark, records), Colliding())
+    assert bag(result) == bag(in_one_pass(records))
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     class Colliding(Chunker):
         def chunks(self, text):
