@@ -2,20 +2,21 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.text import ascii_lower
 from martforge.identity import contacts, names
 from martforge.identity.weights import LEVELS, MatchWeights, learn_weights
 from martforge.operators.joins import join_lookup, join_skewed
+from martforge.operators.ranking import with_neighbours
 from martforge.operators.rows import union_all
 from martforge.operators.similarity import near_pairs
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import Table
 
 FIELDS = ("name", "email", "phone", "address")
-# A larger block is sorted in several runs, so that no task has to take all of it.
+# A larger block is sorted in consecutive runs, so that no task has to take all of it.
 _RECORDS_PER_SORTED_RUN = 1_000_000
 _POSTAL_COLUMNS = ("address", "city", "state", "zip_code", "country", "region_code")
 
@@ -97,13 +98,9 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     spelling = F.struct(*(f"{field}_key" for field in FIELDS)).alias("spelling")
     members = records.select(block, F.col("record").alias("dst"), spelling)
     heads = members.groupBy("block").agg(F.min("dst").alias("head"), F.count("*").alias("size"))
-    run = F.pmod(F.xxhash64("dst"), F.ceil(F.col("size") / _RECORDS_PER_SORTED_RUN))
-    neighbour = F.lag("dst").over(Window.partitionBy("block", run).orderBy("spelling", "dst"))
-    same_block = (
-        join_skewed(members, heads.where(F.col("size") > 1), ["block"])
-        .withColumn("neighbour", F.coalesce(neighbour, "head"))
-        .withColumn("src", F.explode(F.array("head", "neighbour")))
-    )
+    shared = join_skewed(members, heads.where(F.col("size") > 1), ["block"])
+    partners = F.array("head", F.coalesce("previous", "head"))
+    same_block = _with_previous(shared).withColumn("src", F.explode(partners))
 
     named = records.selectExpr("zip_code", "name_key AS customer_name", "record AS customer_id")
     spelt = materialize(names.spellings(named).groupBy("block", "text").agg(F.min("customer_id")))
@@ -117,6 +114,15 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     return pairs.where("src.customer_id != dst.customer_id").distinct()
 
 
+def _with_previous(members: DataFrame) -> DataFrame:
+    """Add the ``previous`` record of the block by spelling, even if it lies in the run before."""
+    placed = members.select("block", "size", "head", "dst", F.struct("spelling", "dst").alias("at"))
+    run = F.when(F.col("size") > _RECORDS_PER_SORTED_RUN, F.spark_partition_id())
+    # Range limits come from a sample, so the runs are stored before they are read twice.
+    runs = materialize(placed.repartitionByRange("block", "at").withColumn("run", run))
+    return with_neighbours(runs, "block", "at", F.col("run"), F.col("dst"), F.lit(1))
+
+
 def _random_pairs(records: DataFrame, count: int) -> DataFrame:
     """Unrelated pairs: two records from each of the lots into which their ids happen to hash."""
     lot = F.pmod(F.xxhash64("customer_id"), F.lit(count // 2 + 1))

@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 from datetime import datetime
-from itertools import combinations
+from itertools import combinations, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from martforge.identity import queries
+from martforge.identity import matching, queries
+from martforge.sources.readers import read_source
 from martforge.sources.tables import Table
 from tests.brute_force import edit_distance
 from tests.support import bag, customer, read_records, write_tables
@@ -95,3 +96,19 @@ def test_an_older_row_of_an_id_is_evidence_too(spark, tmp_path, location):
     data_dir = write_tables(tmp_path, src_customers=records)
     merged = queries.customer_match_model(spark, data_dir, location)
     assert bag(merged.where("person_id > 9000"), "person_id", "merged_ids") == bag([(9001, 2)])
+
+
+def test_a_block_sorted_in_runs_gives_the_same_candidates(spark, tmp_path, settings, monkeypatch):
+    namesake = {"customer_name": "Ulla Quist", "zip_code": "7"}
+    emails = [None, *(f"p{n:02}@{host}.example" for n in range(60) for host in ("home", "work"))]
+    ids = random.Random(5).sample(range(len(emails)), len(emails))
+    rows = [customer(n, email=email, **namesake) for n, email in zip(ids, emails)]
+    data_dir = write_tables(tmp_path, src_customers=rows)
+    records = matching.match_records(read_source(spark, data_dir, "src_customers"))
+    expected = {*(tuple(sorted(pair)) for pair in pairwise(ids)), *((0, n) for n in ids if n)}
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for run_size in (len(rows), 10):
+        monkeypatch.setattr(matching, "_RECORDS_PER_SORTED_RUN", run_size)
+        pairs = matching._candidate_pairs(records).collect()
+        assert {(src.customer_id, dst.customer_id) for src, dst in pairs} == expected
